@@ -25,18 +25,20 @@ _INCLUDE = re.compile(r"^-- include (\S+)\n", re.MULTILINE)
 def expected_sql(job: Job) -> str | None:
     """DuckDB SQL for the job's result with its defaults; ``None`` where SQL cannot state it.
 
-    It is the file ``sql/<job>.sql`` beside the job's module. A line ``-- include <path>`` stands
-    for a file of shared ``WITH`` steps, each ending in a comma. Paths start at this package.
+    It is the file ``sql/<job>.sql`` beside the job's module.
     """
-    package = job.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    return _expand(statement.read_text(encoding="utf-8")).replace("),\nSELECT", ")\nSELECT")
+    path = "/".join([*job.__module__.split(".")[1:-1], "sql", f"{job.__name__}.sql"])
+    return read_sql(path) if (files(__package__) / path).is_file() else None
 
 
-def _expand(sql: str) -> str:
-    def included(line: re.Match) -> str:
-        return _expand((files(__package__) / line[1]).read_text(encoding="utf-8"))
+def read_sql(path: str) -> str:
+    """The statement in a file of this package.
 
-    return _INCLUDE.sub(included, sql)
+    A line ``-- include <path>`` stands for a file of shared ``WITH`` steps, each ending in a comma.
+    """
+    return _with_includes(path).replace("),\nSELECT", ")\nSELECT")
+
+
+def _with_includes(path: str) -> str:
+    text = (files(__package__) / path).read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda line: _with_includes(line[1]), text)

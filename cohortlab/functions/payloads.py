@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import ColumnOrName, as_column
+from cohortlab.functions.columns import ColumnOrName, as_column, is_true
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The compact shapes that nearly all payloads have. Matching one is several times cheaper than
+# starting a JSON parser, which then only sees the rest.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MEMBER = rf"{_PLAIN_TEXT}:(?:{_PLAIN_TEXT}|{_NUMBER})"
+_FLAT_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
+
 
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """The text as ``data_type``; null if it is malformed or of another shape.
@@ -27,12 +36,13 @@ def json_texts(text: ColumnOrName, *keys: str) -> Column:
 
 def json_number(text: ColumnOrName, key: str) -> Column:
     """The number under ``key``; null if it is missing or not a number."""
-    return parse_json(text, f"struct<`{key}`: double>")[key]
+    alone = F.regexp_extract(text, rf'\A\{{"{re.escape(key)}":({_NUMBER})\}}\z', 1)
+    return F.coalesce(alone.try_cast("double"), parse_json(text, f"struct<`{key}`: double>")[key])
 
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether the text is one valid JSON object."""
-    return json_texts(text, "_").isNotNull()
+    return is_true(as_column(text).rlike(_FLAT_OBJECT)) | json_texts(text, "_").isNotNull()
 
 
 def json_length(text: ColumnOrName) -> Column:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import all_of, is_true
 from cohortlab.functions.dates import MS_PER_DAY, slot_start
 
+# Salts are hashed to tasks, so with only one for each, some tasks would get several and many none.
+_SALTS_PER_TASK = 16
+
 
 def enrich(base: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Add the columns of lookups that have one row per key. ``base`` keeps exactly its rows."""
@@ -43,7 +46,7 @@ def null_safe_join(
 
 def _with_salt(df: DataFrame, spread_by: str) -> DataFrame:
     """Add a salt that is a function of the row, so that a retried task draws the same one."""
-    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
 
 

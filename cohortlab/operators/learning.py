@@ -38,15 +38,22 @@ def standardise(df: DataFrame, features: Sequence[Column]) -> list[Column]:
     ]
 
 
-def kmeans_cluster(df: DataFrame, key: str, features: Sequence[Column], k: int, seed: int) -> Column:
-    """The row's k-means cluster, numbered from 0 by the rising sum of the centre's coordinates."""
-    rows = df.count()
-    if not rows:
+def kmeans_cluster(
+    df: DataFrame, key: str, features: Sequence[Column], k: int, seed: int
+) -> Column:
+    """The row's k-means cluster, numbered from 0 by the rising sum of the centre's coordinates.
+
+    There are fewer than ``k`` clusters if there are fewer distinct points.
+    """
+    rows, points = df.agg(F.count("*"), F.count_distinct(*features)).first()
+    k = min(k, points)
+    if k < 2:
         return F.lit(0)
     training = _training_rows(df, key, rows, features)
     for start in range(_KMEANS_STARTS):
-        model = KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-2).fit(training)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+        # A far outlier can use up a whole seeding step, so there is one for each centre.
+        model = KMeans(k=k, seed=seed + start, initSteps=k, maxIter=100, tol=1e-2).fit(training)
+        if all(model.summary.clusterSizes):
             break
     centres = sorted((centre.round(_PLACES).tolist() for centre in model.clusterCenters()), key=sum)
     distances = F.array(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.ordering import running_total
-from cohortlab.operators.reshape import merge_by_key, value_counts
+from cohortlab.operators.reshape import aggregate_to_rows, merge_by_key, value_counts
 from cohortlab.sources.workspace import materialize
 
 Number = int | float | Decimal
@@ -156,14 +156,13 @@ def approximate_percentiles(
     """
     fractions = [percent / 100 for percent in percents]
     sketches = (
-        F.struct(
+        [
             F.lit(measure).alias("measure"),
             F.count(measure).alias("n"),
             F.percentile_approx(measure, fractions, accuracy).alias(name),
-        )
+        ]
         for measure in measures
     )
-    sketched = df.groupBy(*keys).agg(F.array(*sketches).alias("_sketches"))
-    per_measure = sketched.select(*keys, F.inline("_sketches"))
     pairs = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), name))
-    return per_measure.select(*keys, "measure", "n", pairs).select(*keys, "measure", "pct", "n", name)
+    estimates = aggregate_to_rows(df, sketches, keys).select(*keys, "measure", "n", pairs)
+    return estimates.select(*keys, "measure", "pct", "n", name)

@@ -39,6 +39,17 @@ def value_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def aggregate_to_rows(
+    df: DataFrame, rows: Iterable[Sequence[Column]], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Work out several like-named rows of aggregates per key in one pass.
+
+    Without keys, every row is there even if ``df`` is empty.
+    """
+    table = F.array(*(F.struct(*row) for row in rows)).alias("_rows")
+    return df.groupBy(*keys).agg(table).select(*keys, F.inline("_rows"))
+
+
 def side_by_side(
     df: DataFrame, keys: Sequence[str], column: str, values: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:

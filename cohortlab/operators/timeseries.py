@@ -8,10 +8,12 @@ from __future__ import annotations
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.numeric import or_zero, ratio
+from cohortlab.operators.reshape import merge_by_key
+from cohortlab.periods import ALL_DAYS, DayRange
 
 WEEK = 7
 
@@ -21,14 +23,16 @@ PATTERN_WEEKS = (1, 4, 12)
 BACKTEST_WEEKS = 8
 
 
-def fill_calendar(df: DataFrame, key: str, value: str, until: date | None = None) -> DataFrame:
-    """Add a 0 for each missing day from a key's first day to its last, or to ``until``."""
-    following = F.lead("day").over(Window.partitionBy(key).orderBy("day"))
-    last = F.coalesce(F.date_sub(following, 1), F.greatest("day", F.lit(until).cast("date")))
-    days = df.withColumn("_last", last).select(
-        key, value, F.posexplode(F.sequence("day", "_last")).alias("_gap", "day")
-    )
-    return days.select(key, "day", or_zero(F.when(F.col("_gap") == 0, F.col(value))).alias(value))
+def fill_calendar(df: DataFrame, key: str, value: str, cover: DayRange = ALL_DAYS) -> DataFrame:
+    """Add a 0 for each missing day from a key's first day to its last.
+
+    Where ``cover`` has an end, every key's series is stretched to reach it.
+    """
+    first = F.least(F.min("day"), F.lit(cover.start).cast("date"))
+    last = F.greatest(F.max("day"), F.lit(cover.end).cast("date"))
+    spans = df.groupBy(key).agg(F.sequence(first, last).alias("days"))
+    calendar = spans.select(key, F.explode("days").alias("day"), F.lit(0).alias(value))
+    return merge_by_key([df.select(key, "day", value), calendar], [key, "day"])
 
 
 def decompose_weekly(series: DataFrame, key: str, value: str) -> DataFrame:
@@ -54,7 +58,9 @@ def decompose_weekly(series: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def forecast_next_week(series: DataFrame, key: str, value: str, last_day: date) -> DataFrame:
-    """The ``forecast`` for the seven days after a gapless series, and their values ``last_week``.
+    """The ``forecast`` for the seven days after ``last_day``, and their values ``last_week``.
+
+    Each series must be without gaps and hold at least the week up to ``last_day``.
 
     A forecast is a recent level times a weekday index. How far back each of the two looks is
     learned per key: the choice with the least absolute error, one week ahead, over the last weeks
@@ -63,10 +69,10 @@ def forecast_next_week(series: DataFrame, key: str, value: str, last_day: date)
     in_order = Window.partitionBy(key).orderBy("day")
     same_weekday = Window.partitionBy(key, F.weekday("day")).orderBy("day")
 
-    def level(weeks: int):
+    def level(weeks: int) -> Column:
         return F.avg(value).over(in_order.rowsBetween(1 - WEEK * weeks, 0))
 
-    def weekday_index(weeks: int):
+    def weekday_index(weeks: int) -> Column:
         typical = F.avg(value).over(same_weekday.rowsBetween(1 - weeks, 0))
         return or_zero(ratio(typical, level(weeks)))
 

@@ -19,7 +19,11 @@ from cohortlab.plans.design.experiments import (
     design_tertile_experiment,
     stratified_split,
 )
-from cohortlab.plans.design.linking import linked_account_leakage, linked_accounts
+from cohortlab.plans.design.linking import (
+    linked_account_leakage,
+    linked_accounts,
+    linked_group_split,
+)
 
 __all__ = [
     "approx_covariate_edges",
@@ -33,6 +37,7 @@ __all__ = [
     "experiment_audience_overlap",
     "linked_account_leakage",
     "linked_accounts",
+    "linked_group_split",
     "quantile_buckets",
     "resolve_contact_sheets",
     "split_balance",

@@ -52,6 +52,6 @@ def resolve_contact_sheets(
     if files is None:
         files = output.path("sheets")
         write_delimited(uploaded_sheets(warehouse), files, sep)
-    sheets = read_delimited(spark, files, SHEET_SCHEMA, sep, multiline=True)
+    sheets = read_delimited(spark, files, SHEET_SCHEMA, sep, free_text=True)
     pooled = output.save(pool_contacts(sheets), "contacts")
     return match_contacts(warehouse, pooled).select("contact", "entity_id", "sheets")

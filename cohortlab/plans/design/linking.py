@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.components import connected_components, shared_value_edges
-from cohortlab.operators.joins import with_group_size
+from cohortlab.operators.joins import salted_join, with_group_size
 from cohortlab.operators.reshape import value_counts
-from cohortlab.operators.splits import ARMS
+from cohortlab.operators.splits import ARMS, split_each_stratum
 from cohortlab.plans.facts import ENTITY
 from cohortlab.sources.warehouse import Warehouse
 from cohortlab.sources.workspace import materialize
@@ -58,3 +58,25 @@ def linked_account_leakage(
     return in_both.join(value_counts(groups, ["group_id"], "group_size"), "group_id").select(
         "experiment", "group_id", "group_size", "test_entities", "control_entities"
     )
+
+
+def linked_group_split(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    identifiers: Sequence[str] = IDENTIFIERS,
+    test_fraction: float = 0.5,
+    seed: int = 100,
+) -> DataFrame:
+    """A split that cannot leak: whole groups of linked accounts are drawn, not single entities.
+
+    A group's stratum is the lower-cased city of its first account, and ``test_fraction`` is exact
+    in groups.
+    """
+    profiles = Warehouse(spark, data_dir).table("entity_profile")
+    groups = account_groups(profiles, identifiers)
+    firsts = groups.where("entity_id = group_id").join(profiles, ENTITY)
+    units = materialize(firsts.select("group_id", F.lower("city").alias("stratum")))
+    drawn = split_each_stratum(units, "group_id", ["stratum"], test_fraction, seed)
+    assigned = salted_join(groups, drawn, ["group_id"], spread_by="entity_id")
+    return assigned.select("entity_id", "group_id", "stratum", "arm")

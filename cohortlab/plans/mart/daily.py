@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import present
@@ -30,16 +30,25 @@ from cohortlab.sources.warehouse import Warehouse
 NOT_YET = date(2029, 12, 31)
 
 # The blocks of the mart, each with the prefix that keeps its column names apart.
-MART_BLOCKS = (
-    (blocks.app_block, ""),
-    (blocks.dispatch_block, ""),
-    (blocks.order_block, ""),
-    (blocks.login_block, ""),
-    (blocks.earnings_block, "finance_"),
-    (blocks.wallet_block, "wallet_"),
-    (blocks.suspension_block, "suspension_"),
-    (blocks.cancellation_block, "cancellation_"),
-)
+MART_BLOCKS = {
+    "app": (blocks.app_block, ""),
+    "dispatch": (blocks.dispatch_block, ""),
+    "orders": (blocks.order_block, ""),
+    "login": (blocks.login_block, ""),
+    "finance": (blocks.earnings_block, "finance_"),
+    "wallet": (blocks.wallet_block, "wallet_"),
+    "suspension": (blocks.suspension_block, "suspension_"),
+    "cancellation": (blocks.cancellation_block, "cancellation_"),
+}
+
+# Each stage of the daily funnel, with the count that shows it was reached.
+FUNNEL_FLAGS = {
+    "opened": "opens",
+    "online": "onlines",
+    "offered": "offers",
+    "accepted": "accepted_orders",
+    "completed": "rides",
+}
 
 
 def _activated_profiles(warehouse: Warehouse, city: str | None, service: str | None) -> DataFrame:
@@ -71,7 +80,7 @@ def build_spine(
 ) -> DataFrame:
     """The rows of the mart, with each entity's identifiers and stage of life on that day."""
 
-    def or_not_yet(milestone: str):
+    def or_not_yet(milestone: str) -> Column:
         return F.coalesce(milestone, F.lit(NOT_YET)).alias(milestone)
 
     onboarding = F.isnull("milestone_ride") | (F.col("milestone_ride") > F.col("day"))
@@ -133,22 +142,23 @@ def build_panel(
 def build_mart(
     warehouse: Warehouse, days: DayRange, city: str | None = None, service: str | None = None
 ) -> DataFrame:
-    """The spine with every block and the funnel flags. Gaps are 0, but instants stay null."""
-    features = []
-    for build, prefix in MART_BLOCKS:
+    """The spine with every block and the funnel flags. Gaps are 0, but instants stay null.
+
+    Each block passes through the joins as one struct, which is copied whole, and is spread into
+    columns only at the end.
+    """
+    packed, features = [], []
+    for name, (build, prefix) in MART_BLOCKS.items():
         block = build(warehouse, days)
-        features.append(block.toDF(*(c if c in ENTITY_DAY else prefix + c for c in block.columns)))
+        measures = [column for column in block.columns if column not in ENTITY_DAY]
+        packed.append(block.selectExpr(*ENTITY_DAY, f"struct({', '.join(measures)}) AS {name}"))
+        features += [
+            f"coalesce({name}.{m}, {'NULL' if m.endswith('_ms') else 0}) AS {prefix}{m}"
+            for m in measures
+        ]
     spine = build_spine(warehouse, days, city, service)
-    wide = enrich(spine, features, ENTITY_DAY)
-    measures = [c for c in wide.columns if c not in spine.columns and not c.endswith("_ms")]
-    flags = {
-        "opened": "opens",
-        "online": "onlines",
-        "offered": "offers",
-        "accepted": "accepted_orders",
-        "completed": "rides",
-    }
-    return wide.fillna(0, measures).withColumns({f: F.col(n) > 0 for f, n in flags.items()})
+    wide = enrich(spine, packed, ENTITY_DAY).selectExpr(*spine.columns, *features)
+    return wide.withColumns({flag: F.col(count) > 0 for flag, count in FUNNEL_FLAGS.items()})
 
 
 def lifecycle_spine(

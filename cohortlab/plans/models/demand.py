@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from cohortlab.sources.workspace import materialize
 
 def _city_orders(warehouse: Warehouse, days: DayRange) -> DataFrame:
     placed = facts.orders(warehouse, days).where(present("city"))
-    return facts.count_orders(placed, ["city", "day"], "orders")
+    return materialize(facts.count_orders(placed, ["city", "day"], "orders"))
 
 
 def city_order_seasonality(
@@ -34,9 +32,9 @@ def city_order_forecast(
 ) -> DataFrame:
     """Each city's expected orders for the week after ``learn_until``, beside the actual ones."""
     last_day = parse_day(learn_until)
-    days = DayRange(end=last_day + timedelta(WEEK))
-    counts = materialize(_city_orders(Warehouse(spark, data_dir), days))
-    history = fill_calendar(counts.where(F.col("day") <= last_day), "city", "orders", last_day)
+    counts = _city_orders(Warehouse(spark, data_dir), DayRange(end=last_day).widen(after=WEEK))
+    last_week = DayRange(last_day, last_day).widen(before=WEEK - 1)
+    history = fill_calendar(counts.where(F.col("day") <= last_day), "city", "orders", last_week)
     return (
         forecast_next_week(history, "city", "orders", last_day)
         .join(counts, ["city", "day"], "left")

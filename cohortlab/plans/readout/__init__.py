@@ -1,6 +1,7 @@
 """Experiment readout: event studies, lift, adoption funnels and comparisons of arms."""
 
 from cohortlab.plans.readout.adoption import (
+    adopters_by_segment,
     adopters_export,
     adoption_breakdown,
     adoption_funnel,
@@ -8,7 +9,9 @@ from cohortlab.plans.readout.adoption import (
 )
 from cohortlab.plans.readout.arms import (
     activity_funnel_by_arm,
+    arm_effect_intervals,
     arm_scorecard,
+    buyer_order_intensity_by_arm,
     order_intensity_by_arm,
     reach_by_arm,
     visit_sources_by_arm,
@@ -16,8 +19,10 @@ from cohortlab.plans.readout.arms import (
 from cohortlab.plans.readout.attribution import purchase_attribution
 from cohortlab.plans.readout.event_study import (
     event_study_city_launch,
+    event_study_daily_profile,
     event_study_first_confirmation,
     event_study_first_purchase,
+    event_study_from_panel,
     event_study_latest_plan,
     event_study_never_switched,
     event_study_per_entity,
@@ -37,16 +42,21 @@ from cohortlab.plans.readout.visits import city_window_visits
 
 __all__ = [
     "activity_funnel_by_arm",
+    "adopters_by_segment",
     "adopters_export",
     "adoption_breakdown",
     "adoption_funnel",
     "adoption_summary",
     "approx_stage_reach",
+    "arm_effect_intervals",
     "arm_scorecard",
+    "buyer_order_intensity_by_arm",
     "city_window_visits",
     "event_study_city_launch",
+    "event_study_daily_profile",
     "event_study_first_confirmation",
     "event_study_first_purchase",
+    "event_study_from_panel",
     "event_study_latest_plan",
     "event_study_never_switched",
     "event_study_per_entity",

@@ -217,3 +217,25 @@ def adopters_export(
     output.report(adopters, "adopters")
     output.report(adopters.agg(F.count_distinct("entity_id").alias("adopters")), "summary")
     return adopters.select(*columns).distinct()
+
+
+def adopters_by_segment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment: str = cohorts.PLAN_CHOICE,
+    cities: Sequence[str] | None = None,
+    pre: Days = PRE,
+    post: Days = POST,
+) -> DataFrame:
+    """The share of members who confirmed or purchased in each cell of the two uploaded segments."""
+    funnel = Funnel(Warehouse(spark, data_dir), experiment, cities, Periods(pre, post))
+    return (
+        funnel.outcomes(segments=_UPLOADED_SEGMENTS)
+        .groupBy(*_GROUP, *_UPLOADED_SEGMENTS)
+        .agg(
+            F.count("*").alias("base"),
+            F.count_if(F.col("purchased") | F.col("confirmed")).alias("adopters"),
+        )
+        .withColumn("adopted_pct", percentage("adopters", "base"))
+    )

@@ -7,13 +7,14 @@ weighs no more in the join than any other.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.numeric import half_even_ratio, ratio, total
-from cohortlab.operators.joins import flag_membership
-from cohortlab.operators.reshape import value_counts
+from cohortlab.functions.numeric import half_even_ratio, or_zero, ratio, total
+from cohortlab.operators.joins import flag_membership, restrict_to
+from cohortlab.operators.reshape import aggregate_to_rows, value_counts
 from cohortlab.operators.splits import ARMS
 from cohortlab.periods import PERIODS, Days, Periods
 from cohortlab.plans import cohorts, facts
@@ -81,22 +82,13 @@ def visit_sources_by_arm(
     return used.join(members, ENTITY).groupBy("arm", "source").agg(*visitors)
 
 
-def order_intensity_by_arm(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    experiment: str = LOW_PRICE,
-    pre: Days = LOW_PRICE_PRE,
-    post: Days = LOW_PRICE_POST,
-    status: str = "completed",
-    out_dir: str | None = None,
+def _order_intensity(
+    warehouse: Warehouse, members: DataFrame, periods: Periods, status: str
 ) -> DataFrame:
-    """Working days and orders per member with an order, for each arm and period."""
-    warehouse, periods = Warehouse(spark, data_dir), Periods(pre, post)
     daily = facts.count_orders(facts.orders(warehouse, periods.span, status), ENTITY_DAY, "orders")
-    intensity = (
+    return (
         within_periods(daily, periods)
-        .join(cohorts.members(warehouse, experiment), ENTITY)
+        .join(members, ENTITY)
         .groupBy(_ARM_PERIOD)
         .agg(
             F.count_distinct("entity_id").alias("entities"),
@@ -106,10 +98,44 @@ def order_intensity_by_arm(
         .withColumn("days_per_entity", half_even_ratio("active_days", "entities"))
         .withColumn("orders_per_entity", half_even_ratio("orders", "entities"))
     )
+
+
+def order_intensity_by_arm(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment: str = LOW_PRICE,
+    pre: Days = LOW_PRICE_PRE,
+    post: Days = LOW_PRICE_POST,
+    status: str = "completed",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Working days and orders per member with an order, for each arm and period."""
+    warehouse, periods = Warehouse(spark, data_dir), Periods(pre, post)
+    intensity = _order_intensity(warehouse, cohorts.members(warehouse, experiment), periods, status)
     output = Output(spark, "order_intensity_by_arm", out_dir)
     return output.publish(intensity, ["arm", F.desc("period")])
 
 
+def buyer_order_intensity_by_arm(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment: str = LOW_PRICE,
+    pre: Days = LOW_PRICE_PRE,
+    post: Days = LOW_PRICE_POST,
+    status: str = "completed",
+) -> DataFrame:
+    """``order_intensity_by_arm`` for just the members who paid for a plan in the post period.
+
+    Their pre period shows whether a price draws lighter or heavier workers than the other arm's.
+    """
+    warehouse, periods = Warehouse(spark, data_dir), Periods(pre, post)
+    bought = paid_purchases(warehouse).where(periods.post.contains())
+    buyers = restrict_to(cohorts.members(warehouse, experiment), bought, ENTITY)
+    return _order_intensity(warehouse, buyers, periods, status)
+
+
 def activity_funnel_by_arm(
     spark: SparkSession,
     data_dir: str,
@@ -137,6 +163,19 @@ def activity_funnel_by_arm(
     )
 
 
+def _member_totals(
+    warehouse: Warehouse, experiment: str, periods: Periods, measures: Sequence[str]
+) -> DataFrame:
+    """Every member with the structs ``pre`` and ``post`` of its finance totals, null if none."""
+    per_entity = (
+        within_periods(facts.finance_lines(warehouse, periods.span), periods)
+        .groupBy(ENTITY)
+        .pivot("period", PERIODS)
+        .agg(F.struct(*(F.sum(measure).alias(measure) for measure in measures)))
+    )
+    return cohorts.members(warehouse, experiment).join(per_entity, ENTITY, "left")
+
+
 def arm_scorecard(
     spark: SparkSession,
     data_dir: str,
@@ -151,28 +190,50 @@ def arm_scorecard(
 
     Inactive members stay in the denominator, so a treatment that drives entities away shows.
     """
-    warehouse, periods = Warehouse(spark, data_dir), Periods(pre, post)
-    members = cohorts.members(warehouse, experiment)
-    per_entity = (
-        within_periods(facts.finance_lines(warehouse, periods.span), periods)
-        .groupBy(ENTITY)
-        .pivot("period", PERIODS)
-        .agg(F.struct(*(F.sum(measure).alias(measure) for measure in measures)))
-    )
 
     def mean(measure: str, arm: str, period: str) -> Column:
         in_arm = F.col("arm") == arm
         amount = total(F.when(in_arm, F.col(period)[measure]))
         return ratio(amount, F.count_if(in_arm)).alias(f"{arm}_{period}")
 
+    totals = _member_totals(Warehouse(spark, data_dir), experiment, Periods(pre, post), measures)
     rows = (
-        F.struct(F.lit(m).alias("measure"), *(mean(m, a, p) for a in ARMS for p in PERIODS))
+        [F.lit(m).alias("measure"), *(mean(m, arm, period) for arm in ARMS for period in PERIODS)]
         for m in measures
     )
-    scorecard = (
-        members.join(per_entity, ENTITY, "left")
-        .agg(F.array(*rows).alias("rows"))
-        .select(F.inline("rows"))
-        .withColumn("effect", F.expr("(test_post - test_pre) - (control_post - control_pre)"))
-    )
+    effect = F.expr("(test_post - test_pre) - (control_post - control_pre)")
+    scorecard = aggregate_to_rows(totals, rows).withColumn("effect", effect)
     return Output(spark, "arm_scorecard", out_dir).publish(scorecard)
+
+
+def arm_effect_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment: str = LOW_PRICE,
+    pre: Days = LOW_PRICE_PRE,
+    post: Days = LOW_PRICE_POST,
+    measures: Sequence[str] = SCORECARD_MEASURES,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """The effects of ``arm_scorecard`` with standard errors, to tell a result from noise.
+
+    Each member gives one change, post minus pre. The arms may differ in variance, and the interval
+    is the large-sample normal one. It is null unless both arms have at least two members.
+    """
+
+    def estimates(measure: str) -> list[Column]:
+        change = or_zero(F.col("post")[measure]) - or_zero(F.col("pre")[measure])
+        test, control = (F.when(F.col("arm") == arm, change.cast("double")) for arm in ARMS)
+        variance = sum(ratio(F.var_samp(arm), F.count(arm)) for arm in (test, control))
+        return [
+            F.lit(measure).alias("measure"),
+            (F.avg(test) - F.avg(control)).alias("effect"),
+            F.sqrt(variance).alias("std_error"),
+        ]
+
+    totals = _member_totals(Warehouse(spark, data_dir), experiment, Periods(pre, post), measures)
+    margin = F.col("std_error") * NormalDist().inv_cdf((1 + confidence) / 2)
+    return aggregate_to_rows(totals, map(estimates, measures)).withColumns(
+        {"effect_low": F.col("effect") - margin, "effect_high": F.col("effect") + margin}
+    )

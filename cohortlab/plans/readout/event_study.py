@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import present
 from cohortlab.functions.dates import MS_PER_HOUR
-from cohortlab.functions.numeric import or_zero, total
+from cohortlab.functions.numeric import or_zero, ratio, total
 from cohortlab.operators.joins import band_join, restrict_to
 from cohortlab.operators.reshape import merge_by_key, side_by_side, union_all
 from cohortlab.operators.splits import TEST
 from cohortlab.periods import PERIODS, Day, DayRange
 from cohortlab.plans import cohorts, facts
 from cohortlab.plans.facts import ENTITY, ENTITY_DAY
+from cohortlab.plans.mart.daily import build_panel
 from cohortlab.plans.readout import anchors as day_zero
 from cohortlab.sources.output import Output
 from cohortlab.sources.warehouse import Warehouse
@@ -55,6 +56,11 @@ def open_day_activity(warehouse: Warehouse, days: DayRange) -> DataFrame:
     )
 
 
+def _around(anchors: DataFrame, daily: DataFrame, period_days: int) -> DataFrame:
+    of_anchored = restrict_to(daily, anchors, ENTITY)
+    return band_join(anchors, of_anchored, "entity_id", period_days, period_days - 1)
+
+
 def period_totals(
     anchors: DataFrame,
     daily: DataFrame,
@@ -64,9 +70,7 @@ def period_totals(
 ) -> DataFrame:
     """Aggregate entity-days for each anchor and ``period``. Day zero is the first day of post."""
     period = F.when(F.col("day") < F.col("anchor_day"), "pre").otherwise("post")
-    of_anchored = restrict_to(daily, anchors, ENTITY)
-    rows = band_join(anchors, of_anchored, "entity_id", period_days, period_days - 1)
-    rows = rows.withColumn("period", period)
+    rows = _around(anchors, daily, period_days).withColumn("period", period)
     if include_inactive:
         rows = union_all([rows, anchors.withColumn("period", F.explode(F.lit(list(PERIODS))))])
     return rows.groupBy(*anchors.columns, "period").agg(*measures)
@@ -253,3 +257,56 @@ def event_study_per_entity(
     ]
     totals = period_totals(anchors, open_days, period_days, measures)
     return totals.select("entity_id", "period", *totals.drop("entity_id", "period").columns)
+
+
+def event_study_from_panel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    panel_path: str | None = None,
+    cutoff: Day | None = ANCHOR_CUTOFF,
+    period_days: int = PERIOD_DAYS,
+    include_inactive: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The first-confirmation study on the mart's terms: passenger work only, and with earnings.
+
+    ``panel_path`` names a table stored by ``daily_activity_panel``, which spares the scan of the
+    logs. Without it, the panel is built for just the days of the study.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    confirmed = facts.plan_confirmations(warehouse, DayRange(end=cutoff))
+    anchors = materialize(day_zero.first_event(confirmed))
+    days = study_days(anchors, period_days)
+    panel = spark.read.parquet(panel_path) if panel_path else build_panel(warehouse, days)
+    activity = panel.where(days.contains()).drop("city")
+    amounts, by = ("rides", "hours", "earnings"), ["city"]
+    summary = summarise_study(anchors, activity, by, period_days, include_inactive, amounts)
+    return _publish(Output(spark, "event_study_from_panel", out_dir), summary, by)
+
+
+def event_study_daily_profile(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: Day | None = ANCHOR_CUTOFF,
+    period_days: int = PERIOD_DAYS,
+) -> DataFrame:
+    """Activity per adopter on each day around its first confirmation, inactive adopters included.
+
+    A rise that starts before day zero warns that pre/post totals overstate the plan's effect.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    confirmed = facts.plan_confirmations(warehouse, DayRange(end=cutoff))
+    anchors = materialize(day_zero.first_event(confirmed))
+    panel = open_day_activity(warehouse, study_days(anchors, period_days))
+    adopters = F.lit(anchors.count())
+    return (
+        _around(anchors, panel, period_days)
+        .groupBy(F.datediff("day", "anchor_day").alias("day_offset"))
+        .agg(
+            ratio(F.count("*"), adopters).alias("opened_share"),
+            ratio(F.count_if(F.col("rides") > 0), adopters).alias("riding_share"),
+            *(ratio(F.sum(name), adopters).alias(name) for name in ("rides", "hours")),
+        )
+    )

@@ -9,6 +9,7 @@ from cohortlab.functions.columns import is_true, present
 from cohortlab.functions.dates import compact_date
 from cohortlab.functions.labels import recode
 from cohortlab.operators.joins import salted_join
+from cohortlab.operators.reshape import aggregate_to_rows
 from cohortlab.periods import Day, DayRange
 from cohortlab.plans import facts
 from cohortlab.plans.facts import BY_DAY_AND_TIME, BY_TIME, ENTITY
@@ -75,6 +76,6 @@ def mandate_flow_edges(
         ("recreated", "now_revoked"): recreated & (outcome == "now_revoked"),
         ("recreated", "failed"): recreated & (outcome == "failed"),
     }
-    rows = (F.struct(F.lit(a), F.lit(b), F.count_if(taken)) for (a, b), taken in edges.items())
-    counted = mandate_journeys(mandate_changes(log)).agg(F.array(*rows).alias("edges"))
-    return counted.select(F.inline("edges")).toDF("source", "target", "entities")
+    rows = ([F.lit(a), F.lit(b), F.count_if(taken)] for (a, b), taken in edges.items())
+    counted = aggregate_to_rows(mandate_journeys(mandate_changes(log)), rows)
+    return counted.toDF("source", "target", "entities")

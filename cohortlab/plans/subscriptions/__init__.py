@@ -1,7 +1,9 @@
 """Subscription analytics: plan usage, purchase paths, frequency and spells."""
 
 from cohortlab.plans.subscriptions.frequency import (
+    buyers_of_both_plans,
     plan_overlap,
+    prices_tried_by_arm,
     purchase_frequency_crosstab,
     purchase_frequency_deciles,
     repeat_buyers_export,
@@ -10,22 +12,28 @@ from cohortlab.plans.subscriptions.paths import purchase_path_counts, purchase_p
 from cohortlab.plans.subscriptions.spells import orders_per_spell, plan_spells
 from cohortlab.plans.subscriptions.usage import (
     plan_mix_by_arm,
+    plan_type_days_by_arm,
     plan_usage,
     post_purchase_economics,
     subscription_orders_by_arm,
+    subscription_orders_by_price,
 )
 
 __all__ = [
+    "buyers_of_both_plans",
     "orders_per_spell",
     "plan_mix_by_arm",
     "plan_overlap",
     "plan_spells",
+    "plan_type_days_by_arm",
     "plan_usage",
     "post_purchase_economics",
+    "prices_tried_by_arm",
     "purchase_frequency_crosstab",
     "purchase_frequency_deciles",
     "purchase_path_counts",
     "purchase_paths",
     "repeat_buyers_export",
     "subscription_orders_by_arm",
+    "subscription_orders_by_price",
 ]

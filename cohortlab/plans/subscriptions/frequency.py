@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import all_of
 from cohortlab.operators.joins import restrict_to
 from cohortlab.operators.quantiles import describe
 from cohortlab.operators.reshape import crosstab, merge_by_key, stack, value_counts
@@ -29,6 +30,10 @@ FREQUENCY_GRAINS = {
 _PAIR = ["amount_a", "amount_b"]
 
 
+def _costs(price: float) -> Column:
+    return F.col("amount") == F.lit(Decimal(str(price)))
+
+
 def _daily_price_counts(warehouse: Warehouse, days: DayRange) -> DataFrame:
     """The number ``n`` of paid purchases per entity, day and price."""
     paid = paid_purchases(warehouse).where(days.contains())
@@ -90,6 +95,35 @@ def purchase_frequency_deciles(
     return summary.withColumnsRenamed(names)
 
 
+def prices_tried_by_arm(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment: str = cohorts.LOW_PRICE,
+    days: Days = cohorts.LOW_PRICE_POST,
+) -> DataFrame:
+    """How many of each arm's buyers kept to one price, and how many tried two, three or more."""
+    warehouse = Warehouse(spark, data_dir)
+    paid = paid_purchases(warehouse).where(DayRange.of(days).contains())
+    tried = paid.groupBy(ENTITY).agg(F.count_distinct("amount").alias("distinct_prices"))
+    members = cohorts.members(warehouse, experiment)
+    return value_counts(tried.join(members, ENTITY), ["arm", "distinct_prices"], "buyers")
+
+
+def buyers_of_both_plans(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prices: tuple[float, float] = (3, 11),
+    start: Day | None = None,
+    end: Day | None = None,
+) -> DataFrame:
+    """The entities behind one row of ``plan_overlap``: those that have paid both ``prices``."""
+    paid = paid_purchases(Warehouse(spark, data_dir)).where(DayRange(start, end).contains())
+    both = all_of(F.bool_or(_costs(price)) for price in prices)
+    return paid.groupBy(ENTITY).agg(both.alias("both")).where(F.col("both")).select(ENTITY)
+
+
 def repeat_buyers_export(
     spark: SparkSession,
     data_dir: str,
@@ -103,9 +137,7 @@ def repeat_buyers_export(
 ) -> DataFrame:
     """Members who paid one price more than once, exported as a ``call_list`` for interviews."""
     warehouse = Warehouse(spark, data_dir)
-    at_price = paid_purchases(warehouse).where(
-        (F.col("amount") == F.lit(Decimal(str(price)))) & DayRange(since).contains()
-    )
+    at_price = paid_purchases(warehouse).where(_costs(price) & DayRange(since).contains())
     repeaters = value_counts(at_price, ENTITY, "purchases").where("purchases > 1")
     in_arm = cohorts.members(warehouse, experiment).where(F.col("arm") == arm)
     segments = cohorts.latest_segments(warehouse, DayRange.of(segment_runs))

@@ -93,7 +93,7 @@ def plan_mix_by_arm(
     return output.publish(mix, keys)
 
 
-def subscription_orders_by_arm(
+def plan_type_days_by_arm(
     spark: SparkSession,
     data_dir: str,
     *,
@@ -101,15 +101,27 @@ def subscription_orders_by_arm(
     pre: Days = LOW_PRICE_PRE,
     post: Days = LOW_PRICE_POST,
 ) -> DataFrame:
-    """The orders listed under members' paid plans, and the working days that they amount to.
-
-    The day of purchase sets the period. A listed order counts as completed whenever it was.
-    """
+    """For each arm, period and plan type: the buyers, and the entity-days on which they bought."""
     warehouse, periods = Warehouse(spark, data_dir), Periods(pre, post)
+    bought = within_periods(paid_purchases(warehouse, "rule_id"), periods)
+    return (
+        with_plan_rules(warehouse, bought.select(*ENTITY_DAY, "period", "rule_id").distinct())
+        .join(cohorts.members(warehouse, experiment), ENTITY)
+        .groupBy("arm", "period", "plan_type")
+        .agg(
+            F.count_distinct("entity_id").alias("buyers"),
+            F.count_distinct(*ENTITY_DAY).alias("purchase_days"),
+        )
+    )
+
+
+def _orders_under_plans(
+    warehouse: Warehouse, experiment: str, periods: Periods, by: Sequence[str] = ()
+) -> DataFrame:
     order_ids = json_records("orders_json", "order_id: string")["order_id"]
     listed = materialize(
         within_periods(paid_purchases(warehouse, "orders_json"), periods)
-        .select("entity_id", "period", F.explode(order_ids).alias("order_id"))
+        .select("entity_id", "period", *by, F.explode(order_ids).alias("order_id"))
         .where(present("order_id"))
         .distinct()
     )
@@ -118,7 +130,7 @@ def subscription_orders_by_arm(
     served = salted_join(listed, cohorts.members(warehouse, experiment), ENTITY, "order_id")
     return (
         salted_join(served, completed, ["order_id"], "entity_id", "left")
-        .groupBy("arm", "period")
+        .groupBy("arm", "period", *by)
         .agg(
             F.count_distinct("order_id").alias("orders"),
             F.count_distinct("entity_id").alias("entities"),
@@ -128,6 +140,34 @@ def subscription_orders_by_arm(
     )
 
 
+def subscription_orders_by_arm(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment: str = LOW_PRICE,
+    pre: Days = LOW_PRICE_PRE,
+    post: Days = LOW_PRICE_POST,
+) -> DataFrame:
+    """The orders listed under members' paid plans, and the working days that they amount to.
+
+    The day of purchase sets the period. A listed order counts as completed whenever it was.
+    """
+    return _orders_under_plans(Warehouse(spark, data_dir), experiment, Periods(pre, post))
+
+
+def subscription_orders_by_price(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment: str = LOW_PRICE,
+    pre: Days = LOW_PRICE_PRE,
+    post: Days = LOW_PRICE_POST,
+) -> DataFrame:
+    """``subscription_orders_by_arm`` for each price paid: which plans are bought to be used?"""
+    warehouse = Warehouse(spark, data_dir)
+    return _orders_under_plans(warehouse, experiment, Periods(pre, post), ["amount"])
+
+
 def post_purchase_economics(
     spark: SparkSession,
     data_dir: str,

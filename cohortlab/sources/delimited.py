@@ -13,6 +13,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
@@ -25,14 +26,14 @@ def read_delimited(
     paths: str | Sequence[str],
     schema: str,
     sep: str = ",",
-    multiline: bool = False,
+    free_text: bool = False,
 ) -> DataFrame:
     """Read text files whose header and values must fit the declared ``schema``.
 
-    Nothing is inferred, so a phone number stays text. ``multiline`` allows line breaks in quoted
-    values, at the price that a file can no longer be split between tasks.
+    Nothing is inferred, so a phone number stays text. With ``free_text``, a quoted value may be
+    empty or hold line breaks, at the price that a file can no longer be split between tasks.
     """
-    reader = spark.read.schema(schema).options(
-        **_DIALECT, sep=sep, multiLine=multiline, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.schema(schema).options(**_DIALECT, **_STRICT, sep=sep)
+    if free_text:
+        reader = reader.options(multiLine=True, nullValue="\0")
     return reader.csv(paths if isinstance(paths, str) else list(paths))

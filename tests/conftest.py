@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from cohortlab.session import build_session
+from cohortlab.sources.filesystem import Folder
 from tests.warehouses import write_rough_copy, write_tables
 
 
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows up any result that depends on the session's zone.
@@ -34,6 +37,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The sample warehouse at ten times the size, for tests that need a population."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def rough_dir(sample_dir, tmp_path_factory) -> str:
     """The sample warehouse with many more nulls, repeats, ties and broken payloads."""
@@ -49,3 +58,34 @@ def warehouse(tmp_path):
 @pytest.fixture
 def out_dir(tmp_path) -> Path:
     return tmp_path / "out"
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """A context in which a job is stopped after writing its data, but before committing it."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    @contextmanager
+    def stopping():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Folder, "create_text", stop)
+            yield
+
+    return stopping

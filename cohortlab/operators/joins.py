@@ -1,4 +1,8 @@
-"""Joins. None forces a broadcast: Spark chooses one only for a side under its size threshold."""
+"""Joins that hold up under hot keys.
+
+None forces a broadcast. A side is broadcast only where Spark finds it under its size threshold,
+and every join has a way through a shuffle for a side of any size.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,12 @@ from cohortlab.functions.dates import MS_PER_DAY, slot_start
 _SALTS_PER_TASK = 16
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's size estimate of ``df`` is within its threshold for a broadcast join."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def enrich(base: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Add the columns of lookups that have one row per key. ``base`` keeps exactly its rows."""
     return reduce(lambda joined, lookup: joined.join(lookup, list(keys), "left"), lookups, base)
@@ -29,21 +39,18 @@ def restrict_to(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     return df.join(other.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def prefilter(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop early the rows that a later join with ``other`` will drop, if that costs no shuffle."""
+    wanted = other.select(*keys)
+    return df.join(wanted, list(keys), "left_semi") if fits_broadcast(wanted) else df
+
+
 def flag_membership(df: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the flag ``name``: whether the row's key occurs in ``other``."""
     found = other.select(*keys).distinct().withColumn(name, F.lit(True))
     return df.join(found, list(keys), "left").withColumn(name, is_true(name))
 
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join on keys for which null is a value like any other."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
-
 def _with_salt(df: DataFrame, spread_by: str) -> DataFrame:
     """Add a salt that is a function of the row, so that a retried task draws the same one."""
     salts = _SALTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -56,8 +63,11 @@ def salted_join(
     """An inner, left or left-semi join that spreads the facts of a hot key over all tasks.
 
     ``spread_by`` is a column that varies within a key, such as the row's id. A lookup row is
-    copied only to the salts that occur for its key, so rare keys are not multiplied.
+    copied only to the salts that occur for its key, so rare keys are not multiplied. A lookup that
+    is small enough to be broadcast needs no salt, because the facts then stay where they are.
     """
+    if fits_broadcast(lookup):
+        return facts.join(lookup, list(keys), how)
     salted = _with_salt(facts, spread_by)
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -71,10 +81,11 @@ def _with_group_value(
     partial: Column,
     merge: Callable[[str], Column],
 ) -> DataFrame:
-    salted = _with_salt(df, spread_by)
-    shares = salted.groupBy(*keys, "_salt").agg(partial.alias(name))
-    merged = shares.withColumn(name, merge(name).over(Window.partitionBy(*keys)))
-    return null_safe_join(salted, merged, [*keys, "_salt"]).drop("_salt")
+    # Inside a struct, nulls compare equal, so a null key is a group like any other.
+    salted = _with_salt(df, spread_by).withColumn("_group", F.struct(*keys))
+    shares = salted.groupBy("_group", "_salt").agg(partial.alias(name))
+    merged = shares.withColumn(name, merge(name).over(Window.partitionBy("_group")))
+    return salted.join(merged, ["_group", "_salt"]).drop("_group", "_salt")
 
 
 def with_group_size(df: DataFrame, keys: Sequence[str], spread_by: str, name: str) -> DataFrame:
@@ -87,14 +98,13 @@ def with_group_min(df: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return _with_group_value(df, keys, value, name, F.min(value), F.min)
 
 
-def band_join(
-    anchors: DataFrame, daily: DataFrame, key: str, before: int, after: int
-) -> DataFrame:
+def band_join(anchors: DataFrame, daily: DataFrame, key: str, before: int, after: int) -> DataFrame:
     """Pair each anchor with its key's rows whose ``day`` lies in a band around ``anchor_day``.
 
     ``daily`` has one row per key and day, so the calendar bounds the rows of any one key.
     """
-    return anchors.join(daily, key).where(F.datediff("day", "anchor_day").between(-before, after))
+    paired = anchors.join(prefilter(daily, anchors, [key]), key)
+    return paired.where(F.datediff("day", "anchor_day").between(-before, after))
 
 
 def interval_join(

@@ -12,8 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import ColumnOrName, as_column
-from cohortlab.operators.joins import null_safe_join
+from cohortlab.functions.columns import ColumnOrName
 
 
 def _pick_per_key(
@@ -67,22 +66,23 @@ def running_total(
 
     ``chunk`` must never fall along ``order``. Null is a key like any other.
     """
-    chunked = df.withColumn("_chunk", chunk)
+    # One struct is the key of the window and of the join, so the rows are shuffled only once.
+    chunked = df.withColumn("_chunk", F.struct(*keys, chunk.alias("_place")))
     group = Window.partitionBy(*keys)
     offsets = (
         chunked.groupBy(*keys, "_chunk")
-        .agg(F.sum(as_column(weight)).alias("_weight"))
+        .agg(F.sum(weight).alias("_weight"))
         .select(
-            *keys,
             "_chunk",
             (F.sum("_weight").over(group.orderBy("_chunk")) - F.col("_weight")).alias("_offset"),
             F.sum("_weight").over(group).alias("group_total"),
         )
     )
-    inside = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    so_far = F.sum(as_column(weight)).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    inside = Window.partitionBy("_chunk").orderBy(*order)
+    so_far = F.sum(weight).over(inside.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        null_safe_join(chunked.withColumn("running", so_far), offsets, [*keys, "_chunk"])
+        chunked.withColumn("running", so_far)
+        .join(offsets, "_chunk")
         .withColumn("running", F.col("running") + F.col("_offset"))
         .drop("_chunk", "_offset")
     )

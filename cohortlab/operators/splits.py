@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import null_safe_join, with_group_size
+from cohortlab.operators.joins import salted_join, with_group_size
 from cohortlab.operators.ordering import number_rows, running_total
 from cohortlab.operators.reshape import value_counts
 from cohortlab.sources.workspace import materialize
@@ -57,7 +57,8 @@ def split_proportionally(
     largest remainders, and ties between those are drawn by lot.
     """
     test_fraction = 1 - check_fraction(control_fraction)
-    sizes = materialize(value_counts(df, strata, "_size"))
+    stratified = df.withColumn("_stratum", F.struct(*strata))
+    sizes = materialize(value_counts(stratified, ["_stratum"], "_size"))
     units = sizes.agg(F.sum("_size")).first()[0] or 1
     places = math.floor(test_fraction * units)
 
@@ -65,13 +66,12 @@ def split_proportionally(
     shares = sizes.withColumns(
         {"_whole": F.expr(f"{claim} DIV {units}"), "_rest": F.expr(f"{claim} % {units}")}
     )
-    order = [F.desc("_rest"), F.xxhash64(F.lit(seed), *strata), *strata]
+    order = [F.desc("_rest"), F.xxhash64(F.lit(seed), "_stratum"), "_stratum"]
     queue = number_rows(shares, [], order, -F.col("_rest"), "_turn")
     spare = places - shares.agg(F.sum("_whole")).scalar()
-    quotas = queue.select(
-        *strata, (F.col("_whole") + (F.col("_turn") <= spare).cast("int")).alias("_quota")
-    )
-    with_quota = null_safe_join(df, materialize(quotas), strata)
+    quota = F.col("_whole") + (F.col("_turn") <= spare).cast("int")
+    quotas = materialize(queue.select("_stratum", quota.alias("_quota")))
+    with_quota = salted_join(stratified, quotas, ["_stratum"], spread_by=unit).drop("_stratum")
     return _draw(with_quota, unit, strata, seed, F.col("_quota")).drop("_quota")
 
 

@@ -222,10 +222,15 @@ def suspension_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
     )
 
 
-def wallet_days(ledger: DataFrame, app_opens: DataFrame) -> DataFrame:
-    """Balances and recharges per entity on the days it opened the app, as measures that add up."""
+def on_days_with(kind: str, daily: DataFrame, warehouse: Warehouse, days: DayRange) -> DataFrame:
+    """The entity-days that have an app event of the given kind."""
+    return restrict_to(daily, facts.events(warehouse, kind, days=days), ENTITY_DAY)
+
+
+def wallet_days(ledger: DataFrame) -> DataFrame:
+    """Balances and recharges per entity and day, as measures that add up over days."""
     recharge = F.when(F.col("txn_type") == "recharge", F.col("amount"))
-    daily = (
+    return (
         ledger.withColumn("balance", first_json_number("balances_json"))
         .groupBy(ENTITY_DAY)
         .agg(
@@ -235,13 +240,11 @@ def wallet_days(ledger: DataFrame, app_opens: DataFrame) -> DataFrame:
             F.sum(recharge).alias("recharged"),
         )
     )
-    return restrict_to(daily, app_opens, ENTITY_DAY)
 
 
 def wallet_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    """Low balances and recharges of the entity's own wallet, on its app-open days."""
-    own = warehouse.table("ledger_txns", days).where(facts.owned_by_entity())
-    daily = wallet_days(own, facts.events(warehouse, "app_open", days=days))
+    """Low balances and recharges of the entity's own wallet."""
+    daily = wallet_days(warehouse.table("ledger_txns", days).where(facts.owned_by_entity()))
     return daily.withColumn("mean_recharge", ratio("recharged", "recharges")).drop("recharged")
 
 
@@ -268,7 +271,7 @@ def earnings_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
 
 
 def login_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    """Idle, on-ride and total hours by daypart, on the days the entity went online."""
+    """Idle, on-ride and total hours by daypart."""
 
     def hours(milliseconds: Column) -> Column:
         return or_zero(F.sum(milliseconds) / MS_PER_HOUR)
@@ -276,7 +279,7 @@ def login_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
     def time_in(*statuses: str) -> Column:
         return F.when(F.col("status").isin(*statuses), F.col("duration_ms"))
 
-    daily = (
+    return (
         warehouse.table("login_slices", days)
         .withColumn("hour", clock_hour("quarter_hour"))
         .withColumn("daypart", daypart("hour"))
@@ -287,4 +290,3 @@ def login_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
             *by_daypart("total_hours", hours, time_in(*facts.IDLE_STATUSES, *facts.RIDE_STATUSES)),
         )
     )
-    return restrict_to(daily, facts.events(warehouse, "online", days=days), ENTITY_DAY)

@@ -1,13 +1,14 @@
 """The daily mart: its spine, its narrow core and its full width.
 
 All three take a day range, and a ``city`` and ``service`` that are matched against the entity's
-profile, ignoring case. Give each such selection an ``out_dir`` of its own, because a run replaces
-whole days of the stored table.
+profile, ignoring case. A run replaces whole days, so each such selection is stored as a table of
+its own, such as ``panel-city-north``, and never overwrites the rows of another.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from cohortlab.functions.columns import present
 from cohortlab.functions.dates import MS_PER_HOUR
 from cohortlab.functions.labels import contains_any_case, equals_any_case
 from cohortlab.functions.numeric import or_zero
-from cohortlab.operators.joins import enrich, restrict_to
+from cohortlab.operators.joins import enrich, prefilter, restrict_to
 from cohortlab.operators.reshape import merge_by_key
 from cohortlab.periods import Day, DayRange
 from cohortlab.plans import facts
@@ -144,8 +145,8 @@ def build_mart(
 ) -> DataFrame:
     """The spine with every block and the funnel flags. Gaps are 0, but instants stay null.
 
-    Each block passes through the joins as one struct, which is copied whole, and is spread into
-    columns only at the end.
+    Login hours count only on days online. Each block passes through the joins as one struct, which
+    is copied whole, and is spread into columns only at the end.
     """
     packed, features = [], []
     for name, (build, prefix) in MART_BLOCKS.items():
@@ -157,10 +158,22 @@ def build_mart(
             for m in measures
         ]
     spine = build_spine(warehouse, days, city, service)
-    wide = enrich(spine, packed, ENTITY_DAY).selectExpr(*spine.columns, *features)
+    if city is not None or service is not None:
+        selected = _activated_profiles(warehouse, city, service)
+        packed = [prefilter(block, selected, ENTITY) for block in packed]
+    wide = (
+        enrich(spine, packed, ENTITY_DAY)
+        .withColumn("login", F.when(F.col("app.onlines") > 0, F.col("login")))
+        .selectExpr(*spine.columns, *features)
+    )
     return wide.withColumns({flag: F.col(count) > 0 for flag, count in FUNNEL_FLAGS.items()})
 
 
+def _table_name(table: str, **selection: str | None) -> str:
+    chosen = (f"{k}-{quote(v.lower(), safe='')}" for k, v in selection.items() if v is not None)
+    return "-".join([table, *chosen])
+
+
 def lifecycle_spine(
     spark: SparkSession,
     data_dir: str,
@@ -194,7 +207,8 @@ def daily_activity_panel(
     """
     days = DayRange(start, end)
     panel = build_panel(Warehouse(spark, data_dir), days, city, service)
-    path = Output(spark, "daily_activity_panel", out_dir).path("panel")
+    output = Output(spark, "daily_activity_panel", out_dir)
+    path = output.path(_table_name("panel", city=city, service=service))
     return store_partitions(panel, path).where(days.contains())
 
 
@@ -214,5 +228,6 @@ def daily_feature_mart(
     """
     days = DayRange(start, end)
     mart = build_mart(Warehouse(spark, data_dir), days, city, service)
-    path = Output(spark, "daily_feature_mart", out_dir).path("mart")
+    output = Output(spark, "daily_feature_mart", out_dir)
+    path = output.path(_table_name("mart", city=city, service=service))
     return store_partitions(mart, path).where(days.contains())

@@ -58,7 +58,8 @@ def wallet_features(
     spark: SparkSession, data_dir: str, *, start: Day | None = None, end: Day | None = None
 ) -> DataFrame:
     """How low each entity's main wallet ran, and how it was topped up, on its app-open days."""
-    return blocks.wallet_block(Warehouse(spark, data_dir), DayRange(start, end))
+    warehouse, days = Warehouse(spark, data_dir), DayRange(start, end)
+    return blocks.on_days_with("app_open", blocks.wallet_block(warehouse, days), warehouse, days)
 
 
 def earnings_features(
@@ -76,4 +77,5 @@ def login_hour_features(
     spark: SparkSession, data_dir: str, *, start: Day | None = None, end: Day | None = None
 ) -> DataFrame:
     """How many hours each entity waited and rode, by daypart, on the days it went online."""
-    return blocks.login_block(Warehouse(spark, data_dir), DayRange(start, end))
+    warehouse, days = Warehouse(spark, data_dir), DayRange(start, end)
+    return blocks.on_days_with("online", blocks.login_block(warehouse, days), warehouse, days)

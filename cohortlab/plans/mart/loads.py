@@ -45,7 +45,8 @@ class AppActivity:
         The counts and the load's name are committed together, so a load counts exactly once
         however often it is started.
         """
-        if self.table.has_load(load_id):
+        done = self.table.loads()
+        if load_id in done:
             return
         kind = F.col("kind")
         rows = facts.select_events(check_schema(app_events, "app_events"), *APP_COUNTS.values())
@@ -66,7 +67,7 @@ class AppActivity:
                 F.max("last_loaded_day").alias("last_loaded_day"),
             )
         )
-        self.table.commit(updated, days, load_id)
+        self.table.commit(updated, days, [*done, load_id])
 
     def read(self) -> DataFrame:
         """The table as of the last load."""

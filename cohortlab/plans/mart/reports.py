@@ -16,7 +16,7 @@ from cohortlab.operators.reshape import stack
 from cohortlab.periods import Day, DayRange
 from cohortlab.plans import facts
 from cohortlab.plans.facts import ENTITY, ENTITY_DAY
-from cohortlab.plans.mart.blocks import wallet_days
+from cohortlab.plans.mart.blocks import on_days_with, wallet_days
 from cohortlab.sources.warehouse import Warehouse
 
 # The standing runs of the order report. The last shows that a value is never read as SQL.
@@ -80,9 +80,9 @@ def wallet_report(
     Unlike ``wallet_features``, this takes every ledger row under the id, whoever owns it.
     """
     warehouse, days = Warehouse(spark, data_dir), DayRange(start, end)
-    opens = facts.events(warehouse, "app_open", days=days)
+    daily = wallet_days(warehouse.table("ledger_txns", days))
     return (
-        wallet_days(warehouse.table("ledger_txns", days), opens)
+        on_days_with("app_open", daily, warehouse, days)
         .groupBy(ENTITY)
         .agg(
             F.min("min_balance").alias("min_balance"),

@@ -55,8 +55,8 @@ def adoption_propensity(
     """Each member's chance of confirming a plan, judged from its work before the ``launch``.
 
     Only the test arm could adopt, so only it is learned from. Controls with a like score are the
-    fair comparison for adopters. If the model of all measures ranks the test arm no better than
-    one of active days alone, that simpler model is used.
+    fair comparison for adopters. If the model of all measures ranks the test arm worse than active
+    days alone do, a model of just those is used.
     """
     warehouse = Warehouse(spark, data_dir)
     before = DayRange(end=parse_day(launch) - timedelta(days=1))
@@ -66,10 +66,9 @@ def adoption_propensity(
     rows = materialize(flag_membership(measured, confirmed, ENTITY, "adopted"))
 
     test_arm = rows.where(F.col("arm") == TEST)
-    days_only = [F.col("active_days").cast("double")]
-    simple, full = (
-        logistic_score(test_arm, "entity_id", features, "adopted")
-        for features in (days_only, days_only + _log_measures())
-    )
-    simple_area, full_area = roc_areas(test_arm, [simple, full], "adopted")
-    return rows.withColumn("score", full if full_area > simple_area else simple)
+    days = F.col("active_days").cast("double")
+    score = logistic_score(test_arm, "entity_id", [days, *_log_measures()], "adopted")
+    model_area, days_area = roc_areas(test_arm, [score, days / (days + 1)], "adopted")
+    if model_area < days_area:
+        score = logistic_score(test_arm, "entity_id", [days], "adopted")
+    return rows.withColumn("score", score)

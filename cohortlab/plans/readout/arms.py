@@ -131,7 +131,7 @@ def buyer_order_intensity_by_arm(
     Their pre period shows whether a price draws lighter or heavier workers than the other arm's.
     """
     warehouse, periods = Warehouse(spark, data_dir), Periods(pre, post)
-    bought = paid_purchases(warehouse).where(periods.post.contains())
+    bought = paid_purchases(warehouse, periods.post)
     buyers = restrict_to(cohorts.members(warehouse, experiment), bought, ENTITY)
     return _order_intensity(warehouse, buyers, periods, status)
 
@@ -149,7 +149,7 @@ def activity_funnel_by_arm(
     It is given for ``all`` members and, in both periods, for the ``buyers`` of the post period.
     """
     warehouse, periods = Warehouse(spark, data_dir), Periods(pre, post)
-    buyers = paid_purchases(warehouse).where(periods.post.contains())
+    buyers = paid_purchases(warehouse, periods.post)
     members = flag_membership(cohorts.members(warehouse, experiment), buyers, ENTITY, "buyer")
     populations = F.array_compact(F.array(F.lit("all"), F.when(F.col("buyer"), "buyers")))
 

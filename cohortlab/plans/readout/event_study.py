@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import present
 from cohortlab.functions.dates import MS_PER_HOUR
 from cohortlab.functions.numeric import or_zero, ratio, total
-from cohortlab.operators.joins import band_join, restrict_to
+from cohortlab.operators.joins import band_join
 from cohortlab.operators.reshape import merge_by_key, side_by_side, union_all
 from cohortlab.operators.splits import TEST
 from cohortlab.periods import PERIODS, Day, DayRange
@@ -57,8 +57,7 @@ def open_day_activity(warehouse: Warehouse, days: DayRange) -> DataFrame:
 
 
 def _around(anchors: DataFrame, daily: DataFrame, period_days: int) -> DataFrame:
-    of_anchored = restrict_to(daily, anchors, ENTITY)
-    return band_join(anchors, of_anchored, "entity_id", period_days, period_days - 1)
+    return band_join(anchors, daily, "entity_id", period_days, period_days - 1)
 
 
 def period_totals(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import present
 from cohortlab.functions.labels import recode
 from cohortlab.functions.numeric import ratio, total
-from cohortlab.operators.joins import restrict_to
+from cohortlab.operators.joins import prefilter
 from cohortlab.operators.ordering import latest_per_key
 from cohortlab.operators.reshape import merge_by_key, with_total
 from cohortlab.periods import Day, DayRange, Days, parse_day
@@ -59,7 +59,7 @@ def entity_lift(
         for period, inside in windows.items()
     )
     totals = (
-        anchors.join(restrict_to(daily, anchors, ENTITY), ENTITY, "left")
+        anchors.join(prefilter(daily, anchors, ENTITY), ENTITY, "left")
         .groupBy(*anchors.columns)
         .agg(F.bool_or(present("day") & active.contains()).alias("was_active"), *sums)
     )

@@ -36,8 +36,7 @@ def _costs(price: float) -> Column:
 
 def _daily_price_counts(warehouse: Warehouse, days: DayRange) -> DataFrame:
     """The number ``n`` of paid purchases per entity, day and price."""
-    paid = paid_purchases(warehouse).where(days.contains())
-    return value_counts(paid, [*ENTITY_DAY, "amount"], "n")
+    return value_counts(paid_purchases(warehouse, days), [*ENTITY_DAY, "amount"], "n")
 
 
 def _baskets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,7 +103,7 @@ def prices_tried_by_arm(
 ) -> DataFrame:
     """How many of each arm's buyers kept to one price, and how many tried two, three or more."""
     warehouse = Warehouse(spark, data_dir)
-    paid = paid_purchases(warehouse).where(DayRange.of(days).contains())
+    paid = paid_purchases(warehouse, DayRange.of(days))
     tried = paid.groupBy(ENTITY).agg(F.count_distinct("amount").alias("distinct_prices"))
     members = cohorts.members(warehouse, experiment)
     return value_counts(tried.join(members, ENTITY), ["arm", "distinct_prices"], "buyers")
@@ -119,7 +118,7 @@ def buyers_of_both_plans(
     end: Day | None = None,
 ) -> DataFrame:
     """The entities behind one row of ``plan_overlap``: those that have paid both ``prices``."""
-    paid = paid_purchases(Warehouse(spark, data_dir)).where(DayRange(start, end).contains())
+    paid = paid_purchases(Warehouse(spark, data_dir), DayRange(start, end))
     both = all_of(F.bool_or(_costs(price)) for price in prices)
     return paid.groupBy(ENTITY).agg(both.alias("both")).where(F.col("both")).select(ENTITY)
 
@@ -137,7 +136,7 @@ def repeat_buyers_export(
 ) -> DataFrame:
     """Members who paid one price more than once, exported as a ``call_list`` for interviews."""
     warehouse = Warehouse(spark, data_dir)
-    at_price = paid_purchases(warehouse).where(_costs(price) & DayRange(since).contains())
+    at_price = paid_purchases(warehouse, DayRange(since)).where(_costs(price))
     repeaters = value_counts(at_price, ENTITY, "purchases").where("purchases > 1")
     in_arm = cohorts.members(warehouse, experiment).where(F.col("arm") == arm)
     segments = cohorts.latest_segments(warehouse, DayRange.of(segment_runs))

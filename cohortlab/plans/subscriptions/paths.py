@@ -24,7 +24,7 @@ _PATH_CHUNK_CHARS = 16
 
 
 def _entity_paths(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    charged = purchases(warehouse, "epoch_ms").where((F.col("amount") != 0) & days.contains())
+    charged = purchases(warehouse, days, "epoch_ms").where(F.col("amount") != 0)
     texts = {
         "price_path": plain_number("amount"),
         "day_path": F.replace(F.col("day").cast("string"), F.lit("-")),

@@ -7,22 +7,30 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.payloads import json_records
 from cohortlab.operators.ordering import latest_per_key
+from cohortlab.periods import ALL_DAYS, DayRange
 from cohortlab.sources.warehouse import Warehouse
 
 
-def purchases(warehouse: Warehouse, *columns: str) -> DataFrame:
-    """The highest revision of each subscription: its entity, day, amount and further ``columns``.
+def purchases(warehouse: Warehouse, days: DayRange, *columns: str) -> DataFrame:
+    """The subscriptions whose highest revision is dated on ``days``, as of that revision.
 
-    A revision may change any value, so filters belong after this step.
+    Each has its entity, day and amount, and the further ``columns``. A revision may move a purchase
+    to another day, so the log outside the range is read too, but only its two key columns.
     """
     log = warehouse.table("subscriptions")
     slim = log.select("subscription_id", "revision", "entity_id", "day", "amount", *columns)
-    return latest_per_key(slim, ["subscription_id"], ["revision"]).drop("revision")
+    current = latest_per_key(slim.where(days.contains()), ["subscription_id"], ["revision"])
+    if days != ALL_DAYS:
+        outside = log.where(~days.contains()).groupBy("subscription_id")
+        rivals = outside.agg(F.max("revision").alias("rival"))
+        contested = current.join(rivals, "subscription_id", "left")
+        current = contested.where("rival IS NULL OR rival < revision")
+    return current.drop("revision", "rival")
 
 
-def paid_purchases(warehouse: Warehouse, *columns: str) -> DataFrame:
+def paid_purchases(warehouse: Warehouse, days: DayRange, *columns: str) -> DataFrame:
     """``purchases`` that were neither free nor refunded."""
-    return purchases(warehouse, *columns).where("amount > 0")
+    return purchases(warehouse, days, *columns).where("amount > 0")
 
 
 def with_plan_rules(warehouse: Warehouse, rows: DataFrame) -> DataFrame:

@@ -35,7 +35,14 @@ DAY_ECONOMICS = (
 _PLAN = ["amount", "list_price", "plan_type", "plan_limit"]
 
 
-def plan_usage(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def plan_usage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Day | None = None,
+    end: Day | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
     """Every paid subscription with its rule and what each order under it saved and earned.
 
     The report ``orders_by_price`` totals the orders for each price paid.
@@ -43,8 +50,9 @@ def plan_usage(spark: SparkSession, data_dir: str, *, out_dir: str | None = None
     warehouse = Warehouse(spark, data_dir)
     figures = ("commission_saved", "earnings")
     entries = json_records("orders_json", ", ".join(f"{name}: double" for name in figures))
+    paid = paid_purchases(warehouse, DayRange(start, end), "rule_id", "orders_json")
     usage = materialize(
-        with_plan_rules(warehouse, paid_purchases(warehouse, "rule_id", "orders_json"))
+        with_plan_rules(warehouse, paid)
         .withColumn("entries", entries)
         .select(
             "subscription_id",
@@ -75,7 +83,7 @@ def plan_mix_by_arm(
     Beside the ``report``, ``plans_sold`` lists the plans that members bought in the post period.
     """
     warehouse, periods = Warehouse(spark, data_dir), Periods(pre, post)
-    choices = within_periods(paid_purchases(warehouse, "rule_id"), periods)
+    choices = within_periods(paid_purchases(warehouse, periods.span, "rule_id"), periods)
     choices = choices.select("entity_id", "period", "amount", "rule_id").distinct()
     members = cohorts.members(warehouse, experiment)
     bought = materialize(with_plan_rules(warehouse, choices.join(members, ENTITY)))
@@ -103,7 +111,7 @@ def plan_type_days_by_arm(
 ) -> DataFrame:
     """For each arm, period and plan type: the buyers, and the entity-days on which they bought."""
     warehouse, periods = Warehouse(spark, data_dir), Periods(pre, post)
-    bought = within_periods(paid_purchases(warehouse, "rule_id"), periods)
+    bought = within_periods(paid_purchases(warehouse, periods.span, "rule_id"), periods)
     return (
         with_plan_rules(warehouse, bought.select(*ENTITY_DAY, "period", "rule_id").distinct())
         .join(cohorts.members(warehouse, experiment), ENTITY)
@@ -120,7 +128,7 @@ def _orders_under_plans(
 ) -> DataFrame:
     order_ids = json_records("orders_json", "order_id: string")["order_id"]
     listed = materialize(
-        within_periods(paid_purchases(warehouse, "orders_json"), periods)
+        within_periods(paid_purchases(warehouse, periods.span, "orders_json"), periods)
         .select("entity_id", "period", *by, F.explode(order_ids).alias("order_id"))
         .where(present("order_id"))
         .distinct()
@@ -183,21 +191,19 @@ def post_purchase_economics(
     """
     warehouse, days = Warehouse(spark, data_dir), DayRange(start, end)
     bought = materialize(
-        purchases(warehouse, "rule_id", "orders_json")
-        .where(days.contains())
+        purchases(warehouse, days, "rule_id", "orders_json")
         .withColumn("order_count", json_length("orders_json"))
         .drop("orders_json")
     )
     deployed = cohorts.deployed_entries(warehouse, audiences, deployed_on)
     sums = (F.sum(name).alias(name) for name in DAY_ECONOMICS)
+    day_totals = facts.finance_lines(warehouse, days).groupBy(ENTITY_DAY).agg(*sums)
     buyer_days = (
         bought.select(ENTITY_DAY)
         .distinct()
         .join(deployed.select("entity_id", F.col("list_name").alias("cohort")), ENTITY)
-        .join(facts.finance_lines(warehouse, days).groupBy(ENTITY_DAY).agg(*sums), ENTITY_DAY, "left")
-    )
-    rows = with_plan_rules(warehouse, salted_join(bought, buyer_days, ENTITY_DAY, "subscription_id"))
-    return rows.select(
-        "subscription_id", "cohort", *ENTITY_DAY, "rule_name", "list_price", "order_count",
-        *DAY_ECONOMICS,
+        .join(day_totals, ENTITY_DAY, "left")
     )
+    rows = salted_join(bought, buyer_days, ENTITY_DAY, "subscription_id")
+    columns = ["subscription_id", "cohort", *ENTITY_DAY, "rule_name", "list_price", "order_count"]
+    return with_plan_rules(warehouse, rows).select(*columns, *DAY_ECONOMICS)

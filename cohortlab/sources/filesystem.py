@@ -20,13 +20,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
     def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._fs.exists(self._path)
+        """Whether there is a folder, and not a file or nothing, at this path."""
+        return self._fs.exists(self._path) and self._fs.getFileStatus(self._path).isDirectory()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -11,21 +11,34 @@ import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab.sources.filesystem import Folder
 
+_MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def partitions_of(df: DataFrame, column: str = "day") -> list[date]:
     """The distinct values of a calendar column: as many as there are days, not rows."""
     return [row[0] for row in df.select(column).distinct().collect()]
 
 
-def _partitioned_writer(df: DataFrame, by: Sequence[str]) -> DataFrameWriter:
-    """A writer of few files per partition that still spreads a large partition over tasks."""
-    return df.hint("rebalance", *by).write.partitionBy(*by)
+def _write_partitions(df: DataFrame, path: str, by: Sequence[str], mode: str) -> None:
+    """Write few files per partition, while still spreading a large partition over many tasks.
+
+    Spark would give many small partitions to a single task, judging by their bytes. Their cost is
+    in opening a file for each, so that floor on a task's size is lifted for the write.
+    """
+    settings = df.sparkSession.conf
+    usual = settings.get(_MIN_TASK_SIZE)
+    settings.set(_MIN_TASK_SIZE, "1b")
+    try:
+        writer = df.hint("rebalance", *by).write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*by).mode(mode).parquet(path)
+    finally:
+        settings.set(_MIN_TASK_SIZE, usual)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -54,18 +67,18 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions that they fall in. Others stay."""
-        writer = _partitioned_writer(rows, self.by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        _write_partitions(rows, self.path, self.by, "overwrite")
 
     def append_new(self, rows: DataFrame, key: Sequence[str], partitions: Collection) -> None:
         """Add the rows whose key is not stored yet, once each. ``rows`` lie in ``partitions``.
 
         Rows with one key must be copies. They then share a partition, so only these partitions
-        are searched, however long ago the first copy came.
+        are searched, however long ago the first copy came. The search is a semi join with the new
+        keys, which spares the stored ones a shuffle whenever the new ones are few.
         """
-        stored = self.read(partitions).select(*key)
-        fresh = rows.distinct().join(stored, list(key), "left_anti").select(*self.schema.names)
-        _partitioned_writer(fresh, self.by).mode("append").parquet(self.path)
+        seen = self.read(partitions).join(rows.select(*key).distinct(), list(key), "left_semi")
+        fresh = rows.distinct().join(seen.select(*key), list(key), "left_anti")
+        _write_partitions(fresh.select(*self.schema.names), self.path, self.by, "append")
 
 
 def store_partitions(rows: DataFrame, path: str, by: Sequence[str] = ("day",)) -> DataFrame:
@@ -98,25 +111,27 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether a change with this name has been committed."""
-        return load_id in self._last_commit()["loads"]
+    def loads(self) -> list[str]:
+        """The names of the loads that the last commit recorded as done."""
+        return self._last_commit()["loads"]
 
     def commit(
-        self, rows: DataFrame, partitions: Collection[date], load_id: str | None = None
+        self, rows: DataFrame, partitions: Collection[date], loads: Sequence[str] = ()
     ) -> None:
-        """Make ``rows`` the whole content of ``partitions``. One without rows is emptied."""
+        """Make ``rows`` the whole content of ``partitions``. One without rows is emptied.
+
+        ``loads`` are recorded in the same step, so that a writer can tell what not to add again.
+        """
         last = self._last_commit()
         number = last["number"] + 1
         version = f"version={number}-{uuid.uuid4().hex}"
-        _partitioned_writer(rows, [self.by]).parquet(f"{self.path}/{version}")
+        _write_partitions(rows, f"{self.path}/{version}", [self.by], "errorifexists")
 
         replaced = set(map(self._folder_name, partitions))
         current = {name: old for name, old in last["partitions"].items() if name not in replaced}
         written = Folder(self.spark, f"{self.path}/{version}").names()
         current |= {name: version for name in written if name.startswith(f"{self.by}=")}
-        loads = last["loads"] if load_id is None else [*last["loads"], load_id]
-        commit = {"number": number, "loads": loads, "partitions": current}
+        commit = {"number": number, "loads": list(loads), "partitions": current}
         self._commits.create_text(f"{number:012d}.json", json.dumps(commit))
 
     def unused_versions(self) -> list[str]:

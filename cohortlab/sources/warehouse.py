@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.periods import ALL_DAYS, DayRange
+from cohortlab.sources.filesystem import Folder
 from cohortlab.sources.schemas import SCHEMAS, check_schema
 
 CATALOG_SCHEME = "catalog:"
 
+# A backlog is worked off in micro-batches of at most this many files.
+FILES_PER_BATCH = 1_000
+
 
 class Warehouse:
     """The tables of ``SCHEMAS`` at one location.
@@ -30,15 +34,16 @@ class Warehouse:
         day_column = "run_date" if name == "segment_snapshots" else "day"
         return self._opened[name].where(days.contains(day_column))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as the stream of the files that arrive in it, read with its declared schema."""
-        reader = self.spark.readStream
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         if self._in_catalog:
             return check_schema(reader.table(f"{self._location}.{name}"), name)
-        # A file stream refuses the path of a single file, but takes a glob that matches it.
-        return reader.schema(SCHEMAS[name]).parquet(f"{self._location}/{{{name}.parquet}}")
+        path = f"{self._location}/{name}.parquet"
+        if not Folder(self.spark, path).exists():
+            # A file stream refuses the path of a single file, but takes a glob that matches it.
+            path = f"{self._location}/{{{name}.parquet}}"
+        return reader.schema(SCHEMAS[name]).parquet(path)
 
     def _open(self, name: str) -> DataFrame:
         if self._in_catalog:

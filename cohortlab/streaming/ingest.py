@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.payloads import is_json_object
 from cohortlab.sources.output import Output
 from cohortlab.sources.tables import PartitionedTable, partitions_of
-from cohortlab.sources.warehouse import Warehouse
+from cohortlab.sources.warehouse import FILES_PER_BATCH, Warehouse
 from cohortlab.streaming.sinks import run_stream
 
 ACCEPTED = "ok"
@@ -27,7 +27,7 @@ def stream_event_ingest(
     spark: SparkSession,
     data_dir: str,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_event_ingest(
     quarantine = PartitionedTable(spark, output.path("quarantine"), judged.schema)
     sound = F.col("verdict") == ACCEPTED
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _batch_id: int) -> None:
         for table, rows in ((events, batch.where(sound)), (quarantine, batch.where(~sound))):
             if days := partitions_of(rows):
                 table.append_new(rows, ["event_id"], days)

@@ -14,34 +14,29 @@ from cohortlab.plans import cohorts, facts
 from cohortlab.plans.facts import ENTITY, ENTITY_DAY
 from cohortlab.plans.readout.attribution import credited_visits, payment_visits
 from cohortlab.sources.output import Output
-from cohortlab.sources.warehouse import Warehouse
+from cohortlab.sources.warehouse import FILES_PER_BATCH, Warehouse
 from cohortlab.sources.workspace import materialize
-from cohortlab.streaming.sinks import DailyView, run_stream
+from cohortlab.streaming.sinks import DailyView, RunningCounts, run_stream
 
-FAILURE_TYPES = ("offer_failed", "accept_failed")
-
-
-def _hourly_counts(events: DataFrame) -> DataFrame:
-    event_type = F.col("event_type")
-    counts = events.groupBy("day", "city", "hour_start_ms").agg(
-        F.count_if(event_type == "offered").alias("offers"),
-        F.count_if(event_type.isin(*facts.ACCEPT_TYPES)).alias("accepts"),
-        F.count_if(event_type.isin(*FAILURE_TYPES)).alias("failures"),
-    )
-    return counts.withColumn("accept_rate", ratio("accepts", "offers"))
+# The dispatch event types behind each hourly count.
+HOURLY_COUNTS = {
+    "offers": ("offered",),
+    "accepts": facts.ACCEPT_TYPES,
+    "failures": ("offer_failed", "accept_failed"),
+}
 
 
 def stream_dispatch_hourly(
     spark: SparkSession,
     data_dir: str,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Offers, accepts and failures per city and clock hour, kept current in ``hourly``.
 
-    The table is split by UTC day rather than business day, so that no hour spans two partitions.
+    Events are filed by UTC day rather than business day, so that no hour spans two days.
     """
     output = Output(spark, "stream_dispatch_hourly", out_dir)
     arriving = Warehouse(spark, data_dir).stream("dispatch_events", files_per_batch)
@@ -52,9 +47,11 @@ def stream_dispatch_hourly(
         slot_start("epoch_ms", MS_PER_HOUR).alias("hour_start_ms"),
         F.date_from_unix_date(F.floor(F.col("epoch_ms") / MS_PER_DAY).cast("int")).alias("day"),
     )
-    hourly = DailyView(output, "hourly", events.schema, ["event_id"], _hourly_counts)
+    conditions = {name: F.col("event_type").isin(*types) for name, types in HOURLY_COUNTS.items()}
+    by = ["city", "hour_start_ms"]
+    hourly = RunningCounts(output, "hourly", events.schema, ["event_id"], by, conditions)
     run_stream(events, hourly.apply, output, every)
-    return hourly.read().drop("day")
+    return hourly.read().withColumn("accept_rate", ratio("accepts", "offers"))
 
 
 def stream_arm_activity(
@@ -62,7 +59,7 @@ def stream_arm_activity(
     data_dir: str,
     *,
     experiment: str = cohorts.LOW_PRICE,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -102,7 +99,7 @@ def stream_purchase_attribution(
     spark: SparkSession,
     data_dir: str,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:

@@ -8,27 +8,30 @@ which makes a restart from the stream's checkpoint exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlab.functions.dates import period_start
+from cohortlab.operators.reshape import merge_by_key
 from cohortlab.sources.output import Output
-from cohortlab.sources.tables import PartitionedTable, partitions_of
+from cohortlab.sources.tables import PartitionedTable, VersionedTable, partitions_of
 
+Sink = Callable[[DataFrame, int], None]
 
-def run_stream(
-    rows: DataFrame, apply: Callable[[DataFrame], None], output: Output, every: str | None = None
-) -> None:
-    """Feed ``apply`` the rows that have arrived since the last run into ``output``, then stop.
+
+def run_stream(rows: DataFrame, sink: Sink, output: Output, every: str | None = None) -> None:
+    """Feed ``sink`` the rows that have arrived since the last run into ``output``, then stop.
 
     With an interval such as ``every="5 minutes"``, keep running instead.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            apply(batch)
+            sink(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -57,7 +60,7 @@ class DailyView:
         derived = derive(self._log.read([])).schema
         self._view = PartitionedTable(output.spark, output.path(name), derived)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, _batch_id: int) -> None:
         """Bring the days that ``batch`` touches up to date."""
         if days := partitions_of(batch):
             self._log.append_new(batch, self._key, days)
@@ -66,3 +69,47 @@ class DailyView:
     def read(self) -> DataFrame:
         """The table as of the last batch."""
         return self._view.read()
+
+
+class RunningCounts:
+    """Stored counts, per group, of the distinct input rows that meet each of some conditions.
+
+    A batch logs its new rows under its own number and adds just those to the counts, so earlier
+    rows are never counted again. The counts are committed together with that number: a batch that
+    is run again either finds its rows in the log, or finds that it is done. A group must not span
+    days.
+    """
+
+    def __init__(
+        self,
+        output: Output,
+        name: str,
+        schema: StructType,
+        key: Sequence[str],
+        by: Sequence[str],
+        conditions: Mapping[str, Column],
+    ) -> None:
+        self._key, self._by, self._conditions = key, by, conditions
+        logged = StructType(list(schema)).add("batch_id", "long")
+        self._log = PartitionedTable(output.spark, output.path("log"), logged)
+        counted = self._tallies(self._log.read([])).schema
+        self._counts = VersionedTable(output.spark, output.path(name), counted, by="month")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the rows of ``batch`` that no earlier batch has brought."""
+        if str(batch_id) in self._counts.loads() or not (days := partitions_of(batch)):
+            return
+        number = F.lit(batch_id).cast("long")
+        self._log.append_new(batch.withColumn("batch_id", number), self._key, days)
+        fresh = self._log.read(days).where(F.col("batch_id") == number)
+        months = {day.replace(day=1) for day in days}
+        both = [self._counts.read(months), self._tallies(fresh)]
+        self._counts.commit(merge_by_key(both, ["month", *self._by]), months, [str(batch_id)])
+
+    def read(self) -> DataFrame:
+        """The counts as of the last batch."""
+        return self._counts.read().drop("month")
+
+    def _tallies(self, rows: DataFrame) -> DataFrame:
+        ones = (met.cast("long").alias(name) for name, met in self._conditions.items())
+        return rows.select(period_start("day", "month").alias("month"), *self._by, *ones)

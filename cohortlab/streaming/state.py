@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,7 +16,7 @@ from cohortlab.plans.support.journeys import bot_steps, rated_sessions
 from cohortlab.plans.support.satisfaction import PLANS_CONTEXT
 from cohortlab.sources.output import Output
 from cohortlab.sources.tables import PartitionedTable, VersionedTable, partitions_of
-from cohortlab.sources.warehouse import Warehouse
+from cohortlab.sources.warehouse import FILES_PER_BATCH, Warehouse
 from cohortlab.streaming.sinks import run_stream
 
 
@@ -26,7 +24,7 @@ def stream_mandate_state(
     spark: SparkSession,
     data_dir: str,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -35,7 +33,11 @@ def stream_mandate_state(
     arriving = Warehouse(spark, data_dir).stream("app_events", files_per_batch)
     changes = mandate_changes(arriving).withColumn("month", period_start("day", "month"))
     state = VersionedTable(spark, output.path("mandates"), changes.schema, by="month")
-    run_stream(changes, partial(upsert_latest, state, key=ENTITY, order=BY_TIME), output, every)
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        upsert_latest(state, batch, ENTITY, BY_TIME)
+
+    run_stream(changes, upsert, output, every)
     columns = ("entity_id", "event_id", "day AS changed_day", "status", "created")
     return state.read().selectExpr(*columns)
 
@@ -53,7 +55,7 @@ class RatingPairs:
         pair_schema = self._pair_up(self._steps.read([])).schema
         self._pairs = VersionedTable(spark, output.path("pairs"), pair_schema, by="week")
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, _batch_id: int) -> None:
         """Add the pairs that ``batch`` completes, and withdraw those that it breaks."""
         if not (weeks := partitions_of(batch, "week")):
             return
@@ -92,7 +94,7 @@ def stream_bot_rating_pairs(
     data_dir: str,
     *,
     context: str = PLANS_CONTEXT,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:

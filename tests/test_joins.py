@@ -18,13 +18,21 @@ def facts(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_salting_does_not_change_a_join(spark, facts, how):
+def test_salting_does_not_change_a_join(spark, settings, facts, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (4, "d"), (None, "e")])
     lookup = lookup.toDF("key", "value")
     salted = joins.salted_join(facts, lookup, ["key"], "id", how)
     assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
 
 
+def test_only_a_side_under_the_threshold_fits_a_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    assert joins.fits_broadcast(spark.range(100))
+    assert not joins.fits_broadcast(spark.range(1000))
+    assert not joins.fits_broadcast(spark.range(10**18).join(spark.range(10**18), "id"))
+
+
 def test_group_values_treat_null_as_a_group(facts):
     sized = joins.with_group_size(facts, ["key"], "id", "size")
     group = Window.partitionBy("key")

@@ -67,6 +67,19 @@ def test_a_rerun_of_the_panel_replaces_only_its_own_days(spark, warehouse, out_d
     assert rows_of(stored, "day", "app_opens") == [(date(2025, 2, 1), 1), (date(2025, 2, 2), 2)]
 
 
+def test_a_selection_of_the_mart_is_a_table_of_its_own(spark, warehouse, out_dir):
+    cities = {1: "Öst Bay", 2: "West"}
+    data_dir = warehouse(
+        entity_profile=[
+            {"entity_id": i, "city": city, "activated": "2025-01-01"} for i, city in cities.items()
+        ],
+        app_events=[opened("2025-02-01", entity_id=i) for i in cities],
+    )
+    selected = mart.daily_feature_mart(spark, data_dir, city="öst bay", out_dir=out_dir)
+    assert rows_of(selected, "entity_id", "opens", "rides") == [(1, 1, 0)]
+    assert [table.name for table in out_dir.iterdir()] == ["mart-city-%C3%B6st%20bay"]
+
+
 def test_the_spine_filters_profiles_and_keeps_one_row_a_day(spark, warehouse):
     profiles = [(1, "NORTH", "Auto, BIKE Saver"), (2, "north", "Cab"), (3, "South", "bike")]
     data_dir = warehouse(

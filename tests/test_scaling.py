@@ -43,7 +43,14 @@ def test_a_key_with_nearly_all_rows_is_spread_over_tasks(spark, settings, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["event_study_first_purchase", "dispatch_features", "post_purchase_economics"]
+    "name",
+    [
+        "dispatch_features",
+        "event_study_first_purchase",
+        "resolve_contact_sheets",
+        "subscription_orders_by_arm",
+        "bot_rating_call_sequence",
+    ],
 )
 def test_results_do_not_depend_on_broadcasts(spark, settings, rough_dir, name):
     settings(NO_BROADCAST)

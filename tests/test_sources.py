@@ -69,12 +69,11 @@ def test_a_report_is_ordered_and_never_replaced(spark, out_dir):
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+    assert all(shared_folder(spark) in path for path in stored.inputFiles())
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
-def unconfigured_session(master: str):
-    settings = {}
+def stand_in_session(master: str, settings: dict[str, str]):
     return SimpleNamespace(
         conf=SimpleNamespace(get=settings.get, set=settings.__setitem__),
         sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None),
@@ -83,11 +82,13 @@ def unconfigured_session(master: str):
 
 def test_only_a_local_session_may_do_without_a_shared_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    local = unconfigured_session("local[2]")
+    local = stand_in_session("local[2]", {})
     assert shared_folder(local) == shared_folder(local)
     assert tmp_path in Path(shared_folder(local)).parents
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(unconfigured_session("yarn"))
+        shared_folder(stand_in_session("yarn", {}))
+    cluster = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(cluster) == "hdfs:///shared/cohortlab"
 
 
 def test_a_small_file_is_created_only_once(spark, tmp_path):
@@ -117,7 +118,8 @@ def test_appending_skips_what_is_stored(spark, out_dir):
 
 def test_a_commit_replaces_or_empties_only_its_partitions(spark, out_dir):
     table = VersionedTable(spark, str(out_dir), dated(spark).schema)
-    table.commit(dated(spark, (MONDAY, 1), (TUESDAY, 2)), [MONDAY, TUESDAY], "first")
+    table.commit(dated(spark, (MONDAY, 1), (TUESDAY, 2)), [MONDAY, TUESDAY], ["first"])
+    assert table.loads() == ["first"]
     before = table.read()
     table.commit(dated(spark, (TUESDAY, 3)), [TUESDAY])
     assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 3)]
@@ -127,7 +129,6 @@ def test_a_commit_replaces_or_empties_only_its_partitions(spark, out_dir):
     assert rows_of(table.read()) == [(TUESDAY, 3)]
     assert rows_of(before) == [(MONDAY, 1), (TUESDAY, 2)]
     assert len(table.unused_versions()) == 2
-    assert table.has_load("first")
 
 
 def test_a_failed_commit_changes_nothing(spark, out_dir):
@@ -135,6 +136,6 @@ def test_a_failed_commit_changes_nothing(spark, out_dir):
     table.commit(dated(spark, (MONDAY, 1)), [MONDAY])
     failing = dated(spark, (MONDAY, 2)).withColumn("id", F.raise_error("lost").cast("long"))
     with pytest.raises(PySparkException, match="lost"):
-        table.commit(failing, [MONDAY], "second")
+        table.commit(failing, [MONDAY], ["second"])
     assert rows_of(table.read()) == [(MONDAY, 1)]
-    assert not table.has_load("second")
+    assert table.loads() == []

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from cohortlab import streaming
 from cohortlab.catalog import expected_sql
-from cohortlab.sources.tables import PartitionedTable
+from cohortlab.sources.tables import PartitionedTable, VersionedTable
 from tests.checks import assert_matches_sql, rows_of
 from tests.warehouses import add_file
 
@@ -37,18 +37,44 @@ def test_shuffled_and_redelivered_batches_give_the_batch_result(spark, rough_dir
     assert assert_matches_sql(result, expected_sql(job), str(folder)) > 0
 
 
-def test_a_stop_between_log_and_view_is_made_good(spark, warehouse, out_dir, monkeypatch):
-    def stop(*_):
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_batch_that_is_run_again_counts_once(spark, warehouse, out_dir, monkeypatch, committed):
+    commit = VersionedTable.commit
+
+    def stop(*arguments):
+        if committed:
+            commit(*arguments)
         raise InterruptedError("stopped for the test")
 
     data_dir = warehouse(dispatch_events=[{"event_type": "offered"}, {"event_type": "accepted"}])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(PartitionedTable, "replace", stop)
+        patch.setattr(VersionedTable, "commit", stop)
         streaming.stream_dispatch_hourly(spark, data_dir, out_dir=out_dir)
     hourly = streaming.stream_dispatch_hourly(spark, data_dir, out_dir=out_dir)
     assert rows_of(hourly, "offers", "accepts", "accept_rate") == [(1, 1, 1.0)]
 
 
+def test_a_stop_between_log_and_view_is_made_good(spark, warehouse, out_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped for the test")
+
+    member = {"list_name": "exp_low_price", "arm": "test"}
+    data_dir = warehouse(order_facts=[{}], cohort_lists=[member, {**member, "entity_id": 2}])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(PartitionedTable, "replace", stop)
+        streaming.stream_arm_activity(spark, data_dir, out_dir=out_dir)
+    daily = streaming.stream_arm_activity(spark, data_dir, out_dir=out_dir)
+    assert rows_of(daily, "orders", "orders_per_member") == [(1, 0.5)]
+
+
+def test_a_source_that_is_split_by_day_keeps_its_days(spark, warehouse, tmp_path):
+    flat = warehouse(app_events=[{"kind": "mandate", "day": "2025-01-05"}])
+    events = spark.read.parquet(f"{flat}/app_events.parquet")
+    events.write.partitionBy("day").parquet(str(tmp_path / "split" / "app_events.parquet"))
+    state = streaming.stream_mandate_state(spark, str(tmp_path / "split"))
+    assert rows_of(state, "changed_day") == [(date(2025, 1, 5),)]
+
+
 def test_bad_events_are_quarantined_unchanged_and_only_once(spark, warehouse, out_dir):
     # The payloads are deliberately broken.
     payloads = {1: (1, None), 2: (1, '{"build":'), 3: (1, "[]"), 4: (None, "{")}

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import all_of, is_true
+from cohortlab.functions.columns import is_true
 from cohortlab.functions.dates import MS_PER_DAY, slot_start
 
 # Salts are hashed to tasks, so with only one for each, some tasks would get several and many none.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -65,16 +66,21 @@ def side_by_side(
 def measures_as_rows(df: DataFrame, heading: Column, measures: Sequence[str]) -> DataFrame:
     """Turn a summary on its side: a row per measure, in order, and a column per ``heading``.
 
-    Spark refuses a summary with more rows than ``spark.sql.pivotMaxValues``.
+    Spark refuses a summary with more rows than ``spark.sql.pivotMaxValues``. It also takes names
+    that differ only in case for the same column, so such headings are numbered.
     """
     cells = df.select(heading.alias("_heading"), *(F.col(m).cast("double") for m in measures))
-    return (
+    turned = (
         cells.unpivot("_heading", list(measures), "measure", "_value")
         .groupBy("measure")
         .pivot("_heading")
         .agg(F.max("_value"))
-        .orderBy(F.array_position(F.lit(list(measures)), F.col("measure")))
     )
+    seen, names = Counter(), []
+    for name in turned.columns:
+        seen[name.lower()] += 1
+        names.append(name if seen[name.lower()] == 1 else f"{name} ({seen[name.lower()]})")
+    return turned.toDF(*names).orderBy(F.array_position(F.lit(list(measures)), F.col("measure")))
 
 
 def with_total(

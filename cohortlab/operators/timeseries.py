@@ -82,7 +82,7 @@ def forecast_next_week(series: DataFrame, key: str, value: str, last_day: date)
         series.withColumn("_choices", F.array(*choices))
         .withColumn("_outcome", F.lead(value).over(same_weekday))
         .where(age < WEEK * (BACKTEST_WEEKS + 1))
-        .select(key, "day", value, "_outcome", F.posexplode("_choices").alias("_choice", "forecast"))
+        .select("*", F.posexplode("_choices").alias("_choice", "forecast"))
     )
     miss = F.abs(F.col("forecast") - F.col("_outcome")).cast("decimal(24,6)")
     error = F.sum(miss).over(Window.partitionBy(key, "_choice"))

@@ -91,8 +91,8 @@ def members(warehouse: Warehouse, experiment: str, by: Sequence[str] = ("arm",))
 
 def member_cities(warehouse: Warehouse, experiment: str, arm: str) -> DataFrame:
     """The distinct entities of one arm with each city they were uploaded for, null included."""
-    rows = experiment_rows(warehouse, experiment).where(present("entity_id") & (F.col("arm") == arm))
-    return rows.select("entity_id", "city").distinct()
+    rows = experiment_rows(warehouse, experiment).where(F.col("arm") == arm)
+    return rows.where(present("entity_id")).select("entity_id", "city").distinct()
 
 
 def read_cohort(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -1,8 +1,8 @@
 WITH totals AS (
     UNPIVOT (
-        SELECT entity_id,
-            coalesce(sum(COLUMNS(['rides', 'login_hours', 'order_earnings', 'total_incentives'])), 0)
-                ::DECIMAL(22, 2)
+        SELECT entity_id, coalesce(
+            sum(COLUMNS(['rides', 'login_hours', 'order_earnings', 'total_incentives'])), 0
+        )::DECIMAL(22, 2)
         FROM earnings_daily
         GROUP BY entity_id
     )

@@ -77,7 +77,7 @@ def merge_metrics(tables: Mapping[str, DataFrame]) -> DataFrame:
     Measures of a table without ``city`` repeat on each city row of their entity and day, or make a
     row with a null city. A table that repeats a key fails the query when it runs.
     """
-    measures = [name for table in tables.values() for name in table.columns if name not in _CITY_KEY]
+    measures = [c for table in tables.values() for c in table.columns if c not in _CITY_KEY]
     if not measures or len(set(measures)) < len(measures):
         raise ValueError(f"metric tables need measures with distinct names, not {measures}")
     by_city = {name: table for name, table in tables.items() if "city" in table.columns}

@@ -28,7 +28,7 @@ def credited_visits(visits: DataFrame) -> DataFrame:
 def purchase_attribution(
     spark: SparkSession, data_dir: str, *, start: Day | None = None, end: Day | None = None
 ) -> DataFrame:
-    """Each entity's latest purchase that has a payment visit on its day, and that visit's source."""
+    """Each entity's latest purchase with a payment visit on its day, and that visit's source."""
     warehouse, days = Warehouse(spark, data_dir), DayRange(start, end)
     by_time = ["epoch_ms", "txn_id"]
     payments = facts.purchase_payments(warehouse.table("ledger_txns", days))

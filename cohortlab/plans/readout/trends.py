@@ -77,8 +77,9 @@ def segment_trend_weekly(
             .fillna(NOT_AVAILABLE, list(cuts))
         )
     keys = ["city", grain, *cuts]
-    means = [F.count_distinct("entity_id").alias("entities"), *(F.avg(m).alias(m) for m in measures)]
-    trend = with_total(units, keys, ["city"], "all_cities", means)
+    entities = F.count_distinct("entity_id").alias("entities")
+    means = (F.avg(name).alias(name) for name in measures)
+    trend = with_total(units, keys, ["city"], "all_cities", [entities, *means])
     return Output(spark, "segment_trend_weekly", out_dir).publish(trend, ["all_cities", *keys])
 
 

@@ -146,10 +146,12 @@ def escalation_reasons(
     The ``report`` has the full ranking, commonest first, and ``top_reasons`` its first rows.
     """
     log = Warehouse(spark, data_dir).table("app_events", DayRange(start, end))
-    daily = value_counts(_inbound_calls(log, max_wrap_s, *_REASON), [*ENTITY_DAY, *_REASON], "calls")
+    inbound = _inbound_calls(log, max_wrap_s, *_REASON)
+    daily = value_counts(inbound, [*ENTITY_DAY, *_REASON], "calls")
     escalated = restrict_to(daily, _escalation_days(log, context), ENTITY_DAY)
     counts = materialize(escalated.groupBy(_REASON).agg(F.sum("calls").alias("calls")))
+    ranked = rank_by_count(counts, "calls", _REASON, "reason_rank")
     output = Output(spark, "escalation_reasons", out_dir)
-    ranking = output.publish(rank_by_count(counts, "calls", _REASON, "reason_rank"), ["reason_rank"])
+    ranking = output.publish(ranked, ["reason_rank"])
     output.report(ranking.orderBy("reason_rank").limit(top), "top_reasons")
     return ranking

@@ -64,8 +64,9 @@ def contact_rate(
         .select("day", F.lit(1).alias("calls"))
     )
     offered = facts.services(warehouse).where(equals_any_case("category", service))
-    orders = restrict_to(facts.orders(warehouse, days), offered, ["service_id"])
-    daily = materialize(merge_by_key([calls, facts.count_orders(orders, ["day"], "orders")], ["day"]))
+    served = restrict_to(facts.orders(warehouse, days), offered, ["service_id"])
+    orders = facts.count_orders(served, ["day"], "orders")
+    daily = materialize(merge_by_key([calls, orders], ["day"]))
     overall = daily.agg(total("calls").alias("calls"), total("orders").alias("orders"))
     rates = union_all([daily.where(present("calls")), overall]).withColumn(
         "calls_per_100_orders", percentage("calls", "orders")
@@ -86,7 +87,8 @@ def help_clicks_pre_post(
     """Help-page clicks before and after the bot's launch, in one row: did the bot replace them?"""
     warehouse, periods = Warehouse(spark, data_dir), Periods(pre, post)
     clicks = facts.events(warehouse, "help_click", days=periods.span, props=["service", "source"])
-    return clicks.where(equals_any_case("service", service) & equals_any_case("source", source)).agg(
+    wanted = equals_any_case("service", service) & equals_any_case("source", source)
+    return clicks.where(wanted).agg(
         F.count_if(periods.pre.contains()).alias("pre_clicks"),
         F.count_if(periods.post.contains()).alias("post_clicks"),
     )

@@ -12,7 +12,8 @@ from tests.checks import assert_matches_sql, read_text_table, rows_of
 
 def strata_of(result, strata_sql: str, data_dir: str) -> tuple[Counter, Counter]:
     """Check population and strata, and return each stratum's size and test size."""
-    assert assert_matches_sql(result.drop("arm"), read_sql(f"plans/design/sql/{strata_sql}"), data_dir)
+    expected = read_sql(f"plans/design/sql/{strata_sql}")
+    assert assert_matches_sql(result.drop("arm"), expected, data_dir) > 0
     rows = result.collect()
     return Counter(r.stratum for r in rows), Counter(r.stratum for r in rows if r.arm == "test")
 

@@ -69,7 +69,11 @@ def test_dates_in_text_must_be_complete_and_real(check):
 
 
 def test_weeks_carry_their_iso_year(check):
-    cases = {date(2024, 12, 29): "2024-52", date(2024, 12, 30): "2025-01", date(2021, 1, 3): "2020-53"}
+    cases = {
+        date(2024, 12, 29): "2024-52",
+        date(2024, 12, 30): "2025-01",
+        date(2021, 1, 3): "2020-53",
+    }
     check(dates.period_label("x", "week"), cases, "date")
     with pytest.raises(ValueError, match="unknown grain"):
         dates.period_label("x", "year")

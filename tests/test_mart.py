@@ -102,7 +102,8 @@ def test_the_spine_filters_profiles_and_keeps_one_row_a_day(spark, warehouse):
 def test_equally_long_rides_both_count_but_repeats_do_not(spark, warehouse):
     ride = {"service_id": 1, "trip_km": 2.0, "hour": 23}
     orders = [{"order_id": "a", **ride}, {"order_id": "a", **ride}, {"is_fraud": False, **ride}]
-    data_dir = warehouse(service_dim=[BIKE, BIKE], order_facts=[*orders, {"is_fraud": True, **ride}])
+    fraud = {"is_fraud": True, **ride}
+    data_dir = warehouse(service_dim=[BIKE, BIKE], order_facts=[*orders, fraud])
     features = mart.order_features(spark, data_dir)
     assert rows_of(features, "rides", "trip_km", "trip_km_night", "frauds") == [(2, 4.0, 4.0, 1)]
     audit = mart.distinct_distance_audit(spark, data_dir)
@@ -142,8 +143,9 @@ def test_unfit_metric_tables_are_rejected(spark):
     sound = metric(spark, "a", (1, "x", 1))
     with pytest.raises(ValueError, match="distinct names"):
         merge_metrics({"first": sound, "second": sound})
+    repeating = metric(spark, "b", (1, "x", 1), (1, "x", None))
     with pytest.raises(PySparkException, match="metric table twice repeats the key"):
-        merge_metrics({"once": sound, "twice": metric(spark, "b", (1, "x", 1), (1, "x", None))}).count()
+        merge_metrics({"once": sound, "twice": repeating}).count()
 
 
 def test_a_short_publish_rebuilds_whole_periods_and_can_be_merged(spark, warehouse, out_dir):
@@ -153,7 +155,8 @@ def test_a_short_publish_rebuilds_whole_periods_and_can_be_merged(spark, warehou
     data_dir = warehouse(service_dim=[BIKE], order_facts=orders("2025-01-20", "2025-02-03"))
     mart.metric_table_publish(spark, data_dir, out_dir=out_dir)
     warehouse(order_facts=orders("2025-01-21", "2025-02-05"))
-    mart.metric_table_publish(spark, data_dir, start="2025-02-05", end="2025-02-05", out_dir=out_dir)
+    one_day = {"start": "2025-02-05", "end": "2025-02-05"}
+    mart.metric_table_publish(spark, data_dir, **one_day, out_dir=out_dir)
     stored = spark.read.parquet(str(out_dir / "order_metrics")).where("hierarchy = 'NA'")
     assert rows_of(stored, "time_level", "time_value", "orders") == [
         ("daily", "2025-01-20-00-00", 1),

@@ -80,12 +80,16 @@ def test_propensity_is_the_rate_when_the_test_arm_has_one_outcome(spark, warehou
         cohort_lists=members({1: "test", 2: "control"}), app_events=[{"kind": "plan_confirmed"}]
     )
     scored = models.adoption_propensity(spark, data_dir)
-    assert rows_of(scored) == [(1, "test", 0, 0, 0, 0, True, 1), (2, "control", 0, 0, 0, 0, False, 1)]
+    assert rows_of(scored) == [
+        (1, "test", 0, 0, 0, 0, True, 1),
+        (2, "control", 0, 0, 0, 0, False, 1),
+    ]
 
 
 def weekly_orders(days: range, city: str = "North") -> list[dict]:
     """No order on Mondays, one on Tuesdays, and so on."""
-    return [{"day": str(FIRST_MONDAY + timedelta(d)), "city": city} for d in days for _ in range(d % 7)]
+    dates = (FIRST_MONDAY + timedelta(offset) for offset in days)
+    return [{"day": str(day), "city": city} for day in dates for _ in range(day.weekday())]
 
 
 def test_a_pure_weekly_pattern_leaves_no_remainder(spark, warehouse):
@@ -93,7 +97,8 @@ def test_a_pure_weekly_pattern_leaves_no_remainder(spark, warehouse):
     rows = models.city_order_seasonality(spark, data_dir).collect()
     north = [row for row in rows if row.city == "north"]
     assert len(north) == 20
-    assert [row.seasonal for row in north] == pytest.approx([row.day.weekday() - 3 for row in north])
+    pattern = [row.day.weekday() - 3 for row in north]
+    assert [row.seasonal for row in north] == pytest.approx(pattern)
     assert [row.remainder for row in north if row.trend] == pytest.approx([0] * 14)
     assert {row.seasonal for row in rows if row.city == "short"} == {None}
 

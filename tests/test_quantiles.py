@@ -43,7 +43,8 @@ def test_buckets_follow_the_exact_edges(spark, values, count, merge_edges, bucke
     df = spark.createDataFrame([(Decimal(value),) for value in values], "x decimal(22,2)")
     (fit,) = fit_buckets(df, ["x"], [count])
     assert not fit.is_constant
-    assert [bucket for _, bucket in rows_of(df.select("x", fit.bucket(count, merge_edges)))] == buckets
+    bucketed = df.select("x", fit.bucket(count, merge_edges))
+    assert [bucket for _, bucket in rows_of(bucketed)] == buckets
 
 
 def test_constant_and_missing_values_are_recognised(spark):

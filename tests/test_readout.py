@@ -181,7 +181,8 @@ def test_a_citys_own_range_replaces_the_default(spark, warehouse):
         for offset in (0, 1)
         for city in ("North", None)
     ]
+    data_dir = warehouse(app_events=visits)
     kept = readout.city_window_visits(
-        spark, warehouse(app_events=visits), by_city={"NORTH": (on(0), on(0))}, default=(on(1), None)
+        spark, data_dir, by_city={"NORTH": (on(0), on(0))}, default=(on(1), None)
     )
     assert rows_of(kept, "city", "day") == [(None, ANCHOR + timedelta(1)), ("north", ANCHOR)]

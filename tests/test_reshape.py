@@ -35,3 +35,10 @@ def test_shares_of_nothing_are_null(spark):
     df = spark.createDataFrame([(1, 0), (3, 0)], ["a", "b"])
     shares = reshape.with_shares(df, {"of_a": "a", "of_b": "b"})
     assert rows_of(shares, "of_a", "of_b") == [(0.25, None), (0.75, None)]
+
+
+def test_headings_that_differ_in_case_stay_apart(spark):
+    df = spark.createDataFrame([("St. Ann", 1, 2), ("st. ann", 3, 4)], ["city", "y", "x"])
+    turned = reshape.measures_as_rows(df, F.col("city"), ["y", "x"])
+    assert turned.columns == ["measure", "St. Ann", "st. ann (2)"]
+    assert turned.collect() == [("y", 1, 3), ("x", 2, 4)]

@@ -19,7 +19,7 @@ def chunk():
 
 
 def spells(df):
-    return df.where("id % 100 = 0").selectExpr("key", "id AS first", "id + 99 AS last")
+    return df.where("id % 100 = 0").selectExpr("key", "id AS a", "id + 99 AS b")
 
 
 HOT_KEY_OPERATORS = {
@@ -28,7 +28,7 @@ HOT_KEY_OPERATORS = {
     "split": lambda df: splits.split_each_stratum(df, "id", ["key"], 0.5, 1),
     "salted_join": lambda df: joins.salted_join(df, df.groupBy("key").count(), ["key"], "id"),
     "group_size": lambda df: joins.with_group_size(df, ["key"], "id", "n"),
-    "interval_join": lambda df: joins.interval_join(spells(df), df, "key", "first", "last", "id", 50),
+    "interval_join": lambda df: joins.interval_join(spells(df), df, "key", "a", "b", "id", 50),
 }
 
 

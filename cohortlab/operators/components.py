@@ -2,8 +2,9 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (SoCC 2014). They never add to the number of edges, and flatten a chain
-in a number of passes that grows with the logarithm of its length. After each pass every task also
-flattens the edges that it happens to hold, as a combiner would, which saves most of the passes.
+in a number of passes that grows with the logarithm of its length. Two things keep the passes
+cheap: every task first flattens the edges that it happens to hold, as a combiner would, and leaves
+are set aside until the end, so one long chain does not drag all settled groups along with it.
 
 An edge always points from a ``child`` to a ``parent`` with a smaller id.
 """
@@ -11,6 +12,7 @@ An edge always points from a ``child`` to a ``parent`` with a smaller id.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import with_group_min
+from cohortlab.operators.joins import salted_join, with_group_min
 from cohortlab.sources.workspace import materialize
 
 
@@ -37,11 +39,15 @@ def connected_components(edges: DataFrame, batches_per_block: int = 200) -> Data
 
     A task holds at most ``batches_per_block`` Arrow batches of edges in memory at a time.
     """
+    set_aside = []
     while True:
         edges = materialize(_flatten_within_tasks(edges.distinct(), batches_per_block))
-        if _is_flat(edges):
-            return edges
-        edges = _small_star(materialize(_large_star(edges).distinct()))
+        tangled = materialize(_tangled_children(edges))
+        if tangled.isEmpty():
+            return reduce(_attach_leaves, reversed(set_aside), edges)
+        set_aside.append(edges.join(tangled, "child", "left_anti"))
+        core = edges.join(tangled, "child", "left_semi")
+        edges = _small_star(materialize(_large_star(core).distinct()))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -61,11 +67,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _is_flat(edges: DataFrame) -> bool:
-    """Whether each component is a star: a node that is a child lies on no second edge."""
+def _tangled_children(edges: DataFrame) -> DataFrame:
+    """The children that lie on a second edge. Without any, every component is a star."""
     ends = edges.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
     nodes = ends.groupBy("node").agg((F.bool_or("is_child") & (F.count("*") > 1)).alias("tangled"))
-    return nodes.where("tangled").isEmpty()
+    return nodes.where("tangled").select(F.col("node").alias("child"))
+
+
+def _attach_leaves(stars: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Add leaves to finished stars, each pointing at the root that its parent ended up with."""
+    roots = stars.selectExpr("child AS parent", "parent AS root")
+    rooted = salted_join(leaves, roots, ["parent"], "child", "left")
+    return materialize(stars.union(rooted.select("child", F.coalesce("root", "parent"))))
 
 
 def _flatten_within_tasks(edges: DataFrame, batches_per_block: int) -> DataFrame:

@@ -13,7 +13,7 @@ population AS (
     GROUP BY entity_id, contact, gig_segment, performance
     HAVING m1 > 0
 ),
--- include plans/sql/covariate_buckets.sql
+-- include plans/design/sql/steps/covariate_buckets.sql
 SELECT entity_id, contact,
     concat_ws(
         '-', coalesce(gig_segment, 'NA'), coalesce(performance, 'NA'),

@@ -1,5 +1,5 @@
 WITH RECURSIVE
--- include plans/sql/account_groups.sql
+-- include plans/design/sql/steps/account_groups.sql
 SELECT list_name AS experiment, group_id, group_size,
     count(DISTINCT entity_id) FILTER (arm = 'test') AS test_entities,
     count(DISTINCT entity_id) FILTER (arm = 'control') AS control_entities

@@ -1,3 +1,3 @@
 WITH RECURSIVE
--- include plans/sql/account_groups.sql
+-- include plans/design/sql/steps/account_groups.sql
 SELECT * FROM account_groups

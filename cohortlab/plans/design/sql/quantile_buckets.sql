@@ -8,7 +8,7 @@ WITH totals AS (
     )
     ON COLUMNS(* EXCLUDE entity_id) INTO NAME measure VALUE total
 ),
--- include plans/sql/buckets.sql
+-- include plans/design/sql/steps/buckets.sql
 SELECT entity_id, measure, total,
     max(merged_bucket) FILTER (q = 3 AND NOT constant)::INTEGER AS tertile,
     max(merged_bucket) FILTER (q = 4 AND NOT constant)::INTEGER AS quartile

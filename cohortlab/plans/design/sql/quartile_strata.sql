@@ -18,7 +18,7 @@ population AS (
     GROUP BY entity_id, performance, consistency
     HAVING m2 > 0
 ),
--- include plans/sql/covariate_buckets.sql
+-- include plans/design/sql/steps/covariate_buckets.sql
 strata AS (
     SELECT entity_id,
         concat_ws(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import is_true, present
-from cohortlab.functions.dates import MS_PER_HOUR, slot_start
+from cohortlab.functions.dates import MS_PER_MINUTE, slot_start
 from cohortlab.functions.labels import equals_any_case, recode
 from cohortlab.functions.payloads import json_texts
 from cohortlab.operators.ordering import with_next
@@ -79,7 +79,8 @@ def select_events(
 
 def with_next_event(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """Drop repeated events and add ``next``, the ``values`` of the entity's following event."""
-    return with_next(rows.distinct(), ENTITY, BY_TIME, slot_start("epoch_ms", MS_PER_HOUR), values)
+    minute = slot_start("epoch_ms", MS_PER_MINUTE)
+    return with_next(rows.distinct(), ENTITY, BY_TIME, minute, values)
 
 
 def plan_confirmations(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH
--- include plans/sql/dayparts.sql
+-- include plans/mart/sql/steps/dayparts.sql
 timed AS (
     SELECT entity_id, day, kind, part
     FROM app_events LEFT JOIN dayparts USING (hour)

@@ -1,6 +1,6 @@
 WITH
 -- include plans/sql/services.sql
--- include plans/sql/dayparts.sql
+-- include plans/mart/sql/steps/dayparts.sql
 served AS (
     SELECT d.*, part, service_group,
         CASE WHEN service_group = 'passenger' THEN event_type END AS step,

@@ -1,5 +1,5 @@
 WITH
--- include plans/sql/dayparts.sql
+-- include plans/mart/sql/steps/dayparts.sql
 slices AS (
     SELECT entity_id, day,
         CASE WHEN quarter_hour SIMILAR TO '[0-9]{4}' THEN quarter_hour[:2]::INTEGER END AS hour,

@@ -1,5 +1,5 @@
 WITH
--- include plans/sql/tags.sql
+-- include plans/mart/sql/steps/tags.sql
 counted AS (
     SELECT entity_id, city, day, kind AS metric FROM app_events
     WHERE kind IN ('app_open', 'online', 'offline', 'plan_viewed', 'plan_confirmed')

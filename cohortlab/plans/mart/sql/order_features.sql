@@ -1,6 +1,6 @@
 WITH
 -- include plans/sql/services.sql
--- include plans/sql/dayparts.sql
+-- include plans/mart/sql/steps/dayparts.sql
 judged AS (
     SELECT o.*, category, part,
         status = 'completed' AS done,

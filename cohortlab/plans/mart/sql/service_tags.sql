@@ -1,3 +1,3 @@
 WITH
--- include plans/sql/tags.sql
+-- include plans/mart/sql/steps/tags.sql
 SELECT * FROM tags

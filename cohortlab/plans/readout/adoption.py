@@ -78,7 +78,7 @@ class Funnel:
 
         paid_at = F.when(F.col("paid") & F.col("screen").isin(*facts.PAYMENT_SCREENS), F.col("at"))
         visitors = (
-            flag_membership(visits or self.visits(), later, ENTITY_DAY, "paid")
+            flag_membership(self.visits() if visits is None else visits, later, ENTITY_DAY, "paid")
             .groupBy(ENTITY)
             .agg(
                 F.lit(True).alias("visited"),

@@ -1,5 +1,5 @@
 WITH
--- include plans/sql/adoption.sql
+-- include plans/readout/sql/steps/adoption.sql
 SELECT arm, city, bought_before, performance, consistency, count(DISTINCT entity_id) AS base,
     count(DISTINCT entity_id) FILTER (purchased OR confirmed) AS adopters,
     100 * adopters / base AS adopted_pct

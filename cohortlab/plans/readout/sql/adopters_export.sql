@@ -1,5 +1,5 @@
 WITH
--- include plans/sql/adoption.sql
+-- include plans/readout/sql/steps/adoption.sql
 SELECT entity_id, arm, city, bought_before, purchased, confirmed
 FROM outcomes
 WHERE purchased OR confirmed

@@ -1,5 +1,5 @@
 WITH
--- include plans/sql/adoption.sql
+-- include plans/readout/sql/steps/adoption.sql
 counted_buyers AS (
     FROM outcomes JOIN uploads USING (entity_id, arm, city)
     WHERE purchased AND purchase_source IS DISTINCT FROM 'plan_page'

@@ -1,5 +1,5 @@
 WITH
--- include plans/sql/adoption.sql
+-- include plans/readout/sql/steps/adoption.sql
 SELECT DISTINCT entity_id, arm, city, day AS visit_day, source, screen, bought_before, purchased,
     purchase_source, confirmed, plan
 FROM outcomes LEFT JOIN visits USING (entity_id)

@@ -1,5 +1,5 @@
 WITH
--- include plans/sql/adoption.sql
+-- include plans/readout/sql/steps/adoption.sql
 counts AS (
     SELECT arm, city, bought_before, count(*) AS base,
         count(*) FILTER (o.visited) AS visited,

@@ -1,6 +1,6 @@
 WITH
--- include plans/sql/first_confirmations.sql
--- include plans/sql/event_study.sql
+-- include plans/readout/sql/steps/first_confirmations.sql
+-- include plans/readout/sql/steps/event_study.sql
 SELECT (day - anchor_day)::INTEGER AS day_offset,
     count(*) / (SELECT count(*) FROM anchors) AS opened_share,
     count(n) / (SELECT count(*) FROM anchors) AS riding_share,

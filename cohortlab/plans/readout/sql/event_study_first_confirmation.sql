@@ -1,4 +1,4 @@
 WITH
--- include plans/sql/first_confirmations.sql
--- include plans/sql/event_study.sql
+-- include plans/readout/sql/steps/first_confirmations.sql
+-- include plans/readout/sql/steps/event_study.sql
 SELECT * EXCLUDE arm FROM study

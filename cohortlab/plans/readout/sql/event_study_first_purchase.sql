@@ -11,5 +11,5 @@ anchors AS (
     WHERE day BETWEEN launch_day AND '2025-03-17'
     GROUP BY ALL
 ),
--- include plans/sql/event_study.sql
+-- include plans/readout/sql/steps/event_study.sql
 SELECT * FROM study

@@ -1,5 +1,5 @@
 WITH
--- include plans/sql/first_confirmations.sql
+-- include plans/readout/sql/steps/first_confirmations.sql
 -- include plans/sql/panel.sql
 totals AS (
     SELECT anchors.city, if(day < anchor_day, 'pre', 'post') AS period,

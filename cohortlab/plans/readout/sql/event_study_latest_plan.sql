@@ -13,5 +13,5 @@ anchors AS (
     FROM latest LEFT JOIN (FROM uploads WHERE arm = 'test') USING (entity_id)
     WHERE plan = 'per_km'
 ),
--- include plans/sql/event_study.sql
+-- include plans/readout/sql/steps/event_study.sql
 SELECT * EXCLUDE arm FROM study

@@ -13,5 +13,5 @@ anchors AS (
     SELECT DISTINCT entity_id, NULL AS arm, city, anchor_day
     FROM loyal LEFT JOIN (FROM uploads WHERE arm = 'test') USING (entity_id)
 ),
--- include plans/sql/event_study.sql
+-- include plans/readout/sql/steps/event_study.sql
 SELECT * EXCLUDE arm FROM study

@@ -10,7 +10,7 @@ anchors AS (
     ) = 1
 ),
 paid AS (FROM ledger_txns),
--- include plans/sql/lift.sql
+-- include plans/readout/sql/steps/lift.sql
 SELECT grouping(performance) = 1 AS overall, performance, consistency, gig_segment,
     count(*) AS entities, avg(COLUMNS('_(pre|post|change)$'))
 FROM entity_lift LEFT JOIN (FROM bike_segments WHERE run_date = '2025-02-25') USING (entity_id)

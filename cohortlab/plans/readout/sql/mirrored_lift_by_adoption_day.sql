@@ -1,5 +1,5 @@
 WITH
--- include plans/sql/adopter_lift.sql
+-- include plans/readout/sql/steps/adopter_lift.sql
 SELECT anchor_day, count(*) AS entities, avg(COLUMNS('_(pre|post|change)$'))
 FROM anchors JOIN entity_lift USING (entity_id)
 WHERE anchor_day <= '2025-02-14'

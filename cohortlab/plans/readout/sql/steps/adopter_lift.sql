@@ -8,4 +8,4 @@ anchors AS (
     QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY day, epoch_ms, event_id) = 1
 ),
 paid AS (FROM ledger_txns WHERE service = 'bike'),
--- include plans/sql/lift.sql
+-- include plans/readout/sql/steps/lift.sql

@@ -20,7 +20,7 @@ from cohortlab.sources.output import Output
 from cohortlab.sources.warehouse import Warehouse
 from cohortlab.sources.workspace import materialize
 
-# Sketches of 2^14 registers take 8 KB and have a standard error of about 0.8%.
+# Sketches of 2^14 registers take up to 16 KB and have a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
 

@@ -1,7 +1,7 @@
 WITH
 -- include plans/sql/low_price.sql
 -- include plans/sql/purchases.sql
--- include plans/sql/rules.sql
+-- include plans/subscriptions/sql/steps/rules.sql
 labelled AS (
     SELECT arm, period, entity_id, unnest(['amount', 'list_price', 'plan_type']) AS cut,
         unnest([amount::VARCHAR, list_price::VARCHAR, plan_type]) AS label

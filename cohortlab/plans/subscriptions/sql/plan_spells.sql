@@ -1,3 +1,3 @@
 WITH
--- include plans/sql/spells.sql
+-- include plans/subscriptions/sql/steps/spells.sql
 SELECT * FROM spells

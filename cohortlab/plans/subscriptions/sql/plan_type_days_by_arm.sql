@@ -1,7 +1,7 @@
 WITH
 -- include plans/sql/low_price.sql
 -- include plans/sql/purchases.sql
--- include plans/sql/rules.sql
+-- include plans/subscriptions/sql/steps/rules.sql
 SELECT arm, period, plan_type, count(DISTINCT entity_id) AS buyers,
     count(DISTINCT (entity_id, day)) AS purchase_days
 FROM members

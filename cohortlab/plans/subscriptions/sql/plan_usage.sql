@@ -1,6 +1,6 @@
 WITH
 -- include plans/sql/purchases.sql
--- include plans/sql/rules.sql
+-- include plans/subscriptions/sql/steps/rules.sql
 SELECT subscription_id, entity_id, day, amount, list_price, plan_type, plan_limit,
     len(entries)::INTEGER AS order_count,
     [try_cast(e ->> 'commission_saved' AS DOUBLE) FOR e IN entries] AS commission_saved,

@@ -1,3 +1,3 @@
 WITH
--- include plans/sql/listed_orders.sql
+-- include plans/subscriptions/sql/steps/listed_orders.sql
 SELECT * EXCLUDE amount FROM listed_orders WHERE amount IS NULL

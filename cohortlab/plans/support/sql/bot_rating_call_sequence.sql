@@ -1,7 +1,7 @@
 WITH
 -- include plans/sql/app_log.sql
 -- include plans/sql/rated_sessions.sql
--- include plans/sql/escalated_calls.sql
+-- include plans/support/sql/steps/escalated_calls.sql
 steps AS (
     SELECT entity_id, start_ms AS epoch_ms, start_event_id AS event_id FROM rated_sessions
     UNION

@@ -1,6 +1,6 @@
 WITH
 -- include plans/sql/app_log.sql
--- include plans/sql/escalated_calls.sql
+-- include plans/support/sql/steps/escalated_calls.sql
 reasons AS (
     SELECT props ->> 'outcome' AS outcome, props ->> 'sub_outcome' AS sub_outcome, count(*) AS calls
     FROM escalated_calls

@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The mart is wider than the 100 fields at which whole-stage code generation gives up.
-    "spark.sql.codegen.maxFields": "200",
     # Recording the Python call site of each expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

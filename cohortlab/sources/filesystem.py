@@ -18,16 +18,19 @@ class Folder:
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+    def names(self, prefix: str) -> list[str]:
+        """The names that start with ``prefix`` among the files and folders directly inside."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return [name for entry in entries if (name := entry.getPath().getName()).startswith(prefix)]
 
     def exists(self) -> bool:
         """Whether there is a folder, and not a file or nothing, at this path."""
         return self._fs.exists(self._path) and self._fs.getFileStatus(self._path).isDirectory()
 
+    def holds(self, name: str) -> bool:
+        """Whether there is a file or folder of this name directly inside."""
+        return self._fs.exists(self._to_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._to_path(self._path, name))
@@ -45,7 +48,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.holds(name) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
     def create_temporary(self, prefix: str) -> str:

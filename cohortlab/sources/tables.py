@@ -7,8 +7,10 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import secrets
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,25 +27,42 @@ def partitions_of(df: DataFrame, column: str = "day") -> list[date]:
     return [row[0] for row in df.select(column).distinct().collect()]
 
 
-def _write_partitions(df: DataFrame, path: str, by: Sequence[str], mode: str) -> None:
-    """Write few files per partition, while still spreading a large partition over many tasks.
-
-    Spark would give many small partitions to a single task, judging by their bytes. Their cost is
-    in opening a file for each, so that floor on a task's size is lifted for the write.
-    """
-    settings = df.sparkSession.conf
-    usual = settings.get(_MIN_TASK_SIZE)
-    settings.set(_MIN_TASK_SIZE, "1b")
+@contextmanager
+def _small_tasks_allowed(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from giving many small partitions to one task, which opens a file for each."""
+    usual = spark.conf.get(_MIN_TASK_SIZE)
+    spark.conf.set(_MIN_TASK_SIZE, "1b")
     try:
-        writer = df.hint("rebalance", *by).write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*by).mode(mode).parquet(path)
+        yield
     finally:
-        settings.set(_MIN_TASK_SIZE, usual)
+        spark.conf.set(_MIN_TASK_SIZE, usual)
+
+
+def _write_partitions(df: DataFrame, path: str, by: Sequence[str], mode: str) -> None:
+    """Write few files per partition, while still spreading a large partition over many tasks."""
+    options = {
+        "partitionOverwriteMode": "dynamic",
+        # Hadoop commits all task files that it finds under a write's attempt number, even those
+        # left by a killed writer. With a number of its own, a repeated append doubles nothing.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+    }
+    with _small_tasks_allowed(df.sparkSession):
+        df.hint("rebalance", *by).write.options(**options).partitionBy(*by).mode(mode).parquet(path)
+
+
+def _read_folders(
+    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType
+) -> DataFrame:
+    """The rows in some folders of a table. The files of all others are not even listed."""
+    if not folders:
+        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return spark.range(0).select(*columns).where(F.lit(False))
+    reader = spark.read.schema(schema).option("basePath", root)
+    return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).where(F.lit(False))
+def _folder_names(column: str, partitions: Collection[date]) -> set[str]:
+    return {f"{column}={partition}" for partition in partitions}
 
 
 class PartitionedTable:
@@ -58,18 +77,18 @@ class PartitionedTable:
     ) -> None:
         self.spark, self.path, self.schema, self.by = spark, path, schema, list(by)
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+    def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The stored rows, or those under the given values of the first partition column."""
-        if not Folder(self.spark, self.path).exists():
-            return _no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return rows if partitions is None else rows.where(F.col(self.by[0]).isin(*partitions))
+        stored = set(Folder(self.spark, self.path).names(f"{self.by[0]}="))
+        if partitions is not None:
+            stored &= _folder_names(self.by[0], partitions)
+        return _read_folders(self.spark, self.path, sorted(stored), self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions that they fall in. Others stay."""
         _write_partitions(rows, self.path, self.by, "overwrite")
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], partitions: Collection) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str], partitions: Collection[date]) -> None:
         """Add the rows whose key is not stored yet, once each. ``rows`` lie in ``partitions``.
 
         Rows with one key must be copies. They then share a partition, so only these partitions
@@ -100,16 +119,14 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, by: str = "day") -> None:
         self.spark, self.path, self.schema, self.by = spark, path, schema, by
         self._commits = Folder(spark, f"{path}/_commits")
+        self._number: int | None = None
 
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The rows of the last commit, or only those in the given partitions."""
         current = self._last_commit()["partitions"]
-        wanted = current if partitions is None else map(self._folder_name, partitions)
-        paths = [f"{self.path}/{current[name]}/{name}" for name in wanted if name in current]
-        if not paths:
-            return _no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        wanted = current if partitions is None else _folder_names(self.by, partitions)
+        folders = [f"{version}/{name}" for name, version in current.items() if name in wanted]
+        return _read_folders(self.spark, self.path, folders, self.schema)
 
     def loads(self) -> list[str]:
         """The names of the loads that the last commit recorded as done."""
@@ -127,24 +144,26 @@ class VersionedTable:
         version = f"version={number}-{uuid.uuid4().hex}"
         _write_partitions(rows, f"{self.path}/{version}", [self.by], "errorifexists")
 
-        replaced = set(map(self._folder_name, partitions))
+        replaced = _folder_names(self.by, partitions)
         current = {name: old for name, old in last["partitions"].items() if name not in replaced}
-        written = Folder(self.spark, f"{self.path}/{version}").names()
-        current |= {name: version for name in written if name.startswith(f"{self.by}=")}
+        written = Folder(self.spark, f"{self.path}/{version}").names(f"{self.by}=")
+        current |= dict.fromkeys(written, version)
         commit = {"number": number, "loads": list(loads), "partitions": current}
-        self._commits.create_text(f"{number:012d}.json", json.dumps(commit))
+        self._commits.create_text(f"commit-{number}", json.dumps(commit))
 
     def unused_versions(self) -> list[str]:
         """Folders that the last commit does not need, for a retention job to expire."""
         used = set(self._last_commit()["partitions"].values())
-        versions = (n for n in Folder(self.spark, self.path).names() if n.startswith("version="))
+        versions = Folder(self.spark, self.path).names("version=")
         return sorted(f"{self.path}/{name}" for name in versions if name not in used)
 
-    def _folder_name(self, partition: date) -> str:
-        return f"{self.by}={partition}"
-
     def _last_commit(self) -> dict:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        if not names:
+        """The newest commit. A stream makes very many, so they are listed only the first time."""
+        if self._number is None:
+            names = self._commits.names("commit-")
+            self._number = max((int(name.removeprefix("commit-")) for name in names), default=0)
+        while self._commits.holds(f"commit-{self._number + 1}"):
+            self._number += 1
+        if not self._number:
             return {"number": 0, "loads": [], "partitions": {}}
-        return json.loads(self._commits.read_text(max(names)))
+        return json.loads(self._commits.read_text(f"commit-{self._number}"))

@@ -3,7 +3,7 @@
 No job here may drop a late row, so none can use a watermark, and without one a state store would
 grow for ever. What a stream has seen is kept in partitioned tables instead, and a micro-batch
 reads only the partitions that its own rows fall in. Every sink can take the same batch twice,
-which makes a restart from the stream's checkpoint exact.
+which makes a restart exact, provided that the checkpoint and the tables are kept together.
 """
 
 from __future__ import annotations

@@ -109,17 +109,14 @@ def test_overlapping_or_incomplete_arms_are_rejected(spark):
 
 def test_a_tenth_of_each_city_is_drawn(spark, rough_dir):
     result = design.stratified_split(spark, rough_dir)
-    cities = "SELECT entity_id, lower(city) AS stratum FROM entity_profile"
-    assert_matches_sql(result.drop("arm"), cities, rough_dir)
-    rows = result.collect()
-    expected = {city: round(n / 10) for city, n in Counter(r.stratum for r in rows).items()}
-    assert Counter(r.stratum for r in rows if r.arm == "test") == Counter(expected)
+    sizes, tests = strata_of(result, "city_strata.sql", rough_dir)
+    assert tests == Counter({city: round(size / 10) for city, size in sizes.items()})
 
 
 def test_linked_accounts_share_an_arm(spark, rough_dir):
     result = design.linked_group_split(spark, rough_dir)
-    groups = f"SELECT entity_id, group_id FROM ({read_sql('plans/design/sql/linked_accounts.sql')})"
-    assert_matches_sql(result.select("entity_id", "group_id"), groups, rough_dir)
+    groups = design.linked_accounts(spark, rough_dir)
+    assert rows_of(result, "entity_id", "group_id") == rows_of(groups, "entity_id", "group_id")
     units = set(rows_of(result, "group_id", "stratum", "arm"))
     assert len(units) == len({group for group, _, _ in units})
     expected = {city: round(n / 2) for city, n in Counter(city for _, city, _ in units).items()}

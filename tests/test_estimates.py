@@ -2,12 +2,14 @@
 
 import numpy as np
 
+from cohortlab.catalog import read_sql
 from cohortlab.plans import design, mart, readout
 from tests.checks import run_sql
 
 
-def assert_ranks_within(estimates, values_sql: str, data_dir: str, points: float) -> None:
-    groups = {(city, measure): np.array(v) for city, measure, v in run_sql(values_sql, data_dir)[1]}
+def assert_ranks_within(estimates, values_file: str, data_dir: str, points: float) -> None:
+    _, lists = run_sql(read_sql(values_file), data_dir)
+    groups = {(city, measure): np.array(values) for city, measure, values in lists}
     rows = estimates.collect()
     assert {(row.city, row.measure) for row in rows} == groups.keys()
     for city, measure, percent, n, estimate in rows:
@@ -18,46 +20,18 @@ def assert_ranks_within(estimates, values_sql: str, data_dir: str, points: float
 
 
 def test_offer_distances(spark, large_dir):
-    values = """
-        SELECT lower(city), measure, list(metres)
-        FROM (UNPIVOT (
-            SELECT city, try((pickup_json ->> 'value')::DOUBLE) AS pickup,
-                try((trip_json ->> 'value')::DOUBLE) AS trip
-            FROM dispatch_events WHERE event_type = 'offered'
-        ) ON pickup, trip INTO NAME measure VALUE metres)
-        GROUP BY ALL"""
     estimates = mart.approx_offer_distance_percentiles(spark, large_dir)
-    assert_ranks_within(estimates, values, large_dir, points=0.1)
+    assert_ranks_within(estimates, "plans/mart/sql/offer_distances.sql", large_dir, points=0.1)
 
 
 def test_covariate_edges(spark, rough_dir):
-    values = """
-        SELECT city, measure, list(total)
-        FROM (UNPIVOT (
-            SELECT lower(city) AS city,
-                coalesce(sum(COLUMNS(['rides', 'login_hours', 'order_earnings'])), 0)::DOUBLE
-            FROM earnings_daily GROUP BY entity_id, lower(city) HAVING sum(rides) > 0
-        ) ON rides, login_hours, order_earnings INTO NAME measure VALUE total)
-        GROUP BY ALL"""
     estimates = design.approx_covariate_edges(spark, rough_dir)
-    assert_ranks_within(estimates, values, rough_dir, points=0.5)
+    assert_ranks_within(estimates, "plans/design/sql/city_covariates.sql", rough_dir, points=0.5)
 
 
 def test_stage_reach(spark, large_dir):
-    exact = """
-        SELECT stage, lower(city) AS place, date_trunc('week', day)::DATE AS week,
-            count(*), count(DISTINCT entity_id)
-        FROM (
-            SELECT entity_id, day, city, replace(kind, 'app_open', 'opened') AS stage
-            FROM app_events WHERE kind IN ('app_open', 'online')
-            UNION ALL SELECT entity_id, day, city, event_type
-            FROM dispatch_events WHERE event_type IN ('offered', 'accepted')
-            UNION ALL SELECT entity_id, day, city, 'ordered'
-            FROM order_facts WHERE status = 'completed'
-        )
-        WHERE entity_id IS NOT NULL AND city IS NOT NULL
-        GROUP BY stage, CUBE (place, week)"""
-    expected = {row[:3]: row[3:] for row in run_sql(exact, large_dir)[1]}
+    _, exact = run_sql(read_sql("plans/readout/sql/exact_stage_reach.sql"), large_dir)
+    expected = {row[:3]: row[3:] for row in exact}
     estimates = readout.approx_stage_reach(spark, large_dir).collect()
     assert len(estimates) == len(expected)
     for row in estimates:

@@ -1,6 +1,7 @@
 """The warehouse, files, the shared folder and stored tables."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -44,7 +45,8 @@ def test_a_partitioned_catalog_table_reads_like_the_files(spark, sample_dir):
 @pytest.mark.parametrize("sep", [",", "\t"])
 def test_awkward_text_survives_a_delimited_file(spark, tmp_path, sep):
     # Made-up phone numbers and notes.
-    texts = ["+0012", " 007 ", 'gate "9", left', "a\tb", "two\nlines", "back\\", '""', "", None]
+    texts = ["+0012", " 007 ", 'gate "9", left', "a\tb", "two\nlines", "", None]
+    texts += map("".join, product('a"\\,\t\r\n #ö', repeat=3))
     df = spark.createDataFrame(list(enumerate(texts)), "id long, contact string")
     write_delimited(df, str(tmp_path / "list"), sep)
     read = read_delimited(spark, str(tmp_path / "list"), "id long, contact string", sep, True)
@@ -116,6 +118,15 @@ def test_appending_skips_what_is_stored(spark, out_dir):
     assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 2)]
 
 
+def test_appending_ignores_the_files_of_a_writer_that_was_killed(spark, out_dir):
+    rows = dated(spark, (MONDAY, 1))
+    finished_task = out_dir / "_temporary" / "0" / "task_202501060000_0001_m_000000"
+    rows.write.partitionBy("day").parquet(str(finished_task))
+    table = PartitionedTable(spark, str(out_dir), rows.schema)
+    table.append_new(rows, ["id"], [MONDAY])
+    assert rows_of(table.read()) == [(MONDAY, 1)]
+
+
 def test_a_commit_replaces_or_empties_only_its_partitions(spark, out_dir):
     table = VersionedTable(spark, str(out_dir), dated(spark).schema)
     table.commit(dated(spark, (MONDAY, 1), (TUESDAY, 2)), [MONDAY, TUESDAY], ["first"])

@@ -119,12 +119,15 @@ def interval_join(
     """Pair each interval with its key's events from start to end, both included.
 
     The join is on the key and a time slot. An event meets only the intervals that touch its own
-    slot, where a join on the key alone would test every pair of a busy key in one task.
+    slot, where a join on the key alone would test every pair of a busy key in one task. A burst
+    within one slot is split further by adaptive execution, which needs a sort-merge join. That is
+    also the safe choice, as Spark's size estimate overlooks the copies of each interval.
     """
     slots = F.sequence(slot_start(start_ms, slot_ms), F.col(end_ms), F.lit(slot_ms).cast("long"))
     covering = intervals.where(F.col(start_ms) <= F.col(end_ms))
     return (
         covering.withColumn("_slot", F.explode(slots))
+        .hint("merge")
         .join(events.withColumn("_slot", slot_start(event_ms, slot_ms)), [key, "_slot"])
         .where(F.col(event_ms).between(F.col(start_ms), F.col(end_ms)))
         .drop("_slot")

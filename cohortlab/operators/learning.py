@@ -15,15 +15,17 @@ from cohortlab.functions.numeric import ratio
 from cohortlab.operators.ordering import running_total
 
 _ROWS_PER_TASK = 500_000
+_MIN_TASKS = 8
 _KMEANS_STARTS = 3
 
 # Sums over tasks differ in their last bits from run to run. Fitted numbers are cut off above that.
-_PLACES = 9
+_PLACES = 7
 
 
 def _training_rows(df: DataFrame, key: str, rows: int, features: Sequence[Column]) -> DataFrame:
     """Add ``features``, in a layout that depends on the keys alone, so that a fit repeats."""
-    laid_out = df.repartition(math.ceil(rows / _ROWS_PER_TASK), key).sortWithinPartitions(key)
+    tasks = max(_MIN_TASKS, math.ceil(rows / _ROWS_PER_TASK))
+    laid_out = df.repartition(tasks, key).sortWithinPartitions(key)
     return laid_out.withColumn("features", array_to_vector(F.array(*features)))
 
 

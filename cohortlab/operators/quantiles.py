@@ -55,13 +55,13 @@ def exact_percentiles(
     df: DataFrame, value: str, percents: Sequence[int], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per key, the linearly interpolated percentiles as ``p05``, ``p50`` and so on."""
-    columns = []
-    for i, percent in enumerate(percents):
-        low, high = F.col(f"low_{i}").cast("double"), F.col(f"high_{i}").cast("double")
-        weight = (percent * (F.col("n") - 1) % 100) / 100
-        columns.append((low + weight * (high - low)).alias(f"p{percent:02d}"))
+    columns = (
+        f"double(low_{i}) + double(high_{i} - low_{i}) * ({percent} * (n - 1) % 100 / 100)"
+        f" AS p{percent:02d}"
+        for i, percent in enumerate(percents)
+    )
     fractions = [Fraction(percent, 100) for percent in percents]
-    return _neighbours(df, keys, value, fractions).select(*keys, *columns)
+    return _neighbours(df, keys, value, fractions).selectExpr(*keys, *columns)
 
 
 def describe(

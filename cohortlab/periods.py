@@ -52,12 +52,9 @@ class DayRange:
 
     def contains(self, day: str = "day") -> Column:
         """A predicate on the bare column, so that it prunes partitions and row groups."""
-        inside = F.lit(True)
-        if self.start:
-            inside &= F.col(day) >= self.start.isoformat()
-        if self.end:
-            inside &= F.col(day) <= self.end.isoformat()
-        return inside
+        bounds = ((">=", self.start), ("<=", self.end))
+        tests = [f"`{day}` {sign} DATE '{bound}'" for sign, bound in bounds if bound]
+        return F.expr(" AND ".join(tests) or "true")
 
     def widen(self, before: int = 0, after: int = 0) -> DayRange:
         """The range with days added at either end."""

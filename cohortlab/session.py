@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The mart alone generates more classes than the default of 100, and would keep recompiling.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

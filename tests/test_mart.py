@@ -118,6 +118,23 @@ def test_suspension_bands_meet_without_gap_or_overlap(spark, warehouse):
     assert rows_of(features, *bands) == [(1, 2, 2, 2, 1)]
 
 
+def test_tags_keep_their_order_and_do_not_reach_across_commas(spark, warehouse):
+    levels = {"Delivery": "Meal Run", "CAB": "Sedan (AC)", "courier": "--"}
+    profiles = [("meal-run, SEDAN ac", "2025-01-01"), ("Meal, Run", "2025-01-01"), ("", None)]
+    data_dir = warehouse(
+        service_dim=[
+            {"service_id": i, "category": category, "service_level": level}
+            for i, (category, level) in enumerate(levels.items())
+        ],
+        entity_profile=[
+            {"entity_id": i, "service_text": text, "registered": registered}
+            for i, (text, registered) in enumerate(profiles)
+        ],
+    )
+    tags = mart.service_tags(spark, data_dir, registered_by="2025-01-01")
+    assert rows_of(tags) == [(0, "cab_delivery"), (1, "")]
+
+
 def metric(spark, name: str, *rows):
     keys = "entity_id long, city string" if len(rows[0]) == 3 else "entity_id long"
     return spark.createDataFrame(list(rows), f"{keys}, {name} long").selectExpr(

@@ -186,3 +186,33 @@ def test_a_citys_own_range_replaces_the_default(spark, warehouse):
         spark, data_dir, by_city={"NORTH": (on(0), on(0))}, default=(on(1), None)
     )
     assert rows_of(kept, "city", "day") == [(None, ANCHOR + timedelta(1)), ("north", ANCHOR)]
+
+
+@pytest.mark.parametrize(
+    ("grain", "cuts", "expected"),
+    [
+        ("month", ["performance"], [("2025-02", "top", 2.0)]),
+        ("day", ["performance"], [("2025-02-03", "top", 1.0), ("2025-02-10", "low", 1.0)]),
+        ("week", [], [("2025-06", 1.0), ("2025-07", 1.0)]),
+    ],
+)
+def test_the_trend_takes_a_grain_and_cuts(spark, warehouse, grain, cuts, expected):
+    runs = {"2025-02-09": "top", "2025-02-11": "high", "2025-02-16": "low"}
+    data_dir = warehouse(
+        earnings_daily=[{"day": f"2025-02-{day}", "rides": 1} for day in ("03", "10", "11")],
+        segment_snapshots=[{"run_date": run, "performance": label} for run, label in runs.items()],
+    )
+    trend = readout.segment_trend_weekly(spark, data_dir, end="2025-02-10", grain=grain, cuts=cuts)
+    assert "consistency" not in trend.columns
+    assert rows_of(trend.where("all_cities"), grain, *cuts, "active_days") == expected
+
+
+def test_order_intensity_takes_periods_and_a_status(spark, warehouse):
+    data_dir = warehouse(
+        cohort_lists=[{"list_name": "exp_low_price", "arm": arm} for arm in ("test", "control")],
+        order_facts=[{"day": on(0), "status": "cancelled"}, {"day": on(-1)}],
+    )
+    intensity = readout.order_intensity_by_arm(
+        spark, data_dir, pre=(on(-1), on(-1)), post=(on(0), on(0)), status="cancelled"
+    )
+    assert rows_of(intensity, "arm", "period") == [("control", "post"), ("test", "post")]

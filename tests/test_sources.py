@@ -38,7 +38,9 @@ def test_a_partitioned_catalog_table_reads_like_the_files(spark, sample_dir):
     files, days = Warehouse(spark, sample_dir), DayRange(TUESDAY, TUESDAY)
     slices = files.table("login_slices", DayRange(MONDAY, TUESDAY))
     slices.write.partitionBy("day").saveAsTable("default.login_slices")
-    from_catalog = Warehouse(spark, "catalog:default").table("login_slices", days)
+    catalog = Warehouse(spark, "catalog:default")
+    assert catalog.stream("login_slices").isStreaming
+    from_catalog = catalog.table("login_slices", days)
     assert rows_of(from_catalog, *slices.columns) == rows_of(files.table("login_slices", days))
 
 

@@ -1,7 +1,10 @@
 """Streams give the batch answer however their rows arrive, and wherever they are stopped."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -119,3 +122,25 @@ def test_a_later_visit_takes_the_credit_over(spark, warehouse, out_dir):
     assert source_after(ledger_txns=[purchase]) == [(None,)]
     assert source_after(app_events=[visit(5, "menu")]) == [("menu",)]
     assert source_after(app_events=[visit(9, "banner"), visit(1, "push_link")]) == [("banner",)]
+
+
+def test_a_running_stream_picks_up_new_files(spark, warehouse, out_dir):
+    def deliver_and_wait(status: str, second: int) -> None:
+        warehouse(app_events=[{"kind": "mandate", "second": second, "props": {"status": status}}])
+        # The first wait may be ended by a trigger that looked before the file was there.
+        for _ in range(2):
+            spark.streams.active[0].processAllAvailable()
+
+    data_dir = warehouse()
+    job = partial(streaming.stream_mandate_state, spark, data_dir, out_dir=out_dir)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, every="100 milliseconds")
+        try:
+            while not (spark.streams.active or running.done()):
+                time.sleep(0.05)
+            deliver_and_wait("active", 1)
+            deliver_and_wait("revoked", 2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "status") == [("revoked",)]

@@ -74,3 +74,13 @@ def test_an_empty_order_list_differs_from_an_unreadable_one(spark, warehouse, ou
     ]
     totals = read_text_table(out_dir / "orders_by_price")
     assert totals == [{"amount": "3.00", "subscriptions": "4", "orders": "2"}]
+
+
+def test_a_revision_can_move_a_purchase_into_or_out_of_a_range(spark, warehouse):
+    days = {(1, 1): "2025-01-31", (1, 2): "2025-02-01", (2, 1): "2025-02-01", (2, 2): "2025-01-31"}
+    log = [
+        {"subscription_id": number, "revision": revision, "day": day, "amount": number}
+        for (number, revision), day in days.items()
+    ]
+    paths = subscriptions.purchase_paths(spark, warehouse(subscriptions=log), start="2025-02-01")
+    assert rows_of(paths, "price_path") == [("1",)]

@@ -80,10 +80,11 @@ def _array(values: list, field: pa.Field) -> pa.Array:
 
 
 def add_file(folder: Path, table: str, rows: pa.Table) -> None:
-    """Deliver rows as one more file of a table."""
+    """Deliver rows as one more file of a table. It stays hidden until it is complete."""
     place = folder / f"{table}.parquet"
     place.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, place / f"part-{next(_serial)}.parquet")
+    pq.write_table(rows, place / ".draft")
+    (place / ".draft").rename(place / f"part-{next(_serial)}.parquet")
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:

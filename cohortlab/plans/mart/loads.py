@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab.operators.upsert import upsert_latest
-from cohortlab.periods import Day, DayRange, parse_day
+from cohortlab.periods import ALL_DAYS, Day, DayRange, Days, parse_day
 from cohortlab.plans import facts
 from cohortlab.plans.facts import ENTITY_DAY
 from cohortlab.plans.mart.blocks import APP_COUNTS
@@ -102,15 +102,18 @@ def app_activity_late_refresh(
     data_dir: str,
     *,
     cuts: Sequence[Day] = LOAD_CUTS,
+    arrived_by: Day | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Daily app activity, kept right while events arrive days late.
 
     The log is applied to the table ``app_activity`` in loads, cut by the day of arrival. Each load
     takes only the arrival days after those already in the table, so a later run carries on where
-    the last one stopped, whatever its cuts. An arrival day must be complete when it is first seen.
+    the last one stopped, whatever its cuts. An arrival day is therefore taken only once: set
+    ``arrived_by`` to leave out a day that is still filling.
     """
-    log = Warehouse(spark, data_dir).table("app_events")
+    complete = DayRange(end=arrived_by).contains("loaded_day")
+    log = Warehouse(spark, data_dir).table("app_events").where(complete)
     output = Output(spark, "app_activity_late_refresh", out_dir)
     activity = AppActivity(spark, output.path("app_activity"))
     done = activity.read().agg(F.max("last_loaded_day")).first()[0]
@@ -129,16 +132,19 @@ def subscription_snapshot_merge(
     data_dir: str,
     *,
     cuts: Sequence[Day] = LOAD_CUTS,
+    updated: Days = ALL_DAYS,
     out_dir: str | None = None,
 ) -> DataFrame:
     """The current state of each subscription, maintained from the change log by upserts.
 
     The log is applied to the table ``current_subscriptions`` in loads, cut by the day of update.
+    A regular run needs only the recent days in ``updated``; overlap with earlier runs does no harm.
     """
     log = Warehouse(spark, data_dir).table("subscriptions")
     output = Output(spark, "subscription_snapshot_merge", out_dir)
     snapshot = SubscriptionSnapshot(spark, output.path("current_subscriptions"))
     dated = log.withColumn("updated_day", F.col("updated_at").cast("date"))
+    changes = dated.where(DayRange.of(updated).contains("updated_day"))
     for load in load_ranges(cuts):
-        snapshot.apply(dated.where(load.contains("updated_day")))
+        snapshot.apply(changes.where(load.contains("updated_day")))
     return snapshot.read()

@@ -242,3 +242,21 @@ def test_only_higher_revisions_replace_a_row(spark, warehouse, out_dir, stop_bef
     assert rows_of(snapshot.read(), "revision", "amount") == [(3, None)]
     with pytest.raises(SchemaError, match="amount"):
         snapshot.apply(log.withColumn("amount", log.amount.cast("double")))
+
+
+def test_an_arrival_day_that_is_still_filling_can_wait(spark, warehouse, out_dir):
+    data_dir = warehouse(app_events=[opened("2025-02-01"), opened("2025-02-02")])
+    mart.app_activity_late_refresh(spark, data_dir, arrived_by="2025-02-01", out_dir=out_dir)
+    warehouse(app_events=[opened("2025-02-02")])
+    table = mart.app_activity_late_refresh(spark, data_dir, out_dir=out_dir)
+    assert rows_of(table, "day", "opens") == [(date(2025, 2, 1), 1), (date(2025, 2, 2), 2)]
+
+
+def test_the_snapshot_is_kept_between_runs_over_different_days(spark, warehouse, out_dir):
+    days = ["2025-04-02", "2025-01-02"]
+    data_dir = warehouse(subscriptions=[{"day": day} for day in days])
+    for held, day in enumerate(days, 1):
+        table = mart.subscription_snapshot_merge(
+            spark, data_dir, cuts=[], updated=(day, day), out_dir=out_dir
+        )
+        assert table.count() == held

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.joins import salted_join, with_group_min
-from cohortlab.sources.workspace import materialize
+from cohortlab.sources.workspace import Scratch, materialize
 
 
 def shared_value_edges(df: DataFrame, node: str, columns: Sequence[str]) -> DataFrame:
@@ -34,20 +34,24 @@ def shared_value_edges(df: DataFrame, node: str, columns: Sequence[str]) -> Data
     return edges.select(F.col(node).alias("child"), "parent").where("child > parent")
 
 
-def connected_components(edges: DataFrame, batches_per_block: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, block_edges: int = 500_000) -> DataFrame:
     """Map each ``child`` to the least id of its component, ``parent``, which itself has no row.
 
-    A task holds at most ``batches_per_block`` Arrow batches of edges in memory at a time.
+    A task holds about ``block_edges`` edges in memory at a time.
     """
-    set_aside = []
-    while True:
-        edges = materialize(_flatten_within_tasks(edges.distinct(), batches_per_block))
-        tangled = materialize(_tangled_children(edges))
-        if tangled.isEmpty():
-            return reduce(_attach_leaves, reversed(set_aside), edges)
-        set_aside.append(edges.join(tangled, "child", "left_anti"))
-        core = edges.join(tangled, "child", "left_semi")
-        edges = _small_star(materialize(_large_star(core).distinct()))
+    with Scratch() as scratch:
+        set_aside = []
+        pending = materialize(edges.distinct())
+        while True:
+            flat = materialize(_flatten_within_tasks(pending, block_edges))
+            tangled = materialize(_tangled_children(flat))
+            if tangled.isEmpty():
+                return scratch.keep(reduce(_attach_leaves, reversed(set_aside), flat))
+            set_aside.append(materialize(flat.join(tangled, "child", "left_anti")))
+            core = materialize(_large_star(flat.join(tangled, "child", "left_semi")).distinct())
+            scratch.release(pending, flat, tangled)
+            pending = materialize(_small_star(core).distinct())
+            scratch.release(core)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -81,8 +85,10 @@ def _attach_leaves(stars: DataFrame, leaves: DataFrame) -> DataFrame:
     return materialize(stars.union(rooted.select("child", F.coalesce("root", "parent"))))
 
 
-def _flatten_within_tasks(edges: DataFrame, batches_per_block: int) -> DataFrame:
+def _flatten_within_tasks(edges: DataFrame, block_edges: int) -> DataFrame:
     """Replace each block of a task's edges by stars that connect the same nodes."""
+    batch_edges = int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    batches_per_block = max(block_edges // batch_edges, 1) if batch_edges > 0 else 1
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while block := list(islice(batches, batches_per_block)):
@@ -100,4 +106,5 @@ def _flatten_within_tasks(edges: DataFrame, batches_per_block: int) -> DataFrame
             moved = nodes != nodes[root]
             yield pa.record_batch({"child": nodes[moved], "parent": nodes[root[moved]]})
 
-    return edges.mapInArrow(flatten, "child long, parent long")
+    full_tasks = edges.coalesce(edges.count() // block_edges + 1)
+    return full_tasks.mapInArrow(flatten, "child long, parent long")

@@ -1,7 +1,7 @@
 """Joins that hold up under hot keys.
 
-None forces a broadcast. A side is broadcast only where Spark finds it under its size threshold,
-and every join has a way through a shuffle for a side of any size.
+A side is broadcast only where its rows are bounded by construction, or where Spark finds it under
+its size threshold. Every join has a way through a shuffle for a side of any size.
 """
 
 from __future__ import annotations
@@ -18,6 +18,14 @@ from cohortlab.functions.dates import MS_PER_DAY, slot_start
 # Salts are hashed to tasks, so with only one for each, some tasks would get several and many none.
 _SALTS_PER_TASK = 16
 
+# The 64-bit words of a Bloom filter: a broadcast of about 10 MB at most, sharp up to 2 million keys.
+_FILTER_WORDS = 1 << 18
+
+
+def salt_count(df: DataFrame) -> int:
+    """Into how many parts to cut a hot group so that it loads all tasks of a shuffle evenly."""
+    return _SALTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of ``df`` is within its threshold for a broadcast join."""
@@ -40,9 +48,21 @@ def restrict_to(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def prefilter(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop early the rows that a later join with ``other`` will drop, if that costs no shuffle."""
-    wanted = other.select(*keys)
-    return df.join(wanted, list(keys), "left_semi") if fits_broadcast(wanted) else df
+    """Drop early, without a shuffle, rows that a later join with ``other`` will drop.
+
+    Keys that are too many to broadcast are sent as a Bloom filter of fixed size. That lets some
+    other rows through, so the later join is still needed.
+    """
+    wanted = other.select(*(F.col(key).cast(df.schema[key].dataType) for key in keys))
+    if fits_broadcast(wanted):
+        return df.join(wanted, list(keys), "left_semi")
+    word = F.pmod(F.xxhash64(*keys), F.lit(_FILTER_WORDS))
+    one = F.lit(1).cast("long")
+    probes = (F.call_function("shiftleft", one, F.hash(*keys, F.lit(n))) for n in range(3))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), probes)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (words["_word"] == word) & (words["_bits"].bitwiseAND(bits) == bits)
+    return df.join(F.broadcast(words), passes, "left_semi")
 
 
 def flag_membership(df: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -53,8 +73,7 @@ def flag_membership(df: DataFrame, other: DataFrame, keys: Sequence[str], name:
 
 def _with_salt(df: DataFrame, spread_by: str) -> DataFrame:
     """Add a salt that is a function of the row, so that a retried task draws the same one."""
-    salts = _SALTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    return df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salt_count(df))))
 
 
 def salted_join(
@@ -73,6 +92,26 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], count: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a narrow lookup that has each key once, with its ``count`` of facts.
+
+    The facts of hot keys stay where they are and meet their lookup rows in a broadcast; only the
+    others are shuffled. A key is hot above one n-th of all facts, so fewer than n are, where n is
+    ``salt_count``. Both sides are read more than once, so they should be tables.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(lookup, list(keys), how)
+    total, most = lookup.agg(F.sum(count), F.max(count)).first()
+    limit = (total or 0) // salt_count(facts)
+    if not most or most <= limit:
+        return facts.join(lookup, list(keys), how)
+    hot = F.broadcast(lookup.where(F.col(count) > limit))
+    others = facts.join(hot, list(keys), "left_anti").join(lookup, list(keys), how)
+    return others.unionByName(facts.join(hot, list(keys)))
+
+
 def _with_group_value(
     df: DataFrame,
     keys: Sequence[str],

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import ColumnOrName
+from cohortlab.sources.workspace import materialize
 
 
 def _pick_per_key(
@@ -36,6 +37,16 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return _pick_per_key(df, keys, order, F.min_by)
 
 
+def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``_range``, a chunk number cut at the data's own quantiles of the keys and the order.
+
+    Chunks are thus even however the rows bunch. The rows are materialized, because each run of a
+    range shuffle samples its bounds anew.
+    """
+    ranged = df.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
+
 def with_next(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, values: Sequence[str]
 ) -> DataFrame:
@@ -59,13 +70,17 @@ def running_total(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    chunk: Column,
+    chunk: Column | None,
     weight: ColumnOrName,
 ) -> DataFrame:
     """Add ``running``, the sum of ``weight`` up to and with each row, and ``group_total``.
 
-    ``chunk`` must never fall along ``order``. Null is a key like any other.
+    ``chunk`` must never fall along ``order``; without one, the rows are cut by ``in_ranges``. Null
+    is a key like any other.
     """
+    if chunk is None:
+        ranged = in_ranges(df, keys, order)
+        return running_total(ranged, keys, order, F.col("_range"), weight).drop("_range")
     # One struct is the key of the window and of the join, so the rows are shuffled only once.
     chunked = df.withColumn("_chunk", F.struct(*keys, chunk.alias("_place")))
     group = Window.partitionBy(*keys)
@@ -89,9 +104,13 @@ def running_total(
 
 
 def number_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], chunk: Column, name: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    chunk: Column | None,
+    name: str,
 ) -> DataFrame:
-    """Number each key's rows from 1 along ``order``, along which ``chunk`` must never fall."""
+    """Number each key's rows from 1 along ``order``, in chunks as ``running_total`` cuts them."""
     numbered = running_total(df, keys, order, chunk, F.lit(1))
     return numbered.withColumnRenamed("running", name).drop("group_total")
 

@@ -51,9 +51,20 @@ class Folder:
         if self.holds(name) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary(self, prefix: str) -> str:
-        """Create a new, uniquely named folder inside, which goes when the application ends."""
-        made = self._to_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return made.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in ``parent``. At the latest it goes with the application.
+
+    It is the only kind of folder that this library can remove.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

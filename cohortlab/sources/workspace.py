@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import re
 import tempfile
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.sources.filesystem import Folder
+from cohortlab.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _LOCAL_FOLDER_SETTING = "spark.cohortlab.localFolder"
 
+_OPEN_SCRATCH: ContextVar[Scratch | None] = ContextVar("open_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This library's place in the folder that the cluster names in ``spark.checkpoint.dir``.
@@ -41,8 +44,51 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, for a result that several steps read.
 
     It becomes a table in the shared folder, so it outlives any executor, and Spark knows its true
-    size when it decides whether to broadcast it. The table goes when the application ends.
+    size when it decides whether to broadcast it. The table goes when the innermost open
+    ``Scratch`` closes or, outside any, when the application ends.
+    """
+    return _materialize_in(_OPEN_SCRATCH.get(), df)
+
+
+class Scratch:
+    """A block of code whose ``materialize`` tables are removed as soon as it is left.
+
+    Whatever is read after the block must be written for good, or handed out through ``keep``.
+    """
+
+    def __init__(self) -> None:
+        self._outer = _OPEN_SCRATCH.get()
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        _OPEN_SCRATCH.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _OPEN_SCRATCH.set(self._outer)
+        self.release(*self._folders)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialize ``df`` for the code around this block."""
+        return _materialize_in(self._outer, df)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this block before it ends, such as those of a loop's earlier pass."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def _materialize_in(scratch: Scratch | None, df: DataFrame) -> DataFrame:
+    folder = TemporaryFolder(df.sparkSession, shared_folder(df.sparkSession))
+    table = save_table(df, f"{folder.path}/rows")
+    if scratch:
+        scratch._folders[table] = folder
+    return table
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps before the next large shuffle starts.
+
+    It drops them once their plans are garbage collected, which can otherwise take half an hour.
     """
-    spark = df.sparkSession
-    scratch = Folder(spark, shared_folder(spark)).create_temporary("scratch")
-    return save_table(df, f"{scratch}/rows")
+    spark._jvm.System.gc()

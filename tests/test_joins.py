@@ -79,4 +79,4 @@ def test_components_converge_when_no_task_sees_much_of_the_graph(spark, settings
     links = [*zip(chain, chain[1:]), *zip(ring, ring[1:]), *((149, n) for n in hub[:-1])]
     edges = spark.createDataFrame([(max(pair), min(pair)) for pair in links], ["child", "parent"])
     expected = {(n, min(group)) for group in (chain, hub, ring) for n in group if n != min(group)}
-    assert rows_of(connected_components(edges, batches_per_block=1)) == sorted(expected)
+    assert rows_of(connected_components(edges, block_edges=7)) == sorted(expected)

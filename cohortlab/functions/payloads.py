@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from cohortlab.functions.columns import ColumnOrName, as_column, is_true
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The key that ends the frame around a payload. It is drawn anew, so no payload can hold it.
+_END_MARK = uuid.uuid4().hex
+
 # The compact shapes that nearly all payloads have. Matching one is several times cheaper than
 # starting a JSON parser, which then only sees the rest.
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
@@ -23,10 +27,14 @@ def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """The text as ``data_type``; null if it is malformed or of another shape.
 
     Left to itself, ``from_json`` ignores whatever follows the first value and reads a lone object
-    as an array of one. Parsing the text inside a frame of brackets rules out both.
+    as an array of one. So the text is parsed as the first member of a frame of two. Text that
+    closes the frame early loses the second member, and text that runs on makes a third.
     """
-    framed = F.concat(F.lit('[{"value":'), as_column(text), F.lit("}]"))
-    return F.get(F.from_json(framed, f"array<struct<value: {data_type}>>", _STANDARD_JSON), 0).value
+    framed = F.concat(F.lit('{"":'), as_column(text), F.lit(f',"{_END_MARK}":null}}'))
+    members = F.from_json(framed, f"map<string, {data_type}>", _STANDARD_JSON)
+    intact = F.array(F.lit(""), F.lit(_END_MARK))
+    # The lambda binds the parsed frame, which would otherwise be parsed for each of its two uses.
+    return F.transform(F.array(members), lambda m: F.when(F.map_keys(m) == intact, m[""]))[0]
 
 
 def json_texts(text: ColumnOrName, *keys: str) -> Column:
@@ -58,7 +66,7 @@ def json_records(text: ColumnOrName, fields: str) -> Column:
     """
     record = f"struct<{fields}>"
     one_by_one = F.transform(
-        parse_json(text, "array<string>"), lambda entry: parse_json(entry, record)
+        parse_json(text, "array<variant>"), lambda entry: parse_json(F.to_json(entry), record)
     )
     return F.coalesce(parse_json(text, f"array<{record}>"), one_by_one)
 

@@ -1,6 +1,7 @@
 """Column expressions, on the values at their edges. All malformed text here is made up."""
 
 import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -39,6 +40,34 @@ def test_only_one_whole_object_is_a_json_object(check):
     check(payloads.is_json_object("x"), {text: text in valid for text in valid + invalid})
 
 
+def test_text_after_a_payload_cannot_extend_or_close_its_frame(check):
+    tails = [',"x":1', "}] junk", "}", ',"":{"plan":"b"}', ',"x":null}', "]", " {}", ","]
+    check(payloads.json_texts("x", "plan")["plan"], {'{"plan":"a"}' + tail: None for tail in tails})
+    check(payloads.first_json_number("x"), {"[-300]" + tail: None for tail in tails})
+
+
+def test_validity_equals_that_of_a_strict_parser_on_damaged_payloads(check):
+    def parsed(text: str) -> object:
+        try:
+            return json.loads(text)
+        except ValueError:
+            return None
+
+    dice, texts = random.Random(0), set()
+    whole = ['{"_":"a","n":[1.5,{"k":null}],"t":true}', '[{"n":1,"k":"a"},{"n":-2e3},"s",[0]]']
+    junk = [*'{}[],:"\\ \n-.0ex', "}]", ',"x":1', "null", '"_"']
+    while len(texts) < 4_000:
+        text = dice.choice(whole)
+        start = dice.choice([len(text), dice.randrange(len(text))])
+        insert = "".join(dice.choices(junk, k=dice.randint(0, 3)))
+        texts.add(text[:start] + insert + text[start + dice.choice([0, 0, 1, 2, 99]) :])
+    values = {text: parsed(text) for text in texts}
+    lengths = {text: len(v) if isinstance(v, list) else None for text, v in values.items()}
+    check(payloads.is_json_object("x"), {text: isinstance(v, dict) for text, v in values.items()})
+    check(payloads.json_length("x"), lengths)
+    check(F.array_size(payloads.json_records("x", "n: double")), lengths)
+
+
 def test_a_very_long_payload_is_still_checked(check):
     long = json.dumps({str(i): "x" * 20 for i in range(20_000)}, separators=(",", ":"))
     check(payloads.is_json_object("x"), {long: True, long[:-1]: False})
@@ -52,7 +81,8 @@ def test_numbers_are_read_from_compact_and_other_payloads_alike(check):
 
 def test_arrays_keep_a_place_for_every_entry(check):
     cases = {"[]": [], '[{"n":1.5},{},3,{"n":"x"}]': [1.5, None, None, None], '{"n":1}': None}
-    check(payloads.json_records("x", "n: double")["n"], cases)
+    quoted = {r'["{\"n\":1}",{"n":2}]': [None, 2.0]}
+    check(payloads.json_records("x", "n: double")["n"], cases | quoted)
     check(payloads.json_length("x"), {"[]": 0, '[{"a":"}"},2]': 2, "[1,": None, "{}": None})
 
 

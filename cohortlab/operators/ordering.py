@@ -1,8 +1,8 @@
 """Order-dependent operators that never sort a whole group in one task.
 
 A plain window moves all rows of a key to one task. Here each group is cut into *chunks*, runs of
-rows that are adjacent in the order. The rows are sorted inside their chunks, and only a row or
-two per chunk is brought together to stitch the chunks up. Results equal the plain window's.
+rows that are adjacent in the order. The rows are sorted inside their chunks, and only one row
+per chunk is brought together to stitch the chunks up. Results equal the plain window's.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import ColumnOrName
-from cohortlab.sources.workspace import materialize
+from cohortlab.operators.joins import fits_broadcast
+from cohortlab.sources.workspace import Scratch, materialize
 
 
 def _pick_per_key(
@@ -40,30 +41,41 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``_range``, a chunk number cut at the data's own quantiles of the keys and the order.
 
-    Chunks are thus even however the rows bunch. The rows are materialized, because each run of a
-    range shuffle samples its bounds anew.
+    Chunks are thus even however the rows bunch; rows few enough to broadcast are one chunk. The
+    result is a table, because each run of a range shuffle samples its bounds anew.
     """
-    ranged = df.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    with Scratch() as scratch:
+        rows = materialize(df.withColumn("_range", F.lit(0)))
+        if fits_broadcast(rows):
+            return scratch.keep(rows)
+        ranged = rows.repartitionByRange(*keys, *order)
+        return scratch.keep(ranged.withColumn("_range", F.spark_partition_id()))
 
 
 def with_next(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, values: Sequence[str]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: Column | None,
+    values: Sequence[str],
 ) -> DataFrame:
     """Add the struct ``next``: the ``values`` of the key's following row, null for its last row.
 
-    ``order`` must be total within a key, and ``chunk`` must never fall along it.
+    ``order`` must be total within a key, and ``chunk`` must never fall along it; without one, the
+    rows are cut by ``in_ranges``. A chunk's first row also visits the chunk before it.
     """
-    row = F.struct(*values)
+    if chunk is None:
+        ranged = in_ranges(df, keys, order)
+        return with_next(ranged, keys, order, F.col("_range"), values).drop("_range")
+    chunked = df.withColumns({"_chunk": chunk, "_visiting": F.lit(False)})
+    needed = dict.fromkeys([*keys, *order, *values])
+    openers = first_per_key(chunked.select("_chunk", *needed), [*keys, "_chunk"], order)
+    before = F.lag("_chunk").over(Window.partitionBy(*keys).orderBy(*order))
+    visitors = openers.withColumns({"_chunk": before, "_visiting": F.lit(True)})
+    rows = chunked.unionByName(visitors.where(F.isnotnull("_chunk")), allowMissingColumns=True)
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    linked = df.withColumn("_chunk", chunk).withColumns(
-        {"next": F.lead(row).over(inside), "_place": F.row_number().over(inside)}
-    )
-    # The first and last rows of a key's chunks meet in one window; the others stay by chunk.
-    interior = (F.col("_place") > 1) & F.col("next").isNotNull()
-    across = Window.partitionBy(*keys, F.when(interior, F.col("_chunk"))).orderBy(*order)
-    stitched = F.coalesce("next", F.lead(row).over(across))
-    return linked.withColumn("next", stitched).drop("_chunk", "_place")
+    linked = rows.withColumn("next", F.lead(F.struct(*values)).over(inside))
+    return linked.where("NOT _visiting").drop("_chunk", "_visiting")
 
 
 def running_total(
@@ -116,21 +128,10 @@ def number_rows(
 
 
 def rank_by_count(
-    df: DataFrame,
-    count: str,
-    labels: Sequence[str],
-    name: str,
-    keys: Sequence[str] = (),
-    chunk_chars: int = 2,
+    df: DataFrame, count: str, labels: Sequence[str], name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Number a frequency table from 1: largest ``count`` first, then by labels with nulls last.
-
-    A long tail has many rows with one count, so those are chunked further by the first
-    ``chunk_chars`` characters of their first label. The order itself compares whole labels.
-    """
-    lead = F.col(labels[0])
-    chunk = F.struct(-F.col(count), lead.isNull(), F.substring(lead, 1, chunk_chars))
-    return number_rows(df, keys, [F.desc(count), *map(F.asc_nulls_last, labels)], chunk, name)
+    """Number a frequency table from 1: largest ``count`` first, then by labels with nulls last."""
+    return number_rows(df, keys, [F.desc(count), *map(F.asc_nulls_last, labels)], None, name)
 
 
 def ordered_concat(

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import salted_join, with_group_size
+from cohortlab.operators.joins import salted_join, split_join, with_group_size
 from cohortlab.operators.ordering import number_rows, running_total
 from cohortlab.operators.reshape import value_counts
 from cohortlab.sources.workspace import materialize
@@ -85,7 +85,7 @@ def drop_rare_strata(
 
 def with_category_code(df: DataFrame, label: str, name: str) -> DataFrame:
     """Add the label's position, from 0, among the column's sorted labels; -1 for null."""
-    labels = df.select(label).where(F.col(label).isNotNull()).distinct()
-    codes = number_rows(labels, [], [label], F.substring(label, 1, 2), name)
-    coded = df.join(codes, label, "left")
+    labels = value_counts(df.where(F.col(label).isNotNull()), [label], "_holders")
+    codes = materialize(number_rows(labels, [], [label], None, name))
+    coded = split_join(df, codes, [label], "_holders", "left").drop("_holders")
     return coded.withColumn(name, F.coalesce(F.col(name) - 1, F.lit(-1)))

@@ -50,6 +50,9 @@ class DayRange:
     def __contains__(self, day: date) -> bool:
         return (self.start or date.min) <= day <= (self.end or date.max)
 
+    def __iter__(self) -> Iterator[date]:
+        return (self.start + timedelta(n) for n in range((self.end - self.start).days + 1))
+
     def contains(self, day: str = "day") -> Column:
         """A predicate on the bare column, so that it prunes partitions and row groups."""
         bounds = ((">=", self.start), ("<=", self.end))
@@ -63,6 +66,12 @@ class DayRange:
             self.end and self.end + timedelta(min(after, (date.max - self.end).days)),
         )
 
+    def overlap(self, other: DayRange) -> DayRange | None:
+        """The days that lie in both ranges, if there are any."""
+        start = max(filter(None, (self.start, other.start)), default=None)
+        end = min(filter(None, (self.end, other.end)), default=None)
+        return None if start and end and start > end else DayRange(start, end)
+
     def cover(self, other: DayRange) -> DayRange:
         """The shortest range that holds both ranges."""
         return DayRange(

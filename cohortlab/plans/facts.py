@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import is_true, present
-from cohortlab.functions.dates import MS_PER_MINUTE, slot_start
 from cohortlab.functions.labels import equals_any_case, recode
 from cohortlab.functions.payloads import json_texts
 from cohortlab.operators.ordering import with_next
@@ -61,6 +60,12 @@ def events(
     return select_events(log, *kinds, props=props, logged_out=logged_out)
 
 
+def logged_days(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DayRange | None:
+    """Those of ``days`` that lie from the app event log's first day to its last, if any do."""
+    first, last = warehouse.table("app_events").agg(F.min("day"), F.max("day")).first()
+    return first and days.overlap(DayRange(first, last))
+
+
 def select_events(
     log: DataFrame, *kinds: str, props: Sequence[str] = (), logged_out: bool = False
 ) -> DataFrame:
@@ -79,8 +84,7 @@ def select_events(
 
 def with_next_event(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """Drop repeated events and add ``next``, the ``values`` of the entity's following event."""
-    minute = slot_start("epoch_ms", MS_PER_MINUTE)
-    return with_next(rows.distinct(), ENTITY, BY_TIME, minute, values)
+    return with_next(rows.distinct(), ENTITY, BY_TIME, None, values)
 
 
 def plan_confirmations(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.dates import MS_PER_MINUTE, slot_start
 from cohortlab.functions.labels import equals_any_case
 from cohortlab.operators.ordering import number_rows
 from cohortlab.periods import DayRange, Days
@@ -49,6 +48,6 @@ def city_window_visits(
         .select("event_id", *ENTITY_DAY, "city", "screen", "source", "epoch_ms")
         .distinct()
     )
-    latest_first, minute = [F.desc(name) for name in BY_TIME], slot_start("epoch_ms", MS_PER_MINUTE)
-    ranked = number_rows(visits, [*ENTITY_DAY, "city"], latest_first, -minute, "visit_rank")
+    latest_first = [F.desc(name) for name in BY_TIME]
+    ranked = number_rows(visits, [*ENTITY_DAY, "city"], latest_first, None, "visit_rank")
     return ranked.drop("epoch_ms")

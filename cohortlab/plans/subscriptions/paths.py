@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import MS_PER_DAY, slot_start
 from cohortlab.functions.numeric import plain_number
+from cohortlab.operators.joins import prefilter
 from cohortlab.operators.ordering import ordered_concat, rank_by_count
 from cohortlab.operators.reshape import value_counts
 from cohortlab.periods import Day, DayRange
@@ -19,16 +20,13 @@ from cohortlab.sources.workspace import materialize
 
 PATH_SEPARATOR = "->"
 
-# Paths are written in few symbols, so it takes several steps to tell them well apart.
-_PATH_CHUNK_CHARS = 16
 
+def _charged(warehouse: Warehouse, days: DayRange) -> DataFrame:
+    return purchases(warehouse, days, "epoch_ms").where(F.col("amount") != 0)
 
-def _entity_paths(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    charged = purchases(warehouse, days, "epoch_ms").where(F.col("amount") != 0)
-    texts = {
-        "price_path": plain_number("amount"),
-        "day_path": F.replace(F.col("day").cast("string"), F.lit("-")),
-    }
+
+def _entity_paths(charged: DataFrame, **more_texts: Column) -> DataFrame:
+    texts = {"price_path": plain_number("amount"), **more_texts}
     order, chunk = ["epoch_ms", "subscription_id"], slot_start("epoch_ms", MS_PER_DAY)
     paths = ordered_concat(charged, ENTITY, order, chunk, texts, PATH_SEPARATOR)
     return paths.withColumnRenamed("parts", "purchases")
@@ -41,7 +39,8 @@ def purchase_paths(
 
     Free and refunded purchases are left out. A path is never shortened.
     """
-    return _entity_paths(Warehouse(spark, data_dir), DayRange(start, end))
+    charged = _charged(Warehouse(spark, data_dir), DayRange(start, end))
+    return _entity_paths(charged, day_path=F.replace(F.col("day").cast("string"), F.lit("-")))
 
 
 def purchase_path_counts(
@@ -55,10 +54,8 @@ def purchase_path_counts(
 ) -> DataFrame:
     """The price paths of each arm, commonest first: does a cheap plan lead on to dearer ones?"""
     warehouse = Warehouse(spark, data_dir)
-    paths = _entity_paths(warehouse, DayRange(start, end))
-    followed = paths.join(cohorts.members(warehouse, experiment), ENTITY)
-    counts = materialize(value_counts(followed, ["arm", "price_path"], "entities"))
-    ranking = rank_by_count(
-        counts, "entities", ["price_path"], "path_rank", ["arm"], _PATH_CHUNK_CHARS
-    )
+    members = materialize(cohorts.members(warehouse, experiment))
+    paths = _entity_paths(prefilter(_charged(warehouse, DayRange(start, end)), members, ENTITY))
+    counts = value_counts(paths.join(members, ENTITY), ["arm", "price_path"], "entities")
+    ranking = rank_by_count(counts, "entities", ["price_path"], "path_rank", ["arm"])
     return Output(spark, "purchase_path_counts", out_dir).publish(ranking, ["arm", "path_rank"])

@@ -17,7 +17,7 @@ from cohortlab.plans.facts import BY_DAY_AND_TIME, BY_TIME, ENTITY_DAY
 from cohortlab.plans.support.satisfaction import PLANS_CONTEXT
 from cohortlab.sources.output import Output
 from cohortlab.sources.warehouse import Warehouse
-from cohortlab.sources.workspace import materialize
+from cohortlab.sources.workspace import Scratch, materialize
 
 GAP_PERCENTS = (5, 10, 15, 20, 25, 30, 40, 50, 70, 75, 80, 85, 90, 95, 99)
 QUICK_RATING_S = 119
@@ -61,6 +61,27 @@ def _escalation_days(app_events: DataFrame, context: str) -> DataFrame:
     return escalations.where(F.col("context") == context).select(*ENTITY_DAY).distinct()
 
 
+def _sessions_with_calls(log: DataFrame, context: str, max_wrap_s: float) -> DataFrame:
+    talk_s = F.timestamp_diff("second", wall_clock("start"), wall_clock("end")).cast("double")
+    inbound = _inbound_calls(log, max_wrap_s, "start", "end", *_REASON)
+    inbound = materialize(inbound.select(*ENTITY_DAY, *BY_TIME, talk_s.alias("talk_s"), *_REASON))
+    calls = salted_join(inbound, _escalation_days(log, context), ENTITY_DAY, "event_id")
+    sessions = rated_sessions(bot_steps(log, context)).drop("rating_event_id", "csat")
+    steps = stack({"session": sessions, "call": calls}, "step").drop("day")
+    return (
+        facts.with_next_event(steps, ["step", *BY_TIME, "talk_s", *_REASON])
+        .where("step = 'session' AND next.step = 'call'")
+        .select(
+            F.col("event_id").alias("start_event_id"),
+            "entity_id",
+            F.col("next.event_id").alias("call_event_id"),
+            F.col("gap_s").alias("to_rate_s"),
+            seconds_between("rated_ms", "next.epoch_ms").alias("to_call_s"),
+            *(F.col("next")[name].alias(name) for name in ("talk_s", *_REASON)),
+        )
+    )
+
+
 def _describe_gaps(gaps: DataFrame, seconds: str, quick_s: int) -> DataFrame:
     quick = f"under_{quick_s}"
     extra = [F.count_if(F.col(seconds) < quick_s).alias(quick)]
@@ -106,27 +127,10 @@ def bot_rating_call_sequence(
     The report ``time_to_rate`` describes how quickly these sessions were rated.
     """
     log = Warehouse(spark, data_dir).table("app_events", DayRange(start, end))
-    talk_s = F.timestamp_diff("second", wall_clock("start"), wall_clock("end")).cast("double")
-    inbound = _inbound_calls(log, max_wrap_s, "start", "end", *_REASON)
-    inbound = materialize(inbound.select(*ENTITY_DAY, *BY_TIME, talk_s.alias("talk_s"), *_REASON))
-    calls = salted_join(inbound.distinct(), _escalation_days(log, context), ENTITY_DAY, "event_id")
-    sessions = rated_sessions(bot_steps(log, context)).drop("rating_event_id", "csat")
-
-    steps = stack({"session": sessions, "call": calls}, "step").drop("day")
-    sequences = materialize(
-        facts.with_next_event(steps, ["step", *BY_TIME, "talk_s", *_REASON])
-        .where("step = 'session' AND next.step = 'call'")
-        .select(
-            F.col("event_id").alias("start_event_id"),
-            "entity_id",
-            F.col("next.event_id").alias("call_event_id"),
-            F.col("gap_s").alias("to_rate_s"),
-            seconds_between("rated_ms", "next.epoch_ms").alias("to_call_s"),
-            *(F.col("next")[name].alias(name) for name in ("talk_s", *_REASON)),
-        )
-    )
-    output = Output(spark, "bot_rating_call_sequence", out_dir)
-    output.report(_describe_gaps(sequences, "to_rate_s", quick_s), "time_to_rate")
+    with Scratch() as scratch:
+        sequences = scratch.keep(_sessions_with_calls(log, context, max_wrap_s))
+        output = Output(spark, "bot_rating_call_sequence", out_dir)
+        output.report(_describe_gaps(sequences, "to_rate_s", quick_s), "time_to_rate")
     return sequences
 
 
@@ -149,7 +153,7 @@ def escalation_reasons(
     inbound = _inbound_calls(log, max_wrap_s, *_REASON)
     daily = value_counts(inbound, [*ENTITY_DAY, *_REASON], "calls")
     escalated = restrict_to(daily, _escalation_days(log, context), ENTITY_DAY)
-    counts = materialize(escalated.groupBy(_REASON).agg(F.sum("calls").alias("calls")))
+    counts = escalated.groupBy(_REASON).agg(F.sum("calls").alias("calls"))
     ranked = rank_by_count(counts, "calls", _REASON, "reason_rank")
     output = Output(spark, "escalation_reasons", out_dir)
     ranking = output.publish(ranked, ["reason_rank"])

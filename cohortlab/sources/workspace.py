@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,9 @@ from cohortlab.sources.filesystem import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _LOCAL_FOLDER_SETTING = "spark.cohortlab.localFolder"
 
+_Options = ParamSpec("_Options")
+_Result = TypeVar("_Result")
+
 _OPEN_SCRATCH: ContextVar[Scratch | None] = ContextVar("open_scratch", default=None)
 
 
@@ -69,8 +75,13 @@ class Scratch:
         self.release(*self._folders)
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Materialize ``df`` for the code around this block."""
-        return _materialize_in(self._outer, df)
+        """Hand ``df`` to the code around this block, as a table. It may be one already."""
+        if df not in self._folders:
+            return _materialize_in(self._outer, df)
+        folder = self._folders.pop(df)
+        if self._outer:
+            self._outer._folders[df] = folder
+        return df
 
     def release(self, *tables: DataFrame) -> None:
         """Remove tables of this block before it ends, such as those of a loop's earlier pass."""
@@ -78,6 +89,17 @@ class Scratch:
             self._folders.pop(table).remove()
 
 
+def frees_scratch(job: Callable[_Options, _Result]) -> Callable[_Options, _Result]:
+    """Run in a ``Scratch`` of its own a job whose result reads only what it has stored for good."""
+
+    @wraps(job)
+    def scoped(*arguments: _Options.args, **options: _Options.kwargs) -> _Result:
+        with Scratch():
+            return job(*arguments, **options)
+
+    return scoped
+
+
 def _materialize_in(scratch: Scratch | None, df: DataFrame) -> DataFrame:
     folder = TemporaryFolder(df.sparkSession, shared_folder(df.sparkSession))
     table = save_table(df, f"{folder.path}/rows")

@@ -57,3 +57,12 @@ def test_ranking_breaks_ties_by_code_point_with_nulls_last(spark):
     df = spark.createDataFrame(ranked[::-1], ["label", "n"])
     result = ordering.rank_by_count(df, "n", ["label"], "rank")
     assert rows_of(result, "rank", "label", "n") == [(i, *row) for i, row in enumerate(ranked, 1)]
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_chunks_can_be_cut_by_the_data(events, settings, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.adaptive.enabled": "false"})
+    linked = ordering.with_next(events, ["key"], ["time", "id"], None, ["id"])
+    numbered = ordering.number_rows(linked, ["key"], ["time", "id"], None, "n")
+    expected = events.select("id", plain(F.lead("id")), plain(F.row_number()))
+    assert rows_of(numbered, "id", "next.id", "n") == rows_of(expected)

@@ -251,13 +251,15 @@ def _covered_words(words: Words, ids: pa.Array, phrases: pa.StructArray, width:
     line, spaces = words.spaced()
     haystack = line.decode("latin-1")
     sources = phrases.field("source").to_numpy()
-    holders = ids.cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy().repeat(words.counts)
-    reach = np.zeros(len(holders), np.int64)
+    doc_ids = ids.cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
+    owners = owners_of(words.counts)
+    reach = np.zeros(len(owners), np.int64)
     for automaton in _automata(phrases.field("words").to_pylist()):
         matches = np.fromiter(chain.from_iterable(automaton.iter(haystack)), np.int64)
-        starts = np.searchsorted(spaces, matches[::2]) - width
-        starts = starts[sources[matches[1::2]] < holders[starts]]
-        reach[starts] = starts + width
+        ends = np.searchsorted(spaces, matches[::2])
+        rows = owners[ends - 1]
+        ends = ends[(owners[ends - width] == rows) & (sources[matches[1::2]] < doc_ids[rows])]
+        reach[ends - width] = ends
     return np.maximum.accumulate(reach) > np.arange(len(reach))
 
 

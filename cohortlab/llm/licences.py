@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.frames import constant
+from cohortlab.functions.columns import constant
 from cohortlab.llm.licence_templates import TEMPLATES, Template
 
 # In lower-cased text: a run of letters, digits and any characters beyond ASCII.

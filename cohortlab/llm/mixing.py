@@ -17,7 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.frames import constant, one_row_per_id, unused_name
+from cohortlab.functions.columns import constant
+from cohortlab.llm.frames import one_row_per_id, unused_name
 from cohortlab.llm.texts import WORD
 from cohortlab.operators.joins import split_join
 from cohortlab.operators.ordering import number_rows, running_total

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm.frames import bounded_sample, constant
+from cohortlab.functions.columns import constant
+from cohortlab.llm.frames import bounded_sample
 from cohortlab.llm.kdtree import KdTree, PointIndex
 from cohortlab.sources.workspace import Scratch, materialize
 

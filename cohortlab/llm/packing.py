@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import constant
 from cohortlab.llm.evolution import Packing, Problem, cost
-from cohortlab.llm.frames import constant
 from cohortlab.operators.joins import salt_count
 from cohortlab.operators.ordering import number_rows
 from cohortlab.sources.workspace import materialize

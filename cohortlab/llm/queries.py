@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import constant
 from cohortlab.llm.fingerprints import fingerprint, likeness
-from cohortlab.llm.frames import bounded_sample, constant
+from cohortlab.llm.frames import bounded_sample
 from cohortlab.llm.language import learn_languages
 from cohortlab.llm.licence_templates import LICENCE_NAMES
 from cohortlab.llm.licences import scan_licences

@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortlab.llm.frames import constant
+from cohortlab.functions.columns import constant
 from cohortlab.operators.joins import salt_count, split_join
 from cohortlab.operators.ordering import number_rows
 from cohortlab.sources.workspace import Scratch, materialize

@@ -16,7 +16,7 @@ from cohortlab.operators.ordering import running_total
 
 _ROWS_PER_TASK = 500_000
 _MIN_TASKS = 8
-_KMEANS_STARTS = 3
+_KMEANS_STARTS = 10
 
 # Sums over tasks differ in their last bits from run to run. Fitted numbers are cut off above that.
 _PLACES = 7
@@ -45,7 +45,8 @@ def kmeans_cluster(
 ) -> Column:
     """The row's k-means cluster, numbered from 0 by the rising sum of the centre's coordinates.
 
-    There are fewer than ``k`` clusters if there are fewer distinct points.
+    There are fewer than ``k`` clusters only if there are fewer distinct points. A fit that leaves a
+    cluster empty is started again from another seed, and raises if that keeps happening.
     """
     rows, points = df.agg(F.count("*"), F.count_distinct(*features)).first()
     k = min(k, points)
@@ -57,6 +58,8 @@ def kmeans_cluster(
         model = KMeans(k=k, seed=seed + start, initSteps=k, maxIter=100, tol=1e-2).fit(training)
         if all(model.summary.clusterSizes):
             break
+    else:
+        raise ArithmeticError(f"{_KMEANS_STARTS} starts each left one of {k} clusters empty")
     centres = sorted((centre.round(_PLACES).tolist() for centre in model.clusterCenters()), key=sum)
     distances = F.array(
         *(sum((f - c) ** 2 for f, c in zip(features, centre, strict=True)) for centre in centres)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.numeric import or_zero, ratio
+from cohortlab.functions.numeric import ratio
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -63,24 +62,22 @@ def side_by_side(
     return df.groupBy(*keys).agg(*cells)
 
 
-def measures_as_rows(df: DataFrame, heading: Column, measures: Sequence[str]) -> DataFrame:
-    """Turn a summary on its side: a row per measure, in order, and a column per ``heading``.
+def measures_as_rows(
+    df: DataFrame, parts: Sequence[str], headings: Mapping[str, Column], measures: Sequence[str]
+) -> DataFrame:
+    """Turn a summary on its side, in ``parts`` that each have a row per measure, in order.
 
-    Spark refuses a summary with more rows than ``spark.sql.pivotMaxValues``. It also takes names
-    that differ only in case for the same column, so such headings are numbered.
+    There is a column for each of ``headings``, filled from the part's row that meets its condition.
+    So the table grows in length with the groups, never in width.
     """
-    cells = df.select(heading.alias("_heading"), *(F.col(m).cast("double") for m in measures))
-    turned = (
-        cells.unpivot("_heading", list(measures), "measure", "_value")
-        .groupBy("measure")
-        .pivot("_heading")
-        .agg(F.max("_value"))
+    cells = df.withColumns({measure: F.col(measure).cast("double") for measure in measures})
+    rows = (
+        [F.lit(measure).alias("measure")]
+        + [F.max(F.when(met, F.col(measure))).alias(name) for name, met in headings.items()]
+        for measure in measures
     )
-    seen, names = Counter(), []
-    for name in turned.columns:
-        seen[name.lower()] += 1
-        names.append(name if seen[name.lower()] == 1 else f"{name} ({seen[name.lower()]})")
-    return turned.toDF(*names).orderBy(F.array_position(F.lit(list(measures)), F.col("measure")))
+    place = F.array_position(F.lit(list(measures)), F.col("measure"))
+    return aggregate_to_rows(cells, rows, parts).orderBy(*parts, place)
 
 
 def with_total(
@@ -107,11 +104,10 @@ def with_shares(df: DataFrame, shares: Mapping[str, str]) -> DataFrame:
 def crosstab(counts: DataFrame, rows: str, columns: str, count: str) -> DataFrame:
     """Complete a two-way frequency table with a zero for each combination that never occurs.
 
-    This is a pivot and its inverse, so ``spark.sql.pivotMaxValues`` bounds the ``columns`` axis.
+    Each value of ``rows`` is expanded by the values of ``columns``, so that should be the shorter
+    axis.
     """
-    wide = counts.groupBy(rows).pivot(columns).agg(F.sum(count))
-    if wide.columns == [rows]:
-        return counts.select(rows, columns, count)
-    return wide.unpivot(rows, None, columns, count).select(
-        rows, F.col(columns).cast(counts.schema[columns].dataType), or_zero(count).alias(count)
-    )
+    axis = counts.agg(F.collect_set(columns)).scalar()
+    grid = counts.select(rows).distinct().withColumn("_axis", axis)
+    zeros = grid.select(rows, F.explode("_axis").alias(columns), F.lit(0).alias(count))
+    return merge_by_key([zeros, counts.select(rows, columns, count)], [rows, columns])

@@ -1,12 +1,13 @@
 """Models recover what was planted, and hold up on data that they did not learn from."""
 
 from datetime import date, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.operators.learning import roc_areas
+from cohortlab.operators.learning import kmeans_cluster, roc_areas
 from cohortlab.plans import models
 from tests.checks import rows_of
 
@@ -120,3 +121,10 @@ def test_the_forecast_keeps_up_with_repeating_last_week(spark, large_dir, learn_
     rows = models.city_order_forecast(spark, large_dir, learn_until=learn_until).collect()
     error = sum(abs(row.forecast - row.actual) for row in rows)
     assert error <= 1.1 * sum(abs(row.last_week - row.actual) for row in rows)
+
+
+def test_an_empty_cluster_is_never_returned_silently(spark, monkeypatch):
+    lopsided = SimpleNamespace(summary=SimpleNamespace(clusterSizes=[9, 0]))
+    monkeypatch.setattr("pyspark.ml.clustering.KMeans.fit", lambda *_: lopsided)
+    with pytest.raises(ArithmeticError, match="clusters empty"):
+        kmeans_cluster(spark.range(9), "id", [F.col("id").cast("double")], 2, seed=1)

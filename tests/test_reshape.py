@@ -25,7 +25,8 @@ def test_periods_go_side_by_side_with_nulls_for_gaps(spark):
     assert wide.first().asDict() == dict(city="a", x_pre=1, x_post=None, y_pre=2, y_post=None)
 
 
-def test_a_crosstab_has_every_combination(spark):
+def test_a_crosstab_has_every_combination(spark, settings):
+    settings({"spark.sql.pivotMaxValues": "1"})
     counts = spark.createDataFrame([(1, 1, 5), (2, 3, 7)], ["r", "c", "n"])
     table = reshape.crosstab(counts, "r", "c", "n")
     assert rows_of(table) == [(1, 1, 5), (1, 3, 0), (2, 1, 0), (2, 3, 7)]
@@ -37,8 +38,16 @@ def test_shares_of_nothing_are_null(spark):
     assert rows_of(shares, "of_a", "of_b") == [(0.25, None), (0.75, None)]
 
 
-def test_headings_that_differ_in_case_stay_apart(spark):
-    df = spark.createDataFrame([("St. Ann", 1, 2), ("st. ann", 3, 4)], ["city", "y", "x"])
-    turned = reshape.measures_as_rows(df, F.col("city"), ["y", "x"])
-    assert turned.columns == ["measure", "St. Ann", "st. ann (2)"]
-    assert turned.collect() == [("y", 1, 3), ("x", 2, 4)]
+def test_a_summary_is_turned_part_by_part(spark, settings):
+    settings({"spark.sql.pivotMaxValues": "1"})
+    rows = [("St. Ann", True, 1, 2), ("st. ann", True, 3, 4), ("st. ann", False, 5, 6)]
+    df = spark.createDataFrame(rows, ["city", "flag", "y", "x"])
+    headings = {"on": F.col("flag"), "off": ~F.col("flag")}
+    turned = reshape.measures_as_rows(df, ["city"], headings, ["y", "x"])
+    assert turned.columns == ["city", "measure", "on", "off"]
+    assert turned.collect() == [
+        ("St. Ann", "y", 1, None),
+        ("St. Ann", "x", 2, None),
+        ("st. ann", "y", 3, 5),
+        ("st. ann", "x", 4, 6),
+    ]

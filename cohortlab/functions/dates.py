@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import ColumnOrName, as_column
 
 MS_PER_SECOND = 1_000
-MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 
@@ -59,3 +58,8 @@ def seconds_between(start_ms: ColumnOrName, end_ms: ColumnOrName) -> Column:
 def slot_start(epoch_ms: ColumnOrName, width_ms: int) -> Column:
     """The instant moved down to a multiple of ``width_ms``, also before 1970."""
     return as_column(epoch_ms) - F.pmod(as_column(epoch_ms), F.lit(width_ms))
+
+
+def utc_day(epoch_ms: ColumnOrName) -> Column:
+    """The UTC day of an instant. Unlike the business day, it never falls as time goes on."""
+    return F.date_from_unix_date(F.floor(as_column(epoch_ms) / MS_PER_DAY).cast("int"))

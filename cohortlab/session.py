@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Else one task gets all the small days of a table, and opens a file for each in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing a table's folders needs a few tasks, not one for each folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # The mart alone generates more classes than the default of 100, and would keep recompiling.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression dominates the time to build a wide plan.

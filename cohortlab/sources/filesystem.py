@@ -6,6 +6,8 @@ They go through Hadoop's file system API, so they work wherever Spark can write.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,13 +43,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing one is an error."""
+        with self.drafting(name) as draft:
+            stream = self._fs.create(self._to_path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """Give a hidden path to write to, which becomes ``name`` if the block ends well."""
         draft = self._to_path(self._path, f".draft-{uuid.uuid4().hex}")
+        yield draft.toString()
         target = self._to_path(self._path, name)
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
         if self.holds(name) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import ColumnOrName
 from cohortlab.sources.delimited import write_delimited
-from cohortlab.sources.workspace import materialize, save_table, shared_folder
+from cohortlab.sources.filesystem import Folder
+from cohortlab.sources.workspace import materialize, shared_folder
 
 logger = logging.getLogger(__name__)
 
@@ -33,20 +34,46 @@ class Output:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Keep ``df`` with its types, and return the stored copy."""
-        return save_table(df, self.path(name))
+        self._write(name, df.write.parquet)
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def export(self, df: DataFrame, name: str) -> None:
         """Write a list as CSV with a header."""
-        write_delimited(df, self.path(name))
+        self._write(name, lambda path: write_delimited(df, path))
 
     def report(self, df: DataFrame, name: str, order: Sequence[ColumnOrName] = ()) -> None:
         """Write tab-separated text with a header. Names in ``order`` ascend, with nulls last."""
         if order:
             df = df.orderBy(*(F.asc_nulls_last(by) if isinstance(by, str) else by for by in order))
-        write_delimited(df, self.path(name), sep="\t")
+        self._write(name, lambda path: write_delimited(df, path, sep="\t"))
 
     def publish(self, df: DataFrame, order: Sequence[ColumnOrName] = ()) -> DataFrame:
         """Compute ``df`` once, write it as the job's ``report`` and return its rows."""
         result = materialize(df)
         self.report(result, "report", order)
         return result
+
+    def _write(self, name: str, write: Callable[[str], None]) -> None:
+        write(self.path(name))
+
+
+class ResumableOutput(Output):
+    """An ``Output`` whose results appear whole or not at all, so that a rerun can finish it.
+
+    A result that is there already stays. The job must derive its reports and exports from saved
+    tables: saving other rows than the stopped run did raises ``FileExistsError``.
+    """
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Keep ``df`` with its types unless it is kept already, and return the stored copy."""
+        resumed = Folder(self.spark, self.root).holds(name)
+        stored = super().save(df, name)
+        if resumed and not stored.exceptAll(df).union(df.exceptAll(stored)).isEmpty():
+            raise FileExistsError(f"{self.path(name)} holds the rows of another run")
+        return stored
+
+    def _write(self, name: str, write: Callable[[str], None]) -> None:
+        folder = Folder(self.spark, self.root)
+        if not folder.holds(name):
+            with folder.drafting(name) as draft:
+                write(draft)

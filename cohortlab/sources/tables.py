@@ -1,25 +1,25 @@
 """Parquet tables that jobs keep up to date from one run, load or micro-batch to the next.
 
-Both kinds are split by a calendar column, touch only the partitions that change, and expect one
-writer at a time.
+Both kinds are split by a column of few values, such as the day, touch only the partitions that
+change, and expect one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import secrets
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlab.periods import DayRange, parse_day
 from cohortlab.sources.filesystem import Folder
 
-_MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# How many folders of a partition pile up before they are merged into one.
+MERGE_FOLDERS = 8
 
 
 def partitions_of(df: DataFrame, column: str = "day") -> list[date]:
@@ -27,27 +27,12 @@ def partitions_of(df: DataFrame, column: str = "day") -> list[date]:
     return [row[0] for row in df.select(column).distinct().collect()]
 
 
-@contextmanager
-def _small_tasks_allowed(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from giving many small partitions to one task, which opens a file for each."""
-    usual = spark.conf.get(_MIN_TASK_SIZE)
-    spark.conf.set(_MIN_TASK_SIZE, "1b")
-    try:
-        yield
-    finally:
-        spark.conf.set(_MIN_TASK_SIZE, usual)
-
-
-def _write_partitions(df: DataFrame, path: str, by: Sequence[str], mode: str) -> None:
+def _write_partitions(
+    df: DataFrame, path: str, by: Sequence[str], mode: str, order: Sequence[str] = ()
+) -> None:
     """Write few files per partition, while still spreading a large partition over many tasks."""
-    options = {
-        "partitionOverwriteMode": "dynamic",
-        # Hadoop commits all task files that it finds under a write's attempt number, even those
-        # left by a killed writer. With a number of its own, a repeated append doubles nothing.
-        "mapreduce.job.application.attempt.id": secrets.randbits(31),
-    }
-    with _small_tasks_allowed(df.sparkSession):
-        df.hint("rebalance", *by).write.options(**options).partitionBy(*by).mode(mode).parquet(path)
+    writer = df.hint("rebalance", *by).sortWithinPartitions(*by, *order).write.partitionBy(*by)
+    writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(path)
 
 
 def _read_folders(
@@ -61,15 +46,12 @@ def _read_folders(
     return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
 
 
-def _folder_names(column: str, partitions: Collection[date]) -> set[str]:
-    return {f"{column}={partition}" for partition in partitions}
-
-
 class PartitionedTable:
     """A plain partitioned table that any Parquet reader can open.
 
-    Both ways of writing can be repeated safely, so a stopped job is mended by running it again.
-    That suits rows which can be worked out afresh from their source.
+    A write can be repeated safely, so a stopped job is mended by running it again. That suits rows
+    which can be worked out afresh from their source. Partitions are chosen by a function
+    ``covers`` of their values, as these are written in the folder names.
     """
 
     def __init__(
@@ -77,86 +59,130 @@ class PartitionedTable:
     ) -> None:
         self.spark, self.path, self.schema, self.by = spark, path, schema, list(by)
 
-    def read(self, partitions: Collection[date] | None = None) -> DataFrame:
-        """The stored rows, or those under the given values of the first partition column."""
-        stored = set(Folder(self.spark, self.path).names(f"{self.by[0]}="))
-        if partitions is not None:
-            stored &= _folder_names(self.by[0], partitions)
-        return _read_folders(self.spark, self.path, sorted(stored), self.schema)
+    def read(self, covers: Callable[..., bool] = lambda *_: True) -> DataFrame:
+        """The stored rows, or those of some partitions."""
+        return _read_folders(self.spark, self.path, self._folders(covers), self.schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the partitions that they fall in. Others stay."""
+    def replace(self, rows: DataFrame, covers: Callable[..., bool] = lambda *_: False) -> None:
+        """Make ``rows`` the content of their partitions, and empty the other covered ones."""
+        covered = self._folders(covers)
+        folders = {name: Folder(self.spark, f"{self.path}/{name}") for name in covered}
+        old_files = {name: folder.names("part-")[:1] for name, folder in folders.items()}
         _write_partitions(rows, self.path, self.by, "overwrite")
-
-    def append_new(self, rows: DataFrame, key: Sequence[str], partitions: Collection[date]) -> None:
-        """Add the rows whose key is not stored yet, once each. ``rows`` lie in ``partitions``.
-
-        Rows with one key must be copies. They then share a partition, so only these partitions
-        are searched, however long ago the first copy came. The search is a semi join with the new
-        keys, which spares the stored ones a shuffle whenever the new ones are few.
-        """
-        seen = self.read(partitions).join(rows.select(*key).distinct(), list(key), "left_semi")
-        fresh = rows.distinct().join(seen.select(*key), list(key), "left_anti")
-        _write_partitions(fresh.select(*self.schema.names), self.path, self.by, "append")
+        for name, folder in folders.items():
+            if any(map(folder.holds, old_files[name])):
+                nothing = _read_folders(self.spark, self.path, [], self.schema).drop(*self.by)
+                nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
+
+    def _folders(self, covers: Callable[..., bool]) -> list[str]:
+        found: list[list[str]] = [[]]
+        for column in self.by:
+            found = [
+                [*parents, name]
+                for parents in found
+                for name in Folder(self.spark, "/".join([self.path, *parents])).names(f"{column}=")
+            ]
+        chosen = (names for names in found if covers(*(name.partition("=")[2] for name in names)))
+        return sorted(map("/".join, chosen))
+
+
+def store_partitions(
+    rows: DataFrame, path: str, by: Sequence[str], covers: Callable[..., bool]
+) -> DataFrame:
+    """Make ``rows`` the whole content of the covered partitions, and read these back."""
+    table = PartitionedTable(rows.sparkSession, path, rows.schema, by)
+    table.replace(rows, covers)
+    return table.read(covers)
 
 
-def store_partitions(rows: DataFrame, path: str, by: Sequence[str] = ("day",)) -> DataFrame:
-    """Replace the partitions that ``rows`` fall in, and return the whole stored table."""
-    table = PartitionedTable(rows.sparkSession, path, rows.schema, by)
-    table.replace(rows)
-    return table.read()
+def store_days(rows: DataFrame, path: str, days: DayRange) -> DataFrame:
+    """``store_partitions`` for a table that is split by day."""
+    return store_partitions(rows, path, ["day"], lambda day: parse_day(day) in days)
 
 
 class VersionedTable:
     """A partitioned table whose changes become visible all at once, or not at all.
 
-    That suits rows which are worked out from the table's own earlier state, where a half-done
-    overwrite would lose data for good. A change writes its partitions to a new ``version=`` folder
-    and then adds a small commit file that names the current folder of every partition. Nothing is
-    overwritten, so a stop at any point leaves the last commit readable.
+    That suits appends, and rows which are worked out from the table's own earlier state, where a
+    half-done write would double or lose data for good. A change writes its rows to a new
+    ``version=`` folder, sorted by ``order``, and then adds a small commit file that names the
+    current folders of every partition. Nothing is overwritten, so a stop at any point leaves the
+    last commit readable.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, by: str = "day") -> None:
-        self.spark, self.path, self.schema, self.by = spark, path, schema, by
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        by: str = "day",
+        order: Sequence[str] = (),
+    ) -> None:
+        self.spark, self.path, self.schema, self.by, self.order = spark, path, schema, by, order
         self._commits = Folder(spark, f"{path}/_commits")
         self._number: int | None = None
 
-    def read(self, partitions: Collection[date] | None = None) -> DataFrame:
+    def partitions(self) -> list[str]:
+        """The values, as text, of the partitions that hold rows."""
+        return sorted(self._last_commit()["partitions"])
+
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The rows of the last commit, or only those in the given partitions."""
         current = self._last_commit()["partitions"]
-        wanted = current if partitions is None else _folder_names(self.by, partitions)
-        folders = [f"{version}/{name}" for name, version in current.items() if name in wanted]
-        return _read_folders(self.spark, self.path, folders, self.schema)
+        wanted = current.keys() if partitions is None else current.keys() & map(str, partitions)
+        return self._read({value: current[value] for value in sorted(wanted)})
 
     def loads(self) -> list[str]:
         """The names of the loads that the last commit recorded as done."""
         return self._last_commit()["loads"]
 
     def commit(
-        self, rows: DataFrame, partitions: Collection[date], loads: Sequence[str] = ()
+        self, rows: DataFrame, replacing: Collection[object] = (), loads: Sequence[str] = ()
     ) -> None:
-        """Make ``rows`` the whole content of ``partitions``. One without rows is emptied.
+        """Add ``rows``, and drop the earlier content of the partitions in ``replacing``.
 
         ``loads`` are recorded in the same step, so that a writer can tell what not to add again.
         """
-        last = self._last_commit()
-        number = last["number"] + 1
-        version = f"version={number}-{uuid.uuid4().hex}"
-        _write_partitions(rows, f"{self.path}/{version}", [self.by], "errorifexists")
+        last, dropped = self._last_commit(), set(map(str, replacing))
+        kept = {value: held for value, held in last["partitions"].items() if value not in dropped}
+        self._publish(rows, last | {"loads": list(loads), "partitions": kept}, {})
+
+    def merge_small_folders(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite through ``combine`` the appended folders that have piled up in a partition.
 
-        replaced = _folder_names(self.by, partitions)
-        current = {name: old for name, old in last["partitions"].items() if name not in replaced}
-        written = Folder(self.spark, f"{self.path}/{version}").names(f"{self.by}=")
-        current |= dict.fromkeys(written, version)
-        commit = {"number": number, "loads": list(loads), "partitions": current}
-        self._commits.create_text(f"commit-{number}", json.dumps(commit))
+        Only folders that have been through equally many merges are joined, so each row is
+        rewritten a number of times that grows with the logarithm of the appends.
+        """
+        last, piles, merges = self._last_commit(), {}, {}
+        for value, held in last["partitions"].items():
+            fewest = min(held.values())
+            if len(pile := [v for v, count in held.items() if count == fewest]) >= MERGE_FOLDERS:
+                piles[value], merges[value] = pile, fewest + 1
+                last["partitions"][value] = {v: count for v, count in held.items() if v not in pile}
+        if piles:
+            self._publish(combine(self._read(piles)), last, merges)
+            self.merge_small_folders(combine)
 
     def unused_versions(self) -> list[str]:
         """Folders that the last commit does not need, for a retention job to expire."""
-        used = set(self._last_commit()["partitions"].values())
+        used = set().union(*self._last_commit()["partitions"].values())
         versions = Folder(self.spark, self.path).names("version=")
         return sorted(f"{self.path}/{name}" for name in versions if name not in used)
 
+    def _read(self, versions: Mapping[str, Collection[str]]) -> DataFrame:
+        folders = [f"{v}/{self.by}={value}" for value, held in versions.items() for v in held]
+        return _read_folders(self.spark, self.path, folders, self.schema)
+
+    def _publish(self, rows: DataFrame, base: dict, merges: Mapping[str, int]) -> None:
+        """Commit ``base`` plus a version of ``rows``, whose partitions have had so many merges."""
+        number = base["number"] + 1
+        version = f"version={number}-{uuid.uuid4().hex}"
+        _write_partitions(rows, f"{self.path}/{version}", [self.by], "errorifexists", self.order)
+        for name in Folder(self.spark, f"{self.path}/{version}").names(f"{self.by}="):
+            value = name.partition("=")[2]
+            base["partitions"].setdefault(value, {})[version] = merges.get(value, 0)
+        self._commits.create_text(f"commit-{number}", json.dumps(base | {"number": number}))
+
     def _last_commit(self) -> dict:
         """The newest commit. A stream makes very many, so they are listed only the first time."""
         if self._number is None:

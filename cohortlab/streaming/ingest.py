@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.payloads import is_json_object
 from cohortlab.sources.output import Output
-from cohortlab.sources.tables import PartitionedTable, partitions_of
 from cohortlab.sources.warehouse import FILES_PER_BATCH, Warehouse
-from cohortlab.streaming.sinks import run_stream
+from cohortlab.streaming.sinks import Log, run_stream
 
 ACCEPTED = "ok"
 
@@ -38,14 +37,13 @@ def stream_event_ingest(
     output = Output(spark, "stream_event_ingest", out_dir)
     arriving = Warehouse(spark, data_dir).stream("app_events", files_per_batch)
     judged = arriving.withColumn("verdict", verdict())
-    events = PartitionedTable(spark, output.path("events"), arriving.schema)
-    quarantine = PartitionedTable(spark, output.path("quarantine"), judged.schema)
+    events = Log(output, "events", arriving.schema, "event_id")
+    quarantine = Log(output, "quarantine", judged.schema, "event_id")
     sound = F.col("verdict") == ACCEPTED
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        for table, rows in ((events, batch.where(sound)), (quarantine, batch.where(~sound))):
-            if days := partitions_of(rows):
-                table.append_new(rows, ["event_id"], days)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        for log, rows in ((events, batch.where(sound)), (quarantine, batch.where(~sound))):
+            log.add(log.unseen(rows, ["event_id"]), batch_id)
 
     run_stream(judged, store, output, every)
     stored = events.read().withColumn("verdict", F.lit(ACCEPTED)).unionByName(quarantine.read())

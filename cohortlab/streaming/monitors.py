@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import present
-from cohortlab.functions.dates import MS_PER_DAY, MS_PER_HOUR, slot_start
+from cohortlab.functions.dates import MS_PER_HOUR, slot_start, utc_day
 from cohortlab.functions.numeric import ratio
-from cohortlab.operators.joins import salted_join
-from cohortlab.operators.reshape import stack, value_counts
+from cohortlab.operators.joins import prefilter, salted_join
+from cohortlab.operators.reshape import stack, union_all, value_counts
 from cohortlab.plans import cohorts, facts
 from cohortlab.plans.facts import ENTITY, ENTITY_DAY
 from cohortlab.plans.readout.attribution import credited_visits, payment_visits
 from cohortlab.sources.output import Output
 from cohortlab.sources.warehouse import FILES_PER_BATCH, Warehouse
 from cohortlab.sources.workspace import materialize
-from cohortlab.streaming.sinks import DailyView, RunningCounts, run_stream
+from cohortlab.streaming.sinks import Latest, Log, Totals, run_stream
 
 # The dispatch event types behind each hourly count.
 HOURLY_COUNTS = {
@@ -45,13 +45,25 @@ def stream_dispatch_hourly(
         "event_type",
         "city",
         slot_start("epoch_ms", MS_PER_HOUR).alias("hour_start_ms"),
-        F.date_from_unix_date(F.floor(F.col("epoch_ms") / MS_PER_DAY).cast("int")).alias("day"),
+        utc_day("epoch_ms").alias("day"),
     )
-    conditions = {name: F.col("event_type").isin(*types) for name, types in HOURLY_COUNTS.items()}
-    by = ["city", "hour_start_ms"]
-    hourly = RunningCounts(output, "hourly", events.schema, ["event_id"], by, conditions)
-    run_stream(events, hourly.apply, output, every)
-    return hourly.read().withColumn("accept_rate", ratio("accepts", "offers"))
+    log = Log(output, "log", events.schema, "event_id")
+    keys = ["city", "hour_start_ms"]
+
+    def tally(rows: DataFrame) -> DataFrame:
+        kind = F.col("event_type")
+        counts = (F.count_if(kind.isin(*own)).alias(name) for name, own in HOURLY_COUNTS.items())
+        return rows.groupBy(*keys, "day").agg(*counts)
+
+    hourly = Totals(output, "hourly", tally(events).schema, keys)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        fresh = log.unseen(batch, ["event_id"])
+        hourly.add(tally(fresh), batch_id)
+        log.add(fresh, batch_id)
+
+    run_stream(events, count, output, every)
+    return hourly.read().drop("day").withColumn("accept_rate", ratio("accepts", "offers"))
 
 
 def stream_arm_activity(
@@ -69,30 +81,37 @@ def stream_arm_activity(
     completed = (
         warehouse.stream("order_facts", files_per_batch)
         .where((F.col("status") == "completed") & present("entity_id"))
-        .select("order_id", *ENTITY_DAY)
+        .select("order_id", *ENTITY_DAY, "epoch_ms")
     )
+    orders = Log(output, "log", completed.schema, "epoch_ms")
+    active_days = Log(output, "active_days", completed[ENTITY_DAY].schema, "entity_id")
+
+    def tally(new_orders: DataFrame, newly_active: DataFrame) -> DataFrame:
+        additions = {"orders": new_orders, "active_entities": newly_active}
+        counts = union_all(value_counts(rows, ENTITY_DAY, name) for name, rows in additions.items())
+        return counts.fillna(0).join(members, ENTITY).drop("entity_id")
+
+    daily = Totals(output, "daily", tally(completed, completed).schema, ["arm"])
 
-    def per_arm(orders: DataFrame) -> DataFrame:
-        return (
-            value_counts(orders, ENTITY_DAY, "orders")
-            .join(members, ENTITY)
-            .groupBy("arm", "day")
-            .agg(F.sum("orders").alias("orders"), F.count("*").alias("active_entities"))
-            .join(value_counts(members, ["arm"], "members"), "arm")
-            .withColumn("orders_per_member", ratio("orders", "members"))
-            .drop("members")
-        )
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch = prefilter(batch, members, ENTITY)
+        new_orders = orders.unseen(batch, ["order_id"])
+        newly_active = active_days.unseen(batch[ENTITY_DAY], ENTITY_DAY)
+        daily.add(tally(new_orders, newly_active), batch_id)
+        orders.add(new_orders, batch_id)
+        active_days.add(newly_active, batch_id)
 
-    daily = DailyView(output, "daily", completed.schema, ["order_id"], per_arm)
-    run_stream(completed, daily.apply, output, every)
-    return daily.read()
+    run_stream(completed, count, output, every)
+    sized = daily.read().join(value_counts(members, ["arm"], "members"), "arm")
+    return sized.withColumn("orders_per_member", ratio("orders", "members")).drop("members")
 
 
-def _credit_purchases(steps: DataFrame) -> DataFrame:
+def _credit_purchases(steps: DataFrame, batch_id: int) -> DataFrame:
     visits = credited_visits(steps.where("step = 'visit'").drop("step"))
     bought = steps.where("step = 'purchase'").selectExpr("event_id AS txn_id", *ENTITY_DAY)
     credited = salted_join(bought, visits, ENTITY_DAY, "txn_id", "left")
-    return credited.select("txn_id", *ENTITY_DAY, "visit_event_id", "source")
+    stamp = F.lit(batch_id).cast("long").alias("batch_id")
+    return credited.select("txn_id", *ENTITY_DAY, "visit_event_id", "source", stamp)
 
 
 def stream_purchase_attribution(
@@ -115,6 +134,15 @@ def stream_purchase_attribution(
         "purchase": payments.selectExpr("txn_id AS event_id", *ENTITY_DAY),
     }
     steps = stack(both, "step")
-    view = DailyView(output, "credits", steps.schema, ["step", "event_id"], _credit_purchases)
-    run_stream(steps, view.apply, output, every)
-    return view.read()
+    log = Log(output, "log", steps.schema, "entity_id")
+    schema = _credit_purchases(log.table.read([]), 0).schema
+    credits = Latest(output, "credits", schema, ["txn_id"], ["batch_id"], "day")
+
+    def credit(batch: DataFrame, batch_id: int) -> None:
+        fresh = log.unseen(batch, ["step", "event_id"])
+        earlier = prefilter(log.near(fresh), fresh, ENTITY_DAY)
+        credits.add(_credit_purchases(materialize(earlier.unionByName(fresh)), batch_id), batch_id)
+        log.add(fresh, batch_id)
+
+    run_stream(steps, credit, output, every)
+    return credits.read().drop("batch_id")

@@ -1,26 +1,35 @@
 """Running a stream into stored tables.
 
 No job here may drop a late row, so none can use a watermark, and without one a state store would
-grow for ever. What a stream has seen is kept in partitioned tables instead, and a micro-batch
-reads only the partitions that its own rows fall in. Every sink can take the same batch twice,
-which makes a restart exact, provided that the checkpoint and the tables are kept together.
+grow for ever. What a stream has seen is kept in sorted tables instead. A micro-batch looks up only
+the stored rows near its own, and appends only what it changes, so its cost follows its own size.
+
+A sink commits its results first and the log of what it has seen last. A batch that is run again
+therefore finds the same rows to be new, and each table skips a batch that it holds. That makes a
+restart exact, provided that the checkpoint and the tables are kept together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab.functions.dates import period_start
+from cohortlab.operators.joins import prefilter
+from cohortlab.operators.ordering import latest_per_key
 from cohortlab.operators.reshape import merge_by_key
 from cohortlab.sources.output import Output
-from cohortlab.sources.tables import PartitionedTable, VersionedTable, partitions_of
+from cohortlab.sources.tables import VersionedTable
+from cohortlab.sources.workspace import frees_scratch, materialize
 
 Sink = Callable[[DataFrame, int], None]
 
+# Up to this many values are looked up one by one, and more by their ranges.
+_LISTED_VALUES = 256
+
 
 def run_stream(rows: DataFrame, sink: Sink, output: Output, every: str | None = None) -> None:
     """Feed ``sink`` the rows that have arrived since the last run into ``output``, then stop.
@@ -28,88 +37,100 @@ def run_stream(rows: DataFrame, sink: Sink, output: Output, every: str | None =
     With an interval such as ``every="5 minutes"``, keep running instead.
     """
 
+    @frees_scratch
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            sink(batch, batch_id)
-        finally:
-            batch.unpersist()
+        sink(materialize(batch), batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
     writer.option("checkpointLocation", output.path("checkpoint")).start().awaitTermination()
 
 
-class DailyView:
-    """A stored table in which each day follows from that day's distinct input rows alone.
-
-    A batch adds its new rows to a narrow ``log`` and works out the days it touches afresh from
-    there, so redeliveries change nothing and a late row corrects its own day.
-    """
+class BatchTable:
+    """A stored table to which each micro-batch appends once. Small appends are merged in time."""
 
     def __init__(
-        self,
-        output: Output,
-        name: str,
-        schema: StructType,
-        key: Sequence[str],
-        derive: Callable[[DataFrame], DataFrame],
+        self, output: Output, name: str, schema: StructType, by: str, order: Sequence[str] = ()
     ) -> None:
-        self._key, self._derive = key, derive
-        self._log = PartitionedTable(output.spark, output.path("log"), schema)
-        derived = derive(self._log.read([])).schema
-        self._view = PartitionedTable(output.spark, output.path(name), derived)
+        self.table = VersionedTable(output.spark, output.path(name), schema, by, order)
 
-    def apply(self, batch: DataFrame, _batch_id: int) -> None:
-        """Bring the days that ``batch`` touches up to date."""
-        if days := partitions_of(batch):
-            self._log.append_new(batch, self._key, days)
-            self._view.replace(self._derive(self._log.read(days)))
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Append the rows of a batch, unless an earlier attempt at it has done so."""
+        if str(batch_id) not in self.table.loads():
+            columns = self._combine(rows).select(*self.table.schema.names)
+            self.table.commit(columns, loads=[str(batch_id)])
+        self.table.merge_small_folders(self._combine)
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
-        return self._view.read()
+        return self._combine(self.table.read())
 
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-class RunningCounts:
-    """Stored counts, per group, of the distinct input rows that meet each of some conditions.
 
-    A batch logs its new rows under its own number and adds just those to the counts, so earlier
-    rows are never counted again. The counts are committed together with that number: a batch that
-    is run again either finds its rows in the log, or finds that it is done. A group must not span
-    days.
+class Log(BatchTable):
+    """The rows that a stream has seen, split ``by`` a calendar column and sorted by an integer.
+
+    A lookup names values of that ``index``, so Parquet skips the files and pages without them.
     """
 
+    def __init__(
+        self, output: Output, name: str, schema: StructType, index: str, by: str = "day"
+    ) -> None:
+        super().__init__(output, name, schema, by, [index])
+        self._index = index
+
+    def near(self, rows: DataFrame, partitions: Collection[object] | None = None) -> DataFrame:
+        """All stored rows that share the index value of one of ``rows``, and perhaps some others.
+
+        They are sought in the given ``partitions``, or else in those of ``rows``.
+        """
+        if not self.table.partitions():
+            return self.table.read()
+        index = F.col(self._index)
+        spans = rows.groupBy(self.table.by).agg(F.min(index), F.max(index), F.count("*")).collect()
+        stored = self.table.read([span[0] for span in spans] if partitions is None else partitions)
+        if sum(count for *_, count in spans) <= _LISTED_VALUES:
+            return stored.where(index.isin([value for (value,) in rows.select(index).collect()]))
+        ranges = (f"`{self._index}` BETWEEN {low} AND {high}" for _, low, high, _ in spans)
+        return prefilter(stored.where(" OR ".join(ranges)), rows, [self._index])
+
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """A table of the rows whose key is not logged, once each. Rows with one key are copies."""
+        fresh = rows.distinct().join(self.near(rows).select(*key), list(key), "left_anti")
+        return materialize(fresh)
+
+
+class Latest(BatchTable):
+    """Each key's last row by ``order``. A newer row is appended, and hides the older ones."""
+
     def __init__(
         self,
         output: Output,
         name: str,
         schema: StructType,
         key: Sequence[str],
-        by: Sequence[str],
-        conditions: Mapping[str, Column],
+        order: Sequence[str],
+        by: str,
     ) -> None:
-        self._key, self._by, self._conditions = key, by, conditions
-        logged = StructType(list(schema)).add("batch_id", "long")
-        self._log = PartitionedTable(output.spark, output.path("log"), logged)
-        counted = self._tallies(self._log.read([])).schema
-        self._counts = VersionedTable(output.spark, output.path(name), counted, by="month")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the rows of ``batch`` that no earlier batch has brought."""
-        if str(batch_id) in self._counts.loads() or not (days := partitions_of(batch)):
-            return
-        number = F.lit(batch_id).cast("long")
-        self._log.append_new(batch.withColumn("batch_id", number), self._key, days)
-        fresh = self._log.read(days).where(F.col("batch_id") == number)
-        months = {day.replace(day=1) for day in days}
-        both = [self._counts.read(months), self._tallies(fresh)]
-        self._counts.commit(merge_by_key(both, ["month", *self._by]), months, [str(batch_id)])
+        super().__init__(output, name, schema, by)
+        self._key, self._order = key, order
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._key, self._order)
+
+
+class Totals(BatchTable):
+    """Sums per ``day`` and further ``keys``. A batch appends only what it adds to them."""
+
+    def __init__(self, output: Output, name: str, schema: StructType, keys: Sequence[str]) -> None:
+        super().__init__(output, name, StructType(list(schema)).add("month", "date"), "month")
+        self._keys = [*keys, "day", "month"]
 
     def read(self) -> DataFrame:
-        """The counts as of the last batch."""
-        return self._counts.read().drop("month")
+        """The sums as of the last batch."""
+        return super().read().drop("month")
 
-    def _tallies(self, rows: DataFrame) -> DataFrame:
-        ones = (met.cast("long").alias(name) for name, met in self._conditions.items())
-        return rows.select(period_start("day", "month").alias("month"), *self._by, *ones)
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return merge_by_key([rows.withColumn("month", period_start("day", "month"))], self._keys)

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlab.functions.dates import period_start
-from cohortlab.operators.joins import salted_join
-from cohortlab.operators.reshape import value_counts
-from cohortlab.operators.upsert import upsert_latest
+from cohortlab.functions.dates import period_start, seconds_between, utc_day
+from cohortlab.operators.ordering import latest_per_key, with_next
+from cohortlab.operators.reshape import stack
 from cohortlab.plans.facts import BY_TIME, ENTITY
 from cohortlab.plans.readout.mandates import mandate_changes
-from cohortlab.plans.support.journeys import bot_steps, rated_sessions
+from cohortlab.plans.support.journeys import bot_steps
 from cohortlab.plans.support.satisfaction import PLANS_CONTEXT
 from cohortlab.sources.output import Output
-from cohortlab.sources.tables import PartitionedTable, VersionedTable, partitions_of
 from cohortlab.sources.warehouse import FILES_PER_BATCH, Warehouse
-from cohortlab.streaming.sinks import run_stream
+from cohortlab.sources.workspace import materialize
+from cohortlab.streaming.sinks import Latest, Log, run_stream
+
+# All of an entity's states share one of these partitions, so merges drop the outdated ones.
+_STATE_BUCKETS = 4
 
 
 def stream_mandate_state(
@@ -31,13 +35,10 @@ def stream_mandate_state(
     """Each entity's mandate status as of its latest event, kept current in ``mandates``."""
     output = Output(spark, "stream_mandate_state", out_dir)
     arriving = Warehouse(spark, data_dir).stream("app_events", files_per_batch)
-    changes = mandate_changes(arriving).withColumn("month", period_start("day", "month"))
-    state = VersionedTable(spark, output.path("mandates"), changes.schema, by="month")
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_latest(state, batch, ENTITY, BY_TIME)
-
-    run_stream(changes, upsert, output, every)
+    bucket = F.pmod(F.hash("entity_id"), F.lit(_STATE_BUCKETS))
+    changes = mandate_changes(arriving).withColumn("bucket", bucket)
+    state = Latest(output, "mandates", changes.schema, ENTITY, BY_TIME, "bucket")
+    run_stream(changes, state.add, output, every)
     columns = ("entity_id", "event_id", "day AS changed_day", "status", "created")
     return state.read().selectExpr(*columns)
 
@@ -45,48 +46,56 @@ def stream_mandate_state(
 class RatingPairs:
     """The stored pairs of a bot start and the rating that directly follows it.
 
-    A new event can break a pair of any age, so the pairs of every entity in a batch are worked out
-    afresh from its logged steps. Only the weeks in which a pair differs are rewritten.
+    A new event can change only its own pair and that of the step just before it. So a batch reads
+    the recent steps of its entities, and goes further back only for those that have been quiet. A
+    pair is withdrawn by storing its start again without a rating.
     """
 
+    SCHEMA = """start_event_id bigint, rating_event_id bigint, entity_id bigint, gap_s double,
+        csat string, week date, batch_id bigint"""
+
     def __init__(self, output: Output, schema: StructType) -> None:
-        spark = output.spark
-        self._steps = PartitionedTable(spark, output.path("log"), schema, ["week"])
-        pair_schema = self._pair_up(self._steps.read([])).schema
-        self._pairs = VersionedTable(spark, output.path("pairs"), pair_schema, by="week")
+        self._steps = Log(output, "log", schema, "entity_id", "week")
+        pairs = StructType.fromDDL(self.SCHEMA)
+        self._pairs = Latest(output, "pairs", pairs, ["start_event_id"], ["batch_id"], "week")
 
-    def apply(self, batch: DataFrame, _batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the pairs that ``batch`` completes, and withdraw those that it breaks."""
-        if not (weeks := partitions_of(batch, "week")):
-            return
-        self._steps.append_new(batch, ["event_id"], weeks)
-        touched = batch.select("entity_id", F.lit(True).alias("touched")).distinct()
-        history = salted_join(self._steps.read(), touched, ENTITY, "event_id", "left_semi")
-        stored = salted_join(self._pairs.read(), touched, ENTITY, "start_event_id", "left")
-        fresh = self._pair_up(history).persist()
-        try:
-            old_and_new = fresh.unionByName(stored.where("touched").drop("touched"))
-            differing = value_counts(old_and_new, fresh.columns, "copies").where("copies = 1")
-            if weeks := partitions_of(differing, "week"):
-                rows = fresh.unionByName(stored.where("touched IS NULL").drop("touched"))
-                self._pairs.commit(rows.where(F.col("week").isin(weeks)), weeks)
-        finally:
-            fresh.unpersist()
+        fresh = self._steps.unseen(batch, ["event_id"])
+        steps = stack({True: fresh, False: self._steps_around(fresh)}, "is_new")
+        rated = F.col("next.kind") == "bot_rating"
+        changes = (
+            with_next(steps, ENTITY, BY_TIME, None, ["is_new", "kind", *BY_TIME, "csat"])
+            .where("kind = 'bot_start'")
+            .where(F.when(F.col("is_new"), rated).otherwise(F.col("next.is_new")))
+            .select(
+                F.col("event_id").alias("start_event_id"),
+                F.when(rated, F.col("next.event_id")).alias("rating_event_id"),
+                "entity_id",
+                seconds_between("epoch_ms", "next.epoch_ms").alias("gap_s"),
+                "next.csat",
+                "week",
+                F.lit(batch_id).cast("long").alias("batch_id"),
+            )
+        )
+        self._pairs.add(changes, batch_id)
+        self._steps.add(fresh, batch_id)
 
     def read(self) -> DataFrame:
         """The pairs as of the last batch."""
-        return self._pairs.read().drop("week")
-
-    @staticmethod
-    def _pair_up(steps: DataFrame) -> DataFrame:
-        return rated_sessions(steps).select(
-            F.col("event_id").alias("start_event_id"),
-            "rating_event_id",
-            "entity_id",
-            "gap_s",
-            "csat",
-            period_start("day", "week").alias("week"),
-        )
+        return self._pairs.read().where(F.isnotnull("rating_event_id")).drop("week", "batch_id")
+
+    def _steps_around(self, fresh: DataFrame) -> DataFrame:
+        """Logged steps among which are the ones just before and just after each new step."""
+        weeks = self._steps.table.partitions()
+        if not weeks or not (first_week := fresh.agg(F.min("week")).first()[0]):
+            return self._steps.table.read([])
+        since = str(first_week - timedelta(weeks=1))
+        recent = materialize(self._steps.near(fresh, [week for week in weeks if week >= since]))
+        preceded = recent.where(F.col("week") < first_week).select(ENTITY).distinct()
+        quiet = fresh.select("entity_id", "week").distinct().join(preceded, ENTITY, "left_anti")
+        older = self._steps.near(materialize(quiet), [week for week in weeks if week < since])
+        return recent.unionByName(latest_per_key(older, ENTITY, BY_TIME))
 
 
 def stream_bot_rating_pairs(
@@ -101,7 +110,8 @@ def stream_bot_rating_pairs(
     """Bot starts with the ratings that directly follow them, kept current in ``pairs``."""
     output = Output(spark, "stream_bot_rating_pairs", out_dir)
     arriving = Warehouse(spark, data_dir).stream("app_events", files_per_batch)
-    steps = bot_steps(arriving, context).withColumn("week", period_start("day", "week"))
+    week = period_start(utc_day("epoch_ms"), "week")
+    steps = bot_steps(arriving, context).drop("day").withColumn("week", week)
     pairs = RatingPairs(output, steps.schema)
     run_stream(steps, pairs.apply, output, every)
     return pairs.read()

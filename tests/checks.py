@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import csv
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.sources.schemas import SCHEMAS
 
@@ -70,3 +74,39 @@ def read_text_table(folder: Path, sep: str = "\t") -> list[dict[str, str]]:
 def data_files(folder: Path) -> set[Path]:
     """All Parquet files under a folder."""
     return set(folder.rglob("part-*.parquet"))
+
+
+@contextmanager
+def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Count the rows that Spark has ``read`` from and ``written`` to the tables in a folder."""
+    context, jvm, log_dir = spark.sparkContext._jsc.sc(), spark._jvm, folder.with_name("event_log")
+    log_dir.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "test",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(log_dir.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    rows, earlier_files = Counter(), data_files(folder)
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield rows
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+
+    events = list(map(json.loads, (log_dir / "test").read_text().splitlines()))
+    nodes, scans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event], set()
+    for node in nodes:
+        nodes += node["children"]
+        if f"/{folder.name}/" in node["metadata"].get("Location", ""):
+            scans |= {m["accumulatorId"] for m in node["metrics"] if "output rows" in m["name"]}
+    tasks = (event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd")
+    updates = (update for task in tasks for update in task["Accumulables"])
+    rows["read"] = sum(int(update["Update"]) for update in updates if update["ID"] in scans)
+    new_files = data_files(folder) - earlier_files
+    rows["written"] = sum(pq.read_metadata(path).num_rows for path in new_files)

@@ -17,7 +17,8 @@ from cohortlab.sources.output import Output
 from cohortlab.sources.schemas import SchemaError
 from cohortlab.sources.tables import PartitionedTable, VersionedTable
 from cohortlab.sources.warehouse import Warehouse
-from cohortlab.sources.workspace import materialize, shared_folder
+from cohortlab.sources.workspace import Scratch, materialize, shared_folder
+from cohortlab.streaming.sinks import Log
 from tests.checks import data_files, read_text_table, rows_of
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -77,6 +78,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_scratch_block_removes_all_but_what_it_hands_out(spark):
+    def exists(table) -> bool:
+        return Folder(spark, table.inputFiles()[0].rpartition("/")[0]).exists()
+
+    with Scratch():
+        with Scratch() as scratch:
+            used, passed_on = materialize(spark.range(2)), materialize(spark.range(1))
+            kept = [scratch.keep(used.where("id > 0")), scratch.keep(passed_on)]
+        assert not exists(used) and [rows_of(table) for table in kept] == [[(1,)], [(0,)]]
+    assert not any(map(exists, kept))
+
+
 def stand_in_session(master: str, settings: dict[str, str]):
     return SimpleNamespace(
         conf=SimpleNamespace(get=settings.get, set=settings.__setitem__),
@@ -113,20 +126,41 @@ def test_replacing_leaves_other_partitions_alone(spark, out_dir):
     assert data_files(out_dir / f"day={MONDAY}") == monday_files
 
 
-def test_appending_skips_what_is_stored(spark, out_dir):
+def test_replacing_empties_the_covered_partitions_that_get_no_rows(spark, out_dir):
     table = PartitionedTable(spark, str(out_dir), dated(spark).schema)
-    table.append_new(dated(spark, (MONDAY, 1), (MONDAY, 1)), ["id"], [MONDAY])
-    table.append_new(dated(spark, (MONDAY, 1), (TUESDAY, 2)), ["id"], [MONDAY, TUESDAY])
-    assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 2)]
+    table.replace(dated(spark, (MONDAY, 1), (TUESDAY, 2)))
+    for _ in range(2):
+        table.replace(dated(spark), lambda day: day == str(TUESDAY))
+        assert rows_of(spark.read.parquet(str(out_dir)), "day", "id") == [(MONDAY, 1)]
 
 
-def test_appending_ignores_the_files_of_a_writer_that_was_killed(spark, out_dir):
+def test_a_log_skips_what_is_stored(spark, out_dir):
+    log = Log(Output(spark, "job", out_dir), "log", dated(spark).schema, "id")
+    many = [(TUESDAY, number) for number in range(2, 999)]
+    batches = [[(MONDAY, 1)] * 2, [(MONDAY, 1), (TUESDAY, 2)], many]
+    for number, rows in enumerate(batches):
+        log.add(log.unseen(dated(spark, *rows), ["id"]), number)
+    assert rows_of(log.read()) == [(MONDAY, 1), *batches[-1]]
+
+
+def test_appending_ignores_the_files_of_a_killed_writer(spark, out_dir, stop_before_commit):
     rows = dated(spark, (MONDAY, 1))
-    finished_task = out_dir / "_temporary" / "0" / "task_202501060000_0001_m_000000"
-    rows.write.partitionBy("day").parquet(str(finished_task))
-    table = PartitionedTable(spark, str(out_dir), rows.schema)
-    table.append_new(rows, ["id"], [MONDAY])
-    assert rows_of(table.read()) == [(MONDAY, 1)]
+    table = VersionedTable(spark, str(out_dir), rows.schema)
+    with stop_before_commit():
+        table.commit(rows)
+    table.commit(rows)
+    assert len(data_files(out_dir)) == 2 and rows_of(table.read()) == [(MONDAY, 1)]
+
+
+def test_appended_folders_are_merged_with_others_of_their_age(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("cohortlab.sources.tables.MERGE_FOLDERS", 2)
+    table, files = VersionedTable(spark, str(out_dir), dated(spark).schema), []
+    for number in range(5):
+        table.commit(dated(spark, (MONDAY, number)), loads=[str(number)])
+        table.merge_small_folders(lambda rows: rows)
+        files.append(len(table.read().inputFiles()))
+    assert files == [1, 1, 2, 1, 2] and table.loads() == ["4"]
+    assert rows_of(table.read()) == [(MONDAY, number) for number in range(5)]
 
 
 def test_a_commit_replaces_or_empties_only_its_partitions(spark, out_dir):

@@ -14,9 +14,10 @@ from pyspark.errors import StreamingQueryException
 
 from cohortlab import streaming
 from cohortlab.catalog import expected_sql
-from cohortlab.sources.tables import PartitionedTable, VersionedTable
-from tests.checks import assert_matches_sql, rows_of
-from tests.warehouses import add_file
+from cohortlab.sources.schemas import SCHEMAS
+from cohortlab.sources.tables import VersionedTable
+from tests.checks import assert_matches_sql, counting_rows, rows_of
+from tests.warehouses import add_file, midnight_ms
 
 LOGS = ("app_events", "dispatch_events", "order_facts", "ledger_txns")
 
@@ -44,9 +45,9 @@ def test_shuffled_and_redelivered_batches_give_the_batch_result(spark, rough_dir
 def test_a_batch_that_is_run_again_counts_once(spark, warehouse, out_dir, monkeypatch, committed):
     commit = VersionedTable.commit
 
-    def stop(*arguments):
+    def stop(*arguments, **options):
         if committed:
-            commit(*arguments)
+            commit(*arguments, **options)
         raise InterruptedError("stopped for the test")
 
     data_dir = warehouse(dispatch_events=[{"event_type": "offered"}, {"event_type": "accepted"}])
@@ -57,17 +58,22 @@ def test_a_batch_that_is_run_again_counts_once(spark, warehouse, out_dir, monkey
     assert rows_of(hourly, "offers", "accepts", "accept_rate") == [(1, 1, 1.0)]
 
 
-def test_a_stop_between_log_and_view_is_made_good(spark, warehouse, out_dir, monkeypatch):
-    def stop(*_):
-        raise InterruptedError("stopped for the test")
+@pytest.mark.parametrize("table", ["daily", "log", "active_days"])
+def test_a_stop_between_log_and_view_is_made_good(spark, warehouse, out_dir, monkeypatch, table):
+    commit = VersionedTable.commit
+
+    def stop(self, *arguments, **options):
+        if self.path.endswith(table):
+            raise InterruptedError("stopped for the test")
+        commit(self, *arguments, **options)
 
     member = {"list_name": "exp_low_price", "arm": "test"}
     data_dir = warehouse(order_facts=[{}], cohort_lists=[member, {**member, "entity_id": 2}])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(PartitionedTable, "replace", stop)
+        patch.setattr(VersionedTable, "commit", stop)
         streaming.stream_arm_activity(spark, data_dir, out_dir=out_dir)
-    daily = streaming.stream_arm_activity(spark, data_dir, out_dir=out_dir)
-    assert rows_of(daily, "orders", "orders_per_member") == [(1, 0.5)]
+    daily = streaming.stream_arm_activity(spark, warehouse(order_facts=[{}]), out_dir=out_dir)
+    assert rows_of(daily, "orders", "active_entities", "orders_per_member") == [(2, 1, 1.0)]
 
 
 def test_a_source_that_is_split_by_day_keeps_its_days(spark, warehouse, tmp_path):
@@ -87,7 +93,8 @@ def test_bad_events_are_quarantined_unchanged_and_only_once(spark, warehouse, ou
     ]
     for _ in range(2):
         streaming.stream_event_ingest(spark, warehouse(app_events=events), out_dir=out_dir)
-    assert rows_of(spark.read.parquet(str(out_dir / "events/day=2025-02-10")), "event_id") == [(1,)]
+    stored = spark.read.parquet(str(out_dir / "events/*/day=2025-02-10"))
+    assert rows_of(stored, "event_id") == [(1,)]
     assert rows_of(spark.read.parquet(str(out_dir / "quarantine")), "props", "verdict") == [
         ("[]", "bad_props"),
         ("{", "no_entity"),
@@ -144,3 +151,37 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, out_dir):
             for query in spark.streams.active:
                 query.stop()
     assert rows_of(running.result(), "status") == [("revoked",)]
+
+
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_a_small_batch_costs_little_after_a_long_history(spark, warehouse, tmp_path, name):
+    history = 400_000
+    kind = {"stream_mandate_state": "mandate", "stream_bot_rating_pairs": "bot_start"}
+    table = {"stream_dispatch_hourly": "dispatch_events", "stream_arm_activity": "order_facts"}
+    kind, table = kind.get(name, "screen_visit"), table.get(name, "app_events")
+    data_dir = warehouse()
+
+    def add_rows(table: str, first: int, count: int, *others: str) -> None:
+        empty = spark.createDataFrame([], SCHEMAS[table])
+        rows = spark.range(first, first + count, numPartitions=4).selectExpr(
+            *(f"id AS {column}" for column in ("event_id", "entity_id")),
+            f"{midnight_ms('2025-02-10')} + id AS epoch_ms",
+            "DATE '2025-02-10' AS day",
+            "string(id) AS order_id",
+            "'completed' AS status",
+            f"'{kind}' AS kind",
+            """'{"context":"plans","screen":"pay_a"}' AS props""",
+            *others,
+        )
+        whole = rows.unionByName(empty.limit(0), allowMissingColumns=True)[empty.columns]
+        whole.write.mode("append").parquet(f"{data_dir}/{table}.parquet")
+
+    if table == "order_facts":
+        add_rows("cohort_lists", 0, history + 5, "'exp_low_price' AS list_name", "'test' AS arm")
+    job = partial(getattr(streaming, name), spark, data_dir, out_dir=tmp_path / "out")
+    add_rows(table, 0, history)
+    job()
+    add_rows(table, history - 5, 10)
+    with counting_rows(spark, tmp_path / "out") as rows:
+        job()
+    assert rows["read"] <= history / 8 and 0 < rows["written"] <= 20

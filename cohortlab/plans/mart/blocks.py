@@ -6,7 +6,9 @@ and, being partitioned alike, without a further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import is_true, present
@@ -46,15 +48,15 @@ def _counts(conditions: dict[str, Column]) -> list[Column]:
     return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
 
 
-def app_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    """App opens, online and offline events, in total and by daypart."""
+def app_block(warehouse: Warehouse, days: DayRange, by: Sequence[str] = ()) -> DataFrame:
+    """App opens, online and offline events, in total and by daypart, cut further ``by`` columns."""
     rows = facts.events(warehouse, *APP_COUNTS.values(), days=days)
     counts = (
         cut
         for name, kind in APP_COUNTS.items()
         for cut in by_daypart(name, F.count_if, F.col("kind") == kind)
     )
-    return rows.withColumn("daypart", daypart("hour")).groupBy(ENTITY_DAY).agg(*counts)
+    return rows.withColumn("daypart", daypart("hour")).groupBy(*ENTITY_DAY, *by).agg(*counts)
 
 
 def served_dispatches(warehouse: Warehouse, days: DayRange) -> DataFrame:
@@ -114,32 +116,59 @@ def _distinct_order_counts(rows: DataFrame) -> DataFrame:
     return per_order.groupBy(ENTITY_DAY).agg(*counts)
 
 
-def order_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    """Orders of active services by category, with ratings, fraud, ride modes and distances."""
-    active = facts.services(warehouse).where("active")[["service_id", "category", "service_group"]]
-    completed = F.col("status") == "completed"
-    clean = completed & ~is_true("is_fraud")
-    ride = clean & (F.col("service_group") == "passenger")
-    of_rides = ("pickup_km", "trip_km", "preferred_route", "booked_on_ride", "corridor")
-    each_once = (
+def _each_order_once(
+    warehouse: Warehouse, days: DayRange, wanted: Column, columns: Sequence[Column]
+) -> GroupedData:
+    """The ``wanted`` orders by entity and day. An order is ``active`` if its service is."""
+    services = facts.services(warehouse).where("active")
+    return (
         warehouse.table("order_facts", days)
-        .where(present("entity_id"))
-        .join(active, "service_id")
-        .select(
-            "order_id",
-            *ENTITY_DAY,
-            "is_fraud",
-            daypart("hour").alias("daypart"),
-            ride.alias("ride"),
-            F.when(completed, F.col("epoch_ms")).alias("placed_ms"),
-            F.when(completed, F.col("category")).alias("category"),
-            F.when(F.col("rating").between(1, 5), F.col("rating")).alias("rating"),
-            *(F.when(ride, F.col(name)).alias(name) for name in of_rides),
-        )
+        .join(services[["service_id", "active", "category", "service_group"]], "service_id", "left")
+        .where(present("entity_id") & wanted)
+        .select("order_id", *ENTITY_DAY, *columns)
         .distinct()
+        .groupBy(ENTITY_DAY)
     )
+
+
+def order_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
+    """Orders of active services by category, with ratings, fraud, ride modes and distances."""
+    orders = _each_order_once(warehouse, days, F.col("active"), _order_columns())
+    return orders.agg(*_order_measures())
+
+
+def cancellation_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
+    """Classified cancellations: reliability, contact attempts, distances, side and reason."""
+    orders = _each_order_once(warehouse, days, present("cancellation"), _cancellation_columns())
+    return orders.agg(*_cancellation_measures(""))
+
+
+def order_and_cancellation_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
+    """Both blocks from one scan and shuffle, the second with the prefix ``cancellation_``."""
+    wanted = F.col("active") | present("cancellation")
+    orders = _each_order_once(warehouse, days, wanted, _order_columns() + _cancellation_columns())
+    return orders.agg(*_order_measures(), *_cancellation_measures("cancellation_"))
+
+
+def _order_columns() -> list[Column]:
+    active = F.col("active")
+    completed = active & (F.col("status") == "completed")
+    ride = completed & ~is_true("is_fraud") & (F.col("service_group") == "passenger")
+    of_rides = ("pickup_km", "trip_km", "preferred_route", "booked_on_ride", "corridor")
+    return [
+        (active & F.col("is_fraud")).alias("is_fraud"),
+        daypart("hour").alias("daypart"),
+        ride.alias("ride"),
+        F.when(completed, F.col("epoch_ms")).alias("placed_ms"),
+        F.when(completed, F.col("category")).alias("category"),
+        F.when(active & F.col("rating").between(1, 5), F.col("rating")).alias("rating"),
+        *(F.when(ride, F.col(name)).alias(name) for name in of_rides),
+    ]
+
+
+def _order_measures() -> list[Column]:
     category, honest = F.col("category"), ~is_true("is_fraud")
-    return each_once.groupBy(ENTITY_DAY).agg(
+    return [
         F.min("placed_ms").alias("first_order_ms"),
         *_counts({f"{name}_orders": category == name for name in facts.SERVICE_GROUPS}),
         F.count("rating").alias("ratings"),
@@ -158,23 +187,18 @@ def order_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
         *by_daypart("rides", F.count_if, F.col("ride")),
         *by_daypart("pickup_km", total, F.col("pickup_km")),
         *by_daypart("trip_km", total, F.col("trip_km")),
-    )
+    ]
 
 
-def cancellation_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    """Classified cancellations: reliability, contact attempts, distances, side and reason."""
-    each_once = (
-        warehouse.table("order_facts", days)
-        .where(present("entity_id", "cancellation"))
-        .select("order_id", *ENTITY_DAY, "pickup_km", "trip_km", "cancellation.*")
-        .distinct()
-    )
+def _cancellation_columns() -> list[Column]:
+    classified = present("cancellation")
+    legs = (F.when(classified, F.col(leg)).alias(f"lost_{leg}") for leg in ("pickup_km", "trip_km"))
+    return [classified.alias("classified"), *legs, F.col("cancellation.*")]
+
+
+def _cancellation_measures(prefix: str) -> list[Column]:
     contact_flags = ("customer_called", "customer_messaged", "entity_called", "entity_messaged")
-    measures = ("pickup_km", "trip_km", "moved_km", "remaining_km", "minutes_to_cancel")
-    shares = (
-        (F.count_if(F.col("cancelled_by") == side) / F.count("*")).alias(f"{side}_share")
-        for side in ("customer", "driver")
-    )
+    figures = ("lost_pickup_km", "lost_trip_km", "moved_km", "remaining_km", "minutes_to_cancel")
     reason = F.col("reason")
     fair_match = ~reason.contains("Poor Match")
     # The classifier's labels. It combines some, so one reason may be counted several times.
@@ -189,12 +213,14 @@ def cancellation_block(warehouse: Warehouse, days: DayRange) -> DataFrame:
         "low_intent": reason.contains("Low Intent"),
         "lapsed": reason.contains("Lapsed Customer"),
     }
-    return each_once.groupBy(ENTITY_DAY).agg(
-        F.max(recode("reliability", RELIABILITY_RANKS)).alias("reliability_rank"),
-        *(F.avg(name).alias(f"mean_{name}") for name in contact_flags + measures),
-        *shares,
-        *_counts(reasons),
-    )
+    sides = {side: F.count_if(F.col("cancelled_by") == side) for side in ("customer", "driver")}
+    measures = {
+        "reliability_rank": F.max(recode("reliability", RELIABILITY_RANKS)),
+        **{f"mean_{name.removeprefix('lost_')}": F.avg(name) for name in contact_flags + figures},
+        **{f"{side}_share": ratio(own, F.count_if("classified")) for side, own in sides.items()},
+        **{name: F.count_if(condition) for name, condition in reasons.items()},
+    }
+    return [measure.alias(prefix + name) for name, measure in measures.items()]
 
 
 def suspension_block(warehouse: Warehouse, days: DayRange) -> DataFrame:

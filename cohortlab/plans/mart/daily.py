@@ -7,6 +7,7 @@ its own, such as ``panel-city-north``, and never overwrites the rows of another.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 from urllib.parse import quote
 
@@ -17,29 +18,30 @@ from cohortlab.functions.columns import present
 from cohortlab.functions.dates import MS_PER_HOUR
 from cohortlab.functions.labels import contains_any_case, equals_any_case
 from cohortlab.functions.numeric import or_zero
-from cohortlab.operators.joins import enrich, prefilter, restrict_to
+from cohortlab.operators.joins import enrich, restrict_to
 from cohortlab.operators.reshape import merge_by_key
 from cohortlab.periods import Day, DayRange
 from cohortlab.plans import facts
+from cohortlab.plans.cohorts import CohortWarehouse
 from cohortlab.plans.facts import ENTITY, ENTITY_DAY
 from cohortlab.plans.mart import blocks
+from cohortlab.sources.filesystem import Folder
 from cohortlab.sources.output import Output
-from cohortlab.sources.tables import store_partitions
+from cohortlab.sources.tables import store_days
 from cohortlab.sources.warehouse import Warehouse
+from cohortlab.sources.workspace import frees_scratch, materialize
 
 # Stands for a milestone that an entity has yet to reach.
 NOT_YET = date(2029, 12, 31)
 
-# The blocks of the mart, each with the prefix that keeps its column names apart.
+# The blocks that join the mart's app counts, each with the prefix that keeps its names apart.
 MART_BLOCKS = {
-    "app": (blocks.app_block, ""),
     "dispatch": (blocks.dispatch_block, ""),
-    "orders": (blocks.order_block, ""),
+    "orders": (blocks.order_and_cancellation_block, ""),
     "login": (blocks.login_block, ""),
     "finance": (blocks.earnings_block, "finance_"),
     "wallet": (blocks.wallet_block, "wallet_"),
     "suspension": (blocks.suspension_block, "suspension_"),
-    "cancellation": (blocks.cancellation_block, "cancellation_"),
 }
 
 # Each stage of the daily funnel, with the count that shows it was reached.
@@ -51,55 +53,50 @@ FUNNEL_FLAGS = {
     "completed": "rides",
 }
 
+_RUNS = "_runs"
+
 
 def _activated_profiles(warehouse: Warehouse, city: str | None, service: str | None) -> DataFrame:
     selected = equals_any_case("city", city) & contains_any_case("service_text", service)
     return warehouse.table("entity_profile").where(present("activated") & selected).drop("city")
 
 
+def _narrowed(warehouse: Warehouse, city: str | None, service: str | None) -> Warehouse:
+    """The warehouse with each log cut down to the selected entities before it is aggregated."""
+    if city is None and service is None:
+        return warehouse
+    selected = _activated_profiles(warehouse, city, service).select(ENTITY)
+    return CohortWarehouse(warehouse, materialize(selected))
+
+
 def _open_days(warehouse: Warehouse, days: DayRange) -> DataFrame:
-    """Each entity's app-open days, in the city of most opens, and whether it went online."""
-    per_city = (
-        facts.events(warehouse, "app_open", "online", days=days)
-        .groupBy(*ENTITY_DAY, "city")
-        .agg(
-            F.count_if(F.col("kind") == "app_open").alias("opens"),
-            F.bool_or(F.col("kind") == "online").alias("online"),
-        )
-    )
+    """The app block of each entity's app-open days, with the city of most opens."""
+    per_city = blocks.app_block(warehouse, days, by=["city"])
     standing = F.when(present("city") & (F.col("opens") > 0), F.struct(-F.col("opens"), "city"))
-    daily = per_city.groupBy(ENTITY_DAY).agg(
-        F.min(standing)["city"].alias("city"),
-        F.sum("opens").alias("app_opens"),
-        F.bool_or("online").alias("online"),
-    )
-    return daily.where("app_opens > 0")
+    counts = (F.sum(name).alias(name) for name in per_city.drop(*ENTITY_DAY, "city").columns)
+    daily = per_city.groupBy(ENTITY_DAY).agg(F.min(standing)["city"].alias("city"), *counts)
+    return daily.where("opens > 0")
 
 
-def build_spine(
-    warehouse: Warehouse, days: DayRange, city: str | None = None, service: str | None = None
-) -> DataFrame:
-    """The rows of the mart, with each entity's identifiers and stage of life on that day."""
+def _with_lifecycle(open_days: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The rows of profiled entities, with their identifiers and stage of life on that day."""
 
     def or_not_yet(milestone: str) -> Column:
         return F.coalesce(milestone, F.lit(NOT_YET)).alias(milestone)
 
     onboarding = F.isnull("milestone_ride") | (F.col("milestone_ride") > F.col("day"))
     first_time = F.isnull("first_ride") | (F.col("first_ride") >= F.trunc("day", "month"))
-    return (
-        _open_days(warehouse, days)
-        .join(_activated_profiles(warehouse, city, service), ENTITY)
-        .select(
-            *ENTITY_DAY,
-            "city",
-            "vehicle",
-            "device",
-            "licence",
-            or_not_yet("first_ride"),
-            or_not_yet("milestone_ride"),
-            onboarding.alias("onboarding"),
-            first_time.alias("first_time"),
-        )
+    return open_days.join(profiles, ENTITY).select(
+        *ENTITY_DAY,
+        "city",
+        "vehicle",
+        "device",
+        "licence",
+        or_not_yet("first_ride"),
+        or_not_yet("milestone_ride"),
+        onboarding.alias("onboarding"),
+        first_time.alias("first_time"),
+        *open_days.drop(*ENTITY_DAY, "city").columns,
     )
 
 
@@ -107,7 +104,9 @@ def build_panel(
     warehouse: Warehouse, days: DayRange, city: str | None = None, service: str | None = None
 ) -> DataFrame:
     """The funnel flags, rides, hours and earnings of each row of the mart."""
-    passenger = F.col("service_group") == "passenger"
+    profiles = _activated_profiles(warehouse, city, service)
+    warehouse = _narrowed(warehouse, city, service)
+    passenger, online = F.col("service_group") == "passenger", F.col("onlines") > 0
     steps = ("offered", "accepted")
     offers = (
         blocks.served_dispatches(warehouse, days)
@@ -126,15 +125,15 @@ def build_panel(
         pay,
     ]
     joined = enrich(_open_days(warehouse, days), [merge_by_key(sources, ENTITY_DAY)], ENTITY_DAY)
-    return joined.join(_activated_profiles(warehouse, city, service)[ENTITY], ENTITY).select(
+    return joined.join(profiles.select(ENTITY), ENTITY).select(
         *ENTITY_DAY,
         "city",
-        "app_opens",
-        "online",
+        F.col("opens").alias("app_opens"),
+        online.alias("online"),
         *(present(step).alias(step) for step in steps),
         present("rides").alias("completed"),
         or_zero("rides").alias("rides"),
-        or_zero(F.when(F.col("online"), F.col("working_ms") / MS_PER_HOUR)).alias("hours"),
+        or_zero(F.when(online, F.col("working_ms") / MS_PER_HOUR)).alias("hours"),
         or_zero("earnings").cast("double").alias("earnings"),
         or_zero("special_incentives").cast("double").alias("incentives"),
     )
@@ -148,6 +147,8 @@ def build_mart(
     Login hours count only on days online. Each block passes through the joins as one struct, which
     is copied whole, and is spread into columns only at the end.
     """
+    profiles = _activated_profiles(warehouse, city, service)
+    warehouse = _narrowed(warehouse, city, service)
     packed, features = [], []
     for name, (build, prefix) in MART_BLOCKS.items():
         block = build(warehouse, days)
@@ -157,13 +158,10 @@ def build_mart(
             f"coalesce({name}.{m}, {'NULL' if m.endswith('_ms') else 0}) AS {prefix}{m}"
             for m in measures
         ]
-    spine = build_spine(warehouse, days, city, service)
-    if city is not None or service is not None:
-        selected = _activated_profiles(warehouse, city, service)
-        packed = [prefilter(block, selected, ENTITY) for block in packed]
+    spine = _with_lifecycle(_open_days(warehouse, days), profiles)
     wide = (
         enrich(spine, packed, ENTITY_DAY)
-        .withColumn("login", F.when(F.col("app.onlines") > 0, F.col("login")))
+        .withColumn("login", F.when(F.col("onlines") > 0, F.col("login")))
         .selectExpr(*spine.columns, *features)
     )
     return wide.withColumns({flag: F.col(count) > 0 for flag, count in FUNNEL_FLAGS.items()})
@@ -188,9 +186,13 @@ def lifecycle_spine(
     ``onboarding`` lasts until the day of the milestone ride, ``first_time`` until the end of the
     month of the first ride.
     """
-    return build_spine(Warehouse(spark, data_dir), DayRange(start, end), city, service)
+    warehouse = Warehouse(spark, data_dir)
+    open_days = _open_days(_narrowed(warehouse, city, service), DayRange(start, end))
+    profiles = _activated_profiles(warehouse, city, service)
+    return _with_lifecycle(open_days.select(*ENTITY_DAY, "city"), profiles)
 
 
+@frees_scratch
 def daily_activity_panel(
     spark: SparkSession,
     data_dir: str,
@@ -205,13 +207,32 @@ def daily_activity_panel(
 
     It is stored as ``panel``, split by day. A run replaces its own days and returns them.
     """
-    days = DayRange(start, end)
-    panel = build_panel(Warehouse(spark, data_dir), days, city, service)
+    warehouse, days = Warehouse(spark, data_dir), DayRange(start, end)
+    covered = facts.logged_days(warehouse, days)
+    panel = build_panel(warehouse, days, city, service)
     output = Output(spark, "daily_activity_panel", out_dir)
     path = output.path(_table_name("panel", city=city, service=service))
-    return store_partitions(panel, path).where(days.contains())
+    stored = store_days(panel, path, days)
+    if covered:
+        notes = Folder(spark, f"{path}/{_RUNS}")
+        notes.create_text(f"run-{uuid.uuid4().hex}", f"{covered.start} {covered.end}")
+    return stored
+
+
+def read_panel(warehouse: Warehouse, path: str, days: DayRange) -> DataFrame:
+    """The ``days`` of a stored panel. It is an error if its runs have left out a logged day.
+
+    A day without rows may have been quiet or never built, so each run notes the days it covered.
+    """
+    notes = Folder(warehouse.spark, f"{path}/{_RUNS}")
+    runs = [DayRange(*notes.read_text(name).split()) for name in notes.names("run-")]
+    needed = facts.logged_days(warehouse, days)
+    if missing := [day for day in needed or () if not any(day in run for run in runs)]:
+        raise ValueError(f"{path} lacks {len(missing)} days from {missing[0]} to {missing[-1]}")
+    return warehouse.spark.read.parquet(path).where(days.contains())
 
 
+@frees_scratch
 def daily_feature_mart(
     spark: SparkSession,
     data_dir: str,
@@ -230,4 +251,4 @@ def daily_feature_mart(
     mart = build_mart(Warehouse(spark, data_dir), days, city, service)
     output = Output(spark, "daily_feature_mart", out_dir)
     path = output.path(_table_name("mart", city=city, service=service))
-    return store_partitions(mart, path).where(days.contains())
+    return store_days(mart, path, days)

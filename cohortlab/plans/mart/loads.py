@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from cohortlab.sources.output import Output
 from cohortlab.sources.schemas import check_schema
 from cohortlab.sources.tables import VersionedTable, partitions_of
 from cohortlab.sources.warehouse import Warehouse
+from cohortlab.sources.workspace import frees_scratch, materialize
 
 # The days on which a new load starts.
 LOAD_CUTS = ("2025-03-01", "2025-04-01")
@@ -31,47 +32,47 @@ def load_ranges(cuts: Sequence[Day]) -> list[DayRange]:
 
 
 class AppActivity:
-    """The stored count of app events per entity and day."""
+    """The stored count of app events per entity and day.
 
-    SCHEMA = """entity_id bigint, day date, opens bigint, onlines bigint, offlines bigint,
-        first_open_ms bigint, last_loaded_day date"""
+    Each row keeps apart, in ``shares``, what every arrival day has brought. A load replaces the
+    shares of its arrival days, so it may come again, grown or not, and in any order.
+    """
+
+    _MEASURES = "opens bigint, onlines bigint, offlines bigint, first_open_ms bigint"
+    SCHEMA = f"""entity_id bigint, day date, {_MEASURES}, last_loaded_day date,
+        shares array<struct<loaded_day date, {_MEASURES}>>"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, path, StructType.fromDDL(self.SCHEMA))
 
-    def apply(self, load_id: str, app_events: DataFrame) -> None:
-        """Add a load of events to the days that they belong to, however old those are.
-
-        The counts and the load's name are committed together, so a load counts exactly once
-        however often it is started.
-        """
-        done = self.table.loads()
-        if load_id in done:
-            return
-        kind = F.col("kind")
+    @frees_scratch
+    def apply(self, app_events: DataFrame) -> None:
+        """Take in all events so far of some arrival days. Only days that change are rewritten."""
+        kind, share_key = F.col("kind"), [*ENTITY_DAY, "loaded_day"]
         rows = facts.select_events(check_schema(app_events, "app_events"), *APP_COUNTS.values())
-        arrivals = rows.select(
-            *ENTITY_DAY,
-            *((kind == value).cast("long").alias(name) for name, value in APP_COUNTS.items()),
-            F.when(kind == "app_open", F.col("epoch_ms")).alias("first_open_ms"),
-            F.col("loaded_day").alias("last_loaded_day"),
+        delivered = materialize(
+            rows.groupBy(share_key).agg(
+                *(F.count_if(kind == value).alias(name) for name, value in APP_COUNTS.items()),
+                F.min(F.when(kind == "app_open", F.col("epoch_ms"))).alias("first_open_ms"),
+            )
         )
-        days = partitions_of(arrivals)
-        updated = (
-            self.table.read(days)
-            .unionByName(arrivals)
-            .groupBy(ENTITY_DAY)
-            .agg(
+        changed = materialize(delivered.subtract(self._shares(partitions_of(delivered))))
+        if days := partitions_of(changed):
+            shares = self._shares(days).join(changed, share_key, "left_anti").unionByName(changed)
+            updated = shares.groupBy(ENTITY_DAY).agg(
                 *(F.sum(name).alias(name) for name in APP_COUNTS),
                 F.min("first_open_ms").alias("first_open_ms"),
-                F.max("last_loaded_day").alias("last_loaded_day"),
+                F.max("loaded_day").alias("last_loaded_day"),
+                F.collect_list(F.struct(*changed.drop(*ENTITY_DAY).columns)).alias("shares"),
             )
-        )
-        self.table.commit(updated, days, [*done, load_id])
+            self.table.commit(updated, days)
 
     def read(self) -> DataFrame:
         """The table as of the last load."""
-        return self.table.read()
+        return self.table.read().drop("shares")
+
+    def _shares(self, days: Sequence[date]) -> DataFrame:
+        return self.table.read(days).select(*ENTITY_DAY, F.inline("shares"))
 
 
 class SubscriptionSnapshot:
@@ -102,28 +103,22 @@ def app_activity_late_refresh(
     data_dir: str,
     *,
     cuts: Sequence[Day] = LOAD_CUTS,
+    arrived_from: Day | None = None,
     arrived_by: Day | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Daily app activity, kept right while events arrive days late.
 
-    The log is applied to the table ``app_activity`` in loads, cut by the day of arrival. Each load
-    takes only the arrival days after those already in the table, so a later run carries on where
-    the last one stopped, whatever its cuts. An arrival day is therefore taken only once: set
-    ``arrived_by`` to leave out a day that is still filling.
+    The log is applied to the table ``app_activity`` in loads, cut by the day of arrival. However
+    the rows were delivered between runs, the table ends up as one run over the log would leave it.
+    A regular run can spare itself the settled arrival days, before ``arrived_from``.
     """
-    complete = DayRange(end=arrived_by).contains("loaded_day")
-    log = Warehouse(spark, data_dir).table("app_events").where(complete)
+    arrived = DayRange(arrived_from, arrived_by).contains("loaded_day")
+    log = Warehouse(spark, data_dir).table("app_events").where(arrived)
     output = Output(spark, "app_activity_late_refresh", out_dir)
     activity = AppActivity(spark, output.path("app_activity"))
-    done = activity.read().agg(F.max("last_loaded_day")).first()[0]
-    pending = log.where(F.col("loaded_day") > done) if done else log
-    arrival_days = partitions_of(pending, "loaded_day")
     for load in load_ranges(cuts):
-        if days := [day for day in arrival_days if day in load]:
-            arrived = DayRange(min(days), max(days))
-            load_id = f"{arrived.start}/{arrived.end}"
-            activity.apply(load_id, log.where(arrived.contains("loaded_day")))
+        activity.apply(log.where(load.contains("loaded_day")))
     return activity.read()
 
 

@@ -2,26 +2,28 @@
 
 A metric table has the keys ``entity_id``, optionally ``city``, and ``time_value`` (the start of a
 period as ``yyyy-MM-dd-HH-mm``), ``time_level`` and ``hierarchy``. All other columns are measures.
+Stored tables are split by level and period, and a run replaces exactly the periods that it covers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import all_of, present
+from cohortlab.functions.columns import any_of, present
 from cohortlab.functions.dates import period_start
 from cohortlab.functions.labels import NOT_AVAILABLE
 from cohortlab.functions.numeric import total
 from cohortlab.operators.reshape import stack, union_all, value_counts
-from cohortlab.periods import ALL_DAYS, Day, DayRange
+from cohortlab.periods import ALL_DAYS, Day, DayRange, parse_day
 from cohortlab.plans import facts
 from cohortlab.plans.facts import ENTITY, ENTITY_DAY
 from cohortlab.plans.mart.tags import tag_entities
 from cohortlab.sources.output import Output
-from cohortlab.sources.tables import store_partitions
+from cohortlab.sources.tables import store_days, store_partitions
 from cohortlab.sources.warehouse import Warehouse
 
 TIME_LEVELS = {"daily": "day", "weekly": "week", "monthly": "month"}
@@ -31,7 +33,10 @@ OVERALL = NOT_AVAILABLE
 APP_METRICS = ("app_open", "online", "offline", "plan_viewed", "plan_confirmed")
 DISPATCH_METRICS = ("offered", "accepted", "busy")
 
-_CITY_KEY = ["entity_id", "city", "day"]
+CITY_KEY = ["entity_id", "city", "day"]
+
+_PERIOD = ["time_level", "time_value"]
+_TABLE = "_table"
 _LONGEST_PERIOD_DAYS = 31
 
 
@@ -57,10 +62,15 @@ def scan_metric(
 
 def _merge_on(tables: Mapping[str, DataFrame], keys: list[str]) -> DataFrame:
     """Tables with the same keys side by side, checking in the same pass that keys are unique."""
-    rows = stack(dict(enumerate(tables.values())), "_table")
-    measures = [name for name in rows.columns[1:] if name not in keys]
+    rows = union_all(
+        table if _TABLE in table.columns else table.withColumn(_TABLE, F.lit(name))
+        for name, table in tables.items()
+    )
+    measures = [name for name in rows.columns if name not in (_TABLE, *keys)]
+    shelves = (table for table in tables.values() if _TABLE in table.columns)
+    shelved = (name for shelf in shelves for name in _measures(shelf))
     repeating = F.coalesce(
-        *(F.when(F.count_if(F.col("_table") == i) > 1, name) for i, name in enumerate(tables))
+        *(F.when(F.count_if(F.col(_TABLE) == name) > 1, name) for name in (*tables, *shelved))
     )
     merged = rows.groupBy(*keys).agg(
         *(F.max(name).alias(name) for name in measures), repeating.alias("_repeating")
@@ -71,13 +81,17 @@ def _merge_on(tables: Mapping[str, DataFrame], keys: list[str]) -> DataFrame:
     return merged.where(F.assert_true(F.isnull("_repeating"), complaint).isNull())[keys + measures]
 
 
+def _measures(table: DataFrame) -> list[str]:
+    return [name for name in table.columns if name not in (_TABLE, *CITY_KEY)]
+
+
 def merge_metrics(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Any number of ``scan_metric`` results as one row per entity, city and day.
 
     Measures of a table without ``city`` repeat on each city row of their entity and day, or make a
     row with a null city. A table that repeats a key fails the query when it runs.
     """
-    measures = [c for table in tables.values() for c in table.columns if c not in _CITY_KEY]
+    measures = [name for table in tables.values() for name in _measures(table)]
     if not measures or len(set(measures)) < len(measures):
         raise ValueError(f"metric tables need measures with distinct names, not {measures}")
     by_city = {name: table for name, table in tables.items() if "city" in table.columns}
@@ -85,23 +99,23 @@ def merge_metrics(tables: Mapping[str, DataFrame]) -> DataFrame:
     if not by_city:
         merged = _merge_on(cityless, ENTITY_DAY).withColumn("city", F.lit(None).cast("string"))
     elif not cityless:
-        merged = _merge_on(by_city, _CITY_KEY)
+        merged = _merge_on(by_city, CITY_KEY)
     else:
         everywhere = _merge_on(cityless, ENTITY_DAY)
-        merged = _merge_on(by_city, _CITY_KEY).join(everywhere, ENTITY_DAY, "full")
-    return merged.select(*_CITY_KEY, *measures)
+        merged = _merge_on(by_city, CITY_KEY).join(everywhere, ENTITY_DAY, "full")
+    return merged.select(*CITY_KEY, *measures)
 
 
 def _city_metrics(warehouse: Warehouse, days: DayRange) -> DataFrame:
     """The daily counts per city as ``metric`` and ``value``, from one scan of each log."""
     app = facts.events(warehouse, *APP_METRICS, days=days)
     offers = facts.dispatches(warehouse, days).where(F.col("event_type").isin(*DISPATCH_METRICS))
-    completed = facts.orders(warehouse, days).select("order_id", *_CITY_KEY, "status").distinct()
+    completed = facts.orders(warehouse, days).select("order_id", *CITY_KEY, "status").distinct()
     rows = union_all(
-        source.select(*_CITY_KEY, F.col(name).alias("metric"))
+        source.select(*CITY_KEY, F.col(name).alias("metric"))
         for source, name in ((app, "kind"), (offers, "event_type"), (completed, "status"))
     )
-    return value_counts(rows.where(present("entity_id", "city")), ["metric", *_CITY_KEY], "value")
+    return value_counts(rows.where(present("entity_id", "city")), ["metric", *CITY_KEY], "value")
 
 
 def _cityless_metrics(warehouse: Warehouse, days: DayRange) -> DataFrame:
@@ -111,8 +125,21 @@ def _cityless_metrics(warehouse: Warehouse, days: DayRange) -> DataFrame:
     return stack({"screen_visit": visits, "login_ms": logins}, "metric")
 
 
-def _store_daily_metrics(rows: DataFrame, names: tuple, path: str) -> dict[str, DataFrame]:
-    """Store each metric as a table in a folder of its own, all in one write."""
+def _touches(days: DayRange, level: str, time_value: str) -> bool:
+    """Whether the period of a stored partition shares a day with ``days``."""
+    return level in TIME_LEVELS and parse_day(time_value[:10]) in _period_starts(days, level)
+
+
+def _period_starts(days: DayRange, level: str) -> DayRange:
+    """The days on which a period may start if it is to share a day with ``days``."""
+    if not days.start:
+        return days
+    into_period = {"daily": 0, "weekly": days.start.weekday(), "monthly": days.start.day - 1}
+    return days.widen(before=into_period[level])
+
+
+def store_daily_metrics(rows: DataFrame, path: str, days: DayRange) -> DataFrame:
+    """Make rows keyed by ``day`` the content of a metric table on ``days``, and read them back."""
     keyed = rows.withColumns(
         {
             "time_value": _time_value(F.col("day")),
@@ -120,11 +147,15 @@ def _store_daily_metrics(rows: DataFrame, names: tuple, path: str) -> dict[str,
             "hierarchy": F.lit(OVERALL),
         }
     )
-    stored = store_partitions(keyed.drop("day"), path, by=["metric", "time_level"])
-    return {
-        name: stored.where(F.col("metric") == name).drop("metric").withColumnRenamed("value", name)
-        for name in names
-    }
+    return store_partitions(keyed.drop("day"), path, _PERIOD, partial(_touches, days))
+
+
+def _shelf(stored: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Several one-measure tables from a single scan, each row marked with its table."""
+    metric = F.col("metric")
+    measures = {name: F.when(metric == name, F.col("value")) for name in names}
+    chosen = stored.where(metric.isin(*names)).withColumns({_TABLE: metric, **measures})
+    return chosen.drop("metric", "value")
 
 
 def metric_tables_merge(
@@ -138,44 +169,24 @@ def metric_tables_merge(
 ) -> DataFrame:
     """Eleven daily metric tables as one row per entity, city and day, with the service tag.
 
-    The tables are built from the logs for the run's days and stored under ``metrics``.
-    ``more_tables`` names the paths of further ones to merge in, such as a published order table.
-    The result is stored as ``merged``, split by day.
+    The tables are built from the logs for the run's days and stored under ``metrics``, where
+    the column ``metric`` tells them apart. ``more_tables`` names the paths of further ones to merge
+    in, such as a published order table. The result is stored as ``merged``, split by day.
     """
     warehouse, days = Warehouse(spark, data_dir), DayRange(start, end)
     output = Output(spark, "metric_tables_merge", out_dir)
+    built = union_all([_city_metrics(warehouse, days), _cityless_metrics(warehouse, days)])
+    stored = store_daily_metrics(built, output.path("metrics"), days)
     tables = {
-        **_store_daily_metrics(
-            _city_metrics(warehouse, days),
-            (*APP_METRICS, *DISPATCH_METRICS, "completed"),
-            output.path("metrics/by_city"),
-        ),
-        **_store_daily_metrics(
-            _cityless_metrics(warehouse, days),
-            ("screen_visit", "login_ms"),
-            output.path("metrics/by_entity"),
-        ),
+        "by_city": _shelf(stored, (*APP_METRICS, *DISPATCH_METRICS, "completed")),
+        "by_entity": _shelf(stored, ("screen_visit", "login_ms")).drop("city"),
         **{name: spark.read.parquet(path) for name, path in (more_tables or {}).items()},
     }
     merged = merge_metrics({name: scan_metric(table, days) for name, table in tables.items()})
     tagged = merged.join(tag_entities(warehouse), ENTITY, "left").select(
-        *_CITY_KEY, "service_tag", *merged.columns[len(_CITY_KEY) :]
+        *CITY_KEY, "service_tag", *merged.columns[len(CITY_KEY) :]
     )
-    return store_partitions(tagged, output.path("merged")).where(days.contains())
-
-
-def _periods_touched(days: DayRange) -> Column:
-    """Whether a metric row's period shares a day with ``days``."""
-    bounds = []
-    if days.end:
-        bounds.append(F.col("time_value") <= f"{days.end}-00-00")
-    if days.start:
-        bounds += [
-            (F.col("time_level") != level)
-            | (F.col("time_value") >= _time_value(period_start(F.lit(days.start), grain)))
-            for level, grain in TIME_LEVELS.items()
-        ]
-    return all_of(bounds)
+    return store_days(tagged, output.path("merged"), days)
 
 
 def metric_table_publish(
@@ -196,11 +207,11 @@ def metric_table_publish(
     each_once = (
         facts.orders(warehouse, scanned)
         .where(present("entity_id"))
-        .select("order_id", *_CITY_KEY, "service_id", "trip_km", "completed_ms")
+        .select("order_id", *CITY_KEY, "service_id", "trip_km", "completed_ms")
         .distinct()
         .join(facts.services(warehouse).select("service_id", "category"), "service_id", "left")
     )
-    daily = each_once.groupBy(*_CITY_KEY, "category").agg(
+    daily = each_once.groupBy(*CITY_KEY, "category").agg(
         F.count("*").alias("orders"),
         F.sum("trip_km").alias("trip_km"),
         F.min("completed_ms").alias("first_completed_ms"),
@@ -209,13 +220,19 @@ def metric_table_publish(
     periods = (
         F.struct(
             F.lit(level).alias("time_level"),
-            _time_value(period_start("day", grain)).alias("time_value"),
+            period_start("day", grain).alias("first_day"),
         )
         for level, grain in TIME_LEVELS.items()
     )
+    touched = any_of(
+        (F.col("time_level") == level) & _period_starts(days, level).contains("first_day")
+        for level in TIME_LEVELS
+    )
     hierarchies = F.array(F.coalesce("category", F.lit("unknown")), F.lit(OVERALL))
     table = (
         daily.select("*", F.inline(F.array(*periods)))
+        .where(touched)
+        .withColumn("time_value", _time_value(F.col("first_day")))
         .withColumn("hierarchy", F.explode(hierarchies))
         .groupBy("entity_id", "city", "time_level", "time_value", "hierarchy")
         .agg(
@@ -226,5 +243,4 @@ def metric_table_publish(
         )
     )
     path = Output(spark, "metric_table_publish", out_dir).path("order_metrics")
-    touched = _periods_touched(days)
-    return store_partitions(table.where(touched), path, ["time_level", "time_value"]).where(touched)
+    return store_partitions(table, path, _PERIOD, partial(_touches, days))

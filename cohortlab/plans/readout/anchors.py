@@ -5,13 +5,80 @@ Every function gives ``entity_id`` and ``anchor_day``, and any columns to cut th
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.joins import first_on_or_after, salted_join
 from cohortlab.operators.ordering import first_per_key, latest_per_key
-from cohortlab.periods import DayRange
+from cohortlab.operators.splits import TEST
+from cohortlab.periods import Day, DayRange
+from cohortlab.plans import cohorts, facts
 from cohortlab.plans.facts import BY_DAY_AND_TIME, BY_TIME, ENTITY
+from cohortlab.sources.warehouse import Warehouse
+
+ANCHOR_NAMES = (
+    "first_confirmation",
+    "first_purchase",
+    "city_launch",
+    "latest_plan",
+    "never_switched",
+)
+
+
+@dataclass(frozen=True)
+class Anchors:
+    """The five kinds of day zero that the event studies use, found in a warehouse."""
+
+    warehouse: Warehouse
+    cutoff: Day | None = None
+    experiment: str = cohorts.PLAN_CHOICE
+    plan: str = "per_km"
+    watched_until: Day | None = None
+
+    def named(self, name: str) -> DataFrame:
+        """The anchors of one of ``ANCHOR_NAMES``."""
+        if name not in ANCHOR_NAMES:
+            raise ValueError(f"unknown anchor {name!r}: expected one of {', '.join(ANCHOR_NAMES)}")
+        return getattr(self, name)()
+
+    def first_confirmation(self) -> DataFrame:
+        """Each entity's first confirmation of any plan, with the city where it was made."""
+        return first_event(self._confirmations(self.cutoff))
+
+    def first_purchase(self) -> DataFrame:
+        """Each member's first purchase once anyone has used the plan page in its city."""
+        days, plan_page = DayRange(end=self.cutoff), ("plan_viewed", "plan_confirmed")
+        return first_after_launch(
+            self._members(),
+            facts.events(self.warehouse, *plan_page, days=days, logged_out=True),
+            facts.purchase_payments(self.warehouse.table("ledger_txns", days)),
+        )
+
+    def city_launch(self) -> DataFrame:
+        """For each member, the first upload of the test arm of its city."""
+        uploads = cohorts.experiment_rows(self.warehouse, self.experiment)
+        return city_launch(self._members(), uploads.where(F.col("arm") == TEST))
+
+    def latest_plan(self) -> DataFrame:
+        """The last confirmation of the entities that it put on ``plan``."""
+        return self._with_test_cities(current_plan(self._confirmations(self.cutoff), self.plan))
+
+    def never_switched(self) -> DataFrame:
+        """The first confirmation of the entities that named only ``plan`` while watched."""
+        loyal = only_plan(self._confirmations(self.watched_until), self.plan)
+        return self._with_test_cities(loyal.where(DayRange(end=self.cutoff).contains("anchor_day")))
+
+    def _confirmations(self, until: Day | None) -> DataFrame:
+        return facts.plan_confirmations(self.warehouse, DayRange(end=until))
+
+    def _members(self) -> DataFrame:
+        return cohorts.members(self.warehouse, self.experiment, ["arm", "city"])
+
+    def _with_test_cities(self, anchors: DataFrame) -> DataFrame:
+        cities = cohorts.member_cities(self.warehouse, self.experiment, TEST)
+        return anchors.join(cities, ENTITY, "left")
 
 
 def first_event(events: DataFrame) -> DataFrame:

@@ -16,19 +16,20 @@ from cohortlab.functions.columns import present
 from cohortlab.functions.dates import MS_PER_HOUR
 from cohortlab.functions.numeric import or_zero, ratio, total
 from cohortlab.operators.joins import band_join
-from cohortlab.operators.reshape import merge_by_key, side_by_side, union_all
-from cohortlab.operators.splits import TEST
-from cohortlab.periods import PERIODS, Day, DayRange
+from cohortlab.operators.reshape import merge_by_key, side_by_side, union_all, value_counts
+from cohortlab.periods import ALL_DAYS, PERIODS, Day, DayRange
 from cohortlab.plans import cohorts, facts
+from cohortlab.plans.cohorts import CohortWarehouse
 from cohortlab.plans.facts import ENTITY, ENTITY_DAY
-from cohortlab.plans.mart.daily import build_panel
-from cohortlab.plans.readout import anchors as day_zero
+from cohortlab.plans.mart.daily import build_panel, read_panel
+from cohortlab.plans.readout.anchors import Anchors, anchor_span
 from cohortlab.sources.output import Output
 from cohortlab.sources.warehouse import Warehouse
 from cohortlab.sources.workspace import materialize
 
 PERIOD_DAYS = 14
 ANCHOR_CUTOFF = "2025-03-17"
+WATCHED_UNTIL = "2025-04-06"
 
 
 def _marks(df: DataFrame, column: str, **values: str) -> DataFrame:
@@ -104,7 +105,15 @@ def study_days(anchors: DataFrame, period_days: int) -> DayRange:
     """The days that any anchor's two periods can reach."""
     if period_days < 1:
         raise ValueError(f"a period needs at least one day, not {period_days}")
-    return day_zero.anchor_span(anchors).widen(period_days, period_days - 1)
+    return anchor_span(anchors).widen(period_days, period_days - 1)
+
+
+def _activity_around(warehouse: Warehouse, anchors: DataFrame, period_days: int) -> DataFrame:
+    return open_day_activity(CohortWarehouse(warehouse, anchors), study_days(anchors, period_days))
+
+
+def _cuts(anchors: DataFrame) -> list[str]:
+    return [name for name in ("arm", "city") if name in anchors.columns]
 
 
 def _publish(output: Output, summary: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -123,8 +132,8 @@ def _run_study(
 ) -> DataFrame:
     """Study the raw logs around ``anchors``, cut by those of ``arm`` and ``city`` they have."""
     anchors = materialize(anchors)
-    by = [name for name in ("arm", "city") if name in anchors.columns]
-    panel = open_day_activity(warehouse, study_days(anchors, period_days))
+    by = _cuts(anchors)
+    panel = _activity_around(warehouse, anchors, period_days)
     return _publish(output, summarise_study(anchors, panel, by, period_days, include_inactive), by)
 
 
@@ -139,7 +148,7 @@ def event_study_first_confirmation(
 ) -> DataFrame:
     """How activity changed when entities first confirmed a plan, by the city where they did."""
     warehouse = Warehouse(spark, data_dir)
-    anchors = day_zero.first_event(facts.plan_confirmations(warehouse, DayRange(end=cutoff)))
+    anchors = Anchors(warehouse, cutoff).first_confirmation()
     output = Output(spark, "event_study_first_confirmation", out_dir)
     return _run_study(warehouse, anchors, period_days, include_inactive, output)
 
@@ -158,12 +167,8 @@ def event_study_first_purchase(
 
     A city launches on the first day that anyone, logged in or not, uses the plan page there.
     """
-    warehouse, days = Warehouse(spark, data_dir), DayRange(end=cutoff)
-    anchors = day_zero.first_after_launch(
-        cohorts.members(warehouse, experiment, ["arm", "city"]),
-        facts.events(warehouse, "plan_viewed", "plan_confirmed", days=days, logged_out=True),
-        facts.purchase_payments(warehouse.table("ledger_txns", days)),
-    )
+    warehouse = Warehouse(spark, data_dir)
+    anchors = Anchors(warehouse, cutoff, experiment).first_purchase()
     output = Output(spark, "event_study_first_purchase", out_dir)
     return _run_study(warehouse, anchors, period_days, include_inactive, output)
 
@@ -179,10 +184,7 @@ def event_study_city_launch(
 ) -> DataFrame:
     """How each whole arm's activity changed when the test arm of its city was first uploaded."""
     warehouse = Warehouse(spark, data_dir)
-    anchors = day_zero.city_launch(
-        cohorts.members(warehouse, experiment, ["arm", "city"]),
-        cohorts.experiment_rows(warehouse, experiment).where(F.col("arm") == TEST),
-    )
+    anchors = Anchors(warehouse, experiment=experiment).city_launch()
     output = Output(spark, "event_study_city_launch", out_dir)
     return _run_study(warehouse, anchors, period_days, include_inactive, output)
 
@@ -203,8 +205,7 @@ def event_study_latest_plan(
     Cities are those of the experiment's test arm; entities outside it fall under null.
     """
     warehouse = Warehouse(spark, data_dir)
-    on_plan = day_zero.current_plan(facts.plan_confirmations(warehouse, DayRange(end=cutoff)), plan)
-    anchors = on_plan.join(cohorts.member_cities(warehouse, experiment, TEST), ENTITY, "left")
+    anchors = Anchors(warehouse, cutoff, experiment, plan).latest_plan()
     output = Output(spark, "event_study_latest_plan", out_dir)
     return _run_study(warehouse, anchors, period_days, include_inactive, output)
 
@@ -216,7 +217,7 @@ def event_study_never_switched(
     plan: str = "per_km",
     experiment: str = cohorts.PLAN_CHOICE,
     cutoff: Day | None = ANCHOR_CUTOFF,
-    watched_until: Day | None = "2025-04-06",
+    watched_until: Day | None = WATCHED_UNTIL,
     period_days: int = PERIOD_DAYS,
     include_inactive: bool = False,
     out_dir: str | None = None,
@@ -226,9 +227,7 @@ def event_study_never_switched(
     Cities are those of the experiment's test arm; entities outside it fall under null.
     """
     warehouse = Warehouse(spark, data_dir)
-    history = facts.plan_confirmations(warehouse, DayRange(end=watched_until))
-    loyal = day_zero.only_plan(history, plan).where(DayRange(end=cutoff).contains("anchor_day"))
-    anchors = loyal.join(cohorts.member_cities(warehouse, experiment, TEST), ENTITY, "left")
+    anchors = Anchors(warehouse, cutoff, experiment, plan, watched_until).never_switched()
     output = Output(spark, "event_study_never_switched", out_dir)
     return _run_study(warehouse, anchors, period_days, include_inactive, output)
 
@@ -262,24 +261,30 @@ def event_study_from_panel(
     spark: SparkSession,
     data_dir: str,
     *,
+    anchor: str = "first_confirmation",
     panel_path: str | None = None,
+    plan: str = "per_km",
+    experiment: str = cohorts.PLAN_CHOICE,
     cutoff: Day | None = ANCHOR_CUTOFF,
+    watched_until: Day | None = WATCHED_UNTIL,
     period_days: int = PERIOD_DAYS,
     include_inactive: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """The first-confirmation study on the mart's terms: passenger work only, and with earnings.
+    """Any of the five studies on the mart's terms: passenger work only, and with earnings.
 
-    ``panel_path`` names a table stored by ``daily_activity_panel``, which spares the scan of the
-    logs. Without it, the panel is built for just the days of the study.
+    ``anchor`` is the end of that study's name, such as ``city_launch``. ``panel_path`` is a table
+    stored by ``daily_activity_panel``, which spares the scan of the logs and must cover the study's
+    days. Without it, the panel is built for just the days and entities of the study.
     """
     warehouse = Warehouse(spark, data_dir)
-    confirmed = facts.plan_confirmations(warehouse, DayRange(end=cutoff))
-    anchors = materialize(day_zero.first_event(confirmed))
-    days = study_days(anchors, period_days)
-    panel = spark.read.parquet(panel_path) if panel_path else build_panel(warehouse, days)
-    activity = panel.where(days.contains()).drop("city")
-    amounts, by = ("rides", "hours", "earnings"), ["city"]
+    anchors = materialize(Anchors(warehouse, cutoff, experiment, plan, watched_until).named(anchor))
+    days, by = study_days(anchors, period_days), _cuts(anchors)
+    if panel_path and not anchors.isEmpty():
+        panel = read_panel(warehouse, panel_path, days)
+    else:
+        panel = build_panel(CohortWarehouse(warehouse, anchors), days)
+    activity, amounts = panel.drop("city"), ("rides", "hours", "earnings")
     summary = summarise_study(anchors, activity, by, period_days, include_inactive, amounts)
     return _publish(Output(spark, "event_study_from_panel", out_dir), summary, by)
 
@@ -293,19 +298,32 @@ def event_study_daily_profile(
 ) -> DataFrame:
     """Activity per adopter on each day around its first confirmation, inactive adopters included.
 
-    A rise that starts before day zero warns that pre/post totals overstate the plan's effect.
+    A rise that starts before day zero warns that pre/post totals overstate the plan's effect. Every
+    offset has a row. Its measures are per ``observed`` adopter, one whose day lies within the log:
+    0 if all of those were quiet, and null if there are none.
     """
     warehouse = Warehouse(spark, data_dir)
-    confirmed = facts.plan_confirmations(warehouse, DayRange(end=cutoff))
-    anchors = materialize(day_zero.first_event(confirmed))
-    panel = open_day_activity(warehouse, study_days(anchors, period_days))
-    adopters = F.lit(anchors.count())
-    return (
-        _around(anchors, panel, period_days)
-        .groupBy(F.datediff("day", "anchor_day").alias("day_offset"))
-        .agg(
-            ratio(F.count("*"), adopters).alias("opened_share"),
-            ratio(F.count_if(F.col("rides") > 0), adopters).alias("riding_share"),
-            *(ratio(F.sum(name), adopters).alias(name) for name in ("rides", "hours")),
-        )
+    anchors = materialize(Anchors(warehouse, cutoff).first_confirmation())
+    active = _around(anchors, _activity_around(warehouse, anchors, period_days), period_days)
+    offset = F.explode(F.sequence(F.lit(-period_days), F.lit(period_days - 1))).alias("day_offset")
+    watched = (
+        value_counts(anchors, ["anchor_day"], "observed")
+        .select("*", offset)
+        .withColumn("day", F.date_add("anchor_day", "day_offset"))
+        .where((facts.logged_days(warehouse) or ALL_DAYS).contains())
+    )
+    measures = {
+        "opened_share": F.lit(1),
+        "riding_share": (F.col("rides") > 0).cast("int"),
+        "rides": F.col("rides"),
+        "hours": F.col("hours"),
+    }
+    active = active.withColumns({"day_offset": F.datediff("day", "anchor_day"), **measures})
+    sources = [
+        spark.range(1).select(offset),
+        watched.select("day_offset", "observed"),
+        active.select("day_offset", *measures),
+    ]
+    return merge_by_key(sources, ["day_offset"], total).select(
+        "day_offset", *(ratio(name, "observed").alias(name) for name in measures), "observed"
     )

@@ -17,6 +17,13 @@ def equals_any_case(text: ColumnOrName, value: str | None) -> Column:
     return F.lit(True) if value is None else F.lower(text) == F.lower(F.lit(value))
 
 
+def among_any_case(text: ColumnOrName, values: Sequence[str] | None) -> Column:
+    """Whether the text is one of ``values``, ignoring case. Unset ``values`` filter nothing."""
+    if isinstance(values, str):
+        raise TypeError("expected a list of strings")
+    return F.lit(True) if values is None else any_of(equals_any_case(text, v) for v in values)
+
+
 def contains_any_case(text: ColumnOrName, part: str | None) -> Column:
     """A substring test that ignores case. An unset ``part`` filters nothing."""
     return F.lit(True) if part is None else F.lower(text).contains(F.lower(F.lit(part)))

@@ -1,7 +1,9 @@
 """Whole experiment designs: population, strata, split, checks and export.
 
 Each design saves its ``assignment`` with all covariates, exports it as ``test`` and ``control``,
-reports the ``balance`` of every stratum, and returns each entity's contact, stratum and arm.
+reports the ``balance`` of every stratum, and returns each entity's contact, stratum and arm. A
+stopped design is finished by running it again into the same ``out_dir``. Its segments are those
+of one ``service``.
 """
 
 from __future__ import annotations
@@ -29,9 +31,9 @@ from cohortlab.plans.design.balance import check_arms, stratum_balance
 from cohortlab.plans.design.contacts import match_contacts, pool_contacts, uploaded_sheets
 from cohortlab.plans.design.covariates import rider_totals
 from cohortlab.plans.facts import ENTITY
-from cohortlab.sources.output import Output
+from cohortlab.sources.output import Output, ResumableOutput
 from cohortlab.sources.warehouse import Warehouse
-from cohortlab.sources.workspace import materialize
+from cohortlab.sources.workspace import frees_scratch, materialize
 
 # The covariates of each kind of design, in the order of their places in the stratum's name.
 TERTILE_COVARIATES = ("rides", "hours", "earnings", "active_days")
@@ -50,6 +52,7 @@ def _deliver(output: Output, population: DataFrame, assigned: DataFrame) -> Data
     return assignment.select("entity_id", "contact", "stratum", "arm")
 
 
+@frees_scratch
 def design_tertile_experiment(
     spark: SparkSession,
     data_dir: str,
@@ -58,6 +61,7 @@ def design_tertile_experiment(
     audience_days: Days = ("2025-02-22", "2025-02-22"),
     covariate_days: Days = ("2025-02-08", "2025-02-22"),
     segment_runs: Days = ("2025-02-23", "2025-02-23"),
+    service: str = "bike",
     city: str | None = None,
     test_fraction: float = 0.5,
     seed: int = 100,
@@ -78,7 +82,7 @@ def design_tertile_experiment(
     lines = facts.finance_lines(warehouse, DayRange.of(covariate_days))
     lines = lines.where((F.col("rides") > 0) & equals_any_case("city", city))
     riders = restrict_to(rider_totals(lines, facts.net_earnings()), audience, ENTITY)
-    segments = cohorts.latest_segments(warehouse, DayRange.of(segment_runs))
+    segments = cohorts.latest_segments(warehouse, DayRange.of(segment_runs), service)
     population = materialize(enrich(riders, [segments, cohorts.contacts(warehouse)], ENTITY))
 
     fits = fit_buckets(population, TERTILE_COVARIATES, [3])
@@ -86,9 +90,11 @@ def design_tertile_experiment(
     stratum = stratum_key(["gig_segment", "performance", "consistency", *tertiles])
     stratified = population.withColumn("stratum", stratum)
     assigned = split_each_stratum(stratified, "entity_id", _STRATUM, test_fraction, seed)
-    return _deliver(Output(spark, "design_tertile_experiment", out_dir), population, assigned)
+    output = ResumableOutput(spark, "design_tertile_experiment", out_dir)
+    return _deliver(output, population, assigned)
 
 
+@frees_scratch
 def design_contact_sheet_experiment(
     spark: SparkSession,
     data_dir: str,
@@ -97,6 +103,7 @@ def design_contact_sheet_experiment(
     consistency: str = "sporadic",
     covariate_days: Days = ("2025-02-08", "2025-02-22"),
     segment_runs: Days = ("2025-02-23", "2025-02-23"),
+    service: str = "bike",
     test_fraction: float = 0.5,
     seed: int = 100,
     out_dir: str | None = None,
@@ -107,9 +114,9 @@ def design_contact_sheet_experiment(
     path as ``saved_contacts`` to draw from the same list.
     """
     warehouse = Warehouse(spark, data_dir)
-    output = Output(spark, "design_contact_sheet_experiment", out_dir)
+    output = ResumableOutput(spark, "design_contact_sheet_experiment", out_dir)
     lines = facts.finance_lines(warehouse, DayRange.of(covariate_days))
-    segments = cohorts.latest_segments(warehouse, DayRange.of(segment_runs))
+    segments = cohorts.latest_segments(warehouse, DayRange.of(segment_runs), service)
     if saved_contacts is None:
         pooled = output.save(pool_contacts(uploaded_sheets(warehouse)), "contacts")
     else:
@@ -127,12 +134,14 @@ def design_contact_sheet_experiment(
     return _deliver(output, population, assigned)
 
 
+@frees_scratch
 def design_quartile_experiment(
     spark: SparkSession,
     data_dir: str,
     *,
     covariate_days: Days = ("2025-02-01", "2025-02-16"),
     segment_runs: Days = ("2025-01-09", "2025-01-15"),
+    service: str = "bike",
     cohort: DataFrame | str | None = None,
     control_fraction: float = 0.5,
     seed: int = 123,
@@ -147,7 +156,7 @@ def design_quartile_experiment(
     lines = facts.finance_lines(warehouse, DayRange.of(covariate_days))
     earnings = or_zero("order_earnings") + or_zero("total_incentives")
     riders = cohorts.limit_to_cohort(rider_totals(lines, earnings, "order_earnings"), cohort)
-    segments = cohorts.latest_segments(warehouse, DayRange.of(segment_runs))
+    segments = cohorts.latest_segments(warehouse, DayRange.of(segment_runs), service)
     ranked = riders.join(segments.where(present("performance")), ENTITY)
     base = materialize(enrich(ranked, [cohorts.contacts(warehouse)], ENTITY))
 
@@ -159,7 +168,8 @@ def design_quartile_experiment(
     stratified = coded.select(*base.columns, stratum.alias("stratum"))
     population = materialize(drop_rare_strata(stratified, "entity_id", _STRATUM))
     assigned = split_proportionally(population, "entity_id", _STRATUM, control_fraction, seed)
-    return _deliver(Output(spark, "design_quartile_experiment", out_dir), population, assigned)
+    output = ResumableOutput(spark, "design_quartile_experiment", out_dir)
+    return _deliver(output, population, assigned)
 
 
 def stratified_split(

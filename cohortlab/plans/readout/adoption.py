@@ -1,7 +1,7 @@
 """The adoption funnel of an experiment: who visited, purchased and confirmed.
 
-A member is an entity in one arm and city. All jobs take the ``experiment``, optional ``cities``
-and the ``pre`` and ``post`` ranges, and treat every arm alike in a single pass.
+A member is an entity in one arm and city. All jobs take the ``experiment``, optional ``cities``,
+the ``service`` and the ``pre`` and ``post`` ranges, and treat every arm alike in a single pass.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import any_of, present
-from cohortlab.functions.labels import equals_any_case
+from cohortlab.functions.labels import among_any_case
 from cohortlab.functions.numeric import percentage
 from cohortlab.operators.joins import enrich, flag_membership, restrict_to
 from cohortlab.operators.reshape import measures_as_rows, value_counts
@@ -43,13 +43,12 @@ class Funnel:
         warehouse: Warehouse,
         experiment: str,
         cities: Sequence[str] | None,
+        service: str | None,
         periods: Periods,
     ) -> None:
-        self.warehouse, self.periods = warehouse, periods
+        self.warehouse, self.service, self.periods = warehouse, service, periods
         uploads = cohorts.experiment_rows(warehouse, experiment).where(present(*_MEMBER))
-        if cities is not None:
-            uploads = uploads.where(any_of(equals_any_case("city", city) for city in cities))
-        self.uploads = uploads
+        self.uploads = uploads.where(among_any_case("city", cities))
 
     def visits(self) -> DataFrame:
         """The visits in the post period, as one row per entity, day, source and screen.
@@ -64,7 +63,7 @@ class Funnel:
             .groupBy(*ENTITY_DAY, "source", "screen")
             .agg(F.max(F.struct(*BY_DAY_AND_TIME)).alias("at"))
         )
-        return restrict_to(visits, cohorts.segment_runs(self.warehouse, days), ENTITY)
+        return restrict_to(visits, cohorts.segment_runs(self.warehouse, days, self.service), ENTITY)
 
     def outcomes(self, visits: DataFrame | None = None, segments: Sequence[str] = ()) -> DataFrame:
         """Each member's flags, ``purchase_source`` and last confirmed ``plan``.
@@ -105,11 +104,12 @@ def adoption_funnel(
     *,
     experiment: str = cohorts.PLAN_CHOICE,
     cities: Sequence[str] | None = None,
+    service: str | None = "bike",
     pre: Days = PRE,
     post: Days = POST,
 ) -> DataFrame:
     """Every member's outcomes beside each distinct visit it made. Non-visitors keep one row."""
-    funnel = Funnel(Warehouse(spark, data_dir), experiment, cities, Periods(pre, post))
+    funnel = Funnel(Warehouse(spark, data_dir), experiment, cities, service, Periods(pre, post))
     visits = materialize(funnel.visits())
     return (
         funnel.outcomes(visits)
@@ -134,15 +134,17 @@ def adoption_summary(
     *,
     experiment: str = cohorts.PLAN_CHOICE,
     cities: Sequence[str] | None = None,
+    service: str | None = "bike",
     pre: Days = PRE,
     post: Days = POST,
     out_dir: str | None = None,
 ) -> DataFrame:
     """The funnel's counts and conversion rates by arm, city and earlier purchase.
 
-    The ``report`` has a row per measure and a column per group.
+    For each city and arm, the ``report`` has a row per measure, with new and earlier buyers side
+    by side.
     """
-    funnel = Funnel(Warehouse(spark, data_dir), experiment, cities, Periods(pre, post))
+    funnel = Funnel(Warehouse(spark, data_dir), experiment, cities, service, Periods(pre, post))
     steps = (F.count_if(step).alias(step) for step in ("visited", "purchased", "confirmed"))
     counts = funnel.outcomes().groupBy(_GROUP).agg(F.count("*").alias("base"), *steps)
     rates = {
@@ -151,9 +153,8 @@ def adoption_summary(
         "confirmed_of_visited_pct": percentage("confirmed", "visited"),
     }
     summary = materialize(counts.withColumns(rates))
-    history = F.when(F.col("bought_before"), "bought before").otherwise("new")
-    heading = F.concat_ws(" / ", "arm", "city", history)
-    turned = measures_as_rows(summary, heading, summary.drop(*_GROUP).columns)
+    headings = {"new": ~F.col("bought_before"), "bought_before": F.col("bought_before")}
+    turned = measures_as_rows(summary, ["city", "arm"], headings, summary.drop(*_GROUP).columns)
     Output(spark, "adoption_summary", out_dir).report(turned, "report")
     return summary
 
@@ -164,6 +165,7 @@ def adoption_breakdown(
     *,
     experiment: str = cohorts.PLAN_CHOICE,
     cities: Sequence[str] | None = None,
+    service: str | None = "bike",
     pre: Days = PRE,
     post: Days = POST,
     ignored_sources: Sequence[str] = ("plan_page",),
@@ -174,7 +176,7 @@ def adoption_breakdown(
     Purchases through the plan page are that page's confirmations, so by default they are not
     counted a second time as purchases.
     """
-    funnel = Funnel(Warehouse(spark, data_dir), experiment, cities, Periods(pre, post))
+    funnel = Funnel(Warehouse(spark, data_dir), experiment, cities, service, Periods(pre, post))
     ignored = any_of(F.col("purchase_source").eqNullSafe(source) for source in ignored_sources)
     buyer = F.col("purchased") & ~ignored
     cuts = {
@@ -201,6 +203,7 @@ def adopters_export(
     *,
     experiment: str = cohorts.PLAN_CHOICE,
     cities: Sequence[str] | None = None,
+    service: str | None = "bike",
     pre: Days = PRE,
     post: Days = POST,
     out_dir: str | None = None,
@@ -209,7 +212,7 @@ def adopters_export(
 
     ``adopters`` lists them with their segments, and ``summary`` counts the distinct entities.
     """
-    funnel = Funnel(Warehouse(spark, data_dir), experiment, cities, Periods(pre, post))
+    funnel = Funnel(Warehouse(spark, data_dir), experiment, cities, service, Periods(pre, post))
     columns = [*_MEMBER, "bought_before", "purchased", "confirmed"]
     outcomes = funnel.outcomes(segments=_UPLOADED_SEGMENTS).where("purchased OR confirmed")
     adopters = materialize(outcomes.select(*columns, *_UPLOADED_SEGMENTS))
@@ -225,11 +228,12 @@ def adopters_by_segment(
     *,
     experiment: str = cohorts.PLAN_CHOICE,
     cities: Sequence[str] | None = None,
+    service: str | None = "bike",
     pre: Days = PRE,
     post: Days = POST,
 ) -> DataFrame:
     """The share of members who confirmed or purchased in each cell of the two uploaded segments."""
-    funnel = Funnel(Warehouse(spark, data_dir), experiment, cities, Periods(pre, post))
+    funnel = Funnel(Warehouse(spark, data_dir), experiment, cities, service, Periods(pre, post))
     return (
         funnel.outcomes(segments=_UPLOADED_SEGMENTS)
         .groupBy(*_GROUP, *_UPLOADED_SEGMENTS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import present
 from cohortlab.functions.dates import check_grain, iso_weekday, period_label, period_start
-from cohortlab.functions.labels import NOT_AVAILABLE, highest_label
+from cohortlab.functions.labels import NOT_AVAILABLE, among_any_case, highest_label
 from cohortlab.functions.numeric import or_zero, ratio, total
 from cohortlab.operators.reshape import with_shares, with_total
 from cohortlab.periods import Day, DayRange
@@ -25,10 +25,10 @@ _SKETCH_BITS = 14
 
 
 def _period_segments(
-    warehouse: Warehouse, days: DayRange, grain: str, cuts: Sequence[str]
+    warehouse: Warehouse, days: DayRange, grain: str, cuts: Sequence[str], service: str | None
 ) -> DataFrame:
-    """Each entity's highest labels, over all services, in the Sunday runs of a week or month."""
-    runs = cohorts.segment_runs(warehouse, days.widen(31, 31), service=None)
+    """Each entity's highest labels for one or any service in the Sunday runs of a week or month."""
+    runs = cohorts.segment_runs(warehouse, days.widen(31, 31), service)
     return (
         runs.where(iso_weekday("run_date") == 7)
         .groupBy("entity_id", period_start("run_date", grain).alias("segment_period"))
@@ -44,12 +44,15 @@ def segment_trend_weekly(
     end: Day | None = None,
     grain: str = "week",
     cuts: Sequence[str] = tuple(SEGMENT_SCALES),
+    cities: Sequence[str] | None = None,
+    service: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """How hard riding entities work and what they earn, by city, period and segment.
 
     The period's column is named after the ``grain``; a day takes the segments of its week. Leave a
-    segment out of ``cuts`` to turn it off. Rows with ``all_cities`` cover every city at once.
+    segment out of ``cuts`` to turn it off. Rows with ``all_cities`` cover every city at once,
+    or every one of ``cities``. With a ``service``, only its segments count.
     """
     if unknown := set(cuts) - set(SEGMENT_SCALES):
         raise ValueError(f"unknown segment cuts: {sorted(unknown)}")
@@ -63,14 +66,14 @@ def segment_trend_weekly(
     }
     units = (
         facts.finance_lines(warehouse, days)
-        .where("rides > 0")
+        .where((F.col("rides") > 0) & among_any_case("city", cities))
         .groupBy("entity_id", "city", period_start("day", check_grain(grain)).alias("first_day"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .withColumn(grain, period_label("first_day", grain))
     )
     if cuts:
         segment_grain = "week" if grain == "day" else grain
-        segments = _period_segments(warehouse, days, segment_grain, cuts)
+        segments = _period_segments(warehouse, days, segment_grain, cuts, service)
         units = (
             units.withColumn("segment_period", period_start("first_day", segment_grain))
             .join(segments, ["entity_id", "segment_period"], "left")

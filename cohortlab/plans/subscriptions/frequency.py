@@ -46,9 +46,11 @@ def _baskets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _price_pairs(baskets: DataFrame, carried: str) -> DataFrame:
+    """Each two prices of a basket. A large one is dealt over the tasks by its cheaper price."""
     cheaper = baskets.select(carried, "prices", F.posexplode("prices").alias("place", "amount_a"))
-    dearer = F.slice("prices", F.col("place") + 2, F.size("prices"))
-    return cheaper.select("amount_a", F.explode(dearer).alias("amount_b"), carried)
+    dearer = F.slice("prices", F.col("place") + 2, F.size("prices")).alias("dearer")
+    dealt = cheaper.select("amount_a", dearer, carried).repartition("amount_a", "dearer", carried)
+    return dealt.select("amount_a", F.explode("dearer").alias("amount_b"), carried)
 
 
 def plan_overlap(
@@ -56,8 +58,8 @@ def plan_overlap(
 ) -> DataFrame:
     """For each two prices, the entities that paid both at some time, and on a single day.
 
-    Purchases are never paired with each other. They are reduced to sets of distinct prices, which
-    the price list bounds, and a set yields no more combinations than the result has rows.
+    Purchases are never paired with each other. They are reduced to sets of distinct prices, and a
+    set yields no more combinations than the result has rows.
     """
     counts = materialize(_daily_price_counts(Warehouse(spark, data_dir), DayRange(start, end)))
     ever = value_counts(_baskets(counts, ENTITY), ["prices"], "both_ever")

@@ -15,14 +15,18 @@ def purchases(warehouse: Warehouse, days: DayRange, *columns: str) -> DataFrame:
     """The subscriptions whose highest revision is dated on ``days``, as of that revision.
 
     Each has its entity, day and amount, and the further ``columns``. A revision may move a purchase
-    to another day, so the log outside the range is read too, but only its two key columns.
+    to another day, so the log outside the range is read too: only its two key columns, and of
+    those only the span of ids in the range, above the least revision there.
     """
     log = warehouse.table("subscriptions")
     slim = log.select("subscription_id", "revision", "entity_id", "day", "amount", *columns)
-    current = latest_per_key(slim.where(days.contains()), ["subscription_id"], ["revision"])
+    inside = slim.where(days.contains())
+    current = latest_per_key(inside, ["subscription_id"], ["revision"])
     if days != ALL_DAYS:
-        outside = log.where(~days.contains()).groupBy("subscription_id")
-        rivals = outside.agg(F.max("revision").alias("rival"))
+        ids, revision = F.col("subscription_id"), F.col("revision")
+        first_id, last_id, least = inside.agg(F.min(ids), F.max(ids), F.min(revision)).first()
+        outside = log.where(~days.contains() & ids.between(first_id, last_id) & (revision > least))
+        rivals = outside.groupBy("subscription_id").agg(F.max(revision).alias("rival"))
         contested = current.join(rivals, "subscription_id", "left")
         current = contested.where("rival IS NULL OR rival < revision")
     return current.drop("revision", "rival")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.columns import present
 from cohortlab.functions.numeric import total
 from cohortlab.functions.payloads import json_length, json_records
-from cohortlab.operators.joins import restrict_to, salted_join
+from cohortlab.operators.joins import prefilter, salted_join
 from cohortlab.periods import Day, DayRange, Days, Periods
 from cohortlab.plans import cohorts, facts
 from cohortlab.plans.cohorts import LOW_PRICE, LOW_PRICE_POST, LOW_PRICE_PRE, within_periods
@@ -126,18 +126,17 @@ def plan_type_days_by_arm(
 def _orders_under_plans(
     warehouse: Warehouse, experiment: str, periods: Periods, by: Sequence[str] = ()
 ) -> DataFrame:
+    members = materialize(cohorts.members(warehouse, experiment))
+    bought = within_periods(paid_purchases(warehouse, periods.span, "orders_json"), periods)
     order_ids = json_records("orders_json", "order_id: string")["order_id"]
     listed = materialize(
-        within_periods(paid_purchases(warehouse, periods.span, "orders_json"), periods)
-        .select("entity_id", "period", *by, F.explode(order_ids).alias("order_id"))
+        salted_join(bought, members, ENTITY, "subscription_id")
+        .select("entity_id", "arm", "period", *by, F.explode(order_ids).alias("order_id"))
         .where(present("order_id"))
-        .distinct()
     )
-    completed = facts.orders(warehouse).select("order_id", "day").distinct()
-    completed = restrict_to(completed, listed, ["order_id"])
-    served = salted_join(listed, cohorts.members(warehouse, experiment), ENTITY, "order_id")
+    completed = prefilter(facts.orders(warehouse).select("order_id", "day"), listed, ["order_id"])
     return (
-        salted_join(served, completed, ["order_id"], "entity_id", "left")
+        salted_join(listed, materialize(completed.distinct()), ["order_id"], "entity_id", "left")
         .groupBy("arm", "period", *by)
         .agg(
             F.count_distinct("order_id").alias("orders"),

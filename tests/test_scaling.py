@@ -2,12 +2,17 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.catalog import JOBS, expected_sql
 from cohortlab.operators import joins, ordering, splits
+from cohortlab.periods import ALL_DAYS
+from cohortlab.plans.mart.daily import build_mart
+from cohortlab.plans.subscriptions import frequency
+from cohortlab.sources.warehouse import Warehouse
 from tests.checks import assert_matches_sql
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -25,6 +30,11 @@ def spells(df):
 HOT_KEY_OPERATORS = {
     "with_next": lambda df: ordering.with_next(df, ["key"], ["id"], chunk(), ["id"]),
     "number_rows": lambda df: ordering.number_rows(df, ["key"], ["id"], chunk(), "n"),
+    "with_next_by_ranges": lambda df: ordering.with_next(df, ["key"], ["time", "id"], None, ["id"]),
+    "number_by_ranges": lambda df: ordering.number_rows(df, ["key"], ["time", "id"], None, "n"),
+    "rank_by_count": lambda df: ordering.rank_by_count(df, "key", ["id"], "n"),
+    "category_code": lambda df: splits.with_category_code(df, "key", "code"),
+    "split_join": lambda df: joins.split_join(df, df.groupBy("key").count(), ["key"], "count"),
     "split": lambda df: splits.split_each_stratum(df, "id", ["key"], 0.5, 1),
     "salted_join": lambda df: joins.salted_join(df, df.groupBy("key").count(), ["key"], "id"),
     "group_size": lambda df: joins.with_group_size(df, ["key"], "id", "n"),
@@ -35,7 +45,10 @@ HOT_KEY_OPERATORS = {
 @pytest.mark.parametrize("name", HOT_KEY_OPERATORS)
 def test_a_key_with_nearly_all_rows_is_spread_over_tasks(spark, settings, name):
     settings({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
-    skewed = spark.range(ROWS).selectExpr("id", "if(id < 100, 1, 0) AS key")
+    settings({"spark.sql.shuffle.partitions": "32"})
+    # Half of the rows come in a burst at one instant, and the others half a minute apart.
+    time = f"greatest(id, {ROWS // 2}) * 30000 AS time"
+    skewed = spark.range(ROWS, numPartitions=8).selectExpr("id", "if(id < 100, 1, 0) AS key", time)
     result = HOT_KEY_OPERATORS[name](skewed).select("*", F.spark_partition_id().alias("task"))
     tasks = Counter(row.task for row in result.collect()).values()
     assert sum(tasks) == ROWS
@@ -50,6 +63,7 @@ def test_a_key_with_nearly_all_rows_is_spread_over_tasks(spark, settings, name):
         "resolve_contact_sheets",
         "subscription_orders_by_arm",
         "bot_rating_call_sequence",
+        "matched_control_lift",
     ],
 )
 def test_results_do_not_depend_on_broadcasts(spark, settings, rough_dir, name):
@@ -93,3 +107,38 @@ def test_bound_parameters_reach_the_scan(spark, sample_dir, capsys):
 def test_payloads_are_not_read_unless_needed(spark, sample_dir, capsys, name, table):
     for scan in scans(JOBS[name](spark, sample_dir), table, capsys):
         assert not re.search("props|_json", scan)
+
+
+def test_the_pairs_of_one_large_basket_are_spread_over_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    basket = spark.range(1).selectExpr("sequence(1, 400) AS prices", "id")
+    pairs = frequency._price_pairs(basket, "id").groupBy(F.spark_partition_id()).count()
+    tasks = [row["count"] for row in pairs.collect()]
+    assert sum(tasks) == 400 * 399 / 2 and max(tasks) < sum(tasks) / 4
+
+
+def test_a_bloom_prefilter_keeps_all_wanted_rows_and_few_others(spark, settings):
+    settings(NO_BROADCAST)
+    wanted = spark.range(0, ROWS, 10).selectExpr("int(id) AS id")
+    kept = {row.id for row in joins.prefilter(spark.range(ROWS), wanted, ["id"]).collect()}
+    assert kept >= set(range(0, ROWS, 10)) and len(kept) < 0.11 * ROWS
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_the_mart_selects_before_it_aggregates_few_scans(spark, settings, sample_dir, threshold):
+    def sources(plan, filtered: bool = False):
+        """Each table under a plan, and whether it meets a semi join before any aggregate."""
+        if plan.nodeName() == "LogicalRelation":
+            yield Path(plan.relation().inputFiles()[0]).stem, filtered
+        semi = plan.nodeName() == "Join" and plan.joinType().toString() == "LeftSemi"
+        for place in range(plan.children().size()):
+            below = semi or (filtered and plan.nodeName() != "Aggregate")
+            yield from sources(plan.children().apply(place), below)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    mart = build_mart(Warehouse(spark, sample_dir), ALL_DAYS, city="Marrowgate")
+    found = Counter(sources(mart._jdf.queryExecution().optimizedPlan()))
+    logs = {"app_events": 2, "dispatch_events": 2, "order_facts": 1, "login_slices": 1}
+    assert {table: (found[table, True], found[table, False]) for table in logs} == {
+        table: (scans, 0) for table, scans in logs.items()
+    }

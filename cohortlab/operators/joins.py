@@ -18,7 +18,7 @@ from cohortlab.functions.dates import MS_PER_DAY, slot_start
 # Salts are hashed to tasks, so with only one for each, some tasks would get several and many none.
 _SALTS_PER_TASK = 16
 
-# The 64-bit words of a Bloom filter: a broadcast of about 10 MB at most, sharp up to 2 million keys.
+# The 64-bit words of a Bloom filter: at most about 10 MB to broadcast, sharp up to 2 million keys.
 _FILTER_WORDS = 1 << 18
 
 
@@ -95,7 +95,7 @@ def salted_join(
 def split_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], count: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join with a narrow lookup that has each key once, with its ``count`` of facts.
+    """An inner or left join with a narrow lookup of one row per key, with its ``count`` of facts.
 
     The facts of hot keys stay where they are and meet their lookup rows in a broadcast; only the
     others are shuffled. A key is hot above one n-th of all facts, so fewer than n are, where n is

@@ -20,6 +20,8 @@ from cohortlab.plans.mart.reports import (
     plan_fee_report,
     wallet_report,
 )
+from cohortlab.plans.mart.segments import segment_history
+from cohortlab.plans.mart.service_metrics import service_plan_metric_tables
 from cohortlab.plans.mart.tags import service_tags
 
 __all__ = [
@@ -39,6 +41,8 @@ __all__ = [
     "order_features",
     "parameterised_order_report",
     "plan_fee_report",
+    "segment_history",
+    "service_plan_metric_tables",
     "service_tags",
     "subscription_snapshot_merge",
     "suspension_features",

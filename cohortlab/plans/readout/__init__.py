@@ -33,6 +33,7 @@ from cohortlab.plans.readout.lift import (
     mirrored_lift_by_city,
 )
 from cohortlab.plans.readout.mandates import mandate_flow_edges
+from cohortlab.plans.readout.matched import matched_control_lift
 from cohortlab.plans.readout.trends import (
     approx_stage_reach,
     segment_migration,
@@ -62,6 +63,7 @@ __all__ = [
     "event_study_per_entity",
     "mandate_flow_edges",
     "mandate_lift_by_segment",
+    "matched_control_lift",
     "mirrored_lift_by_adoption_day",
     "mirrored_lift_by_city",
     "order_intensity_by_arm",

@@ -9,6 +9,8 @@ from cohortlab.plans.subscriptions.frequency import (
     repeat_buyers_export,
 )
 from cohortlab.plans.subscriptions.paths import purchase_path_counts, purchase_paths
+from cohortlab.plans.subscriptions.reconciliation import purchase_reconciliation
+from cohortlab.plans.subscriptions.retention import plan_retention_curves
 from cohortlab.plans.subscriptions.spells import orders_per_spell, plan_spells
 from cohortlab.plans.subscriptions.usage import (
     plan_mix_by_arm,
@@ -24,6 +26,7 @@ __all__ = [
     "orders_per_spell",
     "plan_mix_by_arm",
     "plan_overlap",
+    "plan_retention_curves",
     "plan_spells",
     "plan_type_days_by_arm",
     "plan_usage",
@@ -33,6 +36,7 @@ __all__ = [
     "purchase_frequency_deciles",
     "purchase_path_counts",
     "purchase_paths",
+    "purchase_reconciliation",
     "repeat_buyers_export",
     "subscription_orders_by_arm",
     "subscription_orders_by_price",

@@ -1,5 +1,6 @@
 """Joins, tagging and connected components against brute force."""
 
+import math
 import random
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import joins
 from cohortlab.operators.components import connected_components, shared_value_edges
+from cohortlab.operators.matching import nearest_match
 from cohortlab.operators.tagging import tag_by_terms
 from tests.checks import rows_of
 
@@ -80,3 +82,21 @@ def test_components_converge_when_no_task_sees_much_of_the_graph(spark, settings
     edges = spark.createDataFrame([(max(pair), min(pair)) for pair in links], ["child", "parent"])
     expected = {(n, min(group)) for group in (chain, hub, ring) for n in group if n != min(group)}
     assert rows_of(connected_components(edges, block_edges=7)) == sorted(expected)
+
+
+def test_matching_on_ever_coarser_grids_equals_comparing_all_pairs(spark):
+    dice = random.Random(3)
+    spots = [("c", 0.0, 0.0), ("b", -99.0, 7.0)]
+    for _ in range(400):
+        spots.append((dice.choice("aab"), dice.randint(0, 30) / 8, dice.paretovariate(1) // 1))
+    rows = [(number, *spot) for number, spot in enumerate(spots)]
+    table = spark.createDataFrame(rows, ["id", "city", "x", "y"])
+    candidates = table.where("id >= 150").withColumnRenamed("id", "match")
+    found = nearest_match(table.where("id < 150"), candidates, ["city"], "xy", "match", 0.01, 16)
+
+    def best(seeker):
+        own = [row for row in rows[150:] if row[1] == seeker[1]]
+        away = {row[0]: math.dist(seeker[2:], row[2:]) for row in own}
+        return min((n for n in away if away[n] <= min(away.values()) + 0.01), default=None)
+
+    assert rows_of(found, "id", "match") == [(row[0], best(row)) for row in rows[:150]]

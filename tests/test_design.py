@@ -1,6 +1,7 @@
 """Experiment design jobs. All phone numbers here are made up."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -167,3 +168,95 @@ def test_balance_reports_the_quantiles_of_the_ratios(spark, warehouse, out_dir):
     assert rows_of(balance, "city", "test_ratio") == [(None, 0.0), ("a", 0.5), ("b", 1.0)]
     (quantiles,) = read_text_table(out_dir / "ratio_quantiles")
     assert list(map(float, quantiles.values())) == pytest.approx([0.05, 0.25, 0.5, 0.75, 0.95])
+
+
+def listed(list_name: str, entity_id: int | None, day: str = "2025-01-18", **more) -> dict:
+    audience = {"kind": "custom", "user_type": "driver", "active": True} if not more else {}
+    return {"list_name": list_name, "entity_id": entity_id, "day": day, **audience, **more}
+
+
+def test_only_the_latest_paid_order_makes_an_entity_eligible(spark, warehouse, out_dir):
+    rides = [(1, "North", 1), (1, "NORTH", 16), (1, "north", 16), (1, "North", 17), (1, None, 5)]
+    rides += [(entity, "North", 5) for entity in (2, 3, 4)]
+    payments = [(1, 3, "per_km"), (1, 4, "other"), (2, 2, "per_km"), (2, 3, None), (3, 1, "per_km")]
+    paid = {"txn_type": "order", "status": "success", "service": "bike"}
+    data_dir = warehouse(
+        order_facts=[
+            {"entity_id": entity, "city": city, "day": f"2025-02-{day:02}", "order_type": "app"}
+            for entity, city, day in rides
+        ],
+        ledger_txns=[
+            {"entity_id": entity, "day": f"2025-02-{day:02}", "pay_model": model, **paid}
+            for entity, day, model in payments
+        ],
+        cohort_lists=[listed("a_subs", 1), listed("a_subs", 1), listed("a_subs", 3, "2025-01-17")],
+    )
+    eligible = design.eligible_by_latest_pay_model(spark, data_dir, out_dir=out_dir)
+    assert rows_of(eligible.drop("last_txn_day")) == [
+        (1, None, 1, 1, True),
+        (1, "north", 2, 2, True),
+        (3, "north", 1, 2, False),
+    ]
+    exported = read_text_table(out_dir / "eligible", ",")
+    assert sorted(row["last_txn_day"] for row in exported) == ["2025-02-01", *["2025-02-03"] * 2]
+
+
+def test_every_member_appears_with_the_audiences_that_reach_it(spark, warehouse, out_dir):
+    arms = [(1, "test", "North"), (1, "test", "NORTH"), (2, "test", None), (3, "control", "North")]
+    lists = [listed("exp_plan_choice", entity, arm=arm, city=city) for entity, arm, city in arms]
+    lists += [listed("subs_a", 1, "2025-01-10"), *[listed("b_subs", 1)] * 2, listed("subs_a", 3)]
+    lists += [listed("subs_a", 2, "2025-01-09"), listed("SUBS", 2)]
+    data_dir = warehouse(cohort_lists=lists)
+    overlap = design.experiment_audience_overlap(spark, data_dir, out_dir=out_dir)
+    assert rows_of(overlap.drop("audience_day")) == [
+        (1, "north", "b_subs"),
+        (1, "north", "subs_a"),
+        (2, None, None),
+    ]
+    assert len(read_text_table(out_dir / "overlap", ",")) == 3
+    assert read_text_table(out_dir / "summary") == [{"members": "2", "in_any_audience": "1"}]
+
+
+def test_a_leak_may_pass_through_an_outsider_or_be_one_account(spark, warehouse):
+    profiles = [(1, "p", None), (2, "p", "d"), (3, "", "d"), (4, "", None), (5, "d", None)]
+    arms = [(1, "test"), (1, "test"), (3, "control"), (5, "control")]
+    arms += [(entity, arm) for entity in (4, 9) for arm in ("test", "control")]
+    data_dir = warehouse(
+        entity_profile=[dict(zip(("entity_id", "contact", "device"), row)) for row in profiles],
+        cohort_lists=[listed("exp", entity, arm=arm) for entity, arm in arms],
+    )
+    leaks = design.linked_account_leakage(spark, data_dir)
+    assert rows_of(leaks) == [("exp", 1, 3, 1, 1), ("exp", 4, 1, 1, 1)]
+
+
+def test_a_total_on_an_edge_takes_the_lower_bucket(spark, warehouse):
+    lines = [
+        {"entity_id": n, "rides": 1, "login_hours": n // 7} for n in range(1, 8) for _ in range(n)
+    ]
+    buckets = rows_of(design.quantile_buckets(spark, warehouse(earnings_daily=lines)))
+    found = {name: [row[3:] for row in buckets if row[1] == name] for _, name, *_ in buckets}
+    assert found["rides"] == [(0, 0), (0, 0), (0, 1), (1, 1), (1, 2), (2, 3), (2, 3)]
+    assert found["login_hours"] == [(0, 0)] * 7
+    assert found["order_earnings"] == [(None, None)] * 7
+
+
+def test_a_stopped_design_for_cabs_is_finished_by_a_rerun(spark, warehouse, out_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    entities = [{"entity_id": entity} for entity in range(6)]
+    run = {"run_date": "2025-01-12", "performance": "mid"}
+    data_dir = warehouse(
+        earnings_daily=[entity | {"rides": 1, "order_earnings": 1} for entity in entities],
+        segment_snapshots=[entity | run | {"service": "cab"} for entity in entities[:4]],
+    )
+    options = {"service": "cab", "out_dir": out_dir}
+    job = partial(design.design_quartile_experiment, spark, data_dir, **options)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("cohortlab.plans.design.experiments.stratum_balance", stop)
+        job()
+    finished = job()
+    assert_delivered(finished, out_dir)
+    assert rows_of(finished, "entity_id") == [(0,), (1,), (2,), (3,)]
+    with pytest.raises(FileExistsError, match="another run"):
+        job(control_fraction=1)

@@ -10,9 +10,11 @@ from cohortlab.catalog import expected_sql
 from cohortlab.plans import mart
 from cohortlab.plans.mart.loads import AppActivity, SubscriptionSnapshot
 from cohortlab.plans.mart.metrics import merge_metrics
+from cohortlab.plans.mart.segments import SegmentHistory
 from cohortlab.sources.schemas import SchemaError
 from cohortlab.sources.warehouse import Warehouse
 from tests.checks import data_files, rows_of, run_sql
+from tests.warehouses import write_tables
 
 BIKE = {"service_id": 1, "city": "North", "category": "Bike", "active": True}
 
@@ -217,17 +219,27 @@ def test_late_events_correct_their_day_and_no_other(spark, warehouse, out_dir):
 
 
 def test_a_load_counts_once_even_after_a_stop(spark, warehouse, out_dir, stop_before_commit):
-    events = Warehouse(spark, warehouse(app_events=[opened("2025-02-01")])).table("app_events")
+    opens = [opened("2025-02-01"), opened("2025-02-01", loaded_day="2025-02-03")]
+    events = Warehouse(spark, warehouse(app_events=opens)).table("app_events")
+    first, second = events.where("loaded_day = day"), events.where("loaded_day > day")
     activity = AppActivity(spark, str(out_dir))
-    activity.apply("first", events)
+    activity.apply(first)
     with stop_before_commit():
-        activity.apply("second", events)
+        activity.apply(second)
     assert rows_of(activity.read(), "opens") == [(1,)]
-    for load_id in ("second", "first", "second"):
-        activity.apply(load_id, events)
+    for load in (second, first, second):
+        activity.apply(load)
     assert rows_of(activity.read(), "opens") == [(2,)]
 
 
+def test_rows_of_an_arrival_day_that_was_taken_before_still_count(spark, warehouse, out_dir):
+    data_dir = warehouse(app_events=[opened("2025-02-01"), opened("2025-02-02")])
+    mart.app_activity_late_refresh(spark, data_dir, out_dir=out_dir)
+    warehouse(app_events=[opened("2025-02-01", loaded_day="2025-02-02"), opened("2025-02-01")])
+    table = mart.app_activity_late_refresh(spark, data_dir, out_dir=out_dir)
+    assert rows_of(table, "opens", "last_loaded_day") == [(n, date(2025, 2, 2)) for n in (1, 3)]
+
+
 def test_only_higher_revisions_replace_a_row(spark, warehouse, out_dir, stop_before_commit):
     revisions = [(1, 3, "2025-01-31"), (2, 5, "2025-01-31"), (3, None, "2025-02-01")]
     rows = [{"subscription_id": 7, "revision": r, "amount": a, "day": d} for r, a, d in revisions]
@@ -260,3 +272,100 @@ def test_the_snapshot_is_kept_between_runs_over_different_days(spark, warehouse,
             spark, data_dir, cuts=[], updated=(day, day), out_dir=out_dir
         )
         assert table.count() == held
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (mart.daily_activity_panel, "panel"),
+        (mart.daily_feature_mart, "mart"),
+        (mart.metric_tables_merge, "merged"),
+        (mart.service_plan_metric_tables, "merged"),
+    ],
+)
+def test_a_withdrawn_day_vanishes_on_a_rerun(spark, tmp_path, out_dir, job, table):
+    for days in (["2025-02-01", "2025-02-02", "2025-02-03"], ["2025-02-03"]):
+        data_dir = write_tables(
+            tmp_path / days[0],
+            entity_profile=[{"activated": "2025-01-01"}],
+            app_events=[opened(day, kind=k) for day in days for k in ("app_open", "plan_viewed")],
+        )
+        result = job(spark, data_dir, start=min(days[0], "2025-02-02"), out_dir=out_dir)
+    assert rows_of(result, "day") == [(date(2025, 2, 3),)]
+    stored = spark.read.parquet(str(out_dir / table))
+    assert rows_of(stored, "day") == [(date(2025, 2, 1),), (date(2025, 2, 3),)]
+
+
+def test_a_merge_of_one_day_leaves_the_stored_metrics_of_others(spark, warehouse, out_dir):
+    data_dir = warehouse(app_events=[opened("2025-02-01"), opened("2025-02-02")])
+    mart.metric_tables_merge(spark, data_dir, out_dir=out_dir)
+    warehouse(app_events=[opened("2025-02-01"), opened("2025-02-02")])
+    mart.metric_tables_merge(spark, data_dir, start="2025-02-02", end="2025-02-02", out_dir=out_dir)
+    stored = spark.read.parquet(str(out_dir / "metrics"))
+    assert rows_of(stored, "metric", "time_value", "value") == [
+        ("app_open", "2025-02-01-00-00", 1),
+        ("app_open", "2025-02-02-00-00", 2),
+    ]
+
+
+def test_published_levels_keep_equal_totals_when_orders_are_withdrawn(spark, tmp_path, out_dir):
+    for days in (["2025-01-31", "2025-02-03", "2025-02-04"], ["2025-02-04"]):
+        data_dir = write_tables(tmp_path / days[0], order_facts=[{"day": day} for day in days])
+        published = mart.metric_table_publish(spark, data_dir, out_dir=out_dir)
+    totals = published.where("hierarchy = 'NA'").groupBy("time_level").sum("orders")
+    assert rows_of(totals) == [("daily", 1), ("monthly", 1), ("weekly", 1)]
+
+
+def test_service_metrics_are_null_only_where_their_table_lacks_the_key(spark, warehouse):
+    rental = {**BIKE, "service_id": 2, "category": "rental", "service_level": "Hourly"}
+    sent = {"event_type": "offered", "order_id": "a", "service_id": 1, "city": "NORTH"}
+    ride = {"order_id": "a", "service_id": 1, "city": "north"}
+    data_dir = warehouse(
+        service_dim=[BIKE, BIKE, rental, {**BIKE, "service_id": 3, "active": False}],
+        dispatch_events=[
+            *[sent] * 2,
+            sent | {"event_type": "auto_accepted"},
+            sent | {"order_id": None},
+        ],
+        order_facts=[ride, ride, *({"service_id": n, "city": "South"} for n in (2, 3))],
+        app_events=[
+            opened("2025-02-10", kind="plan_confirmed", props={"plan": "Per_KM"}),
+            opened("2025-02-10", kind="plan_confirmed"),
+            opened("2025-02-10", kind="screen_visit"),
+            opened("2025-02-11", kind="screen_visit"),
+        ],
+    )
+    merged = mart.service_plan_metric_tables(spark, data_dir)
+    work = ("city", "offers_bike", "accepts_bike", "orders_bike", "service_levels")
+    assert rows_of(merged, *work, "confirmations", "confirmed_per_km", "screen_visited") == [
+        (None, None, None, None, None, None, None, True),
+        ("north", 2, 1, 1, [], 2, 1, True),
+        ("south", None, None, 0, ["Hourly"], None, None, True),
+    ]
+
+
+def test_a_back_dated_run_corrects_versions(spark, warehouse, out_dir, stop_before_commit):
+    labels = {5: (None, "a", "a"), 7: (None, "b"), 12: (None, "a", "a"), 19: (None, "a")}
+    rows = [
+        {"entity_id": entity, "run_date": f"2025-01-{day:02}", "performance": label}
+        for day, own in labels.items()
+        for entity, label in enumerate(own, 1)
+    ]
+    runs = Warehouse(spark, warehouse(segment_snapshots=rows * 2)).table("segment_snapshots")
+    history, tuesday = SegmentHistory(spark, str(out_dir)), runs.run_date == "2025-01-07"
+    history.apply(runs.where(~tuesday))
+    with stop_before_commit():
+        history.apply(runs)
+    for entity in (2, 1, 2):
+        history.apply(runs.where(tuesday & (runs.entity_id == entity)))
+    versions = history.read().selectExpr("entity_id", "day(valid_from)", "day(valid_to)", "runs")
+    assert rows_of(versions) == [
+        (1, 5, None, 4),
+        (2, 5, 7, 1),
+        (2, 7, 12, 1),
+        (2, 12, None, 2),
+        (3, 5, 7, 1),
+        (3, 12, 19, 1),
+    ]
+    that_day = history.read(on="2025-01-07")
+    assert rows_of(that_day, "entity_id", "performance") == [(1, None), (2, "b")]

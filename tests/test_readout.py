@@ -58,10 +58,14 @@ def test_a_study_reads_a_stored_panel_instead_of_the_logs(spark, warehouse, out_
         app_events=[event("plan_confirmed"), event("app_open", 1)],
     )
     mart.daily_activity_panel(spark, data_dir, out_dir=out_dir)
-    warehouse(app_events=[event("app_open", 2)])
+    warehouse(app_events=[event("app_open", 0)])
     study = readout.event_study_from_panel(spark, data_dir, panel_path=str(out_dir / "panel"))
     assert rows_of(study, "period", "opened_days") == [("post", 1.0)]
 
+    warehouse(app_events=[event("app_open", 2), event("app_open", 30)])
+    with pytest.raises(ValueError, match=f"lacks 12 days from {on(2)} to {on(13)}"):
+        readout.event_study_from_panel(spark, data_dir, panel_path=str(out_dir / "panel"))
+
 
 def test_the_pre_period_mirrors_the_time_since_adoption(spark, warehouse, out_dir):
     data_dir = warehouse(
@@ -150,7 +154,8 @@ def test_the_summary_is_written_on_its_side(spark, one_buyer, out_dir):
     readout.adoption_summary(spark, one_buyer, out_dir=out_dir)
     report = read_text_table(out_dir / "report")
     assert [row["measure"] for row in report[:3]] == ["base", "visited", "purchased"]
-    assert (report[2]["test / north / new"], report[2]["test / south / new"]) == ("1.0", "0.0")
+    purchased = {(row["arm"], row["city"]): row["new"] for row in report[2::7]}
+    assert (purchased["test", "north"], purchased["test", "south"]) == ("1.0", "0.0")
 
 
 def test_adopters_are_listed_with_their_segments(spark, one_buyer, out_dir):
@@ -216,3 +221,149 @@ def test_order_intensity_takes_periods_and_a_status(spark, warehouse):
         spark, data_dir, pre=(on(-1), on(-1)), post=(on(0), on(0)), status="cancelled"
     )
     assert rows_of(intensity, "arm", "period") == [("control", "post"), ("test", "post")]
+
+
+def member(entity_id: int, arm: str = "test", offset: int = -5, **more) -> dict:
+    uploaded = {"list_name": "exp_plan_choice", "day": on(offset), "city": "NORTH"}
+    return {**uploaded, "entity_id": entity_id, "arm": arm, **more}
+
+
+def payment(entity_id: int, offset: int) -> dict:
+    paid = {"txn_type": "subscription_purchase", "owner_type": "Driver"}
+    return {"entity_id": entity_id, "day": on(offset), **paid}
+
+
+@pytest.mark.parametrize(
+    ("anchor", "expected"),
+    [
+        ("first_purchase", [("test", "north", "post", 1, 6), ("test", "north", "pre", 1, 9)]),
+        ("latest_plan", [("north", "post", 1, 3), ("north", "pre", 1, 12)]),
+        ("never_switched", [(None, "post", 1, 5), (None, "pre", 1, 10)]),
+        (
+            "city_launch",
+            [
+                (arm, "north", *period)
+                for arm in ("control", "test")
+                for period in [("post", 1, 13), ("pre", 1, 2)]
+            ],
+        ),
+    ],
+)
+def test_each_kind_of_day_zero_on_the_logs_and_on_the_panel(spark, warehouse, anchor, expected):
+    choices = [(1, 0, "commission"), (1, 5, "Per_KM"), (3, 3, None), (3, 4, "per_km"), (3, 6, None)]
+    data_dir = warehouse(
+        app_events=[
+            *(event("plan_confirmed", day, entity, plan=plan) for entity, day, plan in choices),
+            *(event("app_open", day, entity) for day in range(-7, 8) for entity in (1, 2, 3, 3)),
+        ],
+        cohort_lists=[member(1), member(1, offset=2), member(2, "control", -7), member(3, None)],
+        ledger_txns=[payment(1, -1), payment(1, 2), payment(1, 4), payment(2, 26)],
+        entity_profile=[{"entity_id": entity, "activated": on(-90)} for entity in (1, 2, 3)],
+    )
+    on_logs = getattr(readout, f"event_study_{anchor}")(spark, data_dir)
+    on_panel = readout.event_study_from_panel(spark, data_dir, anchor=anchor)
+    columns = on_logs.columns[: on_logs.columns.index("opened_days") + 1]
+    assert rows_of(on_logs, *columns) == rows_of(on_panel, *columns) == expected
+    assert "earnings" in on_panel.columns
+
+
+def test_the_daily_profile_has_every_offset_and_divides_by_those_observed(spark, warehouse):
+    events = [event("plan_confirmed"), event("plan_confirmed", 2, 2), *[event("app_open", 1)] * 2]
+    data_dir = warehouse(app_events=events, order_facts=[{"day": on(1)}] * 3)
+    profile = rows_of(readout.event_study_daily_profile(spark, data_dir))
+    assert [row[0] for row in profile] == list(range(-14, 14))
+    assert profile[11:17] == [
+        (-3, None, None, None, None, 0),
+        (-2, 0, 0, 0, 0, 1),
+        (-1, 0, 0, 0, 0, 1),
+        (0, 0, 0, 0, 0, 2),
+        (1, 1, 1, 3, 0, 1),
+        (2, 0, 0, 0, 0, 1),
+    ]
+
+
+def test_an_adopters_own_totals_count_only_app_open_days(spark, warehouse):
+    line = {"gross": 10, "take": 2, "total_incentives": 1, "tax": 1, "spread_plan_fee": 1}
+    data_dir = warehouse(
+        app_events=[
+            event("plan_confirmed"),
+            *(event("app_open", offset) for offset in (-15, -14, 0, 13, 14)),
+        ],
+        order_facts=[*[{"order_id": "a", "day": on(13)}] * 2, {"day": on(0), "is_fraud": True}],
+        earnings_daily=[{**line, "day": on(n)} for n in (0, 0, 1)] + [{"day": on(-14), "gross": 9}],
+    )
+    totals = readout.event_study_per_entity(spark, data_dir)
+    assert rows_of(totals) == [(1, "post", ANCHOR, 2, 1, 1, 14), (1, "pre", ANCHOR, 1, 0, 0, 0)]
+
+
+def test_an_adoption_day_needs_more_than_ten_active_entities(spark, warehouse):
+    adopted = {entity: -6 if entity < 12 else -7 for entity in range(22)}
+    orders = [{"entity_id": entity, "day": on(4)} for entity in range(1, 22)]
+    earning = {"day": on(-17), "txn_type": "order", "service": "bike"}
+    data_dir = warehouse(
+        app_events=[event("plan_confirmed", offset, entity) for entity, offset in adopted.items()],
+        order_facts=[*orders, *[{"order_id": "a", "day": on(-17)}] * 2, {"day": on(-18)}],
+        ledger_txns=[earning | {"amount": 22}, earning],
+    )
+    lift = readout.mirrored_lift_by_adoption_day(spark, data_dir)
+    columns = ("anchor_day", "entities", "orders_pre", "orders_post", "earnings_change")
+    assert rows_of(lift, *columns) == [(date(2025, 2, 14), 11, 1 / 11, 1, -2)]
+
+
+def test_adoption_by_source_segment_and_plan_for_cabs(spark, warehouse, out_dir, settings):
+    settings({"spark.sql.pivotMaxValues": "1"})
+    sources = [(1, 0, "banner"), (1, 1, None), (2, 0, "plan_page"), (3, 0, "menu")]
+    data_dir = warehouse(
+        cohort_lists=[*(member(n, performance="low") for n in (1, 1, 2, 3)), member(1), member(4)],
+        segment_snapshots=[{"entity_id": n, "run_date": on(0), "service": "cab"} for n in (1, 2)],
+        ledger_txns=[*(payment(entity, 0) for entity in (1, 2, 3)), payment(4, -15)],
+        app_events=[
+            *(
+                event("screen_visit", 0, entity, second, screen="pay_a", mode="solo", source=source)
+                for entity, second, source in sources
+            ),
+            event("plan_confirmed", 32, 4, plan="Per_KM"),
+            event("plan_confirmed", 33, 4, plan="late"),
+        ],
+    )
+    breakdown = readout.adoption_breakdown(spark, data_dir, service="cab")
+    assert rows_of(breakdown.drop("arm", "city")) == [
+        (False, "consistency", None, 1),
+        (False, "performance", None, 1),
+        (False, "performance", "low", 1),
+        (False, "source", None, 1),
+        (True, "plan", "per_km", 1),
+    ]
+    cells = readout.adopters_by_segment(spark, data_dir, service="cab")
+    assert rows_of(cells, "bought_before", "performance", "base", "adopters") == [
+        (False, None, 1, 1),
+        (False, "low", 3, 2),
+        (True, None, 1, 1),
+    ]
+    readout.adoption_summary(spark, data_dir, out_dir=out_dir)
+    assert [list(row.values()) for row in read_text_table(out_dir / "report")][:2] == [
+        ["north", "test", "base", "3.0", "1.0"],
+        ["north", "test", "visited", "0.0", "0.0"],
+    ]
+
+
+def test_migration_shows_arrivals_departures_and_labels_off_the_scale(spark, warehouse):
+    before, after = "2025-01-07", "2025-02-25"
+    labels = [(1, before, "low"), (1, before, "low"), (1, after, "top"), (2, before, "low")]
+    labels += [(3, after, None), (4, before, "Low"), (4, after, "mid"), (5, "2025-02-02", "mid")]
+    rows = [dict(zip(("entity_id", "run_date", "performance"), row)) for row in labels]
+    assert rows_of(readout.segment_migration(spark, warehouse(segment_snapshots=rows))) == [
+        ("absent", 0, 0, 0, 0, 1, 0, 1, 0.25),
+        ("low", 0, 0, 0, 1, 0, 1, 2, 0.5),
+        ("other", 0, 1, 0, 0, 0, 0, 1, 0.25),
+    ]
+
+
+def test_a_trend_for_chosen_cities_and_one_service(spark, warehouse):
+    lines = [{"city": "North", "rides": 2}, {"city": "South", "rides": 9}, {"rides": 5}]
+    labels = {"bike": "top", "cab": "low"}
+    runs = [{"run_date": "2025-02-16", "service": s, "performance": p} for s, p in labels.items()]
+    data_dir = warehouse(earnings_daily=lines, segment_snapshots=runs)
+    trend = readout.segment_trend_weekly(spark, data_dir, cities=["NORTH"], service="cab")
+    found = rows_of(trend, "city", "performance", "rides_per_day")
+    assert found == [(None, "low", 2), ("north", "low", 2)]

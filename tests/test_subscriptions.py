@@ -84,3 +84,48 @@ def test_a_revision_can_move_a_purchase_into_or_out_of_a_range(spark, warehouse)
     ]
     paths = subscriptions.purchase_paths(spark, warehouse(subscriptions=log), start="2025-02-01")
     assert rows_of(paths, "price_path") == [("1",)]
+
+
+def test_retention_counts_unfinished_stays_while_they_last(spark, warehouse):
+    choices = [(1, 1, "A"), (1, 2, "a"), (1, 3, None), (1, 4, "b"), (1, 4, "a"), (2, 7, "a")]
+    events = [
+        {"kind": "plan_confirmed", "entity_id": entity, "day": f"2025-02-0{day}"}
+        | {"event_id": number, "props": {"plan": plan}}
+        for number, (entity, day, plan) in enumerate(choices)
+    ]
+    data_dir = warehouse(app_events=[*events, *events, {"kind": "app_open", "entity_id": None}])
+    assert rows_of(subscriptions.plan_retention_curves(spark, data_dir)) == [
+        ("a", 3, 3, 1, 1, pytest.approx(2 / 3)),
+        ("a", 6, 1, 0, 1, pytest.approx(2 / 3)),
+        ("b", 0, 1, 1, 0, 0),
+    ]
+
+
+def test_reconciliation_names_who_disagrees_with_the_plan_log(spark, warehouse, out_dir):
+    entries = [(1, "purchase", -3), (1, "purchase", -5), (1, "refund", 5), (3, "purchase", None)]
+    settled = {"owner_type": "Driver", "status": "success"}
+    data_dir = warehouse(
+        subscriptions=[
+            *[{"subscription_id": 1, "amount": 3}] * 2,
+            *({"subscription_id": 2, "revision": r, "amount": a} for r, a in ((1, 5), (2, 0))),
+            *({"entity_id": entity, "amount": 4} for entity in (2, 4)),
+        ],
+        ledger_txns=[
+            {"entity_id": entity, "txn_type": f"subscription_{kind}", "amount": amount, **settled}
+            for entity, kind, amount in entries
+        ]
+        + [{**settled, "entity_id": 2, "txn_type": "subscription_purchase", "status": "failed"}],
+        earnings_daily=[
+            {"entity_id": entity, "plan_purchase_amount": amount}
+            for entity, amount in [(1, 1.5), (1, 1.5), (2, 4), (3, 1), (5, 0), (6, None)]
+        ],
+    )
+    compared = subscriptions.purchase_reconciliation(spark, data_dir, out_dir=out_dir)
+    assert rows_of(compared.drop("day")) == [
+        (1, 1, 3, 2, 8, 5, 3, 0, 0, "ok"),
+        (2, 1, 4, 0, 0, 0, 4, -4, 0, "wallet"),
+        (3, 0, 0, 1, 0, 0, 1, 0, 1, "finance"),
+        (4, 1, 4, 0, 0, 0, 0, -4, -4, "both"),
+    ]
+    exported = read_text_table(out_dir / "disagreements", ",")
+    assert sorted(row["entity_id"] for row in exported) == ["2", "3", "4"]

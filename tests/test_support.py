@@ -60,3 +60,52 @@ def test_the_overall_contact_rate_covers_days_without_calls(spark, warehouse, ou
         ["2025-02-10", "1", "1", "100.0"],
         ["", "1", "2", "50.0"],
     ]
+
+
+def step(kind: str, entity_id: int | None = 1, city: str | None = "North", day: int = 10, **props):
+    where = {"city": city, "day": f"2025-02-{day:02}"}
+    return {"kind": kind, "entity_id": entity_id, "props": props, **where}
+
+
+def test_help_clicks_count_again_within_both_ends_of_each_period(spark, warehouse):
+    faq = {"service": "BIKE", "source": "Faq"}
+    counted = [step("help_click", day=day, **faq) for day in (5, 5, 6, 24, 24)]
+    others = [step("help_click", day=25, **faq), step("help_click", None, **faq)]
+    data_dir = warehouse(app_events=[*counted, *others, step("help_click")])
+    assert rows_of(support.help_clicks_pre_post(spark, data_dir)) == [(2, 3)]
+
+
+def test_stage_counts_need_a_start_and_leave_empty_stages_null(spark, warehouse):
+    start, logged_out = step("bot_start", context="plans"), step("bot_start", None, context="plans")
+    ratings = [step("bot_rating", day=day, context="plans") for day in (10, 11)]
+    events = [start, start, logged_out, *ratings, step("bot_escalation", context="Plans")]
+    counts = support.support_stage_counts(spark, warehouse(app_events=events))
+    assert rows_of(counts, "starts", "ratings", "escalations") == [(3, 1, None)]
+
+
+def test_ratings_count_only_for_those_who_started_in_the_same_group(spark, warehouse):
+    group = {"service": "Bike", "context": "plans"}
+    events = [
+        *[step("bot_start", **group)] * 2,
+        *(step("bot_rating", day=11, csat=csat, **group) for csat in ("satisfied", "", None)),
+        step("bot_rating", 2, csat="satisfied", **group),
+        *(step(kind, city=None, **group) for kind in ("bot_start", "bot_rating")),
+        step("bot_start", service="bike", context=""),
+    ]
+    assert rows_of(support.satisfaction_by_city_service(spark, warehouse(app_events=events))) == [
+        (None, "bike", "plans", 1, 1, None, None, None, None),
+        ("north", "bike", "plans", 1, 2, 3, 1, 0, 1),
+    ]
+
+
+def test_channels_are_null_for_the_kinds_of_event_that_a_city_lacks(spark, warehouse):
+    events = [
+        *(step("bot_start", city=city) for city in ("North", "NORTH", None)),
+        *(step("call_request", city=city) for city in ("North", "South")),
+        *[step("bot_escalation", csat="not_satisfied")] * 2,
+        step("bot_escalation", 2, csat=""),
+        step("bot_escalation", 2),
+        step("bot_rating", None, csat="satisfied"),
+    ]
+    channels = support.support_channels_by_city(spark, warehouse(app_events=events))
+    assert rows_of(channels) == [("north", 2, None, None, None, None, 1, 4, 2, 0, 2, 1)]

@@ -6,11 +6,12 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from cohortlab.catalog import JOBS, Job
 from cohortlab.periods import DayRange
 from cohortlab.session import build_session
+from cohortlab.sources.workspace import Scratch
 
 
 def job_options(job: Job) -> dict[str, object]:
@@ -30,14 +31,14 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortlab", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it is for")
     describe = commands.add_parser("describe", help="show a job's description and options")
     run = commands.add_parser("run", help="run a job")
     for command in (describe, run):
-        command.add_argument("job", choices=JOBS, metavar="job")
+        command.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("data_dir", help="folder of the tables, or catalog:<namespace>")
     run.add_argument("options", nargs="*", type=_option, metavar="name=value")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -46,34 +47,35 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(args: argparse.Namespace) -> None:
+def _run(job: Job, args: argparse.Namespace) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(args.job, args.master)
-    result = JOBS[args.job](spark, args.data_dir, **dict(args.options))
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.show, truncate=False)
+    with Scratch():
+        result = job(spark, args.data_dir, **dict(args.options))
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.show, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Carry out one command."""
-    parser = _parser()
+    parser = _parser(jobs)
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
         return
-    options = job_options(JOBS[args.job])
+    options = job_options(jobs[args.job])
     if args.command == "describe":
-        print(inspect.getdoc(JOBS[args.job]), "\nOptions:", sep="\n")
+        print(inspect.getdoc(jobs[args.job]), "\nOptions:", sep="\n")
         for name, default in options.items():
             print(f"  {name}={json.dumps(default, default=_plain, ensure_ascii=False)}")
     elif unknown := dict(args.options).keys() - options.keys():
         parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
     else:
-        _run(args)
+        _run(jobs[args.job], args)
 
 
 def _plain(value: object) -> object:

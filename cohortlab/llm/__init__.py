@@ -16,9 +16,9 @@ Documents are rows with an integer ``doc_id`` and a ``text``. Nothing else in th
 this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import cohortlab
+
 # Task code travels with each job, so executors need only the third-party packages installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(cohortlab)

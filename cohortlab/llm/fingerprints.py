@@ -47,6 +47,7 @@ def fingerprint(text: ColumnOrName = "text", *, min_bytes: int = 8) -> Column:
     """128 bytes that sample the ``phrase_signatures`` of a whole text.
 
     They depend on the text alone, so equal texts get equal bytes. Null and empty texts get zeros.
+    No other column or row is read, so repeated rows and empty tables need no care.
     """
     return text_column(partial(_sketches, min_bytes=min_bytes), "binary", text)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import ColumnOrName
 from cohortlab.llm.arrays import bounds_of, changes
-from cohortlab.llm.texts import BLOCK_BYTES, struct_array, text_column, text_rows
+from cohortlab.llm.texts import LARGE_BLOCK, struct_array, text_column, text_rows
 
 UNDETERMINED = "und"
 
@@ -71,11 +71,12 @@ def learn_languages(docs: DataFrame, *, label: str = "lang", size: int = 1_000)
     """Build a profile of ``size`` n-grams for each ``label``, from all texts that carry it.
 
     Rows with a null label or without a letter teach nothing, repeated rows count again, and other
-    columns are ignored. More than ``MAX_LANGUAGES`` labels raise ``ValueError``.
+    columns are ignored. An empty table gives a model of no language. More than ``MAX_LANGUAGES``
+    labels raise ``ValueError``.
     """
     labelled = docs.select("text", F.col(label).cast("string").alias("language")).dropna()
     schema = "language string, gram long, count long"
-    counts = text_rows(_count_by_language, schema, labelled, "language", block_bytes=4 * BLOCK_BYTES)
+    counts = text_rows(_count_by_language, schema, labelled, "language", block_bytes=LARGE_BLOCK)
     padding = [F.col("gram") % (1 << bits) != 0 for bits in (_POINT_BITS, 2 * _POINT_BITS)]
     by_count = Window.partitionBy("language").orderBy(F.desc("count"), *padding, "gram")
     profiles = (

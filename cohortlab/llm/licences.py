@@ -42,7 +42,8 @@ def scan_licences(
     weighted by rarity, that stand in place. It needs all key phrases, two of the template's
     ``rare_words`` and ``min_score``, so every exact occurrence is found. Case and punctuation do
     not matter. A null or empty text has no words and no matches. Every row is scanned, also if its
-    id is null or repeated; other columns are ignored.
+    id is null or repeated, and to its end however long. Other columns are ignored, and an empty
+    table gives an empty one. Matches with the same start come in the order of their templates.
     """
     wordings = [_words_of(template.text) for template in templates]
     if rare_words < 2 or not wordings or min(map(len, wordings)) < 2:

@@ -6,7 +6,8 @@ Of all sampling rates that give each source its target of words, entropy balanci
 moves further from rate 1 than a short one, because it moves more words. The tilts minimise a
 convex dual whose Hessian is diagonal, so one Newton step for all sources is one aggregation.
 
-Sources stay in tables throughout, so there may be any number of them.
+Sources stay in tables throughout, so there may be any number of them. The steps work on one row
+per source and document size, so even a source with most of the corpus weighs little in them.
 """
 
 from __future__ import annotations
@@ -58,7 +59,8 @@ def mix_sources(
     The result has ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``rate``
     and ``copies`` for every row, also if its id is null or repeated. Null is a source like any
     other. A text that is null or has no word, or whose source has no positive weight, gets no copy.
-    Ties are broken by a hash of the id, so reruns agree. Other columns are ignored.
+    Ties are broken by a hash of the id, so reruns agree. Texts of any length are counted and taken
+    whole, other columns are ignored, and an empty table gives an empty one.
     """
     if budget < 0 or max_copies < 1:
         raise ValueError("budget must not be negative, and max_copies must be at least 1")
@@ -66,7 +68,8 @@ def mix_sources(
     # Inside a struct, a null source equals itself in joins.
     key = F.struct("source").alias("key")
     with Scratch() as scratch:
-        sized = materialize(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")))
+        source = F.col("source").cast("string")
+        sized = materialize(docs.select("doc_id", source, size.alias("size")))
         cells = materialize(sized.groupBy(key, "size").agg(F.count("*").alias("documents")))
         sources = cells.groupBy("key").agg(
             F.sum(F.col("size") * F.col("documents")).alias("source_size"),

@@ -52,15 +52,16 @@ def nearest_neighbours(
     ``sample_rows``. A task holds about twice ``cell_rows`` vectors and as many queries at most.
 
     Rows take no part if the id is null, or if the vector is null, zero, not of the commonest length
-    or has a null or non-finite component. An id that comes more than once counts once.
+    or has a null or non-finite component. An id that comes more than once counts once, with its
+    least vector. With fewer than ``k`` candidates all come back, and from an empty table none.
     """
     if min(k, projections, cell_rows) < 1 or not 0 < confidence < 1:
         raise ValueError("k, projections and cell_rows must be positive, confidence within (0, 1)")
     with Scratch() as scratch:
-        usable = materialize(_usable(vectors))
-        lengths = usable.groupBy(F.size("embedding").alias("width")).count()
+        stored = materialize(_usable(vectors))
+        lengths = stored.groupBy(F.size("embedding").alias("width")).count()
         width, rows = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
-        usable = usable.where(F.size("embedding") == width)
+        usable = stored.where(F.size("embedding") == width)
 
         directions = np.random.default_rng(seed).standard_normal((width, projections))
         depth = min(((rows - 1) // cell_rows).bit_length(), (sample_rows // 32).bit_length())
@@ -69,6 +70,7 @@ def nearest_neighbours(
         search = _Search(directions, cells, chi_square_quantile(confidence, projections), k)
 
         indexed = materialize(usable.withColumn("cell", search.home_cell()))
+        scratch.release(stored)
         # A cell that equal vectors crowd is searched in parts.
         parts = _pieces_per_cell(indexed, cells.leaves, 2 * cell_rows)
         own_part = F.pmod(F.hash("vec_id"), parts)

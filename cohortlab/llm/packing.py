@@ -24,7 +24,7 @@ from cohortlab.operators.joins import salt_count
 from cohortlab.operators.ordering import number_rows
 from cohortlab.sources.workspace import materialize
 
-_PLACE_FIELDS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_PLACE_FIELDS = ("length", "first_rank", "end_rank", "each", "first_sequence", "first_offset")
 
 
 def pack_pieces(
@@ -42,7 +42,8 @@ def pack_pieces(
     Pieces have a ``length`` from 1 to ``capacity``; any other, or null, raises ``ValueError``. Each
     row is packed, repeated ones too, and reruns agree. Other columns pass through and are shuffled
     once; those with the two new names are replaced. The result never has more sequences than
-    best-fit decreasing over all pieces would.
+    best-fit decreasing over all pieces would; an empty table has none. Pieces of equal length take
+    their places in the order of a hash.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
@@ -56,20 +57,19 @@ def pack_pieces(
     draw = F.xxhash64("piece", F.lit(seed))
     rows = rows.withColumns({"draw": draw, "lot": F.pmod(draw, F.lit(salt_count(rows)))})
     ranked = number_rows(rows, ["length"], ["lot", "draw"], F.col("lot"), "rank")
-    step = F.col("rank") - F.col("first_rank")
     return (
         ranked.join(F.broadcast(_places(spark, plan)), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .select(
             "piece.*",
-            F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
-            (F.col("first_offset") + step % F.col("per_sequence") * F.col("length")).alias("offset"),
+            F.expr("first_sequence + (rank - first_rank) div each").alias("sequence_id"),
+            F.expr("first_offset + (rank - first_rank) % each * length").alias("offset"),
         )
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(pieces)
     return sequences.select(

@@ -48,7 +48,7 @@ STATISTICS = (
 
 
 def document_statistics(text: ColumnOrName = "text") -> Column:
-    """The ``STATISTICS`` of a text, as an array. Those of a null or empty text are all 0."""
+    """The ``STATISTICS`` of a whole text, however long. Those of a null or empty one are all 0."""
     return text_column(_statistics, "array<float>", text)
 
 
@@ -60,8 +60,9 @@ def fit_quality_model(
     Both tables are keyed by ``doc_id``; their other columns are ignored. The trees are fitted on at
     most ``max_rows`` labelled documents, drawn by a hash of the id. Rows with a null id or label
     teach nothing, and a document that is listed several times counts once, with its mean label.
+    If nothing is left to learn from, as with an empty table, the model scores every text one half.
     """
-    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.avg(label).alias("label"))
+    known = labels.groupBy("doc_id").agg(F.avg(label).alias("label")).dropna()
     examples = described.select("doc_id", "statistics").join(known, "doc_id").distinct()
     sample = bounded_sample(examples, "doc_id", max_rows).toArrow()
     rows = _as_matrix(sample["statistics"].combine_chunks())
@@ -69,7 +70,10 @@ def fit_quality_model(
 
 
 def quality_score(model: BoostedTrees, statistics: ColumnOrName = "statistics") -> Column:
-    """The chance, from 0 to 1, that a document with these statistics would be labelled 1."""
+    """The chance, from 0 to 1, that a document with these statistics would be labelled 1.
+
+    Every row is scored on its own, so repeated rows and equal texts get equal scores.
+    """
 
     @F.arrow_udf("double")
     def score(rows: pa.Array) -> pa.Array:

@@ -95,13 +95,13 @@ def packed_sequences(
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash in hexadecimal, and the first document of its group of near copies."""
+    """Each document's SimHash in hexadecimal, and the first document among its near copies."""
     groups = near_duplicate_groups(read_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document names the MIT, Apache or GPL licence, and all licences that it matches."""
+    """Where each document names the MIT, Apache or GPL licence, and all licences it matches."""
 
     def labels(matches: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
@@ -133,7 +133,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 8) -> DataFrame:
-    """A shard and slot for each document, such that bytes are even and equal texts lie together."""
+    """A shard and slot for each document, such that bytes are even and equal texts lie together.
+
+    ``law`` names what is balanced. Shards depend on the whole corpus, so a document has no
+    ``grown_shard`` that it would be sure to get if there were one shard more.
+    """
     text = text_bytes("text")
     docs = materialize(
         read_table(spark, data_dir).select(
@@ -146,14 +150,21 @@ def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 8) -> D
     identity = F.struct("size", "text_crc32", "text_hash").alias("identity")
     links = links_by_value(docs.select("doc_id", identity), "identity")
     return assign_shards(docs.drop("text_hash"), links, shards=shards).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each document's fingerprint tells an edited copy from an unrelated document.
 
-    The edit replaces the last quarter of the text by the start of the next document.
+    The edit replaces the last quarter of the text by the start of the next document. A null text
+    counts as empty, a repeated row is followed by its copy, and a lone document by itself.
     """
     docs = read_table(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     paired = _with_next_document(docs.withColumn("own", fingerprint()))
@@ -216,3 +227,20 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), found).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        balanced_shards,
+        edit_fingerprints,
+        language_predictions,
+        licence_scan,
+        nearest_embeddings,
+        packed_sequences,
+        quality_scores,
+        simhash_groups,
+        source_mix,
+        substring_dedup,
+    )
+}

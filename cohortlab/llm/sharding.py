@@ -36,7 +36,9 @@ def links_by_value(docs: DataFrame, column: str) -> DataFrame:
     A group of n documents costs n - 1 links. ``docs`` is read several times, so should be narrow.
     """
     held = docs.select("doc_id", F.col(column).alias("value")).dropna()
-    groups = held.groupBy("value").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("rows"))
+    groups = held.groupBy("value").agg(
+        F.min("doc_id").alias("other_id"), F.count("*").alias("rows")
+    )
     linked = split_join(held, materialize(groups.where("rows > 1")), ["value"], "rows")
     return linked.where("doc_id > other_id").select("doc_id", "other_id")
 
@@ -52,7 +54,8 @@ def assign_shards(
 
     Rows that share an id share a shard. A null size counts as 0. Links count once in whichever
     direction, and not at all with an end that is null or unknown. Reruns agree. Other columns pass
-    through; those with the two new names are replaced.
+    through; those with the two new names are replaced. An empty table gives an empty one, and a
+    document larger than a shard's share is placed whole. Ties are broken by a hash of the id.
     """
     if not 1 <= shards <= MAX_SHARDS or slack < 0:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}, and slack must not be negative")
@@ -89,7 +92,7 @@ def assign_shards(
 
 
 def _level(sizes: Mapping[int, int], lots: int, loads: Sequence[int]) -> tuple[Column, list[int]]:
-    """Give each lot, largest first, to the emptiest shard. Returns their shards and the new loads."""
+    """Each lot's shard and the new loads, after giving lots, largest first, to the emptiest."""
     homes, loads = [0] * lots, list(loads)
     emptiest = sorted((load, shard) for shard, load in enumerate(loads))
     for lot in sorted(sizes, key=lambda lot: (-sizes[lot], lot)):

@@ -54,7 +54,8 @@ def near_duplicate_groups(
     Documents link, directly or through others, where their fingerprints differ in at most
     ``radius`` bits. No link is missed; ``shard_size`` only bounds a tree. Texts without a word link
     like any others. Repeated rows are repeated in the result. A row without an id links nothing
-    and has a null component. Other columns are ignored.
+    and has a null component. Texts of any length are hashed whole, other columns are ignored, and
+    an empty table gives an empty one.
     """
     if not 0 <= radius < 32 or min(shingle_words, shard_size) < 1:
         raise ValueError("radius must be from 0 to 31, shingle_words and shard_size at least 1")
@@ -140,7 +141,7 @@ def _search_forest(rows: pa.Table, radius: int) -> pa.Table:
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each point's least connected point, once ``left`` and ``right`` are connected pair by pair."""
+    """Each point's least connected point, once ``left`` and ``right`` are joined pair by pair."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

@@ -48,7 +48,8 @@ def remove_repeated_passages(docs: DataFrame, *, width: int = 50, name: str = "d
     last, from 0) and the remaining ``text``, whose white space is kept. A text without repeats, a
     null one included, comes back as it is. Repeats within a document do not count, nor do those
     between rows of one id. Rows without an id take no part. Other columns pass through, except one
-    called ``name``, which is replaced.
+    called ``name``, which is replaced. Texts of any length are searched whole, and an empty table
+    gives an empty one.
     """
     if width < 1:
         raise ValueError("width must be at least 1")
@@ -88,7 +89,8 @@ def _suspects(texts: DataFrame, width: int) -> DataFrame:
     """
     schema = "doc_id long, anchor long, wording int"
     with Scratch() as scratch:
-        stretches = materialize(text_rows(partial(_stretches, width=width), schema, texts, "doc_id"))
+        winnow = partial(_stretches, width=width)
+        stretches = materialize(text_rows(winnow, schema, texts, "doc_id"))
         shared = materialize(
             stretches.groupBy("anchor")
             .agg(

@@ -22,7 +22,9 @@ from cohortlab.llm.arrays import bounds_of, changes, owners_of, ranges, span_has
 # Words are parted by the space and by tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The bytes of a block, and of one for work that pools its texts and so gains from having more.
 BLOCK_BYTES = 1 << 18
+LARGE_BLOCK = 1 << 20
 
 # What a row weighs besides its text. It bounds the rows of a block of very short texts.
 _ROW_BYTES = 1 << 8
@@ -64,7 +66,7 @@ def text_rows(
     *others: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Any number of rows per block: ``compute`` is called as in ``text_column`` and gives columns."""
+    """Any number of rows per block: ``compute`` is called as in ``text_column``, for columns."""
 
     def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from cohortlab.llm.arrays import bounds_of, owners_of, ranges
-from cohortlab.llm.texts import BLOCK_BYTES, text_rows
+from cohortlab.llm.texts import LARGE_BLOCK, text_rows
 
 ID_TYPE = np.dtype("<u4")
 
@@ -57,7 +57,7 @@ def token_pieces(
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return text_rows(cut, schema, docs, "doc_id", block_bytes=4 * BLOCK_BYTES)
+    return text_rows(cut, schema, docs, "doc_id", block_bytes=LARGE_BLOCK)
 
 
 def _binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:

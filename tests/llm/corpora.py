@@ -52,6 +52,6 @@ def assert_agrees_with_sql(result: DataFrame, name: str, data_dir: str) -> None:
         columns, expected = stated.columns, sorted(stated.fetchall())
     assert result.columns[: len(columns)] == columns
     assert rows_of(result, *columns) == [
-        tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in row)
+        tuple(pytest.approx(cell, rel=1e-12) if isinstance(cell, float) else cell for cell in row)
         for row in expected
     ]

@@ -33,7 +33,8 @@ def test_a_passage_has_the_same_inner_names_at_any_offset(spark):
     prefixes = ["", "x", prose(7, 1), prose(333, 2)]
     inner = []
     for prefix, phrases in zip(prefixes, signatures(spark, [p + passage + p for p in prefixes])):
-        shifted = [(p.level, p.start - len(prefix.encode()), p.name) for p in phrases if p.level < 5]
+        offset = len(prefix.encode())
+        shifted = [(p.level, p.start - offset, p.name) for p in phrases if p.level < 5]
         inner.append({phrase for phrase in shifted if 1_000 < phrase[1] < 3_000})
     assert all(names == inner[0] for names in inner)
     assert {level for level, _, _ in inner[0]} == {1, 2, 3, 4}

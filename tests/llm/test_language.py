@@ -21,7 +21,9 @@ LESSONS = {
 def plain_profile(text: str | None, size: int) -> list[str]:
     runs = groupby((text or "").lower(), str.isalpha)
     words = [f" {''.join(run)} " for is_letter, run in runs if is_letter]
-    counts = Counter(w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    counts = Counter(
+        word[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) - n + 1)
+    )
     del counts[" "]
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
 
@@ -32,7 +34,7 @@ def plain_identify(text: str | None, size: int, top: int) -> tuple[str, float]:
 
     def distance(name: str) -> int:
         ranks = {gram: rank for rank, gram in enumerate(plain_profile(LESSONS[name], size))}
-        return sum(abs(ranks[gram] - rank) if gram in ranks else size for rank, gram in enumerate(own))
+        return sum(abs(ranks[gram] - at) if gram in ranks else size for at, gram in enumerate(own))
 
     best = min(sorted(LESSONS), key=distance)
     return best, pytest.approx(1 - distance(best) / (size * len(own)))
@@ -73,6 +75,6 @@ def test_held_out_documents_get_their_language(spark, corpus_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 4 == 2) for n, row in found.items())
     lettered = {doc["doc_id"] for doc in docs if any(map(str.isalpha, doc["text"] or ""))}
     assert {n for n, row in found.items() if row.lang_pred != "und"} == lettered
-    known = {doc["doc_id"]: doc["lang"] for doc in docs if doc["lang"] and doc["doc_id"] in lettered}
-    right = [found[n].lang_pred == lang for n, lang in known.items() if found[n].held_out]
+    known = {doc["doc_id"]: doc["lang"] for doc in docs if doc["doc_id"] in lettered}
+    right = [found[n].lang_pred == lang for n, lang in known.items() if lang and found[n].held_out]
     assert sum(right) > 0.95 * len(right)

@@ -36,7 +36,8 @@ def test_odd_long_and_repeated_rows(spark):
     rows += [(None, "mit mit-license")] * 2
     scanned = scan_licences(with_clashes(documents(spark, rows), "words votes matches n_words"))
     found = [(row.n_words, len(row.matches)) for row in scanned.orderBy("doc_id").collect()]
-    assert found == [(3, 1), (3, 1), *[(0, 0)] * 3, (1, 0), (2, 0), (7, 0), (60_000, 30_000), (4, 0)]
+    without_matches = [(words, 0) for words in (0, 0, 0, 1, 2, 7)]
+    assert found == [(3, 1), (3, 1), *without_matches, (60_000, 30_000), (4, 0)]
 
 
 @pytest.mark.parametrize("template", [Template("a", "one"), Template("a", "one two", ("three",))])

@@ -42,7 +42,8 @@ def test_the_walk_gives_every_point_once_and_nearest_first():
 
 def test_recall_over_many_cells_with_a_third_of_the_vectors_equal(spark):
     dice = np.random.default_rng(1)
-    matrix = (dice.normal(size=(900, 24)) + 3 * dice.normal(size=(9, 24)).repeat(100, 0)).astype("f")
+    centres = 3 * dice.normal(size=(9, 24)).repeat(100, axis=0)
+    matrix = (centres + dice.normal(size=centres.shape)).astype(np.float32)
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
     table = embeddings(spark, vectors.items())

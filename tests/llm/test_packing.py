@@ -100,7 +100,8 @@ def test_sequences_hold_exactly_the_tokens_of_their_documents(spark):
     pieces = token_pieces(docs, tokenizer_file(), end_id=2, max_tokens=32)
     packed = pack_pieces(with_clashes(pieces, "offset rank draw lot running"), capacity=32)
     placed = packed.collect()
-    sequences = {row[0]: np.frombuffer(row.ids, ID_TYPE) for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assembled}
     assert assert_gapless(placed, 32) == len(sequences)
     assert all(piece.length == 32 for piece in placed if piece.piece)
 

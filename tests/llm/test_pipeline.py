@@ -1,9 +1,12 @@
 """The pipeline's stages, and what holds for all corpus jobs."""
 
+import io
+import pickle
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
 from cohortlab.llm import queries
@@ -30,7 +33,25 @@ COLUMNS = {
 }
 
 
+@pytest.fixture
+def executors_without_the_library(monkeypatch):
+    """Fail if code is sent to tasks that only an installed copy of the library could load."""
+    dumps = CloudPickleSerializer.dumps
+
+    class Elsewhere(pickle.Unpickler):
+        def find_class(self, module, name):
+            assert not module.startswith("cohortlab"), f"{module}.{name} was sent by name"
+            return int if module.endswith("broadcast") else super().find_class(module, name)
+
+    def checked(serializer, code):
+        Elsewhere(io.BytesIO(payload := dumps(serializer, code))).load()
+        return payload
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.mark.parametrize("job", COLUMNS, ids=lambda job: job.__name__)
+@pytest.mark.usefixtures("executors_without_the_library")
 def test_empty_tables_give_an_empty_result_with_the_usual_columns(spark, empty_corpus_dir, job):
     result = job(spark, empty_corpus_dir)
     assert (result.schema.simpleString(), result.collect()) == (f"struct<{COLUMNS[job]}>", [])

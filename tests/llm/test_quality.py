@@ -75,5 +75,6 @@ def test_held_out_documents_are_judged_right(spark, corpus_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, row in scored.items())
     assert all(row.predicted == (row.score >= 0.3) for row in scored.values())
     for quality in (0, 1):
-        ids = [row["doc_id"] for row in table_rows(corpus_dir, "labels") if row["quality"] == quality]
+        labels = table_rows(corpus_dir, "labels")
+        ids = [row["doc_id"] for row in labels if row["quality"] == quality]
         assert np.mean([scored[n].predicted == quality for n in ids if scored[n].held_out]) > 0.85

@@ -34,7 +34,7 @@ def test_propagation_gathers_communities_while_sizes_stay_even(spark):
 
 def test_a_group_too_large_for_a_shard_fills_one_and_spills(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    docs = spark.range(1_200).selectExpr("id AS doc_id", "10 AS size", "if(id < 400, 0, id) AS text")
+    docs = spark.range(1_200).selectExpr("id AS doc_id", "10 AS size", "id * int(id > 399) AS text")
     rows = assign_shards(docs, links_by_value(docs, "text")).collect()
     assert loads_of(rows, 8) == [1_500] * 8
     assert max(Counter(row.shard for row in rows if row.text == 0).values()) >= 148

@@ -35,7 +35,8 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
 
 
 def deduplicated(spark, rows: list[tuple], width: int) -> list[tuple]:
-    result = remove_repeated_passages(documents(spark, rows), width=width).select("doc_id", "dedup.*")
+    docs = documents(spark, rows)
+    result = remove_repeated_passages(docs, width=width).select("doc_id", "dedup.*")
     return sorted(
         (doc_id, size, cut, [n for span in spans for n in range(*span)], words_of(text))
         for doc_id, size, cut, spans, text in result.collect()
@@ -81,4 +82,5 @@ def test_other_columns_and_white_space_stay_as_they_are(spark):
 
 
 def test_the_job_returns_what_its_sql_states(spark, corpus_dir):
-    assert_agrees_with_sql(queries.substring_dedup(spark, corpus_dir), "substring_dedup", corpus_dir)
+    result = queries.substring_dedup(spark, corpus_dir)
+    assert_agrees_with_sql(result, "substring_dedup", corpus_dir)

@@ -27,10 +27,15 @@ def salt_count(df: DataFrame) -> int:
     return _SALTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``. For a table it is the size of its files."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of ``df`` is within its threshold for a broadcast join."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(df) <= limit
 
 
 def enrich(base: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import ColumnOrName
-from cohortlab.operators.joins import fits_broadcast
+from cohortlab.operators.joins import estimated_bytes
 from cohortlab.sources.workspace import Scratch, materialize
 
+# Rows that take up no more than this as Parquet are not worth cutting into chunks.
+ONE_CHUNK_BYTES = 1 << 18
+
 
 def _pick_per_key(
     df: DataFrame,
@@ -41,12 +44,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``_range``, a chunk number cut at the data's own quantiles of the keys and the order.
 
-    Chunks are thus even however the rows bunch; rows few enough to broadcast are one chunk. The
-    result is a table, because each run of a range shuffle samples its bounds anew.
+    Chunks are thus even however the rows bunch. The result is a table, because each run of a range
+    shuffle samples its bounds anew.
     """
     with Scratch() as scratch:
         rows = materialize(df.withColumn("_range", F.lit(0)))
-        if fits_broadcast(rows):
+        if estimated_bytes(rows) <= ONE_CHUNK_BYTES:
             return scratch.keep(rows)
         ranged = rows.repartitionByRange(*keys, *order)
         return scratch.keep(ranged.withColumn("_range", F.spark_partition_id()))

@@ -19,7 +19,7 @@ def upsert_latest(
     receive one of their keys are rewritten; of the others, just the key is read.
     """
     held = table.read().join(changes.select(*key).distinct(), list(key), "left_semi")
-    touched = partitions_of(changes.select(table.by).union(held.select(table.by)), table.by)
+    touched = partitions_of(changes.select(table.by).union(held.select(table.by)), *table.by)
     if touched:
         candidates = table.read(touched).unionByName(changes.select(*table.schema.names))
         table.commit(latest_per_key(candidates, key, order), touched)

@@ -7,7 +7,6 @@ its own, such as ``panel-city-north``, and never overwrites the rows of another.
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 from urllib.parse import quote
 
@@ -25,9 +24,8 @@ from cohortlab.plans import facts
 from cohortlab.plans.cohorts import CohortWarehouse
 from cohortlab.plans.facts import ENTITY, ENTITY_DAY
 from cohortlab.plans.mart import blocks
-from cohortlab.sources.filesystem import Folder
 from cohortlab.sources.output import Output
-from cohortlab.sources.tables import store_days
+from cohortlab.sources.tables import VersionedTable, store_days
 from cohortlab.sources.warehouse import Warehouse
 from cohortlab.sources.workspace import frees_scratch, materialize
 
@@ -53,8 +51,6 @@ FUNNEL_FLAGS = {
     "completed": "rides",
 }
 
-_RUNS = "_runs"
-
 
 def _activated_profiles(warehouse: Warehouse, city: str | None, service: str | None) -> DataFrame:
     selected = equals_any_case("city", city) & contains_any_case("service_text", service)
@@ -212,11 +208,7 @@ def daily_activity_panel(
     panel = build_panel(warehouse, days, city, service)
     output = Output(spark, "daily_activity_panel", out_dir)
     path = output.path(_table_name("panel", city=city, service=service))
-    stored = store_days(panel, path, days)
-    if covered:
-        notes = Folder(spark, f"{path}/{_RUNS}")
-        notes.create_text(f"run-{uuid.uuid4().hex}", f"{covered.start} {covered.end}")
-    return stored
+    return store_days(panel, path, days, f"{covered.start} {covered.end}" if covered else "")
 
 
 def read_panel(warehouse: Warehouse, path: str, days: DayRange) -> DataFrame:
@@ -224,12 +216,12 @@ def read_panel(warehouse: Warehouse, path: str, days: DayRange) -> DataFrame:
 
     A day without rows may have been quiet or never built, so each run notes the days it covered.
     """
-    notes = Folder(warehouse.spark, f"{path}/{_RUNS}")
-    runs = [DayRange(*notes.read_text(name).split()) for name in notes.names("run-")]
-    needed = facts.logged_days(warehouse, days)
-    if missing := [day for day in needed or () if not any(day in run for run in runs)]:
+    panel = VersionedTable.open(warehouse.spark, path)
+    runs = [DayRange(*load.split()) for load in panel.loads()]
+    needed = list(facts.logged_days(warehouse, days) or ())
+    if missing := [day for day in needed if not any(day in run for run in runs)]:
         raise ValueError(f"{path} lacks {len(missing)} days from {missing[0]} to {missing[-1]}")
-    return warehouse.spark.read.parquet(path).where(days.contains())
+    return panel.read(needed)
 
 
 @frees_scratch

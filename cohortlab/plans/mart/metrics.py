@@ -23,7 +23,7 @@ from cohortlab.plans import facts
 from cohortlab.plans.facts import ENTITY, ENTITY_DAY
 from cohortlab.plans.mart.tags import tag_entities
 from cohortlab.sources.output import Output
-from cohortlab.sources.tables import store_days, store_partitions
+from cohortlab.sources.tables import read_stored, store_days, store_partitions
 from cohortlab.sources.warehouse import Warehouse
 
 TIME_LEVELS = {"daily": "day", "weekly": "week", "monthly": "month"}
@@ -180,7 +180,7 @@ def metric_tables_merge(
     tables = {
         "by_city": _shelf(stored, (*APP_METRICS, *DISPATCH_METRICS, "completed")),
         "by_entity": _shelf(stored, ("screen_visit", "login_ms")).drop("city"),
-        **{name: spark.read.parquet(path) for name, path in (more_tables or {}).items()},
+        **{name: read_stored(spark, path) for name, path in (more_tables or {}).items()},
     }
     merged = merge_metrics({name: scan_metric(table, days) for name, table in tables.items()})
     tagged = merged.join(tag_entities(warehouse), ENTITY, "left").select(

@@ -1,7 +1,8 @@
 """Parquet tables that jobs keep up to date from one run, load or micro-batch to the next.
 
-Both kinds are split by a column of few values, such as the day, touch only the partitions that
-change, and expect one writer at a time.
+A table is split by columns of few values, such as the day, and a change touches only its own
+partitions. It becomes visible all at once or not at all, and no file is ever overwritten or removed.
+Every table expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -21,93 +22,49 @@ from cohortlab.sources.filesystem import Folder
 # How many folders of a partition pile up before they are merged into one.
 MERGE_FOLDERS = 8
 
+_COMMITS = "_commits"
+
 
 def partitions_of(df: DataFrame, column: str = "day") -> list[date]:
     """The distinct values of a calendar column: as many as there are days, not rows."""
     return [row[0] for row in df.select(column).distinct().collect()]
 
 
-def _write_partitions(
-    df: DataFrame, path: str, by: Sequence[str], mode: str, order: Sequence[str] = ()
-) -> None:
-    """Write few files per partition, while still spreading a large partition over many tasks."""
-    writer = df.hint("rebalance", *by).sortWithinPartitions(*by, *order).write.partitionBy(*by)
-    writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(path)
-
-
-def _read_folders(
-    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType
+def store_partitions(
+    rows: DataFrame, path: str, by: Sequence[str], covers: Callable[..., bool], load: str = ""
 ) -> DataFrame:
-    """The rows in some folders of a table. The files of all others are not even listed."""
-    if not folders:
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return spark.range(0).select(*columns).where(F.lit(False))
-    reader = spark.read.schema(schema).option("basePath", root)
-    return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
+    """Make ``rows`` the whole content of the covered partitions, and read these back.
 
-
-class PartitionedTable:
-    """A plain partitioned table that any Parquet reader can open.
-
-    A write can be repeated safely, so a stopped job is mended by running it again. That suits rows
-    which can be worked out afresh from their source. Partitions are chosen by a function
-    ``covers`` of their values, as these are written in the folder names.
+    ``covers`` gets a partition's values as text. A covered partition that gets no rows is emptied,
+    and all others stay as they are. A ``load`` name is added to those that the table records.
     """
+    table = VersionedTable(rows.sparkSession, path, rows.schema, by)
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, by: Sequence[str] = ("day",)
-    ) -> None:
-        self.spark, self.path, self.schema, self.by = spark, path, schema, list(by)
-
-    def read(self, covers: Callable[..., bool] = lambda *_: True) -> DataFrame:
-        """The stored rows, or those of some partitions."""
-        return _read_folders(self.spark, self.path, self._folders(covers), self.schema)
-
-    def replace(self, rows: DataFrame, covers: Callable[..., bool] = lambda *_: False) -> None:
-        """Make ``rows`` the content of their partitions, and empty the other covered ones."""
-        covered = self._folders(covers)
-        folders = {name: Folder(self.spark, f"{self.path}/{name}") for name in covered}
-        old_files = {name: folder.names("part-")[:1] for name, folder in folders.items()}
-        _write_partitions(rows, self.path, self.by, "overwrite")
-        for name, folder in folders.items():
-            if any(map(folder.holds, old_files[name])):
-                nothing = _read_folders(self.spark, self.path, [], self.schema).drop(*self.by)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
-
-    def _folders(self, covers: Callable[..., bool]) -> list[str]:
-        found: list[list[str]] = [[]]
-        for column in self.by:
-            found = [
-                [*parents, name]
-                for parents in found
-                for name in Folder(self.spark, "/".join([self.path, *parents])).names(f"{column}=")
-            ]
-        chosen = (names for names in found if covers(*(name.partition("=")[2] for name in names)))
-        return sorted(map("/".join, chosen))
-
+    def covered() -> list[str]:
+        return [partition for partition in table.partitions() if covers(*partition.split("/"))]
 
-def store_partitions(
-    rows: DataFrame, path: str, by: Sequence[str], covers: Callable[..., bool]
-) -> DataFrame:
-    """Make ``rows`` the whole content of the covered partitions, and read these back."""
-    table = PartitionedTable(rows.sparkSession, path, rows.schema, by)
-    table.replace(rows, covers)
-    return table.read(covers)
+    table.commit(rows, covered(), sorted({*table.loads(), load} - {""}))
+    return table.read(covered())
 
 
-def store_days(rows: DataFrame, path: str, days: DayRange) -> DataFrame:
+def store_days(rows: DataFrame, path: str, days: DayRange, load: str = "") -> DataFrame:
     """``store_partitions`` for a table that is split by day."""
-    return store_partitions(rows, path, ["day"], lambda day: parse_day(day) in days)
+    return store_partitions(rows, path, ["day"], lambda day: parse_day(day) in days, load)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that a job has stored, or those of a plain Parquet table."""
+    if Folder(spark, str(path)).holds(_COMMITS):
+        return VersionedTable.open(spark, path).read()
+    return spark.read.parquet(str(path))
 
 
 class VersionedTable:
-    """A partitioned table whose changes become visible all at once, or not at all.
+    """A partitioned table that changes by commits.
 
-    That suits appends, and rows which are worked out from the table's own earlier state, where a
-    half-done write would double or lose data for good. A change writes its rows to a new
-    ``version=`` folder, sorted by ``order``, and then adds a small commit file that names the
-    current folders of every partition. Nothing is overwritten, so a stop at any point leaves the
-    last commit readable.
+    A change writes its rows to a new ``version=`` folder, sorted by ``order``, and then adds a
+    small commit file that names the current folders of every partition. So a stop at any point
+    leaves the last commit readable. A partition is known by its values as text, joined by ``/``.
     """
 
     def __init__(
@@ -115,15 +72,24 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        by: str = "day",
+        by: str | Sequence[str] = "day",
         order: Sequence[str] = (),
     ) -> None:
-        self.spark, self.path, self.schema, self.by, self.order = spark, path, schema, by, order
-        self._commits = Folder(spark, f"{path}/_commits")
+        self.spark, self.path, self.schema, self.order = spark, str(path), schema, order
+        self.by = [by] if isinstance(by, str) else list(by)
+        self._commits = Folder(spark, f"{path}/{_COMMITS}")
         self._number: int | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """An existing table, with the columns that its last commit has."""
+        last = cls(spark, path, StructType())._last_commit()
+        if not last["number"]:
+            raise FileNotFoundError(f"no table has been stored at {path}")
+        return cls(spark, path, StructType.fromJson(last["schema"]), last["by"])
+
     def partitions(self) -> list[str]:
-        """The values, as text, of the partitions that hold rows."""
+        """The partitions that hold rows."""
         return sorted(self._last_commit()["partitions"])
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
@@ -170,18 +136,39 @@ class VersionedTable:
         return sorted(f"{self.path}/{name}" for name in versions if name not in used)
 
     def _read(self, versions: Mapping[str, Collection[str]]) -> DataFrame:
-        folders = [f"{v}/{self.by}={value}" for value, held in versions.items() for v in held]
-        return _read_folders(self.spark, self.path, folders, self.schema)
+        """The rows in some versions of some partitions. Other folders are not even listed."""
+        folders = [
+            "/".join([self.path, version, *map("{}={}".format, self.by, partition.split("/"))])
+            for partition, held in versions.items()
+            for version in held
+        ]
+        if not folders:
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*columns).where(F.lit(False))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def _publish(self, rows: DataFrame, base: dict, merges: Mapping[str, int]) -> None:
         """Commit ``base`` plus a version of ``rows``, whose partitions have had so many merges."""
         number = base["number"] + 1
         version = f"version={number}-{uuid.uuid4().hex}"
-        _write_partitions(rows, f"{self.path}/{version}", [self.by], "errorifexists", self.order)
-        for name in Folder(self.spark, f"{self.path}/{version}").names(f"{self.by}="):
-            value = name.partition("=")[2]
-            base["partitions"].setdefault(value, {})[version] = merges.get(value, 0)
-        self._commits.create_text(f"commit-{number}", json.dumps(base | {"number": number}))
+        # Few files per partition, while a large partition is still spread over many tasks.
+        laid_out = rows.hint("rebalance", *self.by).sortWithinPartitions(*self.by, *self.order)
+        laid_out.write.partitionBy(*self.by).parquet(f"{self.path}/{version}")
+        for values in self._partitions_in(f"{self.path}/{version}", self.by):
+            partition = "/".join(values)
+            base["partitions"].setdefault(partition, {})[version] = merges.get(partition, 0)
+        header = {"number": number, "schema": self.schema.jsonValue(), "by": self.by}
+        self._commits.create_text(f"commit-{number}", json.dumps(base | header))
+
+    def _partitions_in(self, path: str, columns: Sequence[str]) -> list[list[str]]:
+        if not columns:
+            return [[]]
+        return [
+            [name.partition("=")[2], *below]
+            for name in Folder(self.spark, path).names(f"{columns[0]}=")
+            for below in self._partitions_in(f"{path}/{name}", columns[1:])
+        ]
 
     def _last_commit(self) -> dict:
         """The newest commit. A stream makes very many, so they are listed only the first time."""

@@ -14,14 +14,12 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.sources.schemas import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a warehouse."""
     with duckdb.connect() as db:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
+            table = path.stem
             db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         result = db.sql(sql)
         return result.columns, result.fetchall()

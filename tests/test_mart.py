@@ -12,6 +12,7 @@ from cohortlab.plans.mart.loads import AppActivity, SubscriptionSnapshot
 from cohortlab.plans.mart.metrics import merge_metrics
 from cohortlab.plans.mart.segments import SegmentHistory
 from cohortlab.sources.schemas import SchemaError
+from cohortlab.sources.tables import read_stored
 from cohortlab.sources.warehouse import Warehouse
 from tests.checks import data_files, rows_of, run_sql
 from tests.warehouses import write_tables
@@ -65,7 +66,7 @@ def test_a_rerun_of_the_panel_replaces_only_its_own_days(spark, warehouse, out_d
     warehouse(app_events=[opened("2025-02-01"), opened("2025-02-02")])
     rerun = mart.daily_activity_panel(spark, data_dir, start="2025-02-02", out_dir=out_dir)
     assert rows_of(rerun, "day", "app_opens") == [(date(2025, 2, 2), 2)]
-    stored = spark.read.parquet(str(out_dir / "panel"))
+    stored = read_stored(spark, out_dir / "panel")
     assert rows_of(stored, "day", "app_opens") == [(date(2025, 2, 1), 1), (date(2025, 2, 2), 2)]
 
 
@@ -176,7 +177,7 @@ def test_a_short_publish_rebuilds_whole_periods_and_can_be_merged(spark, warehou
     warehouse(order_facts=orders("2025-01-21", "2025-02-05"))
     one_day = {"start": "2025-02-05", "end": "2025-02-05"}
     mart.metric_table_publish(spark, data_dir, **one_day, out_dir=out_dir)
-    stored = spark.read.parquet(str(out_dir / "order_metrics")).where("hierarchy = 'NA'")
+    stored = read_stored(spark, out_dir / "order_metrics").where("hierarchy = 'NA'")
     assert rows_of(stored, "time_level", "time_value", "orders") == [
         ("daily", "2025-01-20-00-00", 1),
         ("daily", "2025-02-03-00-00", 1),
@@ -292,7 +293,7 @@ def test_a_withdrawn_day_vanishes_on_a_rerun(spark, tmp_path, out_dir, job, tabl
         )
         result = job(spark, data_dir, start=min(days[0], "2025-02-02"), out_dir=out_dir)
     assert rows_of(result, "day") == [(date(2025, 2, 3),)]
-    stored = spark.read.parquet(str(out_dir / table))
+    stored = read_stored(spark, out_dir / table)
     assert rows_of(stored, "day") == [(date(2025, 2, 1),), (date(2025, 2, 3),)]
 
 
@@ -301,7 +302,7 @@ def test_a_merge_of_one_day_leaves_the_stored_metrics_of_others(spark, warehouse
     mart.metric_tables_merge(spark, data_dir, out_dir=out_dir)
     warehouse(app_events=[opened("2025-02-01"), opened("2025-02-02")])
     mart.metric_tables_merge(spark, data_dir, start="2025-02-02", end="2025-02-02", out_dir=out_dir)
-    stored = spark.read.parquet(str(out_dir / "metrics"))
+    stored = read_stored(spark, out_dir / "metrics")
     assert rows_of(stored, "metric", "time_value", "value") == [
         ("app_open", "2025-02-01-00-00", 1),
         ("app_open", "2025-02-02-00-00", 2),

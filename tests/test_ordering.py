@@ -59,9 +59,9 @@ def test_ranking_breaks_ties_by_code_point_with_nulls_last(spark):
     assert rows_of(result, "rank", "label", "n") == [(i, *row) for i, row in enumerate(ranked, 1)]
 
 
-@pytest.mark.parametrize("threshold", ["-1", "10m"])
-def test_chunks_can_be_cut_by_the_data(events, settings, threshold):
-    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+@pytest.mark.parametrize("one_chunk_bytes", [0, ordering.ONE_CHUNK_BYTES])
+def test_chunks_can_be_cut_by_the_data(events, settings, monkeypatch, one_chunk_bytes):
+    monkeypatch.setattr(ordering, "ONE_CHUNK_BYTES", one_chunk_bytes)
     settings({"spark.sql.adaptive.enabled": "false"})
     linked = ordering.with_next(events, ["key"], ["time", "id"], None, ["id"])
     numbered = ordering.number_rows(linked, ["key"], ["time", "id"], None, "n")

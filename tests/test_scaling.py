@@ -43,7 +43,8 @@ HOT_KEY_OPERATORS = {
 
 
 @pytest.mark.parametrize("name", HOT_KEY_OPERATORS)
-def test_a_key_with_nearly_all_rows_is_spread_over_tasks(spark, settings, name):
+def test_a_key_with_nearly_all_rows_is_spread_over_tasks(spark, settings, monkeypatch, name):
+    monkeypatch.setattr(ordering, "ONE_CHUNK_BYTES", 0)
     settings({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
     settings({"spark.sql.shuffle.partitions": "32"})
     # Half of the rows come in a burst at one instant, and the others half a minute apart.

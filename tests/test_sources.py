@@ -15,7 +15,7 @@ from cohortlab.sources.delimited import read_delimited, write_delimited
 from cohortlab.sources.filesystem import Folder
 from cohortlab.sources.output import Output
 from cohortlab.sources.schemas import SchemaError
-from cohortlab.sources.tables import PartitionedTable, VersionedTable
+from cohortlab.sources.tables import VersionedTable, read_stored, store_days
 from cohortlab.sources.warehouse import Warehouse
 from cohortlab.sources.workspace import Scratch, materialize, shared_folder
 from cohortlab.streaming.sinks import Log
@@ -117,21 +117,20 @@ def test_a_small_file_is_created_only_once(spark, tmp_path):
 
 
 def test_replacing_leaves_other_partitions_alone(spark, out_dir):
-    table = PartitionedTable(spark, str(out_dir), dated(spark).schema)
-    assert rows_of(table.read()) == []
-    table.replace(dated(spark, (MONDAY, 1), (TUESDAY, 2)))
-    monday_files = data_files(out_dir / f"day={MONDAY}")
-    table.replace(dated(spark, (TUESDAY, 3)))
-    assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 3)]
-    assert data_files(out_dir / f"day={MONDAY}") == monday_files
+    store_days(dated(spark, (MONDAY, 1), (TUESDAY, 2)), out_dir, DayRange())
+    earlier_files = data_files(out_dir)
+    assert rows_of(store_days(dated(spark, (TUESDAY, 3)), out_dir, DayRange(TUESDAY))) == [
+        (TUESDAY, 3)
+    ]
+    assert rows_of(read_stored(spark, out_dir)) == [(MONDAY, 1), (TUESDAY, 3)]
+    assert {path.parent.name for path in data_files(out_dir) ^ earlier_files} == {f"day={TUESDAY}"}
 
 
 def test_replacing_empties_the_covered_partitions_that_get_no_rows(spark, out_dir):
-    table = PartitionedTable(spark, str(out_dir), dated(spark).schema)
-    table.replace(dated(spark, (MONDAY, 1), (TUESDAY, 2)))
-    for _ in range(2):
-        table.replace(dated(spark), lambda day: day == str(TUESDAY))
-        assert rows_of(spark.read.parquet(str(out_dir)), "day", "id") == [(MONDAY, 1)]
+    assert rows_of(store_days(dated(spark), out_dir, DayRange())) == []
+    store_days(dated(spark, (MONDAY, 1), (TUESDAY, 2)), out_dir, DayRange())
+    assert rows_of(store_days(dated(spark), out_dir, DayRange(TUESDAY))) == []
+    assert rows_of(read_stored(spark, out_dir)) == [(MONDAY, 1)]
 
 
 def test_a_log_skips_what_is_stored(spark, out_dir):

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import constant
+from cohortlab.llm.arrays import ranges
 from cohortlab.llm.frames import bounded_sample
 from cohortlab.llm.kdtree import KdTree, PointIndex
 from cohortlab.sources.workspace import Scratch, materialize
@@ -178,10 +179,13 @@ class _Search:
         return self.stretch * radius**2 + _ROUNDING * (point @ point)
 
     def _search_part(self, rows: pa.Table, queries: pa.Table) -> pa.Table:
-        rows = rows.sort_by("vec_id")
         ids = rows["vec_id"].to_numpy()
         vectors, points = self._read(rows["embedding"].combine_chunks())
-        index = PointIndex(points)
+        # Of equal vectors only the k least ids can be anyone's neighbours, and one for the query.
+        kinds = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
+        order, copies = np.lexsort([ids, kinds]), np.bincount(kinds)
+        needed = order[ranges(np.zeros_like(copies), copies) <= self.k]
+        ids, vectors, index = ids[needed], vectors[needed], PointIndex(points[needed])
         found = [(ids[:0], ids[:0], np.empty(0))]
         for query_id, radius, vector, point in zip(
             queries["vec_id"].to_numpy(),

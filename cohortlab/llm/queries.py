@@ -9,14 +9,10 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import constant
-from cohortlab.llm.fingerprints import fingerprint, likeness
-from cohortlab.llm.frames import bounded_sample
+from cohortlab.llm.fingerprints import fingerprint
 from cohortlab.llm.language import learn_languages
 from cohortlab.llm.licence_templates import LICENCE_NAMES
 from cohortlab.llm.licences import scan_licences
@@ -29,7 +25,6 @@ from cohortlab.llm.simhash import near_duplicate_groups
 from cohortlab.llm.substrings import remove_repeated_passages
 from cohortlab.llm.texts import text_bytes
 from cohortlab.llm.tokens import token_pieces
-from cohortlab.operators.joins import salt_count
 from cohortlab.sources.workspace import materialize
 
 QUALITY_THRESHOLD = 0.3
@@ -160,63 +155,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 8) -> D
     )
 
 
-def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each document's fingerprint tells an edited copy from an unrelated document.
-
-    The edit replaces the last quarter of the text by the start of the next document. A null text
-    counts as empty, a repeated row is followed by its copy, and a lone document by itself.
-    """
-    docs = read_table(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = _with_next_document(docs.withColumn("own", fingerprint()))
-    quarter = F.expr("int(n_chars div 4)")
-    edit = F.concat(F.left("text", F.col("n_chars") - quarter), F.left("next.text", quarter))
-    return (
-        paired.withColumn("n_chars", F.length("text"))
-        .withColumn("edit", edit)
-        .withColumn("edited", fingerprint("edit"))
-        .select(
-            "doc_id",
-            F.col("n_chars").cast("long"),
-            F.sha2(text_bytes("edit"), 256).alias("edited_sha256"),
-            F.lower(F.hex("own")).alias("fingerprint"),
-            F.lower(F.hex("edited")).alias("edited_fingerprint"),
-            likeness("own", "edited").alias("near_edited"),
-            likeness("own", "next.own").alias("near_next"),
-        )
-    )
-
-
-def _with_next_document(docs: DataFrame) -> DataFrame:
-    """Add the struct ``next``: the following row by ``doc_id``, and after the last one the first.
-
-    The ids are cut into ranges at sampled ids, and the row that opens a range also visits the
-    range before it. So the texts are shuffled only once. Rows without an id come before all others.
-    """
-    ids = docs.select("doc_id").dropna()
-    first, rows = ids.agg(F.min("doc_id"), F.count("*")).first()
-    sampled = bounded_sample(ids, "doc_id", salt_count(docs), rows).collect()
-    openers = sorted({first or 0, *(row["doc_id"] for row in sampled)})
-
-    @F.arrow_udf("int")
-    def range_of(doc_ids: pa.Array) -> pa.Array:
-        places = np.searchsorted(openers, doc_ids.fill_null(openers[0]).to_numpy(), side="right")
-        return pa.array(places - 1, pa.int32())
-
-    opens = F.col("doc_id") == constant(openers, "array<long>")[F.col("home")]
-    visits = F.explode(F.when(opens, F.lit([0, 1])).otherwise(F.lit([0])))
-    along = Window.partitionBy("range").orderBy("visiting", "doc_id", "text")
-    return (
-        docs.withColumn("home", range_of("doc_id"))
-        .withColumn("visiting", visits)
-        .withColumn("range", F.pmod(F.col("home") - F.col("visiting"), F.lit(len(openers))))
-        .withColumn("next", F.struct(*(_following(name, along) for name in docs.columns)))
-        .where("visiting = 0")
-        .select(*docs.columns, "next")
-    )
-
-
-def _following(name: str, along: Window) -> Column:
-    return F.coalesce(F.lead(name).over(along), name).alias(name)
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, to be kept and compared with that of a later crawl."""
+    return read_table(spark, data_dir).select("doc_id", fingerprint().alias("fingerprint"))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +174,7 @@ JOBS = {
     job.__name__: job
     for job in (
         balanced_shards,
-        edit_fingerprints,
+        document_fingerprints,
         language_predictions,
         licence_scan,
         nearest_embeddings,

@@ -1,13 +1,11 @@
 """The locally consistent parsing and the fingerprints drawn from it."""
 
-from statistics import mean
-
 import pytest
 
 from cohortlab.llm import queries
 from cohortlab.llm.fingerprints import fingerprint, likeness, phrase_signatures
 from tests.checks import rows_of
-from tests.llm.corpora import ODD_TEXTS, assert_agrees_with_sql, documents, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows, with_clashes
 
 
 def signatures(spark, texts: list[str | None], min_bytes: int = 1) -> list[list]:
@@ -61,17 +59,16 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
     assert (found[0], *found[4:]) == (1, 1, 0)
 
 
-def test_the_job_tells_edits_from_other_documents(spark, corpus_dir):
-    result = queries.edit_fingerprints(spark, corpus_dir)
-    assert_agrees_with_sql(result, "edited_texts", corpus_dir)
-    rows = result.where("n_chars > 200").collect()
-    assert 0.5 < mean(row.near_edited for row in rows) < 0.75
-    assert mean(row.near_edited > row.near_next + 0.1 for row in rows) > 0.95
+def test_the_job_gives_different_texts_different_fingerprints(spark, corpus_dir):
+    texts = {doc["doc_id"]: doc["text"] or "" for doc in table_rows(corpus_dir)}
+    prints = dict(rows_of(queries.document_fingerprints(spark, corpus_dir)))
+    pairs = {(text, prints[doc_id]) for doc_id, text in texts.items()}
+    assert len(pairs) == len(set(texts.values())) == len(set(prints.values()))
 
 
 def test_the_job_takes_repeated_and_null_ids(spark, tmp_path):
-    rows = [(None, "aaaa"), (5, "bbbb"), (5, "bbbb"), (2**62 + 1, None)]
-    docs = with_clashes(documents(spark, rows), "own next range n_chars")
+    rows = [(None, "aaaa"), (5, "aaaa"), (5, "aaaa"), (6, None)]
+    docs = with_clashes(documents(spark, rows), "fingerprint")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    result = queries.edit_fingerprints(spark, str(tmp_path))
-    assert rows_of(result, "doc_id", "near_next") == [(None, 0), (5, 0), (5, 1), (2**62 + 1, 0)]
+    ids, prints = zip(*rows_of(queries.document_fingerprints(spark, str(tmp_path))))
+    assert ids == (None, 5, 5, 6) and prints == (*[prints[0]] * 3, bytes(128))

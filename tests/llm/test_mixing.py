@@ -51,7 +51,7 @@ def test_odd_rows_and_the_copies_that_they_yield(spark):
     assert rows_of(take_copies(docs, mix)) == rows_of(docs.where("doc_id = 1")) * 2
 
 
-def test_the_job_meets_its_targets_however_the_rows_are_split(spark, corpus_dir, settings):
+def test_the_job_meets_its_targets_however_it_is_split(spark, corpus_dir, settings, monkeypatch):
     mix = queries.source_mix(spark, corpus_dir)
     assert_agrees_with_sql(mix, "source_targets", corpus_dir)
     sources = {doc["doc_id"]: doc["source"] for doc in table_rows(corpus_dir)}
@@ -63,5 +63,6 @@ def test_the_job_meets_its_targets_however_the_rows_are_split(spark, corpus_dir,
         longest[source], targets[source] = max(longest[source], row.size), row.target
     assert all(abs(taken[name] - targets[name]) <= longest[name] / 2 + 1 for name in targets)
 
+    monkeypatch.setattr("cohortlab.operators.ordering.ONE_CHUNK_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     assert rows_of(queries.source_mix(spark, corpus_dir)) == rows_of(mix)

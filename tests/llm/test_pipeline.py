@@ -27,8 +27,7 @@ COLUMNS = {
     "copies:int,rate:double",
     queries.balanced_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,"
     "slot:bigint,grown_shard:int",
-    queries.edit_fingerprints: "doc_id:bigint,n_chars:bigint,edited_sha256:string,"
-    "fingerprint:string,edited_fingerprint:string,near_edited:double,near_next:double",
+    queries.document_fingerprints: "doc_id:bigint,fingerprint:binary",
     queries.language_predictions: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
 }
 

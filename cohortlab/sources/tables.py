@@ -1,8 +1,8 @@
 """Parquet tables that jobs keep up to date from one run, load or micro-batch to the next.
 
 A table is split by columns of few values, such as the day, and a change touches only its own
-partitions. It becomes visible all at once or not at all, and no file is ever overwritten or removed.
-Every table expects one writer at a time.
+partitions. It becomes visible all at once or not at all, and no file is ever overwritten or
+removed. Every table expects one writer at a time.
 """
 
 from __future__ import annotations

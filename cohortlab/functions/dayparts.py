@@ -19,10 +19,10 @@ DAYPARTS = {
 }
 
 
-def daypart(hour: ColumnOrName) -> Column:
+def daypart(hour: str) -> Column:
     """The position in ``DAYPARTS`` of the hour's part; null unless the hour is 0 to 23."""
-    hour = as_column(hour)
-    return F.coalesce(*(F.when(hour.isin(*hours), i) for i, hours in enumerate(DAYPARTS.values())))
+    cases = (f"WHEN `{hour}` IN {hours} THEN {i}" for i, hours in enumerate(DAYPARTS.values()))
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def clock_hour(hhmm: ColumnOrName) -> Column:

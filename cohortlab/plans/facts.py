@@ -78,8 +78,8 @@ def select_events(
         chosen = chosen.where(present("entity_id"))
     if not props:
         return chosen
-    parsed = chosen.withColumn("props", json_texts("props", *props))
-    return parsed.select("*", "props.*").drop("props")
+    # A filter is pushed below a projection, and would parse again for each key; not so a generator.
+    return chosen.select("*", F.inline(F.array(json_texts("props", *props)))).drop("props")
 
 
 def with_next_event(rows: DataFrame, values: Sequence[str]) -> DataFrame:

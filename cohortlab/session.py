@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins whose partitions turn out to be this small are hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Else one task gets all the small days of a table, and opens a file for each in turn.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a table's folders needs a few tasks, not one for each folder.

@@ -239,7 +239,7 @@ def event_study_per_entity(
     warehouse = Warehouse(spark, data_dir)
     confirmed = facts.events(warehouse, "plan_confirmed", days=DayRange(end=cutoff))
     anchors = materialize(confirmed.groupBy(ENTITY).agg(F.min("day").alias("anchor_day")))
-    days = study_days(anchors, period_days)
+    warehouse, days = CohortWarehouse(warehouse, anchors), study_days(anchors, period_days)
     lines = facts.finance_lines(warehouse, days)
     sources = [
         _marks(facts.events(warehouse, "app_open", days=days), "kind", opened="app_open"),

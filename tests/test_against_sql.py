@@ -34,6 +34,13 @@ def test_job_returns_what_its_sql_states(spark, rough_dir, out_dir, name):
         ("linked_accounts", 0),
         ("metric_tables_merge", 0),
         ("stream_event_ingest", 0),
+        ("stream_bot_rating_pairs", 0),
+        ("event_study_daily_profile", 28),
+        ("matched_control_lift", 0),
+        ("plan_retention_curves", 0),
+        ("purchase_reconciliation", 0),
+        ("segment_history", 0),
+        ("service_plan_metric_tables", 0),
     ],
 )
 def test_job_copes_with_empty_tables(spark, warehouse, name, rows):

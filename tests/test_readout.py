@@ -367,3 +367,26 @@ def test_a_trend_for_chosen_cities_and_one_service(spark, warehouse):
     trend = readout.segment_trend_weekly(spark, data_dir, cities=["NORTH"], service="cab")
     found = rows_of(trend, "city", "performance", "rides_per_day")
     assert found == [(None, "low", 2), ("north", "low", 2)]
+
+
+def test_an_adopter_gets_the_nearest_control_that_never_adopted(spark, warehouse, out_dir):
+    earlier_rides = {1: 4, 2: 2, 3: 6, 4: 4, 5: 4}
+    around = [(1, -15, 50), (1, -14, 1), (1, 13, 3), (1, 13, 3)]
+    around += [(2, -1, 2), (2, 0, None), (2, 14, 9)]
+    data_dir = warehouse(
+        cohort_lists=[member(1), *(member(n, "control") for n in (2, 3, 4)), member(5, city="Far")],
+        app_events=[event("plan_confirmed", day, n) for n, day in [(1, 0), (4, 60), (5, 25)]],
+        earnings_daily=[
+            *({"entity_id": n, "day": "2025-01-23", "rides": r} for n, r in earlier_rides.items()),
+            *({"entity_id": n, "day": on(day), "rides": rides} for n, day, rides in around),
+        ],
+    )
+    lift = readout.matched_control_lift(spark, data_dir, out_dir=out_dir)
+    assert rows_of(lift.drop("anchor_day")) == [
+        (1, "north", 2, pytest.approx(2 / 1.6**0.5), 5, -2, 0, 0),
+        (5, "far", None, None, 0, None, 0, None),
+    ]
+    assert [list(row.values()) for row in read_text_table(out_dir / "report")] == [
+        ["far", "0", "1", "", ""],
+        ["north", "1", "0", "7.0", "0.0"],
+    ]

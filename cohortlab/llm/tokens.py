@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-import json
 import os
 import string
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from cohortlab.llm.arrays import bounds_of, owners_of, ranges
+from cohortlab.llm.arrays import bounds_of, owners_of, ranges, span_hashes
 from cohortlab.llm.texts import LARGE_BLOCK, text_rows
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many fragments of at most this length: about 70 MB.
-_KNOWN_FRAGMENTS = 500_000
-_KNOWN_BYTES = 32
+# A worker remembers short fragments in a table of about 20 MB. A new one takes over its slot.
+_SLOTS = 400_009
+_KNOWN = np.dtype([("text", "S20"), ("length", "u1"), ("size", "u1"), ("ids", ID_TYPE, 8)])
+
+# The tokenizer's results are bulky, so a call has only this many texts, of this many fragments.
+_CALL_SIZE = 64
 
 
 def token_pieces(
@@ -75,8 +81,22 @@ _OTHER_ASCII = _byte_set(bytes(range(0x80))) & ~_LETTER
 _VISIBLE = _byte_set(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
 
 
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether it splits by the usual pattern, and its tokens spell out exactly a text's bytes."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    )
+
+
 class Encoder:
-    """Gives exactly a tokenizer's ids, while asking it about each common word only once.
+    """Gives exactly a tokenizer's ids, while seldom asking it about a common word again.
 
     A byte-level tokenizer splits a text by a fixed pattern and encodes the parts on their own. So
     the text can be cut into fragments wherever that pattern is sure to split. With any other
@@ -84,31 +104,28 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        settings = json.loads(definition)
-        splitter = settings.get("pre_tokenizer") or {}
-        self._splits_by_pattern = (
-            not settings.get("normalizer")
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-        )
-        self._added = [token["content"].encode() for token in settings.get("added_tokens", [])]
-        self._definition = definition
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[bytes, bytes] = {}
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._splits_by_pattern = _is_plain_byte_level(tokenizer)
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode() for token in added]
+        tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._known = np.zeros(_SLOTS, _KNOWN)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text among them."""
+        texts = [text.decode(errors="replace").encode() for text in texts]
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_bounds = bounds_of([len(text) for text in texts])
         cuts = np.flatnonzero(self._cuts(texts, data, text_bounds))
         fragments = _binary_array(data, cuts).dictionary_encode()
-        encoded = self._look_up(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
-
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
+        pool, starts, sizes = self._look_up(fragments.dictionary)
         chosen = fragments.indices.to_numpy()
-        places = ranges(bounds_of(sizes)[chosen], sizes[chosen])
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[places]
+        ids = pool[ranges(starts[chosen], sizes[chosen])]
         return ids, bounds_of(sizes[chosen])[np.searchsorted(cuts, text_bounds)]
 
     def _cuts(self, texts: list[bytes], data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -119,30 +136,57 @@ class Encoder:
             cuts[1:-1] |= _LETTER.take(data[:-1]) & _OTHER_ASCII.take(data[1:])
             cuts[:-2] |= (data[:-1] == 0x20) & visible[1:]
             cuts[2:-1] |= visible[:-2] & (data[1:-1] == 0x0A) & visible[2:]
+            cuts[text_bounds - 1] = False
             for row, text in enumerate(texts):
                 if any(token in text for token in self._added):
                     cuts[text_bounds[row] : text_bounds[row + 1]] = False
         cuts[text_bounds] = True
         return cuts
 
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, fragments))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), 4_096):
-            places = new[first : first + 4_096]
-            batch = [fragments[place].decode(errors="replace") for place in places]
-            encodings = self._load().encode_batch_fast(batch, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                encoded[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(self._known) < _KNOWN_FRAGMENTS and len(fragments[place]) <= _KNOWN_BYTES:
-                    self._known[fragments[place]] = encoded[place]
-        return encoded
-
-    def _load(self) -> Tokenizer:
-        if self._tokenizer is None:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
+    def _look_up(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and the start and number of each fragment's ids in it."""
+        lengths = pc.binary_length(fragments).to_numpy()
+        texts = fragments.to_numpy(zero_copy_only=False).astype(_KNOWN["text"])
+        quads = bounds_of(np.full(len(texts), texts.itemsize // 4))
+        slots = span_hashes(texts.view(np.uint32), quads[:-1], quads[1:]) % _SLOTS
+        held = self._known[slots]
+        room = held["ids"].shape[1]
+        starts, sizes = room * np.arange(len(held)), held["size"].astype(np.int64)
+
+        new = np.flatnonzero((held["text"] != texts) | (held["length"] != lengths))
+        new_ids, sizes[new] = self._tokenise(fragments.take(new))
+        starts[new] = held["ids"].size + bounds_of(sizes[new])[:-1]
+        pool = np.concatenate([held["ids"].ravel(), new_ids, np.zeros(room, ID_TYPE)])
+
+        short = new[(lengths[new] <= texts.itemsize) & (sizes[new] <= room)]
+        ids = pool[starts[short, None] + np.arange(room)]
+        entries = [texts[short], lengths[short], sizes[short], ids]
+        self._known[slots[short]] = np.rec.fromarrays(entries, _KNOWN)
+        return pool, starts, sizes
+
+    def _tokenise(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some fragments, end to end, and how many each has.
+
+        A call costs more than a word does. So a word with its leading space is glued to whatever
+        comes before it, and the ids are parted again by the bytes that they stand for.
+        """
+        text = b"".join(fragments.to_numpy(zero_copy_only=False))
+        bounds = bounds_of(pc.binary_length(fragments).to_numpy())
+        if not self._splits_by_pattern or any(token in text for token in self._added):
+            return self._call(text, bounds)
+        data = np.frombuffer(text + bytes(2), np.uint8)
+        apart = (data[bounds] != 0x20) | ~_VISIBLE[data[bounds + 1]]
+        apart[:-1] |= np.diff(bounds) < 2
+        apart[::_CALL_SIZE] = True
+        ids, _ = self._call(text, bounds[apart])
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    def _call(self, text: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = [text[start:end].decode() for start, end in pairwise(bounds.tolist())]
+        ids, sizes = [], []
+        for first in range(0, len(parts), _CALL_SIZE):
+            batch = parts[first : first + _CALL_SIZE]
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+                ids += encoding.ids
+                sizes.append(len(encoding))
+        return np.array(ids, ID_TYPE), np.array(sizes, np.int64)

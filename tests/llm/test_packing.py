@@ -54,10 +54,11 @@ def assert_gapless(pieces: list, capacity: int) -> int:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_fragments_give_the_ids_of_whole_texts(name):
     dice = Random(0)
-    parts = [*"aZ s'.,7é漢😀\n\t\r\x0b\x1c\x85  　", " ", " ", "\n", "'ll", "the"]
+    parts = [*"aZ   s'.,7é漢😀\n\n\t\r\0\x0b\x1c\x85\xa0\u2003\u3000", "'ll", "the"]
     texts = ["".join(dice.choices(parts, k=dice.randint(0, 12))) for _ in range(5_000)]
     texts += ["a  <|endoftext|> b", prose(500)]
     encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    assert [part.tolist() for part in encoder.encode([b""])] == [[], [0, 0]]
     encoder.encode([text.encode() for text in texts[::2]])
     ids, bounds = encoder.encode([text.encode() for text in texts])
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == plain_ids(texts, name)

@@ -55,7 +55,7 @@ def pack_pieces(
 
     rows = pieces.select(length.alias("length"), F.struct("*").alias("piece"))
     draw = F.xxhash64("piece", F.lit(seed))
-    rows = rows.withColumns({"draw": draw, "lot": F.pmod(draw, F.lit(salt_count(rows)))})
+    rows = rows.withColumns({"draw": draw, "lot": F.pmod(draw, _lots(problem, salt_count(rows)))})
     ranked = number_rows(rows, ["length"], ["lot", "draw"], F.col("lot"), "rank")
     return (
         ranked.join(F.broadcast(_places(spark, plan)), "length")
@@ -115,6 +115,13 @@ def evolve_on_islands(
     return min((_read(row["packing"]) for row in sorted(state.collect())), key=cost)
 
 
+def _lots(problem: Problem, total: int) -> Column:
+    """In how many lots the pieces of a row's length are numbered: its share of ``total`` lots."""
+    pieces = sum(problem.pieces.values()) or 1
+    lots = [problem.pieces.get(n, 0) * total // pieces + 1 for n in range(problem.capacity + 1)]
+    return constant(lots, "array<int>")[F.col("length").cast("int")]
+
+
 def _read(text: str) -> Packing:
     return {tuple(lengths): count for lengths, count in json.loads(text)}
 

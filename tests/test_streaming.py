@@ -31,7 +31,10 @@ def deliver(source: Path, folder: Path, parts: slice) -> None:
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
-def test_shuffled_and_redelivered_batches_give_the_batch_result(spark, rough_dir, tmp_path, name):
+def test_shuffled_and_redelivered_batches_give_the_batch_result(
+    spark, rough_dir, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr("cohortlab.sources.tables.MERGE_FOLDERS", 2)
     job, source, folder = getattr(streaming, name), Path(rough_dir), tmp_path / "warehouse"
     shutil.copytree(source, folder, ignore=lambda *_: [f"{table}.parquet" for table in LOGS])
     deliver(source, folder, slice(0, 2))

@@ -28,8 +28,15 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int, rows: int | None = No
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of the rows that share a ``doc_id``, the one with the least text. Rows without an id stay."""
+    """Of the rows that share a ``doc_id``, the one with the least text. Rows without an id go.
+
+    The ids are counted first, so texts are shuffled only if some id repeats. Even then each task
+    sends on just its own best row of an id, however many it holds.
+    """
+    identified = docs.where(F.isnotnull("doc_id"))
+    if identified.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return identified
     place = unused_name(docs, "place")
     by_text = Window.partitionBy("doc_id").orderBy("text")
-    numbered = docs.withColumn(place, F.row_number().over(by_text))
-    return numbered.where((F.col(place) == 1) | F.isnull("doc_id")).drop(place)
+    numbered = identified.withColumn(place, F.row_number().over(by_text))
+    return numbered.where(F.col(place) == 1).drop(place)

@@ -80,7 +80,8 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     Rows without an id stay.
     """
     later = near_duplicate_groups(docs, **options).where("doc_id > component_id")
-    return one_row_per_id(docs.join(later.select("doc_id"), "doc_id", "left_anti"))
+    firsts = one_row_per_id(docs).join(later.select("doc_id"), "doc_id", "left_anti")
+    return docs.where(F.isnull("doc_id")).unionByName(firsts)
 
 
 def bucket_masks(radius: int, points: int) -> list[int]:

@@ -77,10 +77,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """The first document of each of ``near_duplicate_groups``, once and with all its columns.
 
-    Rows without an id stay.
+    Rows without an id stay. The ids to drop become a table of their own, whose size Spark knows,
+    so the texts are shuffled only if these ids are too many to broadcast.
     """
-    later = near_duplicate_groups(docs, **options).where("doc_id > component_id")
-    firsts = one_row_per_id(docs).join(later.select("doc_id"), "doc_id", "left_anti")
+    with Scratch() as scratch:
+        groups = near_duplicate_groups(docs, **options)
+        later = scratch.keep(groups.where("doc_id > component_id").select("doc_id"))
+    firsts = one_row_per_id(docs).join(later, "doc_id", "left_anti")
     return docs.where(F.isnull("doc_id")).unionByName(firsts)
 
 

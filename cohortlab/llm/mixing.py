@@ -6,20 +6,22 @@ Of all sampling rates that give each source its target of words, entropy balanci
 moves further from rate 1 than a short one, because it moves more words. The tilts minimise a
 convex dual whose Hessian is diagonal, so one Newton step for all sources is one aggregation.
 
-Sources stay in tables throughout, so there may be any number of them. The steps work on one row
-per source and document size, so even a source with most of the corpus weighs little in them.
+Sources stay in tables throughout, so there may be any number of them. The steps work on *cells*,
+one row per source and document size, so even a source with most of the corpus weighs little in
+them. Rates are rounded into copies by cell too: up for the documents whose hash, their *draw*, is
+within the cell's *cut*. So a mix is applied to the corpus without any table of its documents.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import constant
-from cohortlab.llm.frames import one_row_per_id, unused_name
+from cohortlab.functions.columns import constant, is_true
 from cohortlab.llm.texts import WORD
 from cohortlab.operators.joins import split_join
 from cohortlab.operators.ordering import number_rows, running_total
@@ -27,6 +29,8 @@ from cohortlab.sources.workspace import Scratch, materialize
 
 Weighing = Callable[[DataFrame], DataFrame]
 
+_CELL = ["key", "size"]
+
 # Rates are rounded in these fractions of a copy. Whole numbers add up alike in any order.
 _RATE_UNIT = 1 << 24
 
@@ -47,51 +51,79 @@ def repeating_weights(weights: Sequence[float]) -> Weighing:
     return weigh
 
 
+@dataclass(frozen=True)
+class Mix:
+    """Each source's tilt, each cell's cut, and the ``sized`` rows that they are made for."""
+
+    tilts: DataFrame
+    cuts: DataFrame
+    sized: DataFrame
+    max_copies: int
+
+    def decisions(self) -> DataFrame:
+        """Each row's ``doc_id, source, size, source_size, target, rate, copies``."""
+        return self._with_copies(self.sized).select(
+            "doc_id", "key.source", "size", "source_size", "target", "rate", "copies"
+        )
+
+    def take(self, docs: DataFrame) -> DataFrame:
+        """The documents, with all their columns, each as often as ``decisions`` says.
+
+        A row works out its own copies, so texts stay where they are unless the tilts or cuts are
+        too many to broadcast. Rows of a source that the mix has not seen go.
+        """
+        rows = self._with_copies(docs.select(F.struct("*").alias("row"), *_measures()))
+        each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+        return rows.select("row", each_copy).select("row.*")
+
+    def _with_copies(self, rows: DataFrame) -> DataFrame:
+        tilted = split_join(rows, self.tilts, ["key"], "documents").drop("documents")
+        ruled = split_join(tilted, self.cuts, _CELL, "documents", "left")
+        copies = F.floor("rate").cast("int") + is_true(F.col("draw") <= F.col("cut")).cast("int")
+        return ruled.withColumn("rate", _rate(self.max_copies)).withColumn("copies", copies)
+
+
 def mix_sources(
     docs: DataFrame, weigh: Weighing, *, budget: float = 1.0, max_copies: int = 2
-) -> DataFrame:
-    """Decide how many ``copies`` of each document the mix takes.
+) -> Mix:
+    """Decide how many copies of each document the mix takes.
 
     ``weigh`` adds a ``weight`` to a table of ``source`` and ``source_size``. Sources share
     ``budget`` times all words by weight, but none gets more than ``max_copies`` times its own; the
     excess is shared out again. Each misses its target by at most about half its longest document.
 
-    The result has ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``rate``
-    and ``copies`` for every row, also if its id is null or repeated. Null is a source like any
-    other. A text that is null or has no word, or whose source has no positive weight, gets no copy.
-    Ties are broken by a hash of the id, so reruns agree. Texts of any length are counted and taken
-    whole, other columns are ignored, and an empty table gives an empty one.
+    Every row is decided, also if its id is null or repeated; rows that repeat both id and text are
+    rounded together, as if they were one document. Null is a source like any other. A text that is
+    null or has no word, or whose source has no positive weight, gets no copy. Ties are broken by a
+    hash of id and text, so reruns agree. Texts of any length are counted and taken whole, other
+    columns play no part, and an empty table gives an empty mix.
     """
     if budget < 0 or max_copies < 1:
         raise ValueError("budget must not be negative, and max_copies must be at least 1")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    # Inside a struct, a null source equals itself in joins.
-    key = F.struct("source").alias("key")
+    sized = materialize(docs.select("doc_id", *_measures()))
     with Scratch() as scratch:
-        source = F.col("source").cast("string")
-        sized = materialize(docs.select("doc_id", source, size.alias("size")))
-        cells = materialize(sized.groupBy(key, "size").agg(F.count("*").alias("documents")))
+        cells = materialize(sized.groupBy(_CELL).agg(F.count("*").alias("documents")))
         sources = cells.groupBy("key").agg(
             F.sum(F.col("size") * F.col("documents")).alias("source_size"),
             F.sum("documents").alias("documents"),
         )
         weighed = weigh(sources.withColumn("source", F.col("key.source")))
         targets = _with_targets(materialize(weighed), budget, max_copies)
-        tilted = materialize(targets.join(_solve_tilts(cells, targets, max_copies), "key"))
-        rated = split_join(sized.select("doc_id", key, "size"), tilted, ["key"], "documents")
-        columns = ("doc_id", "source", "size", "source_size", "target")
-        return scratch.keep(_with_copies(rated.select(*columns, _rate(max_copies).alias("rate"))))
-
+        tilted = targets.join(_solve_tilts(cells, targets, max_copies), "key")
+        tilts = scratch.keep(tilted.select("key", "documents", "source_size", "target", "tilt"))
+        rated = cells.join(tilts.drop("documents"), "key").withColumn("rate", _rate(max_copies))
+        cuts = scratch.keep(_cuts(sized, materialize(_quotas(rated))))
+    return Mix(tilts, cuts, sized, max_copies)
 
-def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents, with all their columns, each as often as ``mix_sources`` has decided.
 
-    Rows that share an id pool their copies. Rows without an id cannot be matched, and go.
-    """
-    name = unused_name(docs, "copies")
-    taken = mix.where("copies > 0").groupBy("doc_id").agg(F.sum("copies").alias(name))
-    matched = one_row_per_id(docs).join(taken, "doc_id")
-    return matched.withColumn(name, F.explode(F.sequence(F.lit(1), name))).drop(name)
+def _measures() -> list[Column]:
+    """All that a mix needs of a document: its source's ``key``, its ``size`` and a ``draw``."""
+    return [
+        # Inside a struct, a null source equals itself in joins.
+        F.struct(F.col("source").cast("string").alias("source")).alias("key"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("doc_id", "text").alias("draw"),
+    ]
 
 
 def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
@@ -166,16 +198,26 @@ def _solve_tilts(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataF
     raise ArithmeticError(f"the sources are not balanced after {_MAX_STEPS} Newton steps")
 
 
-def _with_copies(rated: DataFrame) -> DataFrame:
-    """Round systematically: a document gets the whole copies that its rate adds to a running sum.
+def _quotas(cells: DataFrame) -> DataFrame:
+    """The cells that have a ``quota`` of documents to round up.
 
-    Longest documents come first, so each rounding error is made up by documents of a like size.
+    The rounding is systematic: a cell gets the whole copies that its fractions add to a running
+    sum. Longest documents come first, so each error is made up by documents of a like size.
     """
-    share = F.round(F.col("rate") * _RATE_UNIT).cast("long")
-    order = [F.desc("size"), F.xxhash64("doc_id")]
-    summed = running_total(rated.withColumn("share", share), ["source"], order, None, "share")
+    fraction = F.round(F.col("rate") % 1 * _RATE_UNIT).cast("long")
+    shares = cells.withColumn("share", fraction * F.col("documents")).where("share > 0")
+    octave = F.floor(F.log2("size"))
+    summed = running_total(shares, ["key"], [F.desc("size")], -octave, "share")
     through, before = (
         F.expr(f"({total} + {_RATE_UNIT // 2}) div {_RATE_UNIT}")
         for total in ("running", "running - share")
     )
-    return summed.select(*rated.columns, (through - before).cast("int").alias("copies"))
+    return summed.select(*_CELL, "documents", (through - before).alias("quota")).where("quota > 0")
+
+
+def _cuts(sized: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Each cell's ``cut``: the draw up to which its documents come nearest to its quota."""
+    drawn = split_join(sized, quotas, _CELL, "documents").groupBy(*quotas.columns, "draw").count()
+    queued = running_total(drawn, _CELL, ["draw"], None, "count")
+    chosen = queued.where("running - count / 2 <= quota")
+    return chosen.groupBy(*_CELL, "documents").agg(F.max("draw").alias("cut"))

@@ -16,7 +16,7 @@ from cohortlab.llm.fingerprints import fingerprint
 from cohortlab.llm.language import learn_languages
 from cohortlab.llm.licence_templates import LICENCE_NAMES
 from cohortlab.llm.licences import scan_licences
-from cohortlab.llm.mixing import mix_sources, repeating_weights
+from cohortlab.llm.mixing import Mix, mix_sources, repeating_weights
 from cohortlab.llm.neighbours import nearest_neighbours
 from cohortlab.llm.packing import pack_pieces
 from cohortlab.llm.quality import document_statistics, fit_quality_model, quality_score
@@ -115,7 +115,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def standard_mix(docs: DataFrame) -> DataFrame:
+def standard_mix(docs: DataFrame) -> Mix:
     """The mix in which sources weigh 3, 1, 2 in turn and share one and a half times all words."""
     return mix_sources(docs, repeating_weights(SOURCE_WEIGHTS), budget=MIX_BUDGET)
 
@@ -123,7 +123,7 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the ``standard_mix`` takes from each document."""
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    mix = standard_mix(read_table(spark, data_dir))
+    mix = standard_mix(read_table(spark, data_dir)).decisions()
     return mix.select("doc_id", "size", "source_size", "target", taken, "copies", "rate")
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.frames import unused_name
 from cohortlab.llm.language import learn_languages
-from cohortlab.llm.mixing import take_copies
 from cohortlab.llm.queries import read_table, sequence_layout, standard_mix
 from cohortlab.llm.simhash import drop_near_duplicates
 from cohortlab.llm.substrings import remove_repeated_passages
@@ -56,9 +55,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave documents out, or take them twice, until each source has its share of the words.
 
-    A second copy keeps its ``doc_id``. Rows without an id or without a word go.
+    A second copy keeps its ``doc_id``. Rows without a word go.
     """
-    return take_copies(docs, standard_mix(docs))
+    return standard_mix(docs).take(docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.llm import queries
-from cohortlab.llm.mixing import mix_sources, repeating_weights, take_copies
+from cohortlab.llm.mixing import mix_sources, repeating_weights
 from tests.checks import rows_of
 from tests.llm.corpora import assert_agrees_with_sql, documents, table_rows, with_clashes
 
@@ -17,9 +17,13 @@ def corpus(spark, sizes: dict):
     return documents(spark, [(n, *row) for n, row in enumerate(rows)], ", source string")
 
 
+def decided(docs, weights: list[float], **options) -> list:
+    return mix_sources(docs, repeating_weights(weights), **options).decisions().collect()
+
+
 def test_targets_are_reshared_and_met_by_tilted_rates(spark):
     sizes = {"B": [4, 6], "a": [*range(1, 40), 0], "é": [10] * 20, None: [3, 7]}
-    mix = mix_sources(corpus(spark, sizes), repeating_weights([3, 1, 0.25]), budget=1.0).collect()
+    mix = decided(corpus(spark, sizes), [3, 1, 0.25], budget=1.0)
     targets = {"B": 20, "a": 768, "é": 192, None: 20}
     for source, target in targets.items():
         own = [row for row in mix if row.source == source and row.size]
@@ -34,21 +38,40 @@ def test_targets_are_reshared_and_met_by_tilted_rates(spark):
 @pytest.mark.parametrize("budget", [0.001, 2.9999])
 def test_extreme_targets_are_met_beside_a_very_long_text(spark, budget):
     docs = corpus(spark, {"a": [1, 2, 3, 5, 8, 40, 200_000]})
-    mix = mix_sources(docs, repeating_weights([1]), budget=budget, max_copies=3).collect()
+    mix = decided(docs, [1], budget=budget, max_copies=3)
     assert sum(row.rate * row.size for row in mix) == pytest.approx(budget * 200_059, abs=1)
 
 
 def test_odd_rows_and_the_copies_that_they_yield(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (2, None, "x"), (3, "", "y"), (4, "a b c d e", "off")]
     docs = documents(spark, [*rows, (None, "a", "x")], ", source string")
-    docs = with_clashes(docs, "size key copies target place weight")
+    docs = with_clashes(docs, "size key copies target place weight row draw cut rate col")
 
     def weigh(sources):
         return sources.withColumn("weight", F.when(F.col("source") != "off", 1))
 
     mix = mix_sources(docs, weigh, budget=5)
-    assert rows_of(mix, "doc_id", "copies") == [(None, 2), (1, 2), (1, 2), (2, 0), (3, 0), (4, 0)]
-    assert rows_of(take_copies(docs, mix)) == rows_of(docs.where("doc_id = 1")) * 2
+    copies = rows_of(mix.decisions(), "doc_id", "copies")
+    assert copies == [(None, 2), (1, 2), (1, 2), (2, 0), (3, 0), (4, 0)]
+    taken = docs.where("doc_id = 1 OR doc_id IS NULL")
+    assert rows_of(mix.take(docs)) == rows_of(taken.union(taken))
+
+
+def test_copies_follow_the_rates_and_are_taken_without_a_shuffle(spark, settings):
+    docs = corpus(spark, {"hot": [5, 20, 80] * 2_000})
+    mix = mix_sources(docs, repeating_weights([1]), budget=1.1)
+    rows = mix.decisions().collect()
+    for size in (5, 20, 80):
+        own = [row for row in rows if row.size == size]
+        assert abs(sum(row.copies - row.rate for row in own)) <= 1
+    assert abs(sum(row.copies * row.size for row in rows) - rows[0].target) <= 40
+
+    taken = mix.take(docs)
+    assert "hashpartitioning" not in taken._jdf.queryExecution().executedPlan().toString()
+    found = Counter(row.doc_id for row in taken.collect())
+    assert found == {row.doc_id: row.copies for row in rows}
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert Counter(row.doc_id for row in mix.take(docs).collect()) == found
 
 
 def test_the_job_meets_its_targets_however_it_is_split(spark, corpus_dir, settings, monkeypatch):

@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import is_true
 from cohortlab.functions.dates import MS_PER_DAY, slot_start
+from cohortlab.operators.bloom import bloom_filter
 
 # Salts are hashed to tasks, so with only one for each, some tasks would get several and many none.
 _SALTS_PER_TASK = 16
 
-# The 64-bit words of a Bloom filter: at most about 10 MB to broadcast, sharp up to 2 million keys.
-_FILTER_WORDS = 1 << 18
-
 
 def salt_count(df: DataFrame) -> int:
     """Into how many parts to cut a hot group so that it loads all tasks of a shuffle evenly."""
@@ -52,22 +50,30 @@ def restrict_to(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     return df.join(other.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def prefilter(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop early, without a shuffle, rows that a later join with ``other`` will drop.
+class KeyFilter:
+    """A set of keys in a form that can be broadcast, to thin any number of tables at their scans.
 
-    Keys that are too many to broadcast are sent as a Bloom filter of fixed size. That lets some
-    other rows through, so the later join is still needed.
+    Keys that fit a broadcast are sent as they are, and more as a Bloom filter, which is built once.
+    Beyond the size limit of that, nothing is sent. So other rows may get through, and a later join
+    with the keys is still needed.
     """
+
+    def __init__(self, keys: DataFrame) -> None:
+        self._keys, self._hash = keys, F.xxhash64(*keys.columns)
+        self._listed = fits_broadcast(keys)
+        self._bloom = None if self._listed else bloom_filter(keys, self._hash)
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """At least the rows with one of the keys, in columns of the same names and types."""
+        if self._listed:
+            return df.join(self._keys, self._keys.columns, "left_semi")
+        return self._bloom.select(df, self._hash) if self._bloom else df
+
+
+def prefilter(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop early, by a ``KeyFilter``, rows that a later join with ``other`` will drop."""
     wanted = other.select(*(F.col(key).cast(df.schema[key].dataType) for key in keys))
-    if fits_broadcast(wanted):
-        return df.join(wanted, list(keys), "left_semi")
-    word = F.pmod(F.xxhash64(*keys), F.lit(_FILTER_WORDS))
-    one = F.lit(1).cast("long")
-    probes = (F.call_function("shiftleft", one, F.hash(*keys, F.lit(n))) for n in range(3))
-    bits = reduce(lambda left, right: left.bitwiseOR(right), probes)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (words["_word"] == word) & (words["_bits"].bitwiseAND(bits) == bits)
-    return df.join(F.broadcast(words), passes, "left_semi")
+    return KeyFilter(wanted).apply(df)
 
 
 def flag_membership(df: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

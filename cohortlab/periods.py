@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -54,6 +55,11 @@ class DayRange:
     def __iter__(self) -> Iterator[date]:
         return (self.start + timedelta(n) for n in range((self.end - self.start).days + 1))
 
+    @property
+    def length(self) -> float:
+        """The number of days; infinite if an end is open."""
+        return (self.end - self.start).days + 1 if self.start and self.end else math.inf
+
     def contains(self, day: str = "day") -> Column:
         """A predicate on the bare column, so that it prunes partitions and row groups."""
         bounds = ((">=", self.start), ("<=", self.end))

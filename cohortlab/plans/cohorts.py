@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import all_of, present
 from cohortlab.functions.labels import like_any
-from cohortlab.operators.joins import prefilter, restrict_to
+from cohortlab.operators.joins import KeyFilter, restrict_to
 from cohortlab.operators.ordering import latest_per_key
 from cohortlab.operators.reshape import stack
 from cohortlab.periods import ALL_DAYS, Day, DayRange, Periods
@@ -45,17 +45,17 @@ class CohortWarehouse(Warehouse):
     """A warehouse whose tables lose, right at the scan, the rows of entities outside a cohort.
 
     So a job on one city aggregates and shuffles only that city. Some outsiders may get through, as
-    with any ``prefilter``, so the job must still join its result to the cohort.
+    with any ``KeyFilter``, so the job must still join its result to the cohort.
     """
 
     def __init__(self, whole: Warehouse, cohort: DataFrame) -> None:
         vars(self).update(vars(whole))
-        self._cohort = cohort
+        self._cohort = KeyFilter(cohort.select(F.col("entity_id").cast("long")))
 
     def table(self, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
         """The cohort's rows of a table, or all rows of one that is not about entities."""
         rows = super().table(name, days)
-        return prefilter(rows, self._cohort, ENTITY) if "entity_id" in rows.columns else rows
+        return self._cohort.apply(rows) if "entity_id" in rows.columns else rows
 
 
 def audience_entries(

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.numeric import half_even_ratio, or_zero, ratio, total
+from cohortlab.operators.daysets import count_days
 from cohortlab.operators.joins import flag_membership, restrict_to
-from cohortlab.operators.reshape import aggregate_to_rows, value_counts
+from cohortlab.operators.reshape import aggregate_to_rows
 from cohortlab.operators.splits import ARMS
 from cohortlab.periods import PERIODS, Days, Periods
 from cohortlab.plans import cohorts, facts
@@ -147,16 +148,17 @@ def activity_funnel_by_arm(
     """Entities and entity-days at each stage from app open to completed order, by arm and period.
 
     It is given for ``all`` members and, in both periods, for the ``buyers`` of the post period.
+    Outsiders' rows are dropped at the scans, and the logs are shuffled once, as bitmaps of days.
     """
     warehouse, periods = Warehouse(spark, data_dir), Periods(pre, post)
     buyers = paid_purchases(warehouse, periods.post)
     members = flag_membership(cohorts.members(warehouse, experiment), buyers, ENTITY, "buyer")
     populations = F.array_compact(F.array(F.lit("all"), F.when(F.col("buyer"), "buyers")))
 
-    signs = facts.stage_events(warehouse, periods.span, require_order=True)
-    reached = within_periods(signs.select(*ENTITY_DAY, "stage").distinct(), periods)
+    theirs = cohorts.CohortWarehouse(warehouse, cohorts.experiment_rows(warehouse, experiment))
+    signs = facts.stage_events(theirs, periods.span, require_order=True)
     return (
-        value_counts(reached, [*_ENTITY_PERIOD, "stage"], "days")
+        count_days(signs, ["entity_id", "stage"], periods, "days")
         .join(members.withColumn("population", F.explode(populations)), ENTITY)
         .groupBy("population", *_ARM_PERIOD, "stage")
         .agg(F.count("*").alias("entities"), F.sum("days").alias("entity_days"))

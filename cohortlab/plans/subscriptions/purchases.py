@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import present
 from cohortlab.functions.payloads import json_records
 from cohortlab.operators.ordering import latest_per_key
+from cohortlab.operators.reshape import union_all
 from cohortlab.periods import ALL_DAYS, DayRange
 from cohortlab.sources.warehouse import Warehouse
 
@@ -20,16 +22,18 @@ def purchases(warehouse: Warehouse, days: DayRange, *columns: str) -> DataFrame:
     """
     log = warehouse.table("subscriptions")
     slim = log.select("subscription_id", "revision", "entity_id", "day", "amount", *columns)
-    inside = slim.where(days.contains())
-    current = latest_per_key(inside, ["subscription_id"], ["revision"])
+    revisions = slim.where(days.contains())
     if days != ALL_DAYS:
         ids, revision = F.col("subscription_id"), F.col("revision")
-        first_id, last_id, least = inside.agg(F.min(ids), F.max(ids), F.min(revision)).first()
-        outside = log.where(~days.contains() & ids.between(first_id, last_id) & (revision > least))
-        rivals = outside.groupBy("subscription_id").agg(F.max(revision).alias("rival"))
-        contested = current.join(rivals, "subscription_id", "left")
-        current = contested.where("rival IS NULL OR rival < revision")
-    return current.drop("revision", "rival")
+        # Spark would merge three aggregates into one struct, whose fields never reach a scan.
+        first_id, last_id, least = (
+            revisions.select(column).orderBy(order(column)).limit(1).scalar()
+            for column, order in ((ids, F.asc), (ids, F.desc), (revision, F.asc))
+        )
+        rivals = log.where(~days.contains() & (ids >= first_id) & (ids <= last_id))
+        revisions = union_all([revisions, rivals.where(revision > least).select(ids, revision)])
+    current = latest_per_key(revisions, ["subscription_id"], ["revision"])
+    return current.where(present("day")).drop("revision")
 
 
 def paid_purchases(warehouse: Warehouse, days: DayRange, *columns: str) -> DataFrame:

@@ -126,7 +126,7 @@ def plan_type_days_by_arm(
 def _orders_under_plans(
     warehouse: Warehouse, experiment: str, periods: Periods, by: Sequence[str] = ()
 ) -> DataFrame:
-    members = materialize(cohorts.members(warehouse, experiment))
+    members = cohorts.members(warehouse, experiment)
     bought = within_periods(paid_purchases(warehouse, periods.span, "orders_json"), periods)
     order_ids = json_records("orders_json", "order_id: string")["order_id"]
     listed = materialize(
@@ -136,7 +136,7 @@ def _orders_under_plans(
     )
     completed = prefilter(facts.orders(warehouse).select("order_id", "day"), listed, ["order_id"])
     return (
-        salted_join(listed, materialize(completed.distinct()), ["order_id"], "entity_id", "left")
+        salted_join(listed, completed.distinct(), ["order_id"], "entity_id", "left")
         .groupBy("arm", "period", *by)
         .agg(
             F.count_distinct("order_id").alias("orders"),

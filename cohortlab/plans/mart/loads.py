@@ -16,7 +16,7 @@ from cohortlab.plans.facts import ENTITY_DAY
 from cohortlab.plans.mart.blocks import APP_COUNTS
 from cohortlab.sources.output import Output
 from cohortlab.sources.schemas import check_schema
-from cohortlab.sources.tables import VersionedTable, partitions_of
+from cohortlab.sources.tables import PlainTable, partitions_of
 from cohortlab.sources.warehouse import Warehouse
 from cohortlab.sources.workspace import frees_scratch, materialize
 
@@ -43,11 +43,12 @@ class AppActivity:
         shares array<struct<loaded_day date, {_MEASURES}>>"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, StructType.fromDDL(self.SCHEMA))
+        self.table = PlainTable(spark, path, StructType.fromDDL(self.SCHEMA))
 
     @frees_scratch
     def apply(self, app_events: DataFrame) -> None:
         """Take in all events so far of some arrival days. Only days that change are rewritten."""
+        self.table.finish_exchange()
         kind, share_key = F.col("kind"), [*ENTITY_DAY, "loaded_day"]
         rows = facts.select_events(check_schema(app_events, "app_events"), *APP_COUNTS.values())
         delivered = materialize(
@@ -86,7 +87,7 @@ class SubscriptionSnapshot:
         rule_id bigint, amount decimal(12,2), consumed boolean, orders_json string, month date"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, StructType.fromDDL(self.SCHEMA), by="month")
+        self.table = PlainTable(spark, path, StructType.fromDDL(self.SCHEMA), by="month")
 
     def apply(self, changes: DataFrame) -> None:
         """Insert a load's new subscriptions, and replace stored ones by higher revisions only."""

@@ -17,7 +17,7 @@ from cohortlab.plans.cohorts import SEGMENTS
 from cohortlab.plans.mart.loads import load_ranges
 from cohortlab.sources.output import Output
 from cohortlab.sources.schemas import check_schema
-from cohortlab.sources.tables import VersionedTable, partitions_of
+from cohortlab.sources.tables import PlainTable, partitions_of
 from cohortlab.sources.warehouse import Warehouse
 
 _VERSION = ["entity_id", "service", "service_mode", *SEGMENTS]
@@ -38,7 +38,7 @@ class SegmentHistory:
         ended date"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, StructType.fromDDL(self.SCHEMA), by="ended")
+        self.table = PlainTable(spark, path, StructType.fromDDL(self.SCHEMA), by="ended")
 
     def apply(self, snapshots: DataFrame) -> None:
         """Take in rows of any runs: new, back-dated, partial or delivered before."""

@@ -30,7 +30,7 @@ class Folder:
         return self._fs.exists(self._path) and self._fs.getFileStatus(self._path).isDirectory()
 
     def holds(self, name: str) -> bool:
-        """Whether there is a file or folder of this name directly inside."""
+        """Whether there is a file or folder of this name, or relative path, inside."""
         return self._fs.exists(self._to_path(self._path, name))
 
     def read_text(self, name: str) -> str:
@@ -53,11 +53,19 @@ class Folder:
     @contextmanager
     def drafting(self, name: str) -> Iterator[str]:
         """Give a hidden path to write to, which becomes ``name`` if the block ends well."""
-        draft = self._to_path(self._path, f".draft-{uuid.uuid4().hex}")
-        yield draft.toString()
-        target = self._to_path(self._path, name)
-        if self.holds(name) or not self._fs.rename(draft, target):
+        draft = f".draft-{uuid.uuid4().hex}"
+        yield self._to_path(self._path, draft).toString()
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another place inside this one. A taken place is an error."""
+        source, target = self._to_path(self._path, name), self._to_path(self._path, new_name)
+        if self._fs.exists(target):
             raise FileExistsError(target.toString())
+        if "/" in new_name:
+            self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(source, target):
+            raise OSError(f"cannot move {source.toString()} to {target.toString()}")
 
 
 class TemporaryFolder(Folder):

@@ -1,8 +1,13 @@
 """Parquet tables that jobs keep up to date from one run, load or micro-batch to the next.
 
 A table is split by columns of few values, such as the day, and a change touches only its own
-partitions. It becomes visible all at once or not at all, and no file is ever overwritten or
-removed. Every table expects one writer at a time.
+partitions. No file is ever overwritten or removed. Every table expects one writer at a time::
+
+    day=2025-01-06/     the current rows of a ``PlainTable``: all that a Parquet reader sees
+    _versions/          superseded and unfinished rows, and the changes that streams append
+    _commits/           for each change, the versions that then make up every partition
+
+So a reader that knows nothing of commits never meets a row twice.
 """
 
 from __future__ import annotations
@@ -10,6 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +29,7 @@ from cohortlab.sources.filesystem import Folder
 MERGE_FOLDERS = 8
 
 _COMMITS = "_commits"
+_VERSIONS = "_versions"
 
 
 def partitions_of(df: DataFrame, column: str = "day") -> list[date]:
@@ -38,7 +45,7 @@ def store_partitions(
     ``covers`` gets a partition's values as text. A covered partition that gets no rows is emptied,
     and all others stay as they are. A ``load`` name is added to those that the table records.
     """
-    table = VersionedTable(rows.sparkSession, path, rows.schema, by)
+    table = PlainTable(rows.sparkSession, path, rows.schema, by)
 
     def covered() -> list[str]:
         return [partition for partition in table.partitions() if covers(*partition.split("/"))]
@@ -53,20 +60,48 @@ def store_days(rows: DataFrame, path: str, days: DayRange, load: str = "") -> Da
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that a job has stored, or those of a plain Parquet table."""
+    """The current rows of a table that a job or stream keeps, or those of any Parquet table."""
     if Folder(spark, str(path)).holds(_COMMITS):
         return VersionedTable.open(spark, path).read()
     return spark.read.parquet(str(path))
 
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How the changes that are appended to a table add up to one current row per ``key``.
+
+    The columns in ``sums`` are added up, and all others come from the last change by ``order``.
+    Readers get the merged rows that meet ``where``, as the SQL expressions in ``columns``.
+    """
+
+    key: Sequence[str]
+    order: Sequence[str] = ()
+    sums: Sequence[str] = ()
+    where: str = "true"
+    columns: Sequence[str] = ("*",)
+
+    def merge(self, changes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """One change per key that stands for all of its ``changes``, and can be merged again."""
+        key = list(dict.fromkeys([*self.key, *within]))
+        merged = [F.sum(name).alias(name) for name in self.sums]
+        if latest := [name for name in changes.columns if name not in (*key, *self.sums)]:
+            merged.append(F.max_by(F.struct(*latest), F.struct(*self.order)).alias("_last"))
+        columns = (f"_last.{name}" if name in latest else name for name in changes.columns)
+        return changes.groupBy(key).agg(*merged).select(*columns)
+
+
 class VersionedTable:
-    """A partitioned table that changes by commits.
+    """A partitioned table that changes by commits, each visible all at once or not at all.
 
-    A change writes its rows to a new ``version=`` folder, sorted by ``order``, and then adds a
-    small commit file that names the current folders of every partition. So a stop at any point
-    leaves the last commit readable. A partition is known by its values as text, joined by ``/``.
+    A change writes its rows to a new version, sorted by ``order``, and then adds a small commit
+    file that names the current versions of every partition. So a stop at any point leaves the last
+    commit readable, and later commits never disturb a reader. A partition is known by its values
+    as text, joined by ``/``. The merge ``rule``, if any, is kept in the commit and applied for
+    every reader; all changes of one key must fall into the same partition.
     """
 
+    plain = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -74,29 +109,35 @@ class VersionedTable:
         schema: StructType,
         by: str | Sequence[str] = "day",
         order: Sequence[str] = (),
+        rule: MergeRule | None = None,
     ) -> None:
-        self.spark, self.path, self.schema, self.order = spark, str(path), schema, order
+        self.spark, self.path, self.schema = spark, str(path), schema
         self.by = [by] if isinstance(by, str) else list(by)
+        self.order, self.rule = order, rule
+        self._versions = f"{path}/{_VERSIONS}"
         self._commits = Folder(spark, f"{path}/{_COMMITS}")
         self._number: int | None = None
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
-        """An existing table, with the columns that its last commit has."""
-        last = cls(spark, path, StructType())._last_commit()
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> VersionedTable:
+        """An existing table, of the kind and with the columns and rule that its last commit has."""
+        last = VersionedTable(spark, path, StructType())._last_commit()
         if not last["number"]:
             raise FileNotFoundError(f"no table has been stored at {path}")
-        return cls(spark, path, StructType.fromJson(last["schema"]), last["by"])
+        kind = PlainTable if last["plain"] else VersionedTable
+        rule = last["rule"] and MergeRule(**last["rule"])
+        return kind(spark, path, StructType.fromJson(last["schema"]), last["by"], rule=rule)
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
         return sorted(self._last_commit()["partitions"])
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The rows of the last commit, or only those in the given partitions."""
+        """The current rows as of the last commit, or only those in the given partitions."""
         current = self._last_commit()["partitions"]
         wanted = current.keys() if partitions is None else current.keys() & map(str, partitions)
-        return self._read({value: current[value] for value in sorted(wanted)})
+        rows = self._merged(self._read({value: current[value] for value in sorted(wanted)}))
+        return rows.where(self.rule.where).selectExpr(*self.rule.columns) if self.rule else rows
 
     def loads(self) -> list[str]:
         """The names of the loads that the last commit recorded as done."""
@@ -109,12 +150,13 @@ class VersionedTable:
 
         ``loads`` are recorded in the same step, so that a writer can tell what not to add again.
         """
-        last, dropped = self._last_commit(), set(map(str, replacing))
-        kept = {value: held for value, held in last["partitions"].items() if value not in dropped}
-        self._publish(rows, last | {"loads": list(loads), "partitions": kept}, {})
+        last = self._last_commit()
+        held = last["partitions"]
+        superseded = {value: held.pop(value) for value in held.keys() & map(str, replacing)}
+        self._publish(rows, last | {"loads": list(loads), "superseded": superseded}, {})
 
-    def merge_small_folders(self, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite through ``combine`` the appended folders that have piled up in a partition.
+    def merge_small_folders(self) -> None:
+        """Rewrite as one the appended folders that have piled up in a partition.
 
         Only folders that have been through equally many merges are joined, so each row is
         rewritten a number of times that grows with the logarithm of the appends.
@@ -126,48 +168,69 @@ class VersionedTable:
                 piles[value], merges[value] = pile, fewest + 1
                 last["partitions"][value] = {v: count for v, count in held.items() if v not in pile}
         if piles:
-            self._publish(combine(self._read(piles)), last, merges)
-            self.merge_small_folders(combine)
+            self._publish(self._read(piles), last | {"superseded": piles}, merges)
+            self.merge_small_folders()
 
     def unused_versions(self) -> list[str]:
         """Folders that the last commit does not need, for a retention job to expire."""
-        used = set().union(*self._last_commit()["partitions"].values())
-        versions = Folder(self.spark, self.path).names("version=")
-        return sorted(f"{self.path}/{name}" for name in versions if name not in used)
+        used = self._used_versions()
+        versions = Folder(self.spark, self._versions).names("version=")
+        return sorted(f"{self._versions}/{name}" for name in versions if name not in used)
+
+    def _used_versions(self) -> set[str]:
+        return set().union(*self._last_commit()["partitions"].values())
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.rule.merge(rows, self.by) if self.rule else rows
 
     def _read(self, versions: Mapping[str, Collection[str]]) -> DataFrame:
         """The rows in some versions of some partitions. Other folders are not even listed."""
-        folders = [
-            "/".join([self.path, version, *map("{}={}".format, self.by, partition.split("/"))])
-            for partition, held in versions.items()
-            for version in held
-        ]
+        folders = [f"{v}/{self._folder(value)}" for value, held in versions.items() for v in held]
+        return self._scan(self._versions, folders)
+
+    def _scan(self, base: str, folders: Sequence[str]) -> DataFrame:
         if not folders:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*columns).where(F.lit(False))
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+
+    def _folder(self, partition: str) -> str:
+        return "/".join(map("{}={}".format, self.by, partition.split("/")))
 
     def _publish(self, rows: DataFrame, base: dict, merges: Mapping[str, int]) -> None:
         """Commit ``base`` plus a version of ``rows``, whose partitions have had so many merges."""
         number = base["number"] + 1
         version = f"version={number}-{uuid.uuid4().hex}"
         # Few files per partition, while a large partition is still spread over many tasks.
-        laid_out = rows.hint("rebalance", *self.by).sortWithinPartitions(*self.by, *self.order)
-        laid_out.write.partitionBy(*self.by).parquet(f"{self.path}/{version}")
-        for values in self._partitions_in(f"{self.path}/{version}", self.by):
-            partition = "/".join(values)
+        balanced = self._merged(rows).hint("rebalance", *self.by)
+        writer = balanced.sortWithinPartitions(*self.by, *self.order).write
+        writer.partitionBy(*self.by).parquet(f"{self._versions}/{version}")
+        for partition in self._partitions_in(f"{self._versions}/{version}"):
             base["partitions"].setdefault(partition, {})[version] = merges.get(partition, 0)
-        header = {"number": number, "schema": self.schema.jsonValue(), "by": self.by}
-        self._commits.create_text(f"commit-{number}", json.dumps(base | header))
-
-    def _partitions_in(self, path: str, columns: Sequence[str]) -> list[list[str]]:
-        if not columns:
-            return [[]]
+        header = {
+            "number": number,
+            "version": version,
+            "schema": self.schema.jsonValue(),
+            "by": self.by,
+            "plain": self.plain,
+            "rule": self.rule and asdict(self.rule),
+        }
+        self._record(base | header)
+
+    def _record(self, commit: dict) -> None:
+        self._commits.create_text(f"commit-{commit['number']}", json.dumps(commit))
+
+    def _partitions_in(self, path: str, level: int = 0) -> list[str]:
+        prefix = f"{self.by[level]}="
+        values = [name.removeprefix(prefix) for name in Folder(self.spark, path).names(prefix)]
+        if level + 1 == len(self.by):
+            return values
         return [
-            [name.partition("=")[2], *below]
-            for name in Folder(self.spark, path).names(f"{columns[0]}=")
-            for below in self._partitions_in(f"{path}/{name}", columns[1:])
+            f"{value}/{below}"
+            for value in values
+            for below in self._partitions_in(f"{path}/{prefix}{value}", level + 1)
         ]
 
     def _last_commit(self) -> dict:
@@ -178,5 +241,56 @@ class VersionedTable:
         while self._commits.holds(f"commit-{self._number + 1}"):
             self._number += 1
         if not self._number:
-            return {"number": 0, "loads": [], "partitions": {}}
+            return {"number": 0, "loads": [], "partitions": {}, "superseded": {}}
         return json.loads(self._commits.read_text(f"commit-{self._number}"))
+
+
+class PlainTable(VersionedTable):
+    """A table whose current rows are ordinary partitioned Parquet, which any engine can read.
+
+    Partitions are only ever replaced whole. Once a commit is recorded, the folders change places
+    one partition at a time: the superseded one goes back among the versions, and the new one comes
+    out. If the writer is stopped on the way, ``read`` still gives the whole commit, and the next
+    writer finishes the exchange. Other readers meanwhile see each partition old, new or, for one
+    of them, not at all. A read that is under way fails if its partition is replaced.
+    """
+
+    plain = True
+
+    def finish_exchange(self) -> None:
+        """Complete the last commit, if its writer was stopped. The next commit does so too."""
+        last = self._last_commit()
+        self._exchange(last, self._waiting(last))
+
+    def _record(self, commit: dict) -> None:
+        self.finish_exchange()
+        written = {p for p, held in commit["partitions"].items() if commit["version"] in held}
+        if taken := written.intersection(self._partitions_in(self.path)) - {*commit["superseded"]}:
+            raise FileExistsError(f"{self.path}/{self._folder(min(taken))} is not to be replaced")
+        super()._record(commit)
+        self._exchange(commit, written)
+
+    def _exchange(self, commit: dict, waiting: set[str]) -> None:
+        root, superseded = Folder(self.spark, self.path), commit["superseded"]
+        emptied = superseded.keys() - commit["partitions"].keys()
+        for partition in sorted(waiting | emptied):
+            folder = self._folder(partition)
+            if partition in superseded and root.holds(folder):
+                root.move(folder, f"{_VERSIONS}/{min(superseded[partition])}/{folder}")
+            if partition in waiting:
+                root.move(f"{_VERSIONS}/{commit['version']}/{folder}", folder)
+
+    def _waiting(self, commit: dict) -> set[str]:
+        """The partitions of a commit that have yet to come out of its version."""
+        if not commit["number"]:
+            return set()
+        return set(self._partitions_in(f"{self._versions}/{commit['version']}"))
+
+    def _used_versions(self) -> set[str]:
+        last = self._last_commit()
+        return {last["version"]} if self._waiting(last) else set()
+
+    def _read(self, versions: Mapping[str, Collection[str]]) -> DataFrame:
+        waiting = self._waiting(self._last_commit()) & versions.keys()
+        rows = self._scan(self.path, [self._folder(p) for p in versions if p not in waiting])
+        return rows.union(super()._read({p: versions[p] for p in waiting})) if waiting else rows

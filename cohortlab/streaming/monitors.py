@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import present
-from cohortlab.functions.dates import MS_PER_HOUR, slot_start, utc_day
-from cohortlab.functions.numeric import ratio
-from cohortlab.operators.joins import prefilter, salted_join
+from cohortlab.functions.dates import MS_PER_HOUR, period_start, slot_start, utc_day
+from cohortlab.operators.joins import KeyFilter, prefilter, salted_join
 from cohortlab.operators.reshape import stack, union_all, value_counts
 from cohortlab.plans import cohorts, facts
 from cohortlab.plans.facts import ENTITY, ENTITY_DAY
 from cohortlab.plans.readout.attribution import credited_visits, payment_visits
 from cohortlab.sources.output import Output
+from cohortlab.sources.tables import MergeRule
 from cohortlab.sources.warehouse import FILES_PER_BATCH, Warehouse
 from cohortlab.sources.workspace import materialize
-from cohortlab.streaming.sinks import Latest, Log, Totals, run_stream
+from cohortlab.streaming.sinks import BatchTable, Log, run_stream, stamped
 
 # The dispatch event types behind each hourly count.
 HOURLY_COUNTS = {
@@ -25,6 +25,25 @@ HOURLY_COUNTS = {
     "failures": ("offer_failed", "accept_failed"),
 }
 
+_HOURLY = MergeRule(
+    ["city", "hour_start_ms"],
+    sums=list(HOURLY_COUNTS),
+    columns=("city", "hour_start_ms", *HOURLY_COUNTS, "try_divide(accepts, offers) AS accept_rate"),
+)
+_DAILY = MergeRule(
+    ["arm", "day"],
+    ["batch_id"],
+    sums=["orders", "active_entities"],
+    columns=("arm", "day", "orders", "active_entities", "orders / members AS orders_per_member"),
+)
+_CREDITS = MergeRule(
+    ["txn_id"], ["batch_id"], columns=("txn_id", *ENTITY_DAY, "visit_event_id", "source")
+)
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", period_start("day", "month"))
+
 
 def stream_dispatch_hourly(
     spark: SparkSession,
@@ -48,14 +67,13 @@ def stream_dispatch_hourly(
         utc_day("epoch_ms").alias("day"),
     )
     log = Log(output, "log", events.schema, "event_id")
-    keys = ["city", "hour_start_ms"]
 
     def tally(rows: DataFrame) -> DataFrame:
         kind = F.col("event_type")
         counts = (F.count_if(kind.isin(*own)).alias(name) for name, own in HOURLY_COUNTS.items())
-        return rows.groupBy(*keys, "day").agg(*counts)
+        return _by_month(rows).groupBy(*_HOURLY.key, "month").agg(*counts)
 
-    hourly = Totals(output, "hourly", tally(events).schema, keys)
+    hourly = BatchTable(output, "hourly", tally(events).schema, "month", rule=_HOURLY)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         fresh = log.unseen(batch, ["event_id"])
@@ -63,7 +81,7 @@ def stream_dispatch_hourly(
         log.add(fresh, batch_id)
 
     run_stream(events, count, output, every)
-    return hourly.read().drop("day").withColumn("accept_rate", ratio("accepts", "offers"))
+    return hourly.read()
 
 
 def stream_arm_activity(
@@ -75,9 +93,15 @@ def stream_arm_activity(
     every: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Completed orders and active members per arm and day, kept current in ``daily``."""
+    """Completed orders and active members per arm and day, kept current in ``daily``.
+
+    The members are read when the stream starts. A day's orders are divided by the size that the
+    arm had when the last of them came in.
+    """
     warehouse, output = Warehouse(spark, data_dir), Output(spark, "stream_arm_activity", out_dir)
     members = materialize(cohorts.members(warehouse, experiment))
+    arm_sizes = materialize(value_counts(members, ["arm"], "members"))
+    of_members = KeyFilter(members.select(ENTITY))
     completed = (
         warehouse.stream("order_facts", files_per_batch)
         .where((F.col("status") == "completed") & present("entity_id"))
@@ -86,32 +110,32 @@ def stream_arm_activity(
     orders = Log(output, "log", completed.schema, "epoch_ms")
     active_days = Log(output, "active_days", completed[ENTITY_DAY].schema, "entity_id")
 
-    def tally(new_orders: DataFrame, newly_active: DataFrame) -> DataFrame:
+    def tally(new_orders: DataFrame, newly_active: DataFrame, batch_id: int) -> DataFrame:
         additions = {"orders": new_orders, "active_entities": newly_active}
         counts = union_all(value_counts(rows, ENTITY_DAY, name) for name, rows in additions.items())
-        return counts.fillna(0).join(members, ENTITY).drop("entity_id")
+        by_arm = counts.fillna(0).join(members, ENTITY).groupBy(*_DAILY.key)
+        sums = by_arm.agg(*(F.sum(name).alias(name) for name in additions))
+        return stamped(_by_month(sums.join(arm_sizes, "arm")), batch_id)
 
-    daily = Totals(output, "daily", tally(completed, completed).schema, ["arm"])
+    daily = BatchTable(output, "daily", tally(completed, completed, 0).schema, "month", rule=_DAILY)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        batch = prefilter(batch, members, ENTITY)
+        batch = of_members.apply(batch)
         new_orders = orders.unseen(batch, ["order_id"])
         newly_active = active_days.unseen(batch[ENTITY_DAY], ENTITY_DAY)
-        daily.add(tally(new_orders, newly_active), batch_id)
+        daily.add(tally(new_orders, newly_active, batch_id), batch_id)
         orders.add(new_orders, batch_id)
         active_days.add(newly_active, batch_id)
 
     run_stream(completed, count, output, every)
-    sized = daily.read().join(value_counts(members, ["arm"], "members"), "arm")
-    return sized.withColumn("orders_per_member", ratio("orders", "members")).drop("members")
+    return daily.read()
 
 
 def _credit_purchases(steps: DataFrame, batch_id: int) -> DataFrame:
     visits = credited_visits(steps.where("step = 'visit'").drop("step"))
     bought = steps.where("step = 'purchase'").selectExpr("event_id AS txn_id", *ENTITY_DAY)
     credited = salted_join(bought, visits, ENTITY_DAY, "txn_id", "left")
-    stamp = F.lit(batch_id).cast("long").alias("batch_id")
-    return credited.select("txn_id", *ENTITY_DAY, "visit_event_id", "source", stamp)
+    return stamped(credited.select(*_CREDITS.columns), batch_id)
 
 
 def stream_purchase_attribution(
@@ -136,7 +160,7 @@ def stream_purchase_attribution(
     steps = stack(both, "step")
     log = Log(output, "log", steps.schema, "entity_id")
     schema = _credit_purchases(log.table.read([]), 0).schema
-    credits = Latest(output, "credits", schema, ["txn_id"], ["batch_id"], "day")
+    credits = BatchTable(output, "credits", schema, "day", rule=_CREDITS)
 
     def credit(batch: DataFrame, batch_id: int) -> None:
         fresh = log.unseen(batch, ["step", "event_id"])

@@ -3,6 +3,8 @@
 No job here may drop a late row, so none can use a watermark, and without one a state store would
 grow for ever. What a stream has seen is kept in sorted tables instead. A micro-batch looks up only
 the stored rows near its own, and appends only what it changes, so its cost follows its own size.
+Each table keeps the rule by which these changes add up, so ``read_stored`` gives its current rows
+at any time, also while the stream runs.
 
 A sink commits its results first and the log of what it has seen last. A batch that is run again
 therefore finds the same rows to be new, and each table skips a batch that it holds. That makes a
@@ -17,12 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlab.functions.dates import period_start
 from cohortlab.operators.joins import prefilter
-from cohortlab.operators.ordering import latest_per_key
-from cohortlab.operators.reshape import merge_by_key
 from cohortlab.sources.output import Output
-from cohortlab.sources.tables import VersionedTable
+from cohortlab.sources.tables import MergeRule, VersionedTable
 from cohortlab.sources.workspace import frees_scratch, materialize
 
 Sink = Callable[[DataFrame, int], None]
@@ -31,6 +30,11 @@ Sink = Callable[[DataFrame, int], None]
 _LISTED_VALUES = 256
 
 
+def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add ``batch_id``, by which a later batch's change of a row hides an earlier one's."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
 def run_stream(rows: DataFrame, sink: Sink, output: Output, every: str | None = None) -> None:
     """Feed ``sink`` the rows that have arrived since the last run into ``output``, then stop.
 
@@ -50,23 +54,25 @@ class BatchTable:
     """A stored table to which each micro-batch appends once. Small appends are merged in time."""
 
     def __init__(
-        self, output: Output, name: str, schema: StructType, by: str, order: Sequence[str] = ()
+        self,
+        output: Output,
+        name: str,
+        schema: StructType,
+        by: str,
+        order: Sequence[str] = (),
+        rule: MergeRule | None = None,
     ) -> None:
-        self.table = VersionedTable(output.spark, output.path(name), schema, by, order)
+        self.table = VersionedTable(output.spark, output.path(name), schema, by, order, rule)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Append the rows of a batch, unless an earlier attempt at it has done so."""
         if str(batch_id) not in self.table.loads():
-            columns = self._combine(rows).select(*self.table.schema.names)
-            self.table.commit(columns, loads=[str(batch_id)])
-        self.table.merge_small_folders(self._combine)
+            self.table.commit(rows.select(*self.table.schema.names), loads=[str(batch_id)])
+        self.table.merge_small_folders()
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
-        return self._combine(self.table.read())
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows
+        return self.table.read()
 
 
 class Log(BatchTable):
@@ -100,37 +106,3 @@ class Log(BatchTable):
         """A table of the rows whose key is not logged, once each. Rows with one key are copies."""
         fresh = rows.distinct().join(self.near(rows).select(*key), list(key), "left_anti")
         return materialize(fresh)
-
-
-class Latest(BatchTable):
-    """Each key's last row by ``order``. A newer row is appended, and hides the older ones."""
-
-    def __init__(
-        self,
-        output: Output,
-        name: str,
-        schema: StructType,
-        key: Sequence[str],
-        order: Sequence[str],
-        by: str,
-    ) -> None:
-        super().__init__(output, name, schema, by)
-        self._key, self._order = key, order
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._key, self._order)
-
-
-class Totals(BatchTable):
-    """Sums per ``day`` and further ``keys``. A batch appends only what it adds to them."""
-
-    def __init__(self, output: Output, name: str, schema: StructType, keys: Sequence[str]) -> None:
-        super().__init__(output, name, StructType(list(schema)).add("month", "date"), "month")
-        self._keys = [*keys, "day", "month"]
-
-    def read(self) -> DataFrame:
-        """The sums as of the last batch."""
-        return super().read().drop("month")
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return merge_by_key([rows.withColumn("month", period_start("day", "month"))], self._keys)

@@ -16,13 +16,24 @@ from cohortlab.plans.readout.mandates import mandate_changes
 from cohortlab.plans.support.journeys import bot_steps
 from cohortlab.plans.support.satisfaction import PLANS_CONTEXT
 from cohortlab.sources.output import Output
+from cohortlab.sources.tables import MergeRule
 from cohortlab.sources.warehouse import FILES_PER_BATCH, Warehouse
 from cohortlab.sources.workspace import materialize
-from cohortlab.streaming.sinks import Latest, Log, run_stream
+from cohortlab.streaming.sinks import BatchTable, Log, run_stream, stamped
 
 # All of an entity's states share one of these partitions, so merges drop the outdated ones.
 _STATE_BUCKETS = 4
 
+_MANDATES = MergeRule(
+    ENTITY, BY_TIME, columns=("entity_id", "event_id", "day AS changed_day", "status", "created")
+)
+_PAIRS = MergeRule(
+    ["start_event_id"],
+    ["batch_id"],
+    where="rating_event_id IS NOT NULL",
+    columns=("start_event_id", "rating_event_id", "entity_id", "gap_s", "csat"),
+)
+
 
 def stream_mandate_state(
     spark: SparkSession,
@@ -37,10 +48,9 @@ def stream_mandate_state(
     arriving = Warehouse(spark, data_dir).stream("app_events", files_per_batch)
     bucket = F.pmod(F.hash("entity_id"), F.lit(_STATE_BUCKETS))
     changes = mandate_changes(arriving).withColumn("bucket", bucket)
-    state = Latest(output, "mandates", changes.schema, ENTITY, BY_TIME, "bucket")
+    state = BatchTable(output, "mandates", changes.schema, "bucket", rule=_MANDATES)
     run_stream(changes, state.add, output, every)
-    columns = ("entity_id", "event_id", "day AS changed_day", "status", "created")
-    return state.read().selectExpr(*columns)
+    return state.read()
 
 
 class RatingPairs:
@@ -57,7 +67,7 @@ class RatingPairs:
     def __init__(self, output: Output, schema: StructType) -> None:
         self._steps = Log(output, "log", schema, "entity_id", "week")
         pairs = StructType.fromDDL(self.SCHEMA)
-        self._pairs = Latest(output, "pairs", pairs, ["start_event_id"], ["batch_id"], "week")
+        self._pairs = BatchTable(output, "pairs", pairs, "week", rule=_PAIRS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the pairs that ``batch`` completes, and withdraw those that it breaks."""
@@ -75,15 +85,14 @@ class RatingPairs:
                 seconds_between("epoch_ms", "next.epoch_ms").alias("gap_s"),
                 "next.csat",
                 "week",
-                F.lit(batch_id).cast("long").alias("batch_id"),
             )
         )
-        self._pairs.add(changes, batch_id)
+        self._pairs.add(stamped(changes, batch_id), batch_id)
         self._steps.add(fresh, batch_id)
 
     def read(self) -> DataFrame:
         """The pairs as of the last batch."""
-        return self._pairs.read().where(F.isnotnull("rating_event_id")).drop("week", "batch_id")
+        return self._pairs.read()
 
     def _steps_around(self, fresh: DataFrame) -> DataFrame:
         """Logged steps among which are the ones just before and just after each new step."""

@@ -5,6 +5,8 @@ from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -15,13 +17,19 @@ from cohortlab.sources.delimited import read_delimited, write_delimited
 from cohortlab.sources.filesystem import Folder
 from cohortlab.sources.output import Output
 from cohortlab.sources.schemas import SchemaError
-from cohortlab.sources.tables import VersionedTable, read_stored, store_days
+from cohortlab.sources.tables import (
+    MergeRule,
+    PlainTable,
+    VersionedTable,
+    read_stored,
+    store_days,
+)
 from cohortlab.sources.warehouse import Warehouse
 from cohortlab.sources.workspace import Scratch, materialize, shared_folder
 from cohortlab.streaming.sinks import Log
 from tests.checks import data_files, read_text_table, rows_of
 
-MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
+MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2025, 1, day) for day in (6, 7, 8, 9))
 
 
 def dated(spark, *rows):
@@ -156,7 +164,7 @@ def test_appended_folders_are_merged_with_others_of_their_age(spark, out_dir, mo
     table, files = VersionedTable(spark, str(out_dir), dated(spark).schema), []
     for number in range(5):
         table.commit(dated(spark, (MONDAY, number)), loads=[str(number)])
-        table.merge_small_folders(lambda rows: rows)
+        table.merge_small_folders()
         files.append(len(table.read().inputFiles()))
     assert files == [1, 1, 2, 1, 2] and table.loads() == ["4"]
     assert rows_of(table.read()) == [(MONDAY, number) for number in range(5)]
@@ -185,3 +193,68 @@ def test_a_failed_commit_changes_nothing(spark, out_dir):
         table.commit(failing, [MONDAY], ["second"])
     assert rows_of(table.read()) == [(MONDAY, 1)]
     assert table.loads() == []
+
+
+def test_other_engines_read_just_the_current_rows_of_a_plain_table(spark, out_dir):
+    store_days(dated(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)), out_dir, DayRange())
+    for _ in range(2):
+        store_days(dated(spark, (TUESDAY, 4), (THURSDAY, 5)), out_dir, DayRange(TUESDAY))
+    current = [(MONDAY, 1), (TUESDAY, 4), (THURSDAY, 5)]
+    assert rows_of(spark.read.parquet(str(out_dir)), "day", "id") == current
+    assert sorted(pq.read_table(out_dir)["id"].to_pylist()) == [1, 4, 5]
+    by_duckdb = duckdb.sql(f"SELECT day, id FROM '{out_dir}/*/*.parquet' ORDER BY day")
+    assert by_duckdb.fetchall() == current
+
+    unused = map(Path, VersionedTable.open(spark, out_dir).unused_versions())
+    superseded = [pq.ParquetFile(file).read() for folder in unused for file in data_files(folder)]
+    assert sorted(rows["id"][0].as_py() for rows in superseded) == [2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("moves", [1, 2, 3, 4])
+def test_a_stopped_exchange_doubles_nothing_and_is_finished(spark, out_dir, monkeypatch, moves):
+    table = PlainTable(spark, str(out_dir), dated(spark).schema)
+    table.commit(dated(spark, (MONDAY, 1), (TUESDAY, 2)))
+    move, allowed = Folder.move, iter(range(moves))
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", move_or_stop)
+        table.commit(dated(spark, (TUESDAY, 3), (WEDNESDAY, 4)), [MONDAY, TUESDAY])
+    days = [path.parent.name for path in out_dir.glob("*/*.parquet")]
+    assert len(days) == len(set(days))
+    assert rows_of(read_stored(spark, out_dir)) == [(TUESDAY, 3), (WEDNESDAY, 4)]
+
+    table.commit(table.read([WEDNESDAY]).withColumn("id", F.col("id") + 1), [WEDNESDAY])
+    assert rows_of(spark.read.parquet(str(out_dir)), "day", "id") == [(TUESDAY, 3), (WEDNESDAY, 5)]
+
+
+def test_a_plain_table_touches_no_folder_that_it_is_not_to_replace(spark, out_dir):
+    dated(spark, (MONDAY, 1)).write.partitionBy("day").parquet(str(out_dir))
+    with pytest.raises(FileExistsError, match=f"day={MONDAY}"):
+        store_days(dated(spark, (MONDAY, 2)), out_dir, DayRange())
+    assert rows_of(spark.read.parquet(str(out_dir)), "day", "id") == [(MONDAY, 1)]
+
+
+def test_every_reader_applies_the_merge_rule_or_fails(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("cohortlab.sources.tables.MERGE_FOLDERS", 2)
+    rule = MergeRule(["id"], ["turn"], ["n"], "note IS NOT NULL", ["day", "note", "2 * n AS twice"])
+    changes = [[(MONDAY, 1, "a"), (TUESDAY, 2, "b")], [(MONDAY, 1, "c")], [(TUESDAY, 2, None)]]
+    seen = []
+    for turn, rows in enumerate(changes):
+        batch = spark.createDataFrame(rows, "day date, id long, note string")
+        batch = batch.selectExpr("*", f"{turn} AS turn", "1L AS n")
+        table = VersionedTable(spark, str(out_dir), batch.schema, rule=rule)
+        table.commit(batch)
+        seen.append(read_stored(spark, out_dir))
+        table.merge_small_folders()
+    assert [rows_of(state) for state in [*seen, read_stored(spark, out_dir)]] == [
+        [(MONDAY, "a", 2), (TUESDAY, "b", 2)],
+        [(MONDAY, "c", 4), (TUESDAY, "b", 2)],
+        *[[(MONDAY, "c", 4)]] * 2,
+    ]
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(out_dir))

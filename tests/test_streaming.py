@@ -15,12 +15,21 @@ from pyspark.errors import StreamingQueryException
 from cohortlab import streaming
 from cohortlab.catalog import expected_sql
 from cohortlab.sources.schemas import SCHEMAS
-from cohortlab.sources.tables import VersionedTable
+from cohortlab.sources.tables import VersionedTable, read_stored
 from tests.checks import assert_matches_sql, counting_rows, rows_of
 from tests.warehouses import add_file, midnight_ms
 
 LOGS = ("app_events", "dispatch_events", "order_facts", "ledger_txns")
 
+# The table in which each stream keeps the rows that it returns.
+RESULT_TABLES = {
+    "stream_arm_activity": "daily",
+    "stream_bot_rating_pairs": "pairs",
+    "stream_dispatch_hourly": "hourly",
+    "stream_mandate_state": "mandates",
+    "stream_purchase_attribution": "credits",
+}
+
 
 def deliver(source: Path, folder: Path, parts: slice) -> None:
     """Copy some files of each log, for ten days around the turn of a month."""
@@ -42,6 +51,9 @@ def test_shuffled_and_redelivered_batches_give_the_batch_result(
     deliver(source, folder, slice(2, 3))
     result = job(spark, str(folder), out_dir=tmp_path / "out")
     assert assert_matches_sql(result, expected_sql(job), str(folder)) > 0
+    if name in RESULT_TABLES:
+        stored = read_stored(spark, tmp_path / "out" / RESULT_TABLES[name])
+        assert_matches_sql(stored, expected_sql(job), str(folder))
 
 
 @pytest.mark.parametrize("committed", [False, True])
@@ -96,9 +108,10 @@ def test_bad_events_are_quarantined_unchanged_and_only_once(spark, warehouse, ou
     ]
     for _ in range(2):
         streaming.stream_event_ingest(spark, warehouse(app_events=events), out_dir=out_dir)
-    stored = spark.read.parquet(str(out_dir / "events/*/day=2025-02-10"))
+    stored = read_stored(spark, out_dir / "events")
     assert rows_of(stored, "event_id") == [(1,)]
-    assert rows_of(spark.read.parquet(str(out_dir / "quarantine")), "props", "verdict") == [
+    assert all("/day=2025-02-10/" in path for path in stored.inputFiles())
+    assert rows_of(read_stored(spark, out_dir / "quarantine"), "props", "verdict") == [
         ("[]", "bad_props"),
         ("{", "no_entity"),
         ('{"build":', "bad_props"),
@@ -140,6 +153,7 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, out_dir):
         # The first wait may be ended by a trigger that looked before the file was there.
         for _ in range(2):
             spark.streams.active[0].processAllAvailable()
+        assert rows_of(read_stored(spark, out_dir / "mandates"), "status") == [(status,)]
 
     data_dir = warehouse()
     job = partial(streaming.stream_mandate_state, spark, data_dir, out_dir=out_dir)

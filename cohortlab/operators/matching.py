@@ -1,25 +1,28 @@
 """Exact nearest-neighbour matching in a few dimensions, without comparing all pairs.
 
-Points are laid on a grid, and a seeker meets only the candidates in the cells around it. If the
-best of those is so near that none further out could rival it, the seeker is settled. The others try
-again on a coarser grid. So dense regions are searched in small cells, and sparse ones in large.
+The candidates form a tree of *cells*: a crowded cell is cut at its means, until the finest cells
+hold few points each. Every cell has the tightest box around its points, and one of them as its
+*envoy*. A seeker goes down the tree twice. First it enters only the nearest cell of each level, to
+learn how far it has to look at most. Then it enters every cell whose box lies within that reach,
+and each nearer envoy that it meets shortens the reach. So a seeker meets a few fine cells, whether
+it lies in the thick of the candidates or far outside them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import product
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import restrict_to, salted_join
-from cohortlab.operators.reshape import union_all, value_counts
+from cohortlab.operators.joins import salted_join, split_join
+from cohortlab.operators.reshape import union_all
 from cohortlab.sources.workspace import Scratch, materialize
 
-# Each grid's cells are this many times as wide as those of the one before.
-_COARSENING = 4
-_GRIDS = 12
+_ROOT = ""
+_OUTLINE = ("_low", "_high", "_envoy")
 
 
 def nearest_match(
@@ -29,65 +32,134 @@ def nearest_match(
     axes: Sequence[str],
     candidate_id: str,
     tolerance: float = 0.0,
-    cell_rows: int = 256,
+    cell_rows: int = 128,
 ) -> DataFrame:
     """Add to each seeker the ``candidate_id`` nearest to it among those with its ``keys``.
 
     The Euclidean ``distance`` is over the double columns ``axes``. Of the candidates within
     ``tolerance`` of the least distance, the least id wins. Both are null without a candidate.
-    The search starts on a grid whose cells hold at most ``cell_rows`` distinct candidates.
+    Rows with a null or non-finite coordinate match nothing. The finest cells hold at most
+    ``cell_rows`` distinct candidates; the result does not depend on that.
     """
     spot = [*keys, *axes]
+    finite = F.forall(F.array(*axes), lambda value: F.abs(value) < math.inf)
     with Scratch() as scratch:
-        points = materialize(candidates.groupBy(spot).agg(F.min(candidate_id).alias(candidate_id)))
-        pending = materialize(restrict_to(seekers.select(spot).distinct(), points, keys))
-        matches = []
-        for width in _cell_widths(pending, points, keys, axes, tolerance, cell_rows):
-            nearest = _pairs(pending, points, keys, axes, width).groupBy(spot).min("distance")
-            reach = (F.col("min(distance)") + tolerance).alias("_reach")
-            settled = materialize(nearest.select(*spot, reach).where(F.col("_reach") < width / 2))
-            rivals = _pairs(settled, points, keys, axes, width).where("distance <= _reach")
-            winner = F.min(F.struct(candidate_id, "distance")).alias("_winner")
-            matches.append(rivals.groupBy(spot).agg(winner).select(*spot, "_winner.*"))
-            pending = materialize(pending.join(settled, spot, "left_anti"))
-            if pending.isEmpty():
-                break
-        found = scratch.keep(union_all(matches))
+        points = candidates.where(finite).groupBy(spot).agg(F.min(candidate_id).alias("_id"))
+        tree = CellTree.grow(points, keys, axes, cell_rows)
+        near = tree.points_near(seekers.where(finite).select(spot).distinct(), tolerance)
+        least = F.min("distance").over(Window.partitionBy(spot))
+        rivals = near.withColumn("_reach", least + tolerance).where("distance <= _reach")
+        winner = F.min(F.struct(F.col("_id").alias(candidate_id), "distance")).alias("_winner")
+        found = scratch.keep(rivals.groupBy(spot).agg(winner).select(*spot, "_winner.*"))
     spread = seekers.withColumn("_row", F.xxhash64(*seekers.columns))
     matched = salted_join(spread, found, spot, "_row", "left")
     return matched.select(*seekers.columns, candidate_id, "distance")
 
 
-def _cell(axes: Sequence[str], width: Column | float, shifts: Sequence[float] = ()) -> Column:
-    moved = zip(axes, shifts or [0.0] * len(axes), strict=True)
-    return F.xxhash64(*(F.floor(F.col(axis) / width + shift) for axis, shift in moved))
+@dataclass(frozen=True)
+class CellTree:
+    """For each level, a table of what lies directly inside each ``_cell``.
 
+    That is either finer cells, named in ``_child``, or points, which have an ``_id`` and are their
+    own box and envoy.
+    """
 
-def _cell_widths(
-    seekers: DataFrame,
-    points: DataFrame,
-    keys: Sequence[str],
-    axes: Sequence[str],
-    tolerance: float,
-    cell_rows: int,
-) -> list[float]:
-    """Rising widths, from the coarsest grid without a crowded cell to one that settles everyone."""
-    extent = sum(F.max(axis) - F.min(axis) for axis in axes)
-    widest = 2 * ((union_all([seekers, points]).agg(extent).first()[0] or 0) + tolerance) + 1.0
-    widths = [widest / _COARSENING**level for level in reversed(range(_GRIDS))]
-    laid = points.withColumn("_width", F.explode(F.lit(widths)))
-    cells = value_counts(laid, ["_width", *keys, _cell(axes, F.col("_width"))], "_rows")
-    crowded = cells.where(F.col("_rows") > cell_rows).agg(F.min("_width")).first()[0]
-    return widths[max(widths.index(crowded) - 1, 0) :] if crowded else widths[-1:]
-
-
-def _pairs(
-    seekers: DataFrame, points: DataFrame, keys: Sequence[str], axes: Sequence[str], width: float
-) -> DataFrame:
-    """Each seeker with the points of the cells that come within half a ``width`` of it."""
-    corners = product((-0.5, 0.5), repeat=len(axes))
-    around = F.array_distinct(F.array(*(_cell(axes, width, shifts) for shifts in corners)))
-    there = points.withColumns({"_cell": _cell(axes, width), "_at": F.struct(*axes)}).drop(*axes)
-    met = seekers.withColumn("_cell", F.explode(around)).join(there, [*keys, "_cell"])
-    gaps = (F.col(axis) - F.col("_at")[axis] for axis in axes)
-    return met.withColumn("distance", F.sqrt(sum(gap * gap for gap in gaps)))
+    levels: Sequence[DataFrame]
+    keys: Sequence[str]
+    axes: Sequence[str]
+
+    @classmethod
+    def grow(
+        cls, points: DataFrame, keys: Sequence[str], axes: Sequence[str], cell_rows: int
+    ) -> CellTree:
+        """A tree for each value of ``keys``, over distinct points that have an ``_id``."""
+        place, at = [*keys, "_cell"], F.struct(*axes)
+        crowded = F.col("_rows") > cell_rows
+        pending = materialize(points.withColumns({"_parent": F.lit(_ROOT), "_cell": F.lit(_ROOT)}))
+        cells, levels = _survey(pending, keys, axes), []
+        while True:
+            routed = split_join(pending.drop("_parent"), cells, place, "_rows")
+            settled = routed.where(~crowded).select(*place, "_id", *map(at.alias, _OUTLINE))
+            if cells.where(crowded).isEmpty():
+                last = settled.withColumn("_child", F.lit(None).cast("string"))
+                return cls([*levels, materialize(last)], keys, axes)
+            sides = (F.when(F.col(a) > F.col("_cut")[a], "+").otherwise("-") for a in axes)
+            finer = {"_parent": F.col("_cell"), "_cell": F.concat("_cell", *sides)}
+            pending = materialize(routed.where(crowded).withColumns(finer)[pending.columns])
+            cells = _survey(pending, keys, axes)
+            children = cells.selectExpr(*keys, "_parent AS _cell", "_cell AS _child", *_OUTLINE)
+            levels.append(materialize(union_all([settled, children])))
+
+    def points_near(self, seekers: DataFrame, tolerance: float) -> DataFrame:
+        """Distinct seekers with a few points each: all within ``tolerance`` of the nearest one."""
+        spot = [*self.keys, *self.axes]
+        by_seeker = Window.partitionBy(spot)
+        reach = F.least("_reach", F.min("_to_envoy").over(by_seeker) + tolerance)
+        first_reach = (F.col("_to_envoy") + tolerance).alias("_reach")
+        entered, found = _at_root(self._first_guess(seekers).select(*spot, first_reach)), []
+        for level in self.levels:
+            met = self.meet(entered, level).where("distance <= _reach")
+            nearer = met.select(*spot, "_child", "_id", "distance", reach.alias("_reach"))
+            within = materialize(nearer.where("distance <= _reach"))
+            found.append(within.where("_child IS NULL").select(*spot, "_id", "distance"))
+            entered = _into_children(within, *spot, "_reach")
+        return union_all(found)
+
+    def meet(self, seekers: DataFrame, level: DataFrame) -> DataFrame:
+        """Each seeker with all that lies in its cell. The seekers of a popular cell are salted."""
+        spread = seekers.withColumn("_spot", F.xxhash64(*self.axes))
+        met = salted_join(spread, level, [*self.keys, "_cell"], "_spot")
+        low, high, envoy = map(F.col, _OUTLINE)
+        outside = (F.greatest(low[a] - met[a], met[a] - high[a], F.lit(0.0)) for a in self.axes)
+        to_envoy = (met[axis] - envoy[axis] for axis in self.axes)
+        return met.withColumns({"distance": _length(outside), "_to_envoy": _length(to_envoy)})
+
+    def _first_guess(self, seekers: DataFrame) -> DataFrame:
+        """The distance to the nearest envoy on the way through the nearest cell of each level."""
+        spot, steps = [*self.keys, *self.axes], []
+        nearest = F.min_by("_child", F.struct("distance", "_to_envoy")).alias("_child")
+        best = F.min("_to_envoy").alias("_to_envoy")
+        entered = _at_root(seekers)
+        for level in self.levels:
+            steps.append(materialize(self.meet(entered, level).groupBy(spot).agg(nearest, best)))
+            entered = _into_children(steps[-1], *spot)
+        return union_all(steps).groupBy(spot).agg(best)
+
+
+def _survey(points: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """Each cell's rows, box and envoy, and where it is to be cut.
+
+    Only axes at least half as wide as the widest are cut, which keeps cells compact. A cut always
+    parts some points, even if rounding has put the mean on the edge of the box.
+    """
+
+    def per_axis(values: Iterable[Column]) -> Column:
+        return F.struct(*(value.alias(axis) for value, axis in zip(values, axes, strict=True)))
+
+    def cut(axis: str) -> Column:
+        mean, low, high = F.avg(axis), F.min(axis), F.max(axis)
+        inside = F.when((low <= mean) & (mean < high), mean).otherwise(low)
+        return F.when(2 * (high - low) >= widest, inside)
+
+    widest = F.array_max(F.array(*(F.max(axis) - F.min(axis) for axis in axes)))
+    return materialize(
+        points.groupBy(*keys, "_parent", "_cell").agg(
+            F.count("*").alias("_rows"),
+            per_axis(map(F.min, axes)).alias("_low"),
+            per_axis(map(F.max, axes)).alias("_high"),
+            per_axis(map(cut, axes)).alias("_cut"),
+            F.min_by(F.struct(*axes), F.xxhash64(*axes)).alias("_envoy"),
+        )
+    )
+
+
+def _at_root(seekers: DataFrame) -> DataFrame:
+    return materialize(seekers.withColumn("_cell", F.lit(_ROOT)))
+
+
+def _into_children(met: DataFrame, *columns: str) -> DataFrame:
+    return met.where("_child IS NOT NULL").select(*columns, F.col("_child").alias("_cell"))
+
+
+def _length(gaps: Iterable[Column]) -> Column:
+    return F.sqrt(sum(gap * gap for gap in gaps))

@@ -147,6 +147,12 @@ def owned_by_entity() -> Column:
     return equals_any_case("owner_type", "driver")
 
 
+def order_payments(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame:
+    """The ledger rows, of any owner, in which an order was successfully paid."""
+    ledger = warehouse.table("ledger_txns", days)
+    return ledger.where((F.col("txn_type") == "order") & (F.col("status") == "success"))
+
+
 def purchase_payments(ledger: DataFrame) -> DataFrame:
     """The ledger rows, of any status, in which an entity pays for a subscription."""
     return ledger.where((F.col("txn_type") == "subscription_purchase") & owned_by_entity())

@@ -23,6 +23,7 @@ from cohortlab.plans.mart.reports import (
 from cohortlab.plans.mart.segments import segment_history
 from cohortlab.plans.mart.service_metrics import service_plan_metric_tables
 from cohortlab.plans.mart.tags import service_tags
+from cohortlab.plans.mart.trailing import trailing_feature_history
 
 __all__ = [
     "app_activity_late_refresh",
@@ -46,6 +47,7 @@ __all__ = [
     "service_tags",
     "subscription_snapshot_merge",
     "suspension_features",
+    "trailing_feature_history",
     "wallet_features",
     "wallet_report",
 ]

@@ -8,7 +8,6 @@ its own, such as ``panel-city-north``, and never overwrites the rows of another.
 from __future__ import annotations
 
 from datetime import date
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,11 +162,6 @@ def build_mart(
     return wide.withColumns({flag: F.col(count) > 0 for flag, count in FUNNEL_FLAGS.items()})
 
 
-def _table_name(table: str, **selection: str | None) -> str:
-    chosen = (f"{k}-{quote(v.lower(), safe='')}" for k, v in selection.items() if v is not None)
-    return "-".join([table, *chosen])
-
-
 def lifecycle_spine(
     spark: SparkSession,
     data_dir: str,
@@ -207,7 +201,7 @@ def daily_activity_panel(
     covered = facts.logged_days(warehouse, days)
     panel = build_panel(warehouse, days, city, service)
     output = Output(spark, "daily_activity_panel", out_dir)
-    path = output.path(_table_name("panel", city=city, service=service))
+    path = output.path("panel", city=city, service=service)
     return store_days(panel, path, days, f"{covered.start} {covered.end}" if covered else "")
 
 
@@ -242,5 +236,5 @@ def daily_feature_mart(
     days = DayRange(start, end)
     mart = build_mart(Warehouse(spark, data_dir), days, city, service)
     output = Output(spark, "daily_feature_mart", out_dir)
-    path = output.path(_table_name("mart", city=city, service=service))
+    path = output.path("mart", city=city, service=service)
     return store_days(mart, path, days)

@@ -45,19 +45,25 @@ def _time_value(first_day: Column) -> Column:
 
 
 def scan_metric(
-    table: DataFrame, days: DayRange = ALL_DAYS, level: str = "daily", hierarchy: str = OVERALL
+    table: DataFrame,
+    days: DayRange = ALL_DAYS,
+    level: str = "daily",
+    hierarchy: str | None = OVERALL,
 ) -> DataFrame:
     """One grain of a metric table for the periods that start on ``days``, keyed by that ``day``.
 
-    The range is tested on the stored text, so that it reaches the scan.
+    The range is tested on the stored text, so that it reaches the scan. With ``None`` for the
+    ``hierarchy``, all are read and that column stays.
     """
-    wanted = (F.col("time_level") == level) & (F.col("hierarchy") == hierarchy)
+    if hierarchy is not None:
+        table = table.where(F.col("hierarchy") == hierarchy).drop("hierarchy")
+    wanted = F.col("time_level") == level
     if days.start:
         wanted &= F.col("time_value") >= f"{days.start}-00-00"
     if days.end:
         wanted &= F.col("time_value") <= f"{days.end}-23-59"
     day = F.substring("time_value", 1, 10).cast("date")
-    return table.where(wanted).withColumn("day", day).drop("time_value", "time_level", "hierarchy")
+    return table.where(wanted).withColumn("day", day).drop(*_PERIOD)
 
 
 def _merge_on(tables: Mapping[str, DataFrame], keys: list[str]) -> DataFrame:
@@ -139,12 +145,15 @@ def _period_starts(days: DayRange, level: str) -> DayRange:
 
 
 def store_daily_metrics(rows: DataFrame, path: str, days: DayRange) -> DataFrame:
-    """Make rows keyed by ``day`` the content of a metric table on ``days``, and read them back."""
+    """Make rows keyed by ``day`` the content of a metric table on ``days``, and read them back.
+
+    Without a column ``hierarchy``, they are overall figures.
+    """
     keyed = rows.withColumns(
         {
             "time_value": _time_value(F.col("day")),
             "time_level": F.lit("daily"),
-            "hierarchy": F.lit(OVERALL),
+            "hierarchy": F.col("hierarchy") if "hierarchy" in rows.columns else F.lit(OVERALL),
         }
     )
     return store_partitions(keyed.drop("day"), path, _PERIOD, partial(_touches, days))

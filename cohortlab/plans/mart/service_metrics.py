@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import present
+from cohortlab.functions.dayparts import by_daypart, daypart
+from cohortlab.functions.labels import among_any_case
+from cohortlab.operators.reshape import stack
 from cohortlab.periods import Day, DayRange
 from cohortlab.plans import facts
 from cohortlab.plans.facts import ENTITY_DAY
@@ -17,37 +23,67 @@ from cohortlab.sources.warehouse import Warehouse
 PLANS = ("per_km", "commission", "subscription")
 
 
-def _per_category(name: str, condition: Column) -> list[Column]:
-    return [
-        F.count_if(condition & (F.col("category") == category)).alias(f"{name}_{category}")
-        for category in facts.SERVICE_GROUPS
-    ]
+def _per_category(name: str, condition: Column, dayparts: bool) -> list[Column]:
+    measures = []
+    for category in facts.SERVICE_GROUPS:
+        counted = condition & (F.col("category") == category)
+        whole_day, *parts = by_daypart(f"{name}_{category}", F.count_if, counted)
+        measures += [whole_day, *parts] if dayparts else [whole_day]
+    return measures
 
 
-def _dispatch_metrics(warehouse: Warehouse, days: DayRange) -> DataFrame:
+def _dispatch_metrics(warehouse: Warehouse, days: DayRange, dayparts: bool) -> DataFrame:
     offer, accept = F.col("event_type") == "offered", F.col("event_type").isin(*facts.ACCEPT_TYPES)
     return (
         facts.dispatches(warehouse, days)
         .where((offer | accept) & present("entity_id", "order_id"))
+        .withColumn("daypart", daypart("hour"))
         .join(facts.services(warehouse).where("active"), ["service_id", "city"])
         .groupBy(CITY_KEY)
-        .agg(*_per_category("offers", offer), *_per_category("accepts", accept))
+        .agg(*_per_category("offers", offer, dayparts), *_per_category("accepts", accept, dayparts))
     )
 
 
-def _order_metrics(warehouse: Warehouse, days: DayRange) -> DataFrame:
+def _order_metrics(warehouse: Warehouse, days: DayRange, dayparts: bool) -> DataFrame:
     levels = F.sort_array(F.collect_set("service_level")).alias("service_levels")
     return (
         facts.orders(warehouse, days)
         .where(present("entity_id", "city"))
-        .select("order_id", "service_id", *CITY_KEY)
+        .select("order_id", "service_id", *CITY_KEY, daypart("hour").alias("daypart"))
         .distinct()
         .join(facts.services(warehouse).where("active").drop("city"), "service_id")
         .groupBy(CITY_KEY)
-        .agg(*_per_category("orders", F.lit(True)), levels)
+        .agg(*_per_category("orders", F.lit(True), dayparts), levels)
     )
 
 
+def service_work(
+    warehouse: Warehouse,
+    days: DayRange,
+    services: Sequence[str] | None = None,
+    cities: Sequence[str] | None = None,
+) -> DataFrame:
+    """Rides and accepts, in all and by daypart, per entity, city, day and ``service`` category.
+
+    Repeated rows count once. Inactive services count too, and so does a null city.
+    """
+    categories = facts.services(warehouse).select("service_id", F.col("category").alias("service"))
+    wanted = categories.where(present("service") & among_any_case("service", services))
+    accepts = facts.dispatches(warehouse, days).where(F.col("event_type") == "accepted")
+
+    def each_once(rows: DataFrame, row_id: str) -> DataFrame:
+        chosen = rows.where(present("entity_id") & among_any_case("city", cities))
+        columns = (row_id, *CITY_KEY, "service", daypart("hour").alias("daypart"))
+        return chosen.join(wanted, "service_id").select(*columns).distinct().drop(row_id)
+
+    work = {
+        "rides": each_once(facts.orders(warehouse, days), "order_id"),
+        "accepts": each_once(accepts, "event_id"),
+    }
+    counts = (by_daypart(name, F.count_if, F.col("measure") == name) for name in work)
+    return stack(work, "measure").groupBy(*CITY_KEY, "service").agg(*chain(*counts))
+
+
 def _plan_metrics(warehouse: Warehouse, days: DayRange) -> DataFrame:
     confirmed, plan = F.col("kind") == "plan_confirmed", F.lower("plan")
     return (
@@ -73,23 +109,25 @@ def service_plan_metric_tables(
     *,
     start: Day | None = None,
     end: Day | None = None,
+    dayparts: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Offers, accepts and orders per service category and confirmations per plan, side by side.
 
     Four metric tables are stored under ``metrics`` and merged, per entity, city and day, into
     ``merged``. Only active services count. A measure is null where its table has no row at all.
+    ``dayparts`` also cuts each category's counts by time of day, as in ``offers_cab_morning``.
     """
     warehouse, days = Warehouse(spark, data_dir), DayRange(start, end)
     output = Output(spark, "service_plan_metric_tables", out_dir)
-    builders = {
-        "dispatch": _dispatch_metrics,
-        "orders": _order_metrics,
-        "plans": _plan_metrics,
-        "visits": _visit_metrics,
+    built = {
+        "dispatch": _dispatch_metrics(warehouse, days, dayparts),
+        "orders": _order_metrics(warehouse, days, dayparts),
+        "plans": _plan_metrics(warehouse, days),
+        "visits": _visit_metrics(warehouse, days),
+    }
+    tables = {
+        name: scan_metric(store_daily_metrics(rows, output.path(f"metrics/{name}"), days), days)
+        for name, rows in built.items()
     }
-    tables = {}
-    for name, build in builders.items():
-        stored = store_daily_metrics(build(warehouse, days), output.path(f"metrics/{name}"), days)
-        tables[name] = scan_metric(stored, days)
     return store_days(merge_metrics(tables), output.path("merged"), days)

@@ -34,6 +34,7 @@ from cohortlab.plans.readout.lift import (
 )
 from cohortlab.plans.readout.mandates import mandate_flow_edges
 from cohortlab.plans.readout.matched import matched_control_lift
+from cohortlab.plans.readout.supply import service_work_trend, weekly_supply_flows
 from cohortlab.plans.readout.trends import (
     approx_stage_reach,
     segment_migration,
@@ -71,5 +72,7 @@ __all__ = [
     "reach_by_arm",
     "segment_migration",
     "segment_trend_weekly",
+    "service_work_trend",
     "visit_sources_by_arm",
+    "weekly_supply_flows",
 ]

@@ -52,7 +52,8 @@ def segment_trend_weekly(
 
     The period's column is named after the ``grain``; a day takes the segments of its week. Leave a
     segment out of ``cuts`` to turn it off. Rows with ``all_cities`` cover every city at once,
-    or every one of ``cities``. With a ``service``, only its segments count.
+    or every one of ``cities``. With a ``service``, only its segments count; finance's lines name no
+    service, so for one service's work see ``service_work_trend``.
     """
     if unknown := set(cuts) - set(SEGMENT_SCALES):
         raise ValueError(f"unknown segment cuts: {sorted(unknown)}")

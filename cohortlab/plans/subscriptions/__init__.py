@@ -11,6 +11,7 @@ from cohortlab.plans.subscriptions.frequency import (
 from cohortlab.plans.subscriptions.paths import purchase_path_counts, purchase_paths
 from cohortlab.plans.subscriptions.reconciliation import purchase_reconciliation
 from cohortlab.plans.subscriptions.retention import plan_retention_curves
+from cohortlab.plans.subscriptions.settlement import pay_model_audit
 from cohortlab.plans.subscriptions.spells import orders_per_spell, plan_spells
 from cohortlab.plans.subscriptions.usage import (
     plan_mix_by_arm,
@@ -24,6 +25,7 @@ from cohortlab.plans.subscriptions.usage import (
 __all__ = [
     "buyers_of_both_plans",
     "orders_per_spell",
+    "pay_model_audit",
     "plan_mix_by_arm",
     "plan_overlap",
     "plan_retention_curves",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,16 @@ class Output:
         self.root = str(out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}").rstrip("/")
         logger.info("%s writes to %s", job, self.root)
 
-    def path(self, name: str) -> str:
-        """The place of the result called ``name``."""
+    def path(self, name: str, **selection: str | Sequence[str] | None) -> str:
+        """The place of the result called ``name``.
+
+        Each ``selection`` of its rows, in whatever case and order, has a place of its own.
+        """
+        for option, chosen in selection.items():
+            if chosen is not None:
+                values = [chosen] if isinstance(chosen, str) else chosen
+                spelled = sorted({quote(value.lower(), safe="") for value in values})
+                name += f"-{option}-{'+'.join(spelled)}"
         return f"{self.root}/{name}"
 
     def save(self, df: DataFrame, name: str) -> DataFrame:

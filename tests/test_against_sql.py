@@ -41,6 +41,10 @@ def test_job_returns_what_its_sql_states(spark, rough_dir, out_dir, name):
         ("purchase_reconciliation", 0),
         ("segment_history", 0),
         ("service_plan_metric_tables", 0),
+        ("service_work_trend", 0),
+        ("trailing_feature_history", 0),
+        ("pay_model_audit", 0),
+        ("weekly_supply_flows", 0),
     ],
 )
 def test_job_copes_with_empty_tables(spark, warehouse, name, rows):

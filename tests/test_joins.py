@@ -3,13 +3,15 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortlab.operators import joins
+from cohortlab.operators import joins, ordering
+from cohortlab.operators.asof import asof_join
 from cohortlab.operators.components import connected_components, shared_value_edges
-from cohortlab.operators.matching import nearest_match
+from cohortlab.operators.matching import CellTree, nearest_match
 from cohortlab.operators.tagging import tag_by_terms
 from tests.checks import rows_of
 
@@ -84,7 +86,7 @@ def test_components_converge_when_no_task_sees_much_of_the_graph(spark, settings
     assert rows_of(connected_components(edges, block_edges=7)) == sorted(expected)
 
 
-def test_matching_on_ever_coarser_grids_equals_comparing_all_pairs(spark):
+def test_matching_through_a_tree_of_cells_equals_comparing_all_pairs(spark):
     dice = random.Random(3)
     spots = [("c", 0.0, 0.0), ("b", -99.0, 7.0)]
     for _ in range(400):
@@ -100,3 +102,47 @@ def test_matching_on_ever_coarser_grids_equals_comparing_all_pairs(spark):
         return min((n for n in away if away[n] <= min(away.values()) + 0.01), default=None)
 
     assert rows_of(found, "id", "match") == [(row[0], best(row)) for row in rows[:150]]
+
+
+def test_no_seeker_meets_much_of_one_huge_city_with_outliers(spark, monkeypatch):
+    axes, size, meetings, meet = list("abcd"), 100_000, [], CellTree.meet
+
+    def watched(*arguments):
+        met = meet(*arguments)
+        meetings.extend(met.groupBy(axes).count().collect())
+        return met
+
+    monkeypatch.setattr(CellTree, "meet", watched)
+    far_out = F.when(F.col("id") < 60, F.pow(10, F.col("id") % 4)).otherwise(1)
+    spots = ((F.randn(seed) * far_out).alias(axis) for seed, axis in enumerate(axes))
+    city = spark.range(size, numPartitions=1).select("id", F.lit("one").alias("city"), *spots)
+    seeking = "id < 200 AND id % 5 > 0"
+    candidates = city.where(f"NOT ({seeking})").withColumnRenamed("id", "match")
+    found = nearest_match(city.where(seeking), candidates, ["city"], axes, "match").collect()
+
+    others = candidates.toPandas()
+    for row in found:
+        distances = np.linalg.norm(others[axes].to_numpy() - [row[axis] for axis in axes], axis=1)
+        assert row.match == others["match"][distances.argmin()]
+        assert sum(met["count"] for met in meetings if met.a == row.a) < size / 40
+    assert len(found) == 160
+
+
+@pytest.mark.parametrize("one_chunk_bytes", [0, 1 << 30])
+def test_the_asof_join_finds_the_last_change_across_chunks(
+    spark, settings, monkeypatch, one_chunk_bytes
+):
+    monkeypatch.setattr(ordering, "ONE_CHUNK_BYTES", one_chunk_bytes)
+    settings({"spark.sql.adaptive.enabled": "false"})
+    dice, keys, times = random.Random(3), ["hot"] * 6 + ["a", None], [*range(30), None]
+    rows = [(dice.choice(keys), dice.choice(times), number) for number in range(412)]
+    changes, events = rows[:12] * 2, rows[12:] + rows[-3:]
+
+    def in_force(key, time):
+        known = (row[1:] for row in changes if None not in (*row, time) and row[0] == key)
+        return max((change for change in known if change[0] <= time), default=(None, None))[1]
+
+    sides = (spark.createDataFrame(side, ["key", "time", "id"]) for side in (events, changes))
+    joined = asof_join(*sides, ["key"], ["time", "id"], "change")
+    expected = [(number, in_force(key, time)) for key, time, number in events]
+    assert rows_of(joined, "id", "change.id") == sorted(expected, key=lambda row: row[0])

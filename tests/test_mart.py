@@ -24,6 +24,15 @@ def opened(day: str, **more) -> dict:
     return {"kind": "app_open", "day": day, "city": "North", **more}
 
 
+def assert_plain_reads_agree(spark, out_dir) -> None:
+    """Check that each stored table, read as a bare Parquet folder, has just its current rows."""
+    tables = [commits.parent for commits in out_dir.rglob("_commits")]
+    held = {table: rows for table in tables if (rows := rows_of(read_stored(spark, table)))}
+    assert held
+    for table, rows in held.items():
+        assert rows_of(spark.read.parquet(str(table)), *read_stored(spark, table).columns) == rows
+
+
 def test_the_mart_is_its_spine_with_every_block(spark, rough_dir):
     wide = mart.daily_feature_mart(spark, rough_dir, start="2025-02-01", end="2025-02-28")
     rows = {(row.entity_id, row.day): row.asDict() for row in wide.collect()}
@@ -217,6 +226,7 @@ def test_late_events_correct_their_day_and_no_other(spark, warehouse, out_dir):
         table = mart.app_activity_late_refresh(spark, data_dir, cuts=cuts, out_dir=out_dir)
         assert rows_of(table.selectExpr("opens", "first_open_ms % 10000")) == [(1, 0), (2, 1000)]
     assert {path.parent.name for path in data_files(out_dir) - earlier_files} == {"day=2025-02-02"}
+    assert_plain_reads_agree(spark, out_dir)
 
 
 def test_a_load_counts_once_even_after_a_stop(spark, warehouse, out_dir, stop_before_commit):
@@ -253,6 +263,7 @@ def test_only_higher_revisions_replace_a_row(spark, warehouse, out_dir, stop_bef
     for revision in (3, 1, 3):
         snapshot.apply(log.where(log.revision == revision))
     assert rows_of(snapshot.read(), "revision", "amount") == [(3, None)]
+    assert_plain_reads_agree(spark, out_dir)
     with pytest.raises(SchemaError, match="amount"):
         snapshot.apply(log.withColumn("amount", log.amount.cast("double")))
 
@@ -295,6 +306,7 @@ def test_a_withdrawn_day_vanishes_on_a_rerun(spark, tmp_path, out_dir, job, tabl
     assert rows_of(result, "day") == [(date(2025, 2, 3),)]
     stored = read_stored(spark, out_dir / table)
     assert rows_of(stored, "day") == [(date(2025, 2, 1),), (date(2025, 2, 3),)]
+    assert_plain_reads_agree(spark, out_dir)
 
 
 def test_a_merge_of_one_day_leaves_the_stored_metrics_of_others(spark, warehouse, out_dir):
@@ -315,6 +327,7 @@ def test_published_levels_keep_equal_totals_when_orders_are_withdrawn(spark, tmp
         published = mart.metric_table_publish(spark, data_dir, out_dir=out_dir)
     totals = published.where("hierarchy = 'NA'").groupBy("time_level").sum("orders")
     assert rows_of(totals) == [("daily", 1), ("monthly", 1), ("weekly", 1)]
+    assert_plain_reads_agree(spark, out_dir)
 
 
 def test_service_metrics_are_null_only_where_their_table_lacks_the_key(spark, warehouse):
@@ -370,3 +383,29 @@ def test_a_back_dated_run_corrects_versions(spark, warehouse, out_dir, stop_befo
     ]
     that_day = history.read(on="2025-01-07")
     assert rows_of(that_day, "entity_id", "performance") == [(1, None), (2, "b")]
+
+
+def test_the_history_job_loads_sundays_and_then_the_runs_between(spark, warehouse, out_dir):
+    labels = {"02-16": "low", "02-23": "low", "02-25": "top", "03-02": "low", "03-09": "low"}
+    runs = [{"run_date": f"2025-{day}", "performance": label} for day, label in labels.items()]
+    data_dir = warehouse(segment_snapshots=runs)
+    for _ in range(2):
+        history = mart.segment_history(spark, data_dir, out_dir=out_dir)
+    assert rows_of(history, "valid_from", "valid_to", "performance", "runs") == [
+        (date(2025, 2, 16), date(2025, 2, 25), "low", 2),
+        (date(2025, 2, 25), date(2025, 3, 2), "top", 1),
+        (date(2025, 3, 2), None, "low", 2),
+    ]
+    assert_plain_reads_agree(spark, out_dir)
+
+
+def test_service_metrics_can_be_cut_by_time_of_day(spark, warehouse):
+    bike = {"order_id": "a", "service_id": 1, "city": "North"}
+    data_dir = warehouse(
+        service_dim=[BIKE],
+        dispatch_events=[bike | {"event_type": "offered", "hour": h} for h in (6, 10, 1, None)],
+        order_facts=[bike | {"hour": 16}] * 2,
+    )
+    merged = mart.service_plan_metric_tables(spark, data_dir, dayparts=True)
+    offers = (f"offers_bike{part}" for part in ("", "_morning", "_evening", "_night"))
+    assert rows_of(merged, *offers, "orders_bike_evening") == [(4, 2, 0, 1, 1)]

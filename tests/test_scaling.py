@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.catalog import JOBS, expected_sql
-from cohortlab.operators import joins, ordering, splits
-from cohortlab.periods import ALL_DAYS
+from cohortlab.operators import bloom, joins, ordering, splits
+from cohortlab.operators.asof import asof_join
+from cohortlab.periods import ALL_DAYS, DayRange
 from cohortlab.plans.mart.daily import build_mart
 from cohortlab.plans.subscriptions import frequency
+from cohortlab.plans.subscriptions.purchases import purchases
 from cohortlab.sources.warehouse import Warehouse
-from tests.checks import assert_matches_sql
+from tests.checks import assert_matches_sql, counting_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ROWS = 20_000
@@ -38,6 +40,7 @@ HOT_KEY_OPERATORS = {
     "split": lambda df: splits.split_each_stratum(df, "id", ["key"], 0.5, 1),
     "salted_join": lambda df: joins.salted_join(df, df.groupBy("key").count(), ["key"], "id"),
     "group_size": lambda df: joins.with_group_size(df, ["key"], "id", "n"),
+    "asof_join": lambda df: asof_join(df, df.where("id % 999 = 0"), ["key"], ["time"], "last"),
     "interval_join": lambda df: joins.interval_join(spells(df), df, "key", "a", "b", "id", 50),
 }
 
@@ -63,6 +66,7 @@ def test_a_key_with_nearly_all_rows_is_spread_over_tasks(spark, settings, monkey
         "event_study_first_purchase",
         "resolve_contact_sheets",
         "subscription_orders_by_arm",
+        "activity_funnel_by_arm",
         "bot_rating_call_sequence",
         "matched_control_lift",
     ],
@@ -125,17 +129,63 @@ def test_a_bloom_prefilter_keeps_all_wanted_rows_and_few_others(spark, settings)
     assert kept >= set(range(0, ROWS, 10)) and len(kept) < 0.11 * ROWS
 
 
+def test_a_bloom_prefilter_stays_sharp_at_ten_million_keys(spark):
+    keys, probes = 10_000_000, 500_000
+    rows = spark.range(keys - probes, keys + probes)
+    passed = joins.prefilter(rows, spark.range(keys), ["id"]).groupBy(F.col("id") < keys).count()
+    wanted, strangers = (dict(passed.collect())[kind] for kind in (True, False))
+    assert wanted == probes and strangers < 0.02 * probes
+
+
+@pytest.mark.parametrize(("room", "most"), [(24_000, 0.3), (2_400, 1.0)])
+def test_a_bloom_filter_keeps_to_its_size_limit_or_is_left_out(spark, settings, room, most):
+    settings({**NO_BROADCAST, bloom.MAX_BYTES_SETTING: str(room)})
+    built = bloom.bloom_filter(spark.range(ROWS), F.xxhash64("id"))
+    assert built is None if most == 1 else built.blocks.count() * bloom.BLOCK_BYTES <= room
+    kept = joins.prefilter(spark.range(2 * ROWS), spark.range(ROWS), ["id"])
+    assert kept.where(F.col("id") < ROWS).count() == ROWS and kept.count() <= (1 + most) * ROWS
+
+
+def sources(plan, filtered: bool = False):
+    """Each table under a plan, and whether it meets a semi join before any aggregate."""
+    if plan.nodeName() == "LogicalRelation":
+        yield Path(plan.relation().inputFiles()[0]).stem, filtered
+    semi = plan.nodeName() == "Join" and plan.joinType().toString() == "LeftSemi"
+    for place in range(plan.children().size()):
+        below = semi or (filtered and plan.nodeName() != "Aggregate")
+        yield from sources(plan.children().apply(place), below)
+
+
 @pytest.mark.parametrize("threshold", ["-1", "10m"])
-def test_the_mart_selects_before_it_aggregates_few_scans(spark, settings, sample_dir, threshold):
-    def sources(plan, filtered: bool = False):
-        """Each table under a plan, and whether it meets a semi join before any aggregate."""
-        if plan.nodeName() == "LogicalRelation":
-            yield Path(plan.relation().inputFiles()[0]).stem, filtered
-        semi = plan.nodeName() == "Join" and plan.joinType().toString() == "LeftSemi"
-        for place in range(plan.children().size()):
-            below = semi or (filtered and plan.nodeName() != "Aggregate")
-            yield from sources(plan.children().apply(place), below)
+def test_the_funnel_thins_each_log_and_shuffles_it_once(spark, settings, sample_dir, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    plans = JOBS["activity_funnel_by_arm"](spark, sample_dir)._jdf.queryExecution()
+    found = Counter(sources(plans.optimizedPlan()))
+    for log in ("app_events", "dispatch_events", "order_facts"):
+        assert (found[log, True], found[log, False]) == (1, 0)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plans.executedPlan().toString())
+    assert len([keys for keys in shuffles if "entity_id" in keys and "stage" in keys]) == 1
+    assert not any("day#" in keys for keys in shuffles)
+
+
+def test_purchases_of_a_few_days_skip_the_rest_of_the_log(spark, warehouse):
+    data_dir, logged = Path(warehouse()), 1_000_000
+    empty = spark.read.parquet(str(data_dir / "subscriptions.parquet"))
+    rows = spark.range(logged, numPartitions=4).selectExpr(
+        "id AS subscription_id",
+        "int(1 + id % 2) AS revision",
+        "date_add(DATE '2025-01-01', int(id div 10000)) AS day",
+    )
+    log = rows.unionByName(empty, allowMissingColumns=True)[empty.columns]
+    log.write.mode("append").parquet(str(data_dir / "subscriptions.parquet"))
+    with counting_rows(spark, data_dir) as counted:
+        one_day = purchases(Warehouse(spark, str(data_dir)), DayRange("2025-02-10", "2025-02-10"))
+        assert one_day.count() == 10_000
+    assert 0 < counted["read"] < logged / 5
+
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_the_mart_selects_before_it_aggregates_few_scans(spark, settings, sample_dir, threshold):
     settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
     mart = build_mart(Warehouse(spark, sample_dir), ALL_DAYS, city="Marrowgate")
     found = Counter(sources(mart._jdf.queryExecution().optimizedPlan()))

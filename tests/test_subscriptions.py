@@ -129,3 +129,31 @@ def test_reconciliation_names_who_disagrees_with_the_plan_log(spark, warehouse,
     ]
     exported = read_text_table(out_dir / "disagreements", ",")
     assert sorted(row["entity_id"] for row in exported) == ["2", "3", "4"]
+
+
+def test_an_order_is_audited_against_the_last_plan_confirmed_by_then(spark, warehouse, out_dir):
+    plans = {1: (10, "Per_KM"), 3: (20, "subscription"), 2: (20, "commission"), 4: (30, None)}
+    orders = {1: (9, "per_km"), 2: (10, "PER_km"), 3: (15, None), 4: (20, "commission")}
+    paid = {"txn_type": "order", "status": "success"}
+    data_dir = warehouse(
+        app_events=[
+            {"event_id": number, "kind": "plan_confirmed", "second": at, "props": {"plan": plan}}
+            for number, (at, plan) in [*plans.items()] * 2
+        ],
+        ledger_txns=[
+            *(paid | {"txn_id": n, "second": at, "pay_model": m} for n, (at, m) in orders.items()),
+            paid | {"txn_id": 5, "day": "2025-04-01", "pay_model": "subscription"},
+            paid | {"status": "failed"},
+        ],
+    )
+    audit = subscriptions.pay_model_audit(spark, data_dir, out_dir=out_dir)
+    assert rows_of(audit, "txn_id", "confirmation_id", "verdict") == [
+        (1, None, "unconfirmed"),
+        (2, 1, "match"),
+        (3, 1, "unknown"),
+        (4, 3, "mismatch"),
+        (5, 3, "match"),
+    ]
+    assert [row["txn_id"] for row in read_text_table(out_dir / "mismatches", ",")] == ["4"]
+    later = subscriptions.pay_model_audit(spark, data_dir, start="2025-03-01")
+    assert rows_of(later, "txn_id", "verdict") == [(5, "match")]

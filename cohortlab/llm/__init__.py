@@ -10,6 +10,9 @@
 ``mixing``        copies per document that bring sources to target weights.
 ``sharding``      even shards that keep linked documents together.
 ``packing``       token sequences with little padding.
+``bpe``           byte-level BPE encoding and decoding.
+``filter_audit``  what each filter removes, in every order of the filters.
+``manifest``      a Merkle root of the corpus, and a proof for each document.
 ``queries``       each operator as a job on the tables of a corpus folder.
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Nothing else in the library imports

@@ -1,8 +1,9 @@
 """Each operator as a job ``(spark, data_dir) -> DataFrame`` over a whole corpus.
 
-``data_dir`` holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet`` (doc_id,
-quality) and ``embeddings.parquet`` (vec_id, embedding). The jobs report digests in place of texts
-and token ids, so that their results are small enough to audit and to compare between runs.
+``data_dir`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``labels.parquet``
+(doc_id, quality, toxic) and ``embeddings.parquet`` (vec_id, embedding). The jobs report digests in
+place of texts and token ids, so that their results are small enough to audit and to compare between
+runs.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.bpe import ByteBpe
+from cohortlab.llm.filter_audit import audit_filters
 from cohortlab.llm.fingerprints import fingerprint
 from cohortlab.llm.language import learn_languages
 from cohortlab.llm.licence_templates import LICENCE_NAMES
 from cohortlab.llm.licences import scan_licences
+from cohortlab.llm.manifest import leaf_digest, merkle_manifest
 from cohortlab.llm.mixing import Mix, mix_sources, repeating_weights
 from cohortlab.llm.neighbours import nearest_neighbours
 from cohortlab.llm.packing import pack_pieces
@@ -23,8 +27,9 @@ from cohortlab.llm.quality import document_statistics, fit_quality_model, qualit
 from cohortlab.llm.sharding import assign_shards, links_by_value
 from cohortlab.llm.simhash import near_duplicate_groups
 from cohortlab.llm.substrings import remove_repeated_passages
-from cohortlab.llm.texts import text_bytes
+from cohortlab.llm.texts import text_bytes, word_counts
 from cohortlab.llm.tokens import token_pieces
+from cohortlab.operators.joins import split_join
 from cohortlab.sources.workspace import materialize
 
 QUALITY_THRESHOLD = 0.3
@@ -34,6 +39,7 @@ MIX_BUDGET = 1.5
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -41,6 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file in ``tokenizer_dir`` or else in the folder of the variable ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
@@ -170,11 +181,69 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
+    bpe = ByteBpe(spark, tokenizer_path(RANKS_FILE, tokenizer_dir))
+    coded = read_table(spark, data_dir).select("doc_id", bpe.round_trip().alias("trip"))
+    return coded.select(
+        "doc_id",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("trip.ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five standard filters remove from each source, step by step in each of their orders.
+
+    A text fails A with under 200 words, B if under half of them are distinct, C if over 2% of its
+    characters are A to Z, D with any of ``#$%&*|``, and E if a smaller id has the same text, going
+    by SHA-256. A null text or source counts as empty. A row without an id is no copy and has no
+    label; one with several labels is good, or toxic, if any says so.
+    """
+    text, counts = F.coalesce("text", F.lit("")), word_counts()
+    on_text = {
+        "A": counts["words"] < 200,
+        "B": 100 * counts["distinct"] < 50 * counts["words"],
+        "C": 50 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    judged = materialize(
+        read_table(spark, data_dir).select(
+            "doc_id",
+            F.coalesce("source", F.lit("")).alias("source"),
+            F.unhex(F.sha2(text, 256)).alias("digest"),
+            *(fails.alias(name) for name, fails in on_text.items()),
+        )
+    )
+    texts = judged.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    copied = split_join(judged, materialize(texts.where("rows > 1")), ["digest"], "rows", "left")
+    alike = copied.groupBy("doc_id", "source", *on_text, F.expr("doc_id > first AS E")).count()
+
+    marks = {"good_lost": "quality", "toxic_lost": "toxic"}
+    by_id = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = by_id.agg(*(F.bool_or(F.col(label) == 1).alias(name) for name, label in marks.items()))
+    filters, losses = ({name: F.col(name) for name in names} for names in ("ABCDE", marks))
+    labelled = alike.join(labels, "doc_id", "left")
+    return audit_filters(labelled, filters, losses=losses, weight="count").steps()
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's digest with the roots of its language and of the corpus, and its proof."""
+    docs = read_table(spark, data_dir)
+    return merkle_manifest(docs.select("doc_id", "lang", leaf_digest().alias("leaf")))
+
+
 JOBS = {
     job.__name__: job
     for job in (
         balanced_shards,
+        bpe_round_trip,
+        corpus_manifest,
         document_fingerprints,
+        filter_interactions,
         language_predictions,
         licence_scan,
         nearest_embeddings,

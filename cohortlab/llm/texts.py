@@ -6,6 +6,7 @@ is never cut, so a task's memory follows the block size and the longest text, no
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
@@ -21,6 +22,7 @@ from cohortlab.llm.arrays import bounds_of, changes, owners_of, ranges, span_has
 
 # Words are parted by the space and by tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+_GAP = re.compile(rb"[\x20\x09-\x0D]")
 
 # The bytes of a block, and of one for work that pools its texts and so gains from having more.
 BLOCK_BYTES = 1 << 18
@@ -35,6 +37,32 @@ def text_bytes(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def pieces_of(text: bytes) -> Iterator[bytes]:
+    """A text in pieces of about a block, cut before white space so that words stay whole."""
+    start = 0
+    while gap := _GAP.search(text, start + BLOCK_BYTES):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
+def word_counts(text: ColumnOrName = "text") -> Column:
+    """A struct of the number of ``words`` in a text, and of ``distinct`` ones; 0 for null."""
+
+    def count(text: bytes) -> tuple[int, int]:
+        words, seen = 0, set()
+        for own in map(bytes.split, pieces_of(text)):
+            words += len(own)
+            seen.update(own)
+        return words, len(seen)
+
+    def count_all(texts: list[bytes]) -> pa.Array:
+        words, distinct = zip(*map(count, texts), strict=True)
+        return struct_array(words=words, distinct=distinct)
+
+    return text_column(count_all, "struct<words: long, distinct: long>", text)
+
+
 def _blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     starts = bounds_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
     cuts = np.flatnonzero(changes(starts // block_bytes)).tolist()

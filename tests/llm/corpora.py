@@ -47,7 +47,8 @@ def table_rows(data_dir: str, name: str = "documents") -> list[dict]:
 def assert_agrees_with_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Check those columns of a result that one of the package's SQL files states."""
     with duckdb.connect() as db:
-        db.read_parquet(str(Path(data_dir, "documents.parquet"))).create_view("documents")
+        for table in ("documents", "labels"):
+            db.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         stated = db.sql(read_sql(f"llm/sql/{name}.sql"))
         columns, expected = stated.columns, sorted(stated.fetchall())
     assert result.columns[: len(columns)] == columns

@@ -29,6 +29,12 @@ COLUMNS = {
     "slot:bigint,grown_shard:int",
     queries.document_fingerprints: "doc_id:bigint,fingerprint:binary",
     queries.language_predictions: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
+    queries.bpe_round_trip: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
+    queries.filter_interactions: "part:string,filter_order:string,step:int,kept:bigint,"
+    "removed:bigint,redundant:bigint,unique_fails:bigint,good_lost:bigint,toxic_lost:bigint,"
+    "shapley:bigint",
+    queries.corpus_manifest: "doc_id:bigint,lang:string,leaf:string,subroot:string,root:string,"
+    "proof:array<struct<left:string,right:string>>",
 }
 
 

@@ -32,5 +32,6 @@ def test_distinct_days_are_counted_in_periods_of_any_length(spark, bounds):
         for name in PERIODS
         if seen and seen in getattr(periods, name)
     )
-    counted = count_days(spark.createDataFrame(rows, "key long, day date"), ["key"], periods, "days")
+    table = spark.createDataFrame(rows, "key long, day date")
+    counted = count_days(table, ["key"], periods, "days")
     assert {(key, name): days for key, name, days in rows_of(counted)} == expected

@@ -35,12 +35,12 @@ class BloomFilter:
     blocks: DataFrame
     size: int
 
-    def select(self, df: DataFrame, key_hash: Column) -> DataFrame:
-        """The rows whose hash the filter holds, and a few others. They are not shuffled."""
+    def join(self, df: DataFrame, key_hash: Column, how: str) -> DataFrame:
+        """A semi or anti join without a shuffle. All held hashes match, and a few others."""
         bits = ((self.blocks[word], _bit(key_hash, word)) for word in _WORDS)
         all_set = all_of(word.bitwiseAND(bit) != 0 for word, bit in bits)
         in_block = self.blocks["_block"] == _block(key_hash, self.size)
-        return df.join(F.broadcast(self.blocks), in_block & all_set, "left_semi")
+        return df.join(F.broadcast(self.blocks), in_block & all_set, how)
 
 
 def bloom_filter(df: DataFrame, key_hash: Column) -> BloomFilter | None:

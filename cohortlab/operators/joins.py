@@ -30,10 +30,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's threshold for a broadcast join, in bytes. It is negative if there are none."""
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of ``df`` is within its threshold for a broadcast join."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    return estimated_bytes(df) <= broadcast_limit(df)
 
 
 def enrich(base: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -67,13 +71,29 @@ class KeyFilter:
         """At least the rows with one of the keys, in columns of the same names and types."""
         if self._listed:
             return df.join(self._keys, self._keys.columns, "left_semi")
-        return self._bloom.select(df, self._hash) if self._bloom else df
+        return self._bloom.join(df, self._hash, "left_semi") if self._bloom else df
+
+    def rejects(self, df: DataFrame) -> DataFrame:
+        """Just the rows that ``apply`` drops."""
+        if self._listed:
+            return df.join(self._keys, self._keys.columns, "left_anti")
+        return self._bloom.join(df, self._hash, "left_anti") if self._bloom else df.limit(0)
 
 
 def prefilter(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop early, by a ``KeyFilter``, rows that a later join with ``other`` will drop."""
-    wanted = other.select(*(F.col(key).cast(df.schema[key].dataType) for key in keys))
-    return KeyFilter(wanted).apply(df)
+    return KeyFilter(_typed_keys(other, keys, df)).apply(df)
+
+
+def sparse_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join for wide rows of which few have a match. Most of the others are not shuffled."""
+    wanted = KeyFilter(_typed_keys(lookup, keys, df))
+    joined = wanted.apply(df).join(lookup, list(keys), "left")
+    return joined.unionByName(wanted.rejects(df), allowMissingColumns=True)
+
+
+def _typed_keys(df: DataFrame, keys: Sequence[str], like: DataFrame) -> DataFrame:
+    return df.select(*(F.col(key).cast(like.schema[key].dataType) for key in keys))
 
 
 def flag_membership(df: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

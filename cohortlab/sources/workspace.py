@@ -15,6 +15,7 @@ from cohortlab.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _LOCAL_FOLDER_SETTING = "spark.cohortlab.localFolder"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _Options = ParamSpec("_Options")
 _Result = TypeVar("_Result")
@@ -40,20 +41,31 @@ def _local_folder(spark: SparkSession) -> str:
     return spark.conf.get(_LOCAL_FOLDER_SETTING)
 
 
-def save_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` with its types to a new Parquet table, and return a reader of that table."""
-    df.write.parquet(path)
+def save_table(df: DataFrame, path: str, codec: str | None = None) -> DataFrame:
+    """Write ``df`` with its types to a new Parquet table, and return a reader of that table.
+
+    Spark is asked to drop the shuffle files of the write as soon as it ends. Otherwise they stay
+    until their plan is garbage collected, and those of a job's steps pile up.
+    """
+    settings = df.sparkSession.conf
+    earlier = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(path, compression=codec)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, earlier)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute ``df`` once, for a result that several steps read.
 
     It becomes a table in the shared folder, so it outlives any executor, and Spark knows its true
     size when it decides whether to broadcast it. The table goes when the innermost open
-    ``Scratch`` closes or, outside any, when the application ends.
+    ``Scratch`` closes or, outside any, when the application ends. ``codec`` overrides the
+    session's compression.
     """
-    return _materialize_in(_OPEN_SCRATCH.get(), df)
+    return _materialize_in(_OPEN_SCRATCH.get(), df, codec)
 
 
 class Scratch:
@@ -100,17 +112,9 @@ def frees_scratch(job: Callable[_Options, _Result]) -> Callable[_Options, _Resul
     return scoped
 
 
-def _materialize_in(scratch: Scratch | None, df: DataFrame) -> DataFrame:
+def _materialize_in(scratch: Scratch | None, df: DataFrame, codec: str | None = None) -> DataFrame:
     folder = TemporaryFolder(df.sparkSession, shared_folder(df.sparkSession))
-    table = save_table(df, f"{folder.path}/rows")
+    table = save_table(df, f"{folder.path}/rows", codec)
     if scratch:
         scratch._folders[table] = folder
     return table
-
-
-def free_shuffle_files(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished steps before the next large shuffle starts.
-
-    It drops them once their plans are garbage collected, which can otherwise take half an hour.
-    """
-    spark._jvm.System.gc()

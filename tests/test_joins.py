@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortlab.operators import joins, ordering
+from cohortlab.operators import bloom, joins, ordering
 from cohortlab.operators.asof import asof_join
 from cohortlab.operators.components import connected_components, shared_value_edges
 from cohortlab.operators.matching import CellTree, nearest_match
@@ -146,3 +146,12 @@ def test_the_asof_join_finds_the_last_change_across_chunks(
     joined = asof_join(*sides, ["key"], ["time", "id"], "change")
     expected = [(number, in_force(key, time)) for key, time, number in events]
     assert rows_of(joined, "id", "change.id") == sorted(expected, key=lambda row: row[0])
+
+
+@pytest.mark.parametrize(("threshold", "room"), [("10m", "0"), ("-1", "9600"), ("-1", "0")])
+def test_a_sparse_join_is_a_left_join_whatever_the_filter(spark, settings, facts, threshold, room):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold, bloom.MAX_BYTES_SETTING: room})
+    lookup = spark.range(2, 6).selectExpr("int(id div 2) * 3 - 2 AS key", "id AS value")
+    assert rows_of(joins.sparse_join(facts, lookup, ["key"])) == rows_of(
+        facts.join(lookup, "key", "left")
+    )

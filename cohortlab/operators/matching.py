@@ -32,7 +32,7 @@ def nearest_match(
     axes: Sequence[str],
     candidate_id: str,
     tolerance: float = 0.0,
-    cell_rows: int = 128,
+    cell_rows: int = 32,
 ) -> DataFrame:
     """Add to each seeker the ``candidate_id`` nearest to it among those with its ``keys``.
 

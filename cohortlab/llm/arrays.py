@@ -9,6 +9,9 @@ from numpy.typing import ArrayLike
 _GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# Hashing takes 24 bytes of memory for each value, so a longer array is taken in halves.
+_HASHED_AT_ONCE = 1 << 21
+
 
 def bounds_of(lengths: ArrayLike) -> np.ndarray:
     """Where each sequence starts, and at last where the final one ends."""
@@ -42,9 +45,17 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of unsigned ``values`` that does not depend on where it lies."""
+    if len(values) > _HASHED_AT_ONCE and len(starts) > 1:
+        halves = zip(np.array_split(starts, 2), np.array_split(ends, 2), strict=True)
+        return np.concatenate([_hashes_within(values, *half) for half in halves])
     size = len(values)
     powers = np.cumprod(np.full(size + 1, _GOLDEN, np.uint64))
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(values * powers[:-1], out=sums[1:])
     shifts = powers[size - starts] * np.uint64(pow(_GOLDEN, -size, 1 << 64))
     return mix((sums[ends] - sums[starts]) * shifts + (ends - starts).astype(np.uint64))
+
+
+def _hashes_within(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    first = starts.min()
+    return span_hashes(values[first : ends.max()], starts - first, ends - first)

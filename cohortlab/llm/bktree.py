@@ -1,56 +1,83 @@
-"""Burkhard-Keller trees over 64-bit fingerprints, many at a time in flat arrays."""
+"""Burkhard-Keller trees over 64-bit fingerprints, as flat arrays that can be stored and sent.
+
+A node's children are keyed by their Hamming distance to it. A tree lists its nodes breadth first,
+and siblings by that key. So a node needs no pointers, only the bit set of its ``edges``, and the
+children within a span of distances lie side by side. The distances 63 and 64 share the last edge.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-_DISTANCES = 65
+from cohortlab.llm.arrays import bounds_of, owners_of, ranges
+
+NODE = np.dtype([("id", "<i8"), ("fingerprint", "<u8"), ("edges", "<u8")])
+
+_EDGES = 64
 
 # How many pairs of a probe and a node one step of a search compares.
-_STEP_PAIRS = 1 << 16
+_STEP_PAIRS = 1 << 15
 
 
-class BKForest:
-    """One tree for each distinct value of ``trees``, over the fingerprints that carry it.
+def grow_tree(ids: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    """The ``NODE`` array of a tree over one fingerprint or more.
 
-    A node's children are keyed by their Hamming distance to it. All trees grow a level at a time:
-    of the fingerprints that reach an empty place, the first takes it and the rest pass below it.
+    It grows a level at a time: of the fingerprints that reach an empty place, the first takes it
+    and the rest pass below it.
     """
+    nodes = np.zeros(len(ids), NODE)
+    sinking, places = np.arange(len(ids)), np.full(len(ids), -1)
+    while len(sinking):
+        grown = len(nodes) - len(sinking)
+        taken, first, siblings = np.unique(places, return_index=True, return_inverse=True)
+        level = nodes[grown : grown + len(taken)]
+        level["id"], level["fingerprint"] = ids[sinking[first]], fingerprints[sinking[first]]
+        if grown:
+            np.bitwise_or.at(nodes["edges"], taken // _EDGES, 1 << (taken % _EDGES).astype("u8"))
+        sinking, parents = np.delete(sinking, first), grown + np.delete(siblings, first)
+        distances = np.bitwise_count(fingerprints[sinking] ^ nodes["fingerprint"][parents])
+        places = parents * _EDGES + np.minimum(distances, _EDGES - 1)
+    return nodes
 
-    def __init__(self, trees: np.ndarray, fingerprints: np.ndarray) -> None:
-        self._fingerprints = fingerprints
-        self._trees, self._roots, tree_of = np.unique(trees, return_index=True, return_inverse=True)
-        self._children = np.full((len(fingerprints), _DISTANCES), -1, np.int32)
-        sinking, parents = np.arange(len(fingerprints)), self._roots[tree_of]
-        while (below := sinking != parents).any():
-            sinking, parents = sinking[below], parents[below]
-            distances = np.bitwise_count(fingerprints[sinking] ^ fingerprints[parents])
-            places, first = np.unique(parents * _DISTANCES + distances, return_index=True)
-            self._children.flat[places] = sinking[first]
-            parents = self._children[parents, distances].astype(np.intp)
+
+class BKForest:
+    """Trees that are searched together, numbered from 0. It counts its ``comparisons``."""
+
+    def __init__(self, trees: Sequence[np.ndarray]) -> None:
+        nodes = np.concatenate([np.empty(0, NODE), *trees])
+        sizes = np.array([len(tree) for tree in trees], np.intp)
+        self._ids, self._prints, self._edges = (nodes[field].copy() for field in NODE.names)
+        self._roots = bounds_of(sizes)[:-1]
+        self._first_children = bounds_of(np.bitwise_count(self._edges))[:-1] + owners_of(sizes) + 1
+        self.comparisons = 0
 
     def search(
         self, trees: np.ndarray, fingerprints: np.ndarray, radius: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of (probe, node) numbers: the nodes of each probe's tree within ``radius``.
+        """Batches of probe numbers and node ids: all within ``radius`` in each probe's tree.
 
         By the triangle inequality, a match below a node at distance d hangs under an edge from
         d - radius to d + radius, so no other edge is followed.
         """
-        probes = np.flatnonzero(np.isin(trees, self._trees))
-        waiting = [(probes, self._roots[np.searchsorted(self._trees, trees[probes])])]
+        spans = [(min(max(d - radius, 0), 63), min(d + radius, 63)) for d in range(_EDGES + 1)]
+        too_near = np.array([(1 << low) - 1 for low, _ in spans], np.uint64)
+        followed = np.array([(2 << high) - (1 << low) for low, high in spans], np.uint64)
+        waiting = [(np.arange(len(trees)), self._roots[trees])]
         while waiting:
             probes, nodes = waiting.pop()
             if len(probes) > _STEP_PAIRS:
                 waiting.append((probes[_STEP_PAIRS:], nodes[_STEP_PAIRS:]))
                 probes, nodes = probes[:_STEP_PAIRS], nodes[:_STEP_PAIRS]
-            distances = np.bitwise_count(fingerprints[probes] ^ self._fingerprints[nodes])
-            yield probes[distances <= radius], nodes[distances <= radius]
-
-            edges = distances[:, None] + np.arange(-radius, radius + 1)
-            children = self._children[nodes[:, None], edges % _DISTANCES]
-            followed = (edges >= 0) & (edges < _DISTANCES) & (children >= 0)
-            if followed.any():
-                waiting.append((probes[followed.nonzero()[0]], children[followed]))
+            self.comparisons += len(probes)
+            distances = np.bitwise_count(fingerprints[probes] ^ self._prints[nodes]).astype(np.intp)
+            near = np.flatnonzero(distances <= radius)
+            yield probes[near], self._ids[nodes[near]]
+
+            edges = self._edges[nodes]
+            counts = np.bitwise_count(edges & followed[distances])
+            if len(inner := np.flatnonzero(counts)):
+                skipped = np.bitwise_count(edges[inner] & too_near[distances[inner]])
+                children = ranges(self._first_children[nodes[inner]] + skipped, counts[inner])
+                waiting.append((np.repeat(probes[inner], counts[inner]), children))

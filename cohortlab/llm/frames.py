@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _HASH_RANGE = 1 << 62
@@ -16,6 +20,16 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+@contextmanager
+def broadcasting(value: object, spark: SparkSession) -> Iterator[Broadcast]:
+    """A broadcast of a bounded value that all machines forget when the block ends."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def bounded_sample(df: DataFrame, key: str, max_rows: int, rows: int | None = None) -> DataFrame:
     """All rows, or about and at most ``max_rows`` of them, chosen and ordered by a hash of ``key``.
 

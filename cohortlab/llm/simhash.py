@@ -1,15 +1,19 @@
 """Near-duplicate groups by SimHash, searched with BK-trees.
 
-Equal fingerprints are merged first, so any number of copies is one point. The points are bucketed
-by parts of their bits such that any two within the radius share a bucket (Manku et al., "Detecting
-Near-Duplicates for Web Crawling", WWW 2007). A bucket is cut into shards of bounded size, and each
-shard's BK-tree is broadcast to the other shards of its bucket. That happens in the shuffle, not
-through a broadcast variable, so the fingerprints never gather on one machine. A task puts out only
-enough links to connect what it found, never all matching pairs.
+Equal fingerprints are merged first, so any number of copies is one point. Parts of their bits deal
+the points into shards of a few thousand, such that any two within the radius share a shard (Manku
+et al., "Detecting Near-Duplicates for Web Crawling", WWW 2007); a crowded shard is cut into parts.
+Each part becomes one BK-tree, which is built once and stored as an array.
+
+The trees are then broadcast in waves that keep to Spark's broadcast threshold, and every point
+searches the trees of its shards from where it lies. So the driver holds one wave at a time. Where
+that would take too many waves, the same trees meet their points in a shuffle instead. A task puts
+out only enough links to connect what it found, never all matching pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
 
@@ -20,21 +24,24 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cohortlab.functions.columns import ColumnOrName
-from cohortlab.llm.arrays import owners_of, ranges
-from cohortlab.llm.bktree import BKForest
-from cohortlab.llm.frames import one_row_per_id
-from cohortlab.llm.texts import Words, text_column
+from cohortlab.llm.bktree import NODE, BKForest, grow_tree
+from cohortlab.llm.frames import broadcasting, one_row_per_id
+from cohortlab.llm.texts import Words, in_pieces, text_column
 from cohortlab.operators.components import connected_components
-from cohortlab.operators.joins import split_join
+from cohortlab.operators.joins import broadcast_limit, split_join
+from cohortlab.operators.reshape import union_all
 from cohortlab.sources.workspace import Scratch, materialize
 
 _SEED = 42
 
-# Bucket keys are made long enough to hold about this many unrelated fingerprints each.
-_CHANCE_BUCKET_SIZE = 64
+# Masks are made wide enough that at most about this many unrelated fingerprints agree under one.
+_CHANCE_BUCKET_SIZE = 1_024
 
-# About how many fingerprints, from any number of small trees, are searched as one forest.
-_FOREST_SIZE = 2_048
+# A task reduces its matches to links whenever it has gathered this many.
+_MATCHES_AT_ONCE = 1 << 18
+
+_TREES = "tree long, part long, parts long, nodes binary"
+_LINKS = "child long, parent long"
 
 
 def simhash(text: ColumnOrName = "text", *, shingle_words: int = 3) -> Column:
@@ -47,15 +54,22 @@ def simhash(text: ColumnOrName = "text", *, shingle_words: int = 3) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, shingle_words: int = 3, radius: int = 3, shard_size: int = 2_048
+    docs: DataFrame,
+    *,
+    shingle_words: int = 3,
+    radius: int = 3,
+    shard_size: int = 2_048,
+    max_waves: int = 64,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``: the least id linked to it.
 
     Documents link, directly or through others, where their fingerprints differ in at most
-    ``radius`` bits. No link is missed; ``shard_size`` only bounds a tree. Texts without a word link
-    like any others. Repeated rows are repeated in the result. A row without an id links nothing
-    and has a null component. Texts of any length are hashed whole, other columns are ignored, and
-    an empty table gives an empty one.
+    ``radius`` bits. No link is missed, whatever the usual ``shard_size`` of a tree is, and whether
+    or not the trees fit ``max_waves`` broadcasts.
+
+    Texts without a word link like any others. Repeated rows are repeated in the result. A row
+    without an id links nothing and has a null component. Texts of any length are hashed whole,
+    other columns are ignored, and an empty table gives an empty one.
     """
     if not 0 <= radius < 32 or min(shingle_words, shard_size) < 1:
         raise ValueError("radius must be from 0 to 31, shingle_words and shard_size at least 1")
@@ -67,7 +81,7 @@ def near_duplicate_groups(
                 F.min("doc_id").alias("child"), F.count("*").alias("copies")
             )
         )
-        links = _links(points.where(F.isnotnull("child")), radius, shard_size)
+        links = _links(points.where(F.isnotnull("child")), radius, shard_size, max_waves)
         rooted = points.join(connected_components(links), "child", "left")
         groups = split_join(prints, materialize(rooted), ["fingerprint"], "copies")
         component = F.when(F.isnotnull("doc_id"), F.coalesce("parent", "child"))
@@ -101,73 +115,123 @@ def bucket_masks(radius: int, points: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _links(points: DataFrame, radius: int, shard_size: int) -> DataFrame:
+def _links(points: DataFrame, radius: int, shard_size: int, max_waves: int) -> DataFrame:
     """Edges that connect the points within ``radius`` of each other."""
     count = points.count()
-    masks = bucket_masks(radius, count)
-    keys = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
-    entries = points.select("child", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > shard_size))
-
-    shards = F.coalesce(F.ceil(F.col("count") / shard_size), F.lit(1))
-    meetings = split_join(entries, crowded, ["bucket"], "count", "left").select(
-        "*",
-        F.pmod(F.xxhash64("fingerprint"), shards).alias("shard"),
-        F.explode(F.sequence(F.lit(0), shards - 1)).alias("other"),
+    masks, per_mask = bucket_masks(radius, count), count // shard_size + 1
+    keys = (F.xxhash64(F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
+    shards = (turn * per_mask + F.pmod(key, F.lit(per_mask)) for turn, key in enumerate(keys))
+    entries = points.select("child", "fingerprint", F.explode(F.array(*shards)).alias("shard"))
+    crowded = materialize(entries.groupBy("shard").count().where(F.col("count") > 2 * shard_size))
+    members = (
+        split_join(entries, crowded, ["shard"], "count", "left")
+        .withColumn("parts", F.coalesce(F.ceil(F.col("count") / shard_size), F.lit(1)))
+        .withColumn("part", F.pmod(F.hash("fingerprint"), F.col("parts")))
     )
-    # Where two shards of a bucket meet, the lower one is the tree and the higher one probes it.
-    tree = F.xxhash64("bucket", F.least("shard", "other"), F.greatest("shard", "other"))
-    work = meetings.select(
-        "child",
-        "fingerprint",
-        tree.alias("tree"),
-        F.pmod(tree, F.lit(count * len(masks) // _FOREST_SIZE + 1)).alias("forest"),
-        (F.col("shard") <= F.col("other")).alias("is_node"),
-        (F.col("shard") >= F.col("other")).alias("is_probe"),
-    )
-
-    def search(rows: pa.Table) -> pa.Table:
-        return _search_forest(rows, radius)
-
-    return work.groupBy("forest").applyInArrow(search, "child long, parent long")
-
-
-def _search_forest(rows: pa.Table, radius: int) -> pa.Table:
-    trees, prints = rows["tree"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
-    nodes, probes = (np.flatnonzero(rows[role].to_numpy()) for role in ("is_node", "is_probe"))
-    ids, points = np.unique(rows["child"].to_numpy(), return_inverse=True)
-    roots = np.arange(len(ids))
-    forest = BKForest(trees[nodes], prints[nodes])
-    for probe, node in forest.search(trees[probes], prints[probes], radius):
-        roots = _unite(roots, points[probes[probe]], points[nodes[node]])
-    linked = ids != ids[roots]
-    return pa.table({"child": ids[linked], "parent": ids[roots[linked]]})
-
 
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each point's least connected point, once ``left`` and ``right`` are joined pair by pair."""
+    def tree_of(part: str) -> Column:
+        return F.col(part) * (len(masks) * per_mask) + F.col("shard")
+
+    by_tree = members.withColumn("tree", tree_of("part")).groupBy("tree")
+    trees = materialize(by_tree.applyInArrow(_grow, _TREES))
+    # A point searches the parts of its shard up to its own, so two parts meet only once.
+    searched = members.withColumn("searched", F.explode(F.sequence(F.lit(0), "part")))
+    probes = searched.select("child", "fingerprint", "part", tree_of("searched").alias("tree"))
+    size = count * len(masks) * NODE.itemsize
+    if waves := size <= max_waves * broadcast_limit(trees) and _waves(trees):
+        return union_all(_search_wave(trees.where(own), probes.where(own), radius) for own in waves)
+    copies = trees.withColumn("part", F.explode(F.sequence("part", F.col("parts") - 1)))
+    meetings = copies.groupBy("tree", "part").cogroup(probes.groupBy("tree", "part"))
+    return meetings.applyInArrow(lambda tree, own: _Wave(tree).links(own, radius), _LINKS)
+
+
+def _grow(members: pa.Table) -> pa.Table:
+    nodes = grow_tree(members["child"].to_numpy(), members["fingerprint"].to_numpy().view("u8"))
+    tree = members.select(["tree", "part", "parts"]).slice(0, 1)
+    return tree.append_column("nodes", pa.array([nodes.tobytes()]))
+
+
+def _waves(trees: DataFrame) -> list[Column]:
+    """Ranges of trees that each fit a broadcast; none if a single tree does not."""
+    limit, room, spans = broadcast_limit(trees), 0, []
+    for tree, size in sorted(trees.select("tree", F.octet_length("nodes")).collect()):
+        if size > limit:
+            return []
+        if size > room:
+            spans.append([tree, tree])
+            room = limit
+        spans[-1][1], room = tree, room - size
+    return [F.col("tree").between(*span) for span in spans]
+
+
+def _search_wave(trees: DataFrame, probes: DataFrame, radius: int) -> DataFrame:
+    with broadcasting(trees.select("tree", "nodes").toArrow(), trees.sparkSession) as shared:
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wave = _Wave(shared.value)
+            for batch in batches:
+                yield from wave.links(pa.table(batch), radius).to_batches()
+
+        return materialize(probes.mapInArrow(search, _LINKS))
+
+
+class _Wave:
+    """Some stored trees, ready to be searched by their numbers."""
+
+    def __init__(self, trees: pa.Table) -> None:
+        trees = trees.sort_by("tree")
+        arrays = [np.frombuffer(nodes, NODE) for nodes in trees["nodes"].to_pylist()]
+        self._numbers = trees["tree"].to_numpy()
+        self._forest = BKForest(arrays)
+
+    def links(self, probes: pa.Table, radius: int) -> pa.Table:
+        """Edges that connect each probe with the nodes near it. A part may have no tree."""
+        probes = probes.filter(np.isin(probes["tree"].to_numpy(), self._numbers)).sort_by("tree")
+        trees = np.searchsorted(self._numbers, probes["tree"].to_numpy())
+        ids, prints = probes["child"].to_numpy(), probes["fingerprint"].to_numpy().view("u8")
+        matches, gathered = [np.empty((2, 0), np.int64)], 0
+        for probe, near_ids in self._forest.search(trees, prints, radius):
+            matches.append(np.stack([ids[probe], near_ids]))
+            if (gathered := gathered + len(probe)) > _MATCHES_AT_ONCE:
+                matches, gathered = [_stars(np.hstack(matches))], 0
+        return pa.table(list(_stars(np.hstack(matches))), ["child", "parent"])
+
+
+def _stars(pairs: np.ndarray) -> np.ndarray:
+    """Pairs that connect the same ids as the given ones do: each id with the least it reaches."""
+    ids, ends = np.unique(pairs, return_inverse=True)
+    (left, right), roots = ends.reshape(pairs.shape), np.arange(len(ids))
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(roots, jumped := roots[roots]):
             roots = jumped
-    return roots
+    return np.stack([ids, ids[roots]])[:, ids != ids[roots]]
 
 
 def _fingerprints(texts: list[bytes], width: int) -> pa.Array:
-    words = Words([text.lower() for text in texts])
-    counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    firsts, owners = ranges(words.bounds[:-1], counts), owners_of(counts)
-    line, spaces = words.spaced()
-    starts, ends = spaces[firsts] + 1, spaces[np.minimum(firsts + width, words.bounds[owners + 1])]
-    spans = zip(starts.tolist(), ends.tolist(), strict=True)
-    hashes = np.array([xxh64_intdigest(line[start:end], _SEED) for start, end in spans], "<u8")
-
     # Counting the values of each hash byte is far cheaper than adding up every single bit.
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-    tallies = (
-        np.bincount(owners * 256 + lane, minlength=len(texts) * 256).reshape(-1, 256)
-        for lane in hashes.view(np.uint8).reshape(-1, 8).T
-    )
-    votes = np.hstack([tally @ bits_of_byte for tally in tallies])
-    return pa.array(np.packbits(2 * votes > counts[:, None], axis=1).view("<i8").ravel())
+    votes, shingles = np.zeros((len(texts), 64)), np.zeros(len(texts), np.int64)
+    for pieces, rows in in_pieces(texts, width - 1):
+        hashes, owners = _shingle_hashes(pieces, width)
+        tallies = (
+            np.bincount(owners * 256 + lane, minlength=len(rows) * 256).reshape(-1, 256)
+            for lane in hashes.view(np.uint8).reshape(-1, 8).T
+        )
+        votes[rows] += np.hstack([tally @ bits_of_byte for tally in tallies])
+        shingles[rows] += np.bincount(owners, minlength=len(rows))
+    prints = np.packbits(2 * votes > shingles[:, None], axis=1).view("<u8").ravel()
+    for row in np.flatnonzero(shingles == 0):
+        if words := texts[row].lower().split():
+            prints[row] = xxh64_intdigest(b" ".join(words), _SEED)
+    return pa.array(prints.view("<i8"))
+
+
+def _shingle_hashes(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the text of every run of ``width`` words."""
+    words = Words([text.lower() for text in texts])
+    (firsts, owners), (line, spaces) = words.shingles(width), words.spaced()
+    spans = zip((spaces[firsts] + 1).tolist(), spaces[firsts + width].tolist(), strict=True)
+    hashes = [xxh64_intdigest(line[start:end], _SEED) for start, end in spans]
+    return np.array(hashes, "<u8"), owners

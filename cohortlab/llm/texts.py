@@ -1,14 +1,15 @@
 """How texts reach NumPy: as UTF-8 bytes, in blocks that fit a processor's cache.
 
-A null text arrives as an empty one, and bytes that are not valid UTF-8 arrive as they are. A text
-is never cut, so a task's memory follows the block size and the longest text, not the partition.
+A null text arrives as an empty one, and bytes that are not valid UTF-8 arrive as they are. Every
+text is processed to its end. Work that takes many bytes of memory for each byte of text goes
+through a long one in pieces. A task's memory follows the longest text, never the partition.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +38,27 @@ def text_bytes(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def pieces_of(text: bytes) -> Iterator[bytes]:
-    """A text in pieces of about a block, cut before white space so that words stay whole."""
-    start = 0
+def pieces_of(text: bytes, overlap: int = 0) -> Iterator[bytes]:
+    """A text in pieces of about a block, cut before white space so that words stay whole.
+
+    Each piece starts with the ``overlap`` words before it. So every run of one word more than that
+    lies in exactly one piece.
+    """
+    start, carried = 0, b""
     while gap := _GAP.search(text, start + BLOCK_BYTES):
-        yield text[start : gap.start()]
+        yield (piece := carried + text[start : gap.start()])
         start = gap.start()
-    yield text[start:]
+        carried = b" ".join(piece.rsplit(None, overlap)[-overlap:]) if overlap else b""
+    yield carried + text[start:]
+
+
+def in_pieces(texts: list[bytes], overlap: int = 0) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The short texts of a block together, then each piece of a long one; all with their rows."""
+    is_short = np.array([len(text) <= BLOCK_BYTES for text in texts])
+    if is_short.any():
+        yield list(compress(texts, is_short)), np.flatnonzero(is_short)
+    for row in np.flatnonzero(~is_short):
+        yield from (([piece], np.array([row])) for piece in pieces_of(texts[row], overlap))
 
 
 def word_counts(text: ColumnOrName = "text") -> Column:
@@ -93,14 +108,22 @@ def text_rows(
     docs: DataFrame,
     *others: str,
     block_bytes: int = BLOCK_BYTES,
+    overlap: int | None = None,
 ) -> DataFrame:
-    """Any number of rows per block: ``compute`` is called as in ``text_column``, for columns."""
+    """Any number of rows per block: ``compute`` is called as in ``text_column``, for columns.
+
+    With an ``overlap``, it gets a long text ``in_pieces``, each with the row's other columns.
+    """
 
     def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _blocks(batch["text"], block_bytes):
                 texts, *columns = batch[rows].columns
-                yield pa.record_batch(compute(texts.to_pylist(), *columns))
+                if overlap is None:
+                    yield pa.record_batch(compute(texts.to_pylist(), *columns))
+                    continue
+                for pieces, own in in_pieces(texts.to_pylist(), overlap):
+                    yield pa.record_batch(compute(pieces, *(other.take(own) for other in columns)))
 
     return docs.select(text_bytes("text").alias("text"), *others).mapInArrow(by_block, schema)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable
+import shutil
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -44,6 +45,15 @@ def table_rows(data_dir: str, name: str = "documents") -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
+def altered_copy(data_dir: str, folder: Path, name: str, alter: Callable[[dict], dict]) -> str:
+    """Copy a corpus into ``folder``, with each row of one table passed through ``alter``."""
+    shutil.copytree(data_dir, folder, dirs_exist_ok=True)
+    table = pq.read_table(folder / f"{name}.parquet")
+    altered = table.from_pylist(list(map(alter, table.to_pylist())), table.schema)
+    pq.write_table(altered, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def assert_agrees_with_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Check those columns of a result that one of the package's SQL files states."""
     with duckdb.connect() as db:

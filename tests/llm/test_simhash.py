@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from cohortlab.llm import queries
-from cohortlab.llm.bktree import BKForest
+from cohortlab.llm import queries, simhash
+from cohortlab.llm.bktree import NODE, BKForest, grow_tree
+from cohortlab.llm.frames import broadcasting
 from cohortlab.llm.simhash import bucket_masks, drop_near_duplicates, near_duplicate_groups
 from tests.checks import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows, with_clashes
@@ -36,13 +37,23 @@ def test_a_forest_finds_exactly_the_near_nodes_of_the_same_tree(radius):
     values = dice.integers(0, 1 << 12, 700, np.uint64) * np.uint64(1 << 52)
     values[:3] = [0, 2**64 - 1, 2**64 - 2]
     trees = dice.integers(0, 3, 700)
-    trees[-1] = 9
-    batches = BKForest(trees[:400], values[:400]).search(trees, values, radius)
-    found = sorted(pair for batch in batches for pair in zip(*batch))
+    trees[:3] = 0
+    members = (np.flatnonzero(trees[:400] == tree) for tree in range(3))
+    forest = BKForest([grow_tree(own, values[own]) for own in members])
+    found = sorted(pair for batch in forest.search(trees, values, radius) for pair in zip(*batch))
     near = np.bitwise_count(values[:, None] ^ values[:400]) <= radius
     assert found == list(zip(*np.nonzero(near & (trees[:, None] == trees[:400]))))
 
 
+def test_a_search_skips_most_of_a_tree():
+    values = np.random.default_rng(0).integers(0, 1 << 64, 2_048, np.uint64)
+    forest = BKForest([grow_tree(np.arange(len(values)), values)])
+    batches = forest.search(np.zeros(len(values), int), values ^ np.uint64(0b10101), 3)
+    found = sorted(pair for batch in batches for pair in zip(*batch))
+    assert found == [(n, n) for n in range(len(values))]
+    assert forest.comparisons < len(values) ** 2 / 8
+
+
 @pytest.mark.parametrize(("points", "count"), [(0, 4), (10**8, 10), (10**11, 20)])
 def test_any_three_differing_bits_leave_one_bucket_in_common(points, count):
     masks = bucket_masks(3, points)
@@ -51,9 +62,24 @@ def test_any_three_differing_bits_leave_one_bucket_in_common(points, count):
         assert any(not mask & sum(bits) for mask in masks)
 
 
-@pytest.mark.parametrize(("radius", "shard_size"), [(3, 4), (5, 2_048)])
-def test_chains_of_edits_copies_and_odd_texts(spark, settings, radius, shard_size):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.fixture
+def waves(monkeypatch) -> list[list[int]]:
+    """The bytes of each tree in each broadcast."""
+    sent = []
+
+    def watched(trees, spark):
+        sent.append(list(map(len, trees["nodes"].to_pylist())))
+        return broadcasting(trees, spark)
+
+    monkeypatch.setattr(simhash, "broadcasting", watched)
+    return sent
+
+
+@pytest.mark.parametrize(
+    ("radius", "shard_size", "limit"), [(3, 4, -1), (5, 2_048, -1), (3, 4, 3_000)]
+)
+def test_chains_of_edits_copies_and_odd_texts(spark, settings, waves, radius, shard_size, limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": str(limit)})
     dice, words = random.Random(1), prose(200).split()
     texts = [*ODD_TEXTS, "Two WORDS", "two\twords", prose(60_000), *[prose(30, 1)] * 40]
     for n in range(120):
@@ -63,6 +89,7 @@ def test_chains_of_edits_copies_and_odd_texts(spark, settings, radius, shard_siz
     rows += rows[-2:]
     groups = near_duplicate_groups(documents(spark, rows), radius=radius, shard_size=shard_size)
     assert rows_of(groups) == brute_force(rows, radius)
+    assert all(sum(wave) <= limit for wave in waves) and (len(waves) > 1) == (limit > 0)
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
@@ -72,7 +99,8 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept) == rows_of(docs.where("doc_id IS NULL OR doc_id IN (2, 4)").distinct())
 
 
-def test_the_job_groups_the_whole_corpus(spark, corpus_dir):
+def test_the_job_groups_the_whole_corpus(spark, corpus_dir, waves):
     rows = [(doc["doc_id"], doc["text"]) for doc in table_rows(corpus_dir)]
     expected = [(n, f"{value % 2**64:016x}", first) for n, value, first in brute_force(rows, 3)]
     assert rows_of(queries.simhash_groups(spark, corpus_dir)) == expected
+    assert waves == [[len({row[1] for row in expected}) * NODE.itemsize] * 4]

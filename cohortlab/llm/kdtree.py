@@ -1,4 +1,4 @@
-"""A kd-tree in flat arrays, with an incremental nearest-neighbour walk."""
+"""Kd-trees in flat arrays, with a nearest-first walk for many queries at once."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from cohortlab.llm.arrays import bounds_of, ranges
-
 
 class KdTree:
     """Median cuts along the widest axis that divide all of space into ``2 ** depth`` boxes.
@@ -16,67 +14,52 @@ class KdTree:
     """
 
     def __init__(self, points: np.ndarray, depth: int) -> None:
-        self.depth, self.leaves = depth, 1 << depth
-        inner = self.leaves - 1
+        self.depth, inner = depth, (1 << depth) - 1
         self._axes, self._cuts = np.zeros(inner, np.intp), np.zeros(inner)
-        low = np.full((inner + self.leaves, points.shape[1]), -np.inf)
-        high = -low
         held = {0: points}
         for node in range(inner):
-            own, left, right = held.pop(node), 2 * node + 1, 2 * node + 2
-            axis = np.ptp(own, axis=0).argmax() if len(own) else 0
-            middle = np.median(own[:, axis]) if len(own) else 0.0
-            cut = np.clip(middle, low[node, axis], high[node, axis])
-            self._axes[node], self._cuts[node] = axis, cut
-            held[left], held[right] = own[own[:, axis] <= cut], own[own[:, axis] > cut]
-            low[[left, right]], high[[left, right]] = low[node], high[node]
-            high[left, axis] = low[right, axis] = cut
-        self._low, self._high = low[inner:], high[inner:]
+            if len(own := held.pop(node)):
+                self._axes[node] = np.ptp(own, axis=0).argmax()
+                self._cuts[node] = np.median(own[:, self._axes[node]])
+            above = own[:, self._axes[node]] > self._cuts[node]
+            held[2 * node + 1], held[2 * node + 2] = own[~above], own[above]
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf whose box holds each point."""
         rows, nodes = np.arange(len(points)), np.zeros(len(points), np.intp)
         for _ in range(self.depth):
             nodes = 2 * nodes + 1 + (points[rows, self._axes[nodes]] > self._cuts[nodes])
-        return nodes - (self.leaves - 1)
-
-    def gaps(self, point: np.ndarray) -> np.ndarray:
-        """The squared distance from a point to each leaf's box."""
-        return np.square(point - np.clip(point, self._low, self._high)).sum(axis=1)
+        return nodes - len(self._cuts)
 
 
-class PointIndex:
-    """Points filed under the leaves of their own kd-tree."""
+def leaves_of(points: np.ndarray, leaf_size: int) -> list[np.ndarray]:
+    """The rows in each leaf of a kd-tree that halves the points until ``leaf_size`` are left."""
+    if len(points) <= leaf_size:
+        return [np.arange(len(points))]
+    along_widest = np.argsort(points[:, np.ptp(points, axis=0).argmax()], kind="stable")
+    halves = np.array_split(along_widest, 2)
+    return [half[leaf] for half in halves for leaf in leaves_of(points[half], leaf_size)]
 
-    def __init__(self, points: np.ndarray, leaf_size: int = 64) -> None:
-        self._tree = KdTree(points, (len(points) // leaf_size).bit_length())
-        leaves = self._tree.leaf_of(points)
-        self._rows = np.argsort(leaves, kind="stable")
-        self._points = points[self._rows]
-        self._sizes = np.bincount(leaves, minlength=self._tree.leaves)
-        self._starts = bounds_of(self._sizes)
 
-    def walk(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All rows and their squared distances from ``point``, nearest first, in growing batches.
+def walk(
+    points: np.ndarray, queries: np.ndarray, reach: np.ndarray, leaf_size: int = 256
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lead each query through the leaves of the points' kd-tree, nearest box first.
 
-        Leaves are opened nearest first, and only as far as the caller reads. A row is given out
-        once no unopened leaf can hold a nearer one.
-        """
-        gaps = self._tree.gaps(point)
-        by_gap = np.argsort(gaps)
-        places, distances = np.empty(0, np.intp), np.empty(0)
-        opened, batch = 0, 16
-        while opened < len(by_gap):
-            leaves = by_gap[opened : 2 * opened + 1]
-            opened += len(leaves)
-            fresh = ranges(self._starts[leaves], self._sizes[leaves])
-            offsets = self._points[fresh] - point
-            places = np.concatenate([places, fresh])
-            distances = np.concatenate([distances, np.einsum("ij,ij->i", offsets, offsets)])
-
-            certain = distances <= (gaps[by_gap[opened]] if opened < len(by_gap) else np.inf)
-            ready = np.flatnonzero(certain)[np.argsort(distances[certain])]
-            while len(ready):
-                yield self._rows[places[ready[:batch]]], distances[ready[:batch]]
-                ready, batch = ready[batch:], min(2 * batch, 1_024)
-            places, distances = places[~certain], distances[~certain]
+    A step gives some queries and the rows of the leaf that is next for them. A query stops at the
+    first leaf beyond its ``reach``, a squared distance that the caller may lower between steps.
+    """
+    if not len(walking := np.flatnonzero(_gaps(queries, points) <= reach)):
+        return
+    leaves, walkers = leaves_of(points, leaf_size), queries[walking]
+    gaps = np.array([_gaps(walkers, points[rows]) for rows in leaves])
+    for turn in np.argsort(gaps, axis=0, kind="stable"):
+        going_on = gaps[turn, np.arange(len(walking))] <= reach[walking]
+        for leaf in np.unique(turn[going_on]):
+            yield walking[going_on & (turn == leaf)], leaves[leaf]
+
+
+def _gaps(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The squared distance from each query to the tightest box around the points."""
+    outside = queries - np.clip(queries, points.min(axis=0), points.max(axis=0))
+    return np.einsum("ij,ij->i", outside, outside)

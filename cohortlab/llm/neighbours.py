@@ -2,35 +2,55 @@
 
 The method is that of Sun et al., "SRS: Solving c-Approximate Nearest Neighbor Queries in High
 Dimensional Euclidean Space with a Tiny Index" (VLDB 2014). Gaussian projections are 2-stable: a
-squared distance becomes itself times a chi-square variable. Rows are therefore taken in order of
-projected distance and measured exactly, until a row as near as the current k-th would with the
-wanted confidence have come up already.
-
-The top of the tree divides the rows into *cells* across the cluster, and each task grows the
-subtree of its cell. A query searches its own cell first, and then only the cells that the same
-test cannot rule out. How many those are depends on the data: clustered vectors visit few, while
-vectors spread evenly over many dimensions visit nearly all.
+squared distance becomes itself times a chi-square variable. Rows are therefore taken leaf by leaf
+in order of projected distance and measured exactly, until a row as near as the current k-th would
+with the wanted confidence have come up already.
+
+Each length of vector has its own projections and tree. The top of a tree divides the rows into
+*cells*, which are stored once and then stay where they are; a task grows the subtree of each cell
+that it reads. The queries come to them as broadcast blocks of bounded size. A query searches its
+own cell first, and then only the cells that the same test cannot rule out. How many those are
+depends on the data, so the share of all pairs that had to be verified is logged.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator, Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import constant
-from cohortlab.llm.arrays import ranges
-from cohortlab.llm.frames import bounded_sample
-from cohortlab.llm.kdtree import KdTree, PointIndex
+from cohortlab.functions.columns import all_of
+from cohortlab.llm.arrays import changes, ranges
+from cohortlab.llm.frames import bounded_sample, broadcasting
+from cohortlab.llm.kdtree import KdTree, walk
+from cohortlab.operators.ordering import running_total
+from cohortlab.operators.reshape import union_all
 from cohortlab.sources.workspace import Scratch, materialize
 
+logger = logging.getLogger(__name__)
+
+# A matrix product gets a squared distance right to this share of the two squared lengths.
+_PRODUCT_ERROR = 1e-10
+
 # Equal vectors may be projected a rounding error apart: this share of their squared length.
 _ROUNDING = 1e-20
 
+# One step measures pairs with about this many components in all, at most.
+_STEP_VALUES = 1 << 22
+
+_SAMPLES_PER_CELL = 16
+
+_RESULT = ["query_id", "rank", "vec_id", "distance"]
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -40,7 +60,8 @@ def nearest_neighbours(
     projections: int = 8,
     confidence: float = 0.99,
     cell_rows: int = 8_192,
-    sample_rows: int = 32_768,
+    sample_rows: int = 1 << 20,
+    block_values: int = 1 << 20,
     seed: int = 0,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id, rank, vec_id, distance``.
@@ -49,54 +70,39 @@ def nearest_neighbours(
     Euclidean ones in double precision, ties go to the smaller id, and a query never finds its own
     id. Each true neighbour is found with a chance of at least ``confidence``.
 
-    Every row is indexed; only the top cuts of the tree come from a sample, of at most
-    ``sample_rows``. A task holds about twice ``cell_rows`` vectors and as many queries at most.
+    Every row is indexed; only the top cuts of the trees come from a sample, of the projections of
+    at most ``sample_rows`` rows. A block of queries has at most ``block_values`` components and
+    places for results, and one query more.
 
-    Rows take no part if the id is null, or if the vector is null, zero, not of the commonest length
-    or has a null or non-finite component. An id that comes more than once counts once, with its
-    least vector. With fewer than ``k`` candidates all come back, and from an empty table none.
+    A query's candidates are the vectors of its own length. Rows take no part if the id is null, or
+    if the vector is null, zero or has a null or non-finite component. An id that comes more than
+    once counts once, with its least vector. With fewer than ``k`` candidates all come back, and
+    from an empty table none.
     """
-    if min(k, projections, cell_rows) < 1 or not 0 < confidence < 1:
-        raise ValueError("k, projections and cell_rows must be positive, confidence within (0, 1)")
+    if min(k, projections, cell_rows, block_values) < 1 or not 0 < confidence < 1:
+        raise ValueError("counts and sizes must be positive, and confidence within (0, 1)")
     with Scratch() as scratch:
         stored = materialize(_usable(vectors))
-        lengths = stored.groupBy(F.size("embedding").alias("width")).count()
-        width, rows = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
-        usable = stored.where(F.size("embedding") == width)
-
-        directions = np.random.default_rng(seed).standard_normal((width, projections))
-        depth = min(((rows - 1) // cell_rows).bit_length(), (sample_rows // 32).bit_length())
-        sample = bounded_sample(usable, "vec_id", min(sample_rows, 256 << depth), rows).toArrow()
-        cells = KdTree(_matrix(sample["embedding"].combine_chunks(), width) @ directions, depth)
-        search = _Search(directions, cells, chi_square_quantile(confidence, projections), k)
-
-        indexed = materialize(usable.withColumn("cell", search.home_cell()))
+        counts = dict(stored.groupBy("width").count().collect())
+        index = _Index(projections, seed, chi_square_quantile(confidence, projections), k)
+        index = index.with_cells(stored, counts, cell_rows, sample_rows)
+        place = ["width", "cell", "vec_id"]
+        by_cell = stored.withColumn("cell", index.home_cell()).repartitionByRange(*place)
+        cells = materialize(by_cell.sortWithinPartitions(*place))
         scratch.release(stored)
-        # A cell that equal vectors crowd is searched in parts.
-        parts = _pieces_per_cell(indexed, cells.leaves, 2 * cell_rows)
-        own_part = F.pmod(F.hash("vec_id"), parts)
-        indexed = indexed.withColumn("part", own_part)
-        asked = _usable(queries).where(F.size("embedding") == width)
-        asked = asked.withColumn("cell", search.home_cell()).withColumn("part", own_part)
-        asked = materialize(asked.withColumn("radius", F.lit(math.inf)))
-        at_home = materialize(search.visit(indexed, asked, 2 * cell_rows))
-
-        radii = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(
-            F.when(F.count("*") == k, F.max("distance")).alias("radius")
-        )
-        further = (
-            asked.select("vec_id", "embedding", F.struct("cell", "part").alias("home"))
-            .join(radii, "vec_id", "left")
-            .withColumn("radius", F.coalesce("radius", F.lit(math.inf)))
-            .withColumn("cell", F.explode(search.cells_in_reach()))
-            .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-            .where(F.struct("cell", "part") != F.col("home"))
-            .drop("home")
-        )
-        found = at_home.union(search.visit(indexed, materialize(further), 2 * cell_rows))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
-        return scratch.keep(ranked.where(F.col("rank") <= k))
+
+        homed = _usable(queries).withColumn("cell", index.home_cell())
+        sized = running_total(homed, [], place, None, F.col("width") + 2 * k)
+        asked = materialize(sized.withColumn("block", F.expr(f"running div {block_values}")))
+        blocks = asked.groupBy("block", "width").count().collect()
+        verified = vectors.sparkSession.sparkContext.accumulator(0)
+        found = [
+            _answer(index, cells, asked.where(F.col("block") == block), verified)
+            for block in sorted({block for block, *_ in blocks} or {0})
+        ]
+        pairs = sum(asking * counts.get(width, 0) for _, width, asking in blocks)
+        logger.info("verified %d of %d pairs of a query and a vector", verified.value, pairs)
+        return scratch.keep(union_all(found))
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -118,92 +124,188 @@ def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     sound = F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0)
     by_id = vectors.where(sound).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.min("embedding").alias("embedding"))
+    return by_id.agg(F.min("embedding").alias("embedding")).withColumn("width", F.size("embedding"))
 
 
-def _pieces_per_cell(rows: DataFrame, cells: int, limit: int, *within: str) -> Column:
-    """Into how many pieces to cut the groups of a row's ``cell`` to keep them to ``limit`` rows."""
-    sizes = rows.groupBy("cell", *within).count().groupBy("cell").agg(F.max("count"))
-    largest = dict(sizes.collect())
-    pieces = [math.ceil(largest.get(cell, 1) / limit) for cell in range(cells)]
-    return constant(pieces, "array<int>")[F.col("cell")]
+def _matrix(embeddings: pa.ListArray) -> np.ndarray:
+    return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
 
 
-def _matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:
-    return embeddings.flatten().to_numpy().astype(np.float64).reshape(-1, width)
+def _by_width(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the rows that have it and their matrix."""
+    widths = embeddings.value_lengths().to_numpy()
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        yield rows, _matrix(embeddings.take(rows))
 
 
 @dataclass(frozen=True)
-class _Search:
-    """What tasks know of the index. Projection stretches a squared distance at most ``stretch``."""
+class _Index:
+    """What tasks know of the index. Projection stretches a squared distance at most ``stretch``.
 
-    directions: np.ndarray
-    cells: KdTree
+    A length whose rows fit one cell needs none of the ``tops``.
+    """
+
+    projections: int
+    seed: int
     stretch: float
     k: int
+    tops: Mapping[int, KdTree] = field(default_factory=dict)
+
+    def project(self, vectors: np.ndarray) -> np.ndarray:
+        shape = (vectors.shape[1], self.projections)
+        return vectors @ np.random.default_rng(self.seed).standard_normal(shape)
+
+    def with_cells(
+        self, stored: DataFrame, counts: Mapping[int, int], cell_rows: int, sample_rows: int
+    ) -> _Index:
+        """Cut cells of about ``cell_rows``. Where the sample is too thin they are larger."""
+        if max(counts.values(), default=0) <= cell_rows:
+            return self
+
+        @F.arrow_udf("array<double>")
+        def projected(embeddings: pa.Array) -> pa.Array:
+            points = np.empty((len(embeddings), self.projections))
+            for rows, vectors in _by_width(embeddings):
+                points[rows] = self.project(vectors)
+            return pa.array(list(points), pa.list_(pa.float64()))
+
+        total = sum(counts.values())
+        points = stored.select("vec_id", "width", projected("embedding").alias("point"))
+        drawn = bounded_sample(points, "vec_id", min(512 * total // cell_rows, sample_rows), total)
+        sample, tops = drawn.toArrow(), {}
+        for width, count in counts.items():
+            if len(own := sample["point"].filter(sample["width"].to_numpy() == width)):
+                cuts = min((count - 1) // cell_rows, len(own) // _SAMPLES_PER_CELL)
+                tops[width] = KdTree(_matrix(own.combine_chunks()), cuts.bit_length())
+        return replace(self, tops=tops)
 
     def home_cell(self) -> Column:
         @F.arrow_udf("int")
         def home_cell(embeddings: pa.Array) -> pa.Array:
-            return pa.array(self.cells.leaf_of(self._read(embeddings)[1]), pa.int32())
+            cells = np.zeros(len(embeddings), np.int32)
+            for rows, vectors in _by_width(embeddings):
+                if top := self.tops.get(vectors.shape[1]):
+                    cells[rows] = top.leaf_of(self.project(vectors))
+            return pa.array(cells)
 
         return home_cell("embedding")
 
-    def cells_in_reach(self) -> Column:
-        @F.arrow_udf("array<int>")
-        def cells_in_reach(embeddings: pa.Array, radii: pa.Array) -> pa.Array:
-            queries = zip(self._read(embeddings)[1], radii.to_numpy(), strict=True)
-            near = (self.cells.gaps(point) <= self._reach(point, far) for point, far in queries)
-            return pa.array(list(map(np.flatnonzero, near)), pa.list_(pa.int32()))
-
-        return cells_in_reach("embedding", "radius")
-
-    def visit(self, indexed: DataFrame, visits: DataFrame, block_queries: int) -> DataFrame:
-        """The best rows within ``radius`` of each visitor of a part, taken in blocks of queries."""
-        blocks = _pieces_per_cell(visits, self.cells.leaves, block_queries, "part")
-        hosts = indexed.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        guests = visits.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
-        place = ("cell", "part", "block")
-        meetings = hosts.groupBy(*place).cogroup(guests.groupBy(*place))
-        return meetings.applyInArrow(
-            lambda rows, queries: self._search_part(rows, queries),
-            "query_id long, vec_id long, distance double",
-        )
-
-    def _read(self, embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        vectors = _matrix(embeddings, len(self.directions))
-        return vectors, vectors @ self.directions
-
-    def _reach(self, point: np.ndarray, radius: float) -> float:
-        """The squared projected distance beyond which the chi-square test stops a search."""
-        return self.stretch * radius**2 + _ROUNDING * (point @ point)
-
-    def _search_part(self, rows: pa.Table, queries: pa.Table) -> pa.Table:
-        ids = rows["vec_id"].to_numpy()
-        vectors, points = self._read(rows["embedding"].combine_chunks())
-        # Of equal vectors only the k least ids can be anyone's neighbours, and one for the query.
-        kinds = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
-        order, copies = np.lexsort([ids, kinds]), np.bincount(kinds)
-        needed = order[ranges(np.zeros_like(copies), copies) <= self.k]
-        ids, vectors, index = ids[needed], vectors[needed], PointIndex(points[needed])
-        found = [(ids[:0], ids[:0], np.empty(0))]
-        for query_id, radius, vector, point in zip(
-            queries["vec_id"].to_numpy(),
-            queries["radius"].to_numpy(),
-            *self._read(queries["embedding"].combine_chunks()),
-            strict=True,
-        ):
-            best, distances = ids[:0], np.empty(0)
-            for near, projected in index.walk(point):
-                if projected[0] > self._reach(point, radius):
-                    break
-                exact = np.sqrt(np.square(vectors[near] - vector).sum(axis=1))
-                if (closer := (exact <= radius) & (ids[near] != query_id)).any():
-                    best = np.concatenate([best, ids[near[closer]]])
-                    distances = np.concatenate([distances, exact[closer]])
-                    order = np.lexsort([best, distances])[: self.k]
-                    best, distances = best[order], distances[order]
-                    radius = distances[-1] if len(best) == self.k else radius
-            found.append((np.full(len(best), query_id), best, distances))
-        columns = [np.concatenate(column) for column in zip(*found, strict=True)]
-        return pa.table(columns, ["query_id", "vec_id", "distance"])
+
+def _answer(index: _Index, cells: DataFrame, block: DataFrame, verified: Accumulator) -> DataFrame:
+    """A table of the neighbours of one block of queries."""
+    queries = block.select("vec_id", "embedding", "width", "cell").toArrow()
+    homes = {name: queries[name].to_pylist() or [0] for name in ("width", "cell")}
+    nearby = all_of(F.col(name).between(min(own), max(own)) for name, own in homes.items())
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+
+    def best(rows: DataFrame, radii: Mapping[int, float], *at_home: DataFrame) -> DataFrame:
+        known = [radii.get(query, math.inf) for query in queries["vec_id"].to_pylist()]
+        bounded = queries.append_column("radius", pa.array(known, pa.float64()))
+        with broadcasting(bounded, rows.sparkSession) as shared:
+            scan = partial(_scan, index, shared, bool(at_home), verified)
+            found = rows.mapInArrow(scan, "query_id long, vec_id long, distance double")
+            ranked = union_all([found, *at_home]).withColumn("rank", rank)
+            return materialize(ranked.where(F.col("rank") <= index.k)[_RESULT])
+
+    with Scratch() as scratch:
+        at_home = best(cells.where(nearby), {})
+        last = at_home.where(F.col("rank") == index.k).select("query_id", "distance")
+        return scratch.keep(best(cells, dict(last.collect()), at_home))
+
+
+def _scan(
+    index: _Index,
+    block: Broadcast,
+    roaming: bool,
+    verified: Accumulator,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """A task's best rows for each query: of its own cell or, if ``roaming``, of all others."""
+    searches = {
+        vectors.shape[1]: _Search(index, block.value.take(rows), vectors)
+        for rows, vectors in _by_width(block.value["embedding"].combine_chunks())
+    }
+    for batch in batches:
+        widths, cells = batch["width"].to_numpy(), batch["cell"].to_numpy()
+        starts = np.flatnonzero(changes(widths) | changes(cells))
+        for start, end in pairwise([*starts, len(batch)]):
+            if search := searches.get(widths[start]):
+                visitors = np.flatnonzero((search.homes != cells[start]) == roaming)
+                verified.add(search.visit(visitors, batch[start:end]))
+    yield from (search.results() for search in searches.values())
+
+
+class _Search:
+    """The best rows so far, within one task, for the queries of one length."""
+
+    def __init__(self, index: _Index, queries: pa.Table, vectors: np.ndarray) -> None:
+        self._index, self._vectors, self._points = index, vectors, index.project(vectors)
+        self._ids, self.homes = queries["vec_id"].to_numpy(), queries["cell"].to_numpy()
+        self._radii = queries["radius"].to_numpy().copy()
+        self._best = np.zeros((len(queries), index.k), np.int64)
+        self._distances = np.full(self._best.shape, np.inf)
+
+    def visit(self, visitors: np.ndarray, cell: pa.RecordBatch) -> int:
+        """Search some rows of a cell for some queries, and count the pairs verified."""
+        if not len(visitors):
+            return 0
+        ids, vectors = self._without_surplus(cell["vec_id"].to_numpy(), _matrix(cell["embedding"]))
+        points, reach, verified = self._index.project(vectors), self._reach(visitors), 0
+        for walkers, rows in walk(points, self._points[visitors], reach):
+            steps = len(walkers) * vectors[rows].size // _STEP_VALUES + 1
+            for queries in np.array_split(visitors[walkers], min(steps, len(walkers))):
+                verified += self._verify(queries, ids[rows], vectors[rows], points[rows])
+            reach[walkers] = self._reach(visitors[walkers])
+        return verified
+
+    def results(self) -> pa.RecordBatch:
+        found = self._distances < np.inf
+        columns = [self._ids[found.nonzero()[0]], self._best[found], self._distances[found]]
+        return pa.record_batch(columns, ["query_id", "vec_id", "distance"])
+
+    def _reach(self, queries: np.ndarray) -> np.ndarray:
+        """The squared projected distance beyond which the chi-square test stops each search."""
+        lengths = np.square(self._points[queries]).sum(axis=1)
+        return self._index.stretch * self._radii[queries] ** 2 + _ROUNDING * lengths
+
+    def _without_surplus(self, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of equal vectors only the k least ids can be neighbours, and one may be the query."""
+        as_bytes = vectors.view(f"V{vectors.itemsize * vectors.shape[1]}").ravel()
+        _, kinds, copies = np.unique(as_bytes, return_inverse=True, return_counts=True)
+        needed = np.lexsort([ids, kinds])[ranges(np.zeros_like(copies), copies) <= self._index.k]
+        return ids[needed], vectors[needed]
+
+    def _verify(
+        self, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, points: np.ndarray
+    ) -> int:
+        """Bracket by a matrix product the rows that pass the test; measure those that may rank."""
+        passed = _bracket(self._points[queries], points)[0] <= self._reach(queries)[:, None]
+        passed &= ids != self._ids[queries, None]
+        low, high = _bracket(self._vectors[queries], vectors)
+        limits, k = self._radii[queries] ** 2, self._index.k
+        if len(ids) >= k and np.isinf(limits).any():
+            nearest_first = np.partition(np.where(passed, high, np.inf), k - 1)
+            limits = np.minimum(limits, nearest_first[:, k - 1])
+        who, rows = np.nonzero(passed & (low <= limits[:, None]))
+        if len(rows):
+            exact = np.sqrt(np.square(vectors[rows] - self._vectors[queries[who]]).sum(axis=1))
+            self._rank(queries[who], ids[rows], exact)
+        return int(np.count_nonzero(passed))
+
+    def _rank(self, queries: np.ndarray, ids: np.ndarray, distances: np.ndarray) -> None:
+        (touched, counts), k = np.unique(queries, return_counts=True), self._index.k
+        queries = np.concatenate([np.repeat(touched, k), queries])
+        ids = np.concatenate([self._best[touched].ravel(), ids])
+        distances = np.concatenate([self._distances[touched].ravel(), distances])
+        in_order = np.lexsort([ids, distances, queries])
+        kept = in_order[ranges(np.zeros_like(counts), counts + k) < k].reshape(-1, k)
+        self._best[touched], self._distances[touched] = ids[kept], distances[kept]
+        self._radii[touched] = np.minimum(self._radii[touched], distances[kept[:, -1]])
+
+
+def _bracket(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A lower and an upper bound on the squared distance of each left row to each right one."""
+    lengths = np.add.outer(*(np.einsum("ij,ij->i", side, side) for side in (left, right)))
+    estimates, errors = lengths - 2 * left @ right.T, _PRODUCT_ERROR * lengths
+    return estimates - errors, estimates + errors

@@ -1,13 +1,15 @@
 """Nearest neighbours against a comparison of all vectors."""
 
+import logging
 import math
 
 import numpy as np
 import pytest
 
 from cohortlab.llm import queries
-from cohortlab.llm.kdtree import PointIndex
+from cohortlab.llm.kdtree import walk
 from cohortlab.llm.neighbours import chi_square_quantile, nearest_neighbours
+from cohortlab.sources import workspace
 from tests.checks import rows_of
 from tests.llm.corpora import table_rows, with_clashes
 
@@ -33,14 +35,21 @@ def test_chi_square_quantiles_match_the_tables():
     assert found == pytest.approx([3.841, 1.386, 20.090], abs=1e-3)
 
 
-def test_the_walk_gives_every_point_once_and_nearest_first():
+def test_the_walk_gives_every_point_once_nearest_leaf_first_and_stops_at_the_reach():
     points = np.random.default_rng(0).integers(0, 6, (900, 3)).astype(float)
-    rows, distances = map(np.concatenate, zip(*PointIndex(points, 8).walk(np.array([1.2, 9, 3]))))
-    assert sorted(rows) == list(range(900)) and (np.diff(distances) >= 0).all()
-    assert distances == pytest.approx(np.square(points[rows] - [1.2, 9, 3]).sum(axis=1))
-
-
-def test_recall_over_many_cells_with_a_third_of_the_vectors_equal(spark):
+    query, leaves = np.array([1.2, 9, 3]), [[], [], []]
+    for walkers, rows in walk(points, np.array([query] * 3), np.array([np.inf, 18, 15]), 8):
+        for walker in walkers:
+            leaves[walker].append(rows)
+    boxes = ((points[rows].min(axis=0), points[rows].max(axis=0)) for rows in leaves[0])
+    gaps = [math.dist(query, query.clip(*box)) for box in boxes]
+    assert sorted(np.concatenate(leaves[0])) == list(range(900)) and min(np.diff(gaps)) > -1e-12
+    within = np.flatnonzero(np.square(points - query).sum(axis=1) <= 18)
+    assert set(within) <= set(np.concatenate(leaves[1])) and len(leaves[1]) < 20 and not leaves[2]
+
+
+def test_recall_over_many_cells_with_a_third_of_the_vectors_equal(spark, caplog):
+    caplog.set_level(logging.INFO, "cohortlab")
     dice = np.random.default_rng(1)
     centres = 3 * dice.normal(size=(9, 24)).repeat(100, axis=0)
     matrix = (centres + dice.normal(size=centres.shape)).astype(np.float32)
@@ -50,12 +59,34 @@ def test_recall_over_many_cells_with_a_third_of_the_vectors_equal(spark):
     found = rows_of(nearest_neighbours(table, table.where("vec_id % 10 = 0"), cell_rows=32))
     assert_recall(found, vectors, list(range(0, 900, 10)))
     assert [row[2:] for row in found if row[0] == 30] == [(n, 0.0) for n in range(0, 30, 3)]
+    verified, pairs = caplog.records[-1].args
+    assert pairs == 90 * 900 and 0 < verified < pairs / 3
+
+
+def test_queries_of_every_length_are_answered_in_blocks_without_copies(spark, monkeypatch):
+    written, save_table = [], workspace.save_table
+
+    def counted(*arguments):
+        table = save_table(*arguments)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(workspace, "save_table", counted)
+    dice, widths = np.random.default_rng(2), [12] * 600 + [3] * 100 + [40] * 12
+    vectors = {n: dice.normal(size=width).astype("f4").tolist() for n, width in enumerate(widths)}
+    table = embeddings(spark, vectors.items())
+    options = {"cell_rows": 16, "block_values": 1_000}
+    found = rows_of(nearest_neighbours(table, table.where("vec_id % 10 = 0"), **options))
+    for width in set(widths):
+        own = {n: vector for n, vector in vectors.items() if len(vector) == width}
+        assert_recall([row for row in found if row[0] in own], own, [n for n in own if n % 10 == 0])
+    assert max(written) <= max(len(vectors), len(found))
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_all_come_back(spark):
     sound = [(1, [1.0, 0.0]), (2, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [1.0, -2.0]), (4, [4.0, 4.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0]]
-    rows = [*sound, (None, [1.0, 1.0]), *enumerate(unusable, 10)]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
+    rows = [*sound, (None, [1.0, 1.0]), (5, [1.0]), *enumerate(unusable, 10)]
     table = with_clashes(embeddings(spark, rows), "cell part radius rank distance query_id")
     found = nearest_neighbours(table, table.where("vec_id IS NULL OR vec_id NOT IN (2, 3, 4)"))
     assert rows_of(found) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, 5.0)]

@@ -3,31 +3,43 @@
 The method follows Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive
 Graphs" (WSDM 2013). Linked documents start evenly spread. In each pass, joins find the shard that
 holds most of a document's neighbours, and quotas admit as many of the wished moves as the shards
-have room for. Documents without links cost nothing anywhere, so they come last and level the sizes.
+have room for. When room runs short, each small group that has wholly gathered in one shard steps
+out to make some. Such a group cuts no link wherever it goes, and nor does a document without links.
+So these come last, whole, and level the sizes.
 
-Only sums leave the executors: those of *lots*, a fixed number of hash classes of documents, and
-those of *convoys*, classes of documents that wish for the same move.
+Only sums leave the executors, a bounded number for each shard: those of *lots*, hash classes of
+documents or groups, and those of *convoys*, classes of documents that wish to enter the same shard.
 """
 
 from __future__ import annotations
 
 import heapq
+import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import constant
-from cohortlab.operators.joins import salt_count, split_join
+from cohortlab.operators.components import connected_components
+from cohortlab.operators.joins import salt_count, salted_join, split_join
 from cohortlab.operators.ordering import number_rows
+from cohortlab.operators.reshape import union_all
 from cohortlab.sources.workspace import Scratch, materialize
 
-_LOTS_PER_SHARD = 256
+logger = logging.getLogger(__name__)
 
-# Bounds the convoys of a pass. Each pair of shards needs one, which in turn bounds the shards.
-_MAX_CONVOYS = 1 << 16
-MAX_SHARDS = 1 << 8
+# A group is small, and may step out, up to this share of a shard.
+_SMALL_GROUP = 1 / 8
+
+# After so many turns of refusing moves, the quotas stop counting on room that others will leave.
+_REFUSALS = 40
+
+_SWAPS = 256
 
 
 def links_by_value(docs: DataFrame, column: str) -> DataFrame:
@@ -49,19 +61,18 @@ def assign_shards(
     """Give every row a ``shard`` from 0, and a gapless ``slot`` from 0 within that shard.
 
     ``docs`` has ``doc_id`` and ``size``, and ``links`` has ``doc_id`` and ``other_id``. No move
-    takes a shard more than ``slack`` above the mean size, so a group too large for one is split.
+    takes a shard more than ``slack`` above the mean size, so a group that fits none is split.
     Propagation ends when nothing can move, or after ``passes``; every row is placed either way.
+    ``cut_links`` counts the links that this leaves between shards, and so does the log.
 
     Rows that share an id share a shard. A null size counts as 0. Links count once in whichever
     direction, and not at all with an end that is null or unknown. Reruns agree. Other columns pass
     through; those with the two new names are replaced. An empty table gives an empty one, and a
     document larger than a shard's share is placed whole. Ties are broken by a hash of the id.
     """
-    if not 1 <= shards <= MAX_SHARDS or slack < 0:
-        raise ValueError(f"shards must be from 1 to {MAX_SHARDS}, and slack must not be negative")
+    if shards < 1 or slack < 0:
+        raise ValueError("shards must be at least 1, and slack must not be negative")
     rows = docs.drop("shard", "slot").select("doc_id", "size", F.struct("*").alias("row"))
-    lots = shards * _LOTS_PER_SHARD
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(lots)).cast("int")
     with Scratch() as scratch:
         both_ways = links.where("doc_id != other_id").selectExpr(
             "stack(2, doc_id, other_id, other_id, doc_id) AS (doc_id, other_id)"
@@ -71,61 +82,179 @@ def assign_shards(
         sizes = rows.groupBy("doc_id").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("size"))
         nodes = materialize(sizes.join(degrees, "doc_id", "left"))
 
-        lot_sizes: dict[bool, dict[int, int]] = {True: {}, False: {}}
-        for linked, number, size in nodes.groupBy(F.isnotnull("degree"), lot).sum("size").collect():
-            lot_sizes[linked][number] = size
-        total = sum(size for kind in lot_sizes.values() for size in kind.values())
-        homes, loads = _level(lot_sizes[True], lots, [0] * shards)
-        placed = nodes.where(F.isnotnull("degree")).withColumn("shard", homes[lot])
-        placed, loads = _propagate(placed, neighbours, loads, (1 + slack) * total / shards, passes)
-        placed = scratch.keep(placed.select("doc_id", "shard"))
-
-    fillers, _ = _level(lot_sizes[False], lots, loads)
-    sharded = rows.join(placed, "doc_id", "left").select(
+        room = _Shards(shards, (1 + slack) * (nodes.agg(F.sum("size")).first()[0] or 0) / shards)
+        placed = scratch.keep(room.propagate(nodes.dropna(subset="degree"), neighbours, passes))
+        unplaced = [nodes.where(F.isnull("degree")), placed.where(F.isnull("shard"))]
+        filler = room.fill(union_all(unplaced), room.loads(placed), passes)
+
+    sharded = rows.join(placed.select("doc_id", "shard", "group"), "doc_id", "left").select(
         "doc_id",
         "row",
-        F.coalesce("shard", fillers[lot]).alias("shard"),
+        F.coalesce("shard", filler).alias("shard"),
         F.pmod(F.hash("doc_id"), F.lit(salt_count(rows))).alias("chunk"),
     )
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%d links run between shards", cut_links(sharded, links).count())
     numbered = number_rows(sharded, ["shard"], ["chunk", "doc_id"], F.col("chunk"), "place")
     return numbered.select("row.*", "shard", (F.col("place") - 1).alias("slot"))
 
 
-def _level(sizes: Mapping[int, int], lots: int, loads: Sequence[int]) -> tuple[Column, list[int]]:
-    """Each lot's shard and the new loads, after giving lots, largest first, to the emptiest."""
-    homes, loads = [0] * lots, list(loads)
+def cut_links(sharded: DataFrame, links: DataFrame) -> DataFrame:
+    """The links, each once and from its larger id, whose ends lie in different shards."""
+    homes = sharded.select("doc_id", "shard").distinct()
+    ends = ("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id")
+    here = salted_join(links.selectExpr(*ends).distinct(), homes, ["doc_id"], "other_id")
+    there = salted_join(here, homes.toDF("other_id", "other_shard"), ["other_id"], "doc_id")
+    return there.where("shard != other_shard").select("doc_id", "other_id")
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """So many shards, each with room for a ``capacity``."""
+
+    shards: int
+    capacity: float
+
+    @property
+    def classes(self) -> int:
+        """The lots, and the convoys, for each shard. Among many shards, each has fewer."""
+        return min(max((1 << 16) // self.shards, 8), 256)
+
+    def loads(self, placed: DataFrame) -> np.ndarray:
+        """The size of the documents in each shard."""
+        sums = dict(placed.groupBy("shard").sum("size").collect())
+        return np.array([sums.get(shard, 0) for shard in range(self.shards)])
+
+    def propagate(self, linked: DataFrame, neighbours: DataFrame, passes: int) -> DataFrame:
+        """The linked documents with their ``shard`` or, if it has stepped out, their ``group``."""
+        lot = self._lot("doc_id")
+        homes = _level(dict(linked.groupBy(lot).sum("size").collect()), np.zeros(self.shards))[0]
+        unknown = F.lit(None).cast("long")
+        placed = linked.withColumns({"shard": _looked_up(homes, lot), "group": unknown})
+        stepped_out, idle = [], 0
+        for turn in range(passes):
+            lane = F.pmod(F.hash("doc_id", F.lit(turn)), F.lit(self.classes))
+            convoy = F.col("target") * self.classes + lane
+            wishes = materialize(_wishes(placed, neighbours, turn).withColumn("convoy", convoy))
+            if wishes.isEmpty():
+                break
+            admitted, refused = self._admit(wishes.where("may_move"), self.loads(placed))
+            idle = 0 if admitted else idle + 1
+            if admitted:
+                moves = _in_convoys(wishes.where("may_move"), admitted).select("doc_id", "target")
+                moved = placed.join(moves, "doc_id", "left")
+                shard = F.coalesce("target", "shard")
+                placed = materialize(moved.withColumn("shard", shard).drop("target"))
+            if refused and (admitted or not stepped_out):
+                marked = self._step_out(placed if stepped_out else _with_groups(placed, neighbours))
+                stepped_out.append(marked.where(F.isnull("shard")))
+                placed = marked.where(F.isnotnull("shard"))
+                idle = idle if stepped_out[-1].isEmpty() else 0
+            if idle == 2:
+                break
+        return union_all([placed, *stepped_out])
+
+    def fill(self, unplaced: DataFrame, loads: np.ndarray, tries: int) -> Column:
+        """The shard of each lone document and whole ``group``, such that the loads are levelled.
+
+        If groups overfill a shard, its smallest lot of them is broken up, as long as that helps.
+        """
+        lots, broken, best = self.shards * self.classes, {}, None
+        for _ in range(tries + 1):
+            shared = lots + self._lot("group")
+            whole = F.isnotnull("group") & F.isnull(_looked_up(broken, shared))
+            lot = F.when(whole, shared).otherwise(self._lot("doc_id"))
+            sizes = dict(unplaced.groupBy(lot).sum("size").collect())
+            homes, filled = _level(sizes, loads)
+            excess = np.maximum(filled - self.capacity, 0)
+            if best and excess.sum() >= best[0]:
+                break
+            best = excess.sum(), _looked_up(homes, lot)
+            by_size = sorted(sizes, key=lambda lot: (-sizes[lot], lot))
+            smallest = {homes[lot]: lot for lot in by_size if lot >= lots and excess[homes[lot]]}
+            if not smallest:
+                break
+            broken |= {lot: shard for shard, lot in smallest.items()}
+        return best[1]
+
+    def _lot(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.shards * self.classes)).cast("int")
+
+    def _step_out(self, placed: DataFrame) -> DataFrame:
+        """Take the shard from the documents of each small group that lies wholly in one."""
+        out = (F.min("shard") == F.max("shard")) & (F.sum("size") <= _SMALL_GROUP * self.capacity)
+        groups = placed.groupBy("group").agg(out.alias("out"), F.count("*").alias("n"))
+        marked = split_join(placed, materialize(groups), ["group"], "n")
+        shard = F.when(~F.col("out"), F.col("shard"))
+        return materialize(marked.withColumn("shard", shard).drop("out", "n"))
+
+    def _admit(self, wishes: DataFrame, loads: np.ndarray) -> tuple[list[int], bool]:
+        """The convoys that may go, and whether any may not.
+
+        All are admitted at first, so that moves in opposite directions make room for each other.
+        An overfull shard then turns back those that gain the least for their size, which may
+        overfill the shards they come from, until none is overfull.
+        """
+        sums = wishes.groupBy("convoy").agg(*(F.sum(name).alias(name) for name in ("size", "gain")))
+        convoys = sorted(sums.collect(), key=lambda row: (row.size / row.gain, row.convoy))
+        admitted, free = convoys, np.maximum(self.capacity - loads, 0)
+        for turn in count():
+            numbers = [row.convoy for row in admitted]
+            leaving = self.loads(_in_convoys(wishes, numbers)) if turn < _REFUSALS else 0
+            admitted = self._first_fit(admitted, free + leaving)
+            if len(admitted) == len(numbers):
+                return numbers, len(numbers) < len(convoys)
+
+    def _first_fit(self, convoys: Sequence[Row], quotas: np.ndarray) -> list[Row]:
+        fitting = []
+        for row in convoys:
+            if row.size <= quotas[row.convoy // self.classes]:
+                quotas[row.convoy // self.classes] -= row.size
+                fitting.append(row)
+        return fitting
+
+
+def _looked_up(values: Mapping[int, int], number: Column) -> Column:
+    table = [values.get(place) for place in range(max(values, default=0) + 1)]
+    return F.get(constant(table, "array<int>"), number)
+
+
+def _in_convoys(wishes: DataFrame, convoys: Collection[int]) -> DataFrame:
+    return wishes.where(F.isnotnull(_looked_up(dict.fromkeys(convoys, 1), F.col("convoy"))))
+
+
+def _with_groups(placed: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Name in ``group`` the least id that each document is linked to, at any remove."""
+    edges = neighbours.selectExpr("bigint(doc_id) AS child", "bigint(other_id) AS parent")
+    roots = connected_components(edges.where("child > parent")).toDF("doc_id", "root")
+    grouped = placed.join(roots, "doc_id", "left").withColumn("group", F.coalesce("root", "doc_id"))
+    return materialize(grouped.drop("root"))
+
+
+def _level(sizes: Mapping[int, int], loads: np.ndarray) -> tuple[dict[int, int], np.ndarray]:
+    """Each lot's shard and the new loads.
+
+    Lots go, largest first, to the emptiest shard. Then the fullest and the emptiest shard that
+    got any swap the two lots that bring them closest together, while that helps.
+    """
+    loads, held = loads.astype(float), defaultdict(list)
     emptiest = sorted((load, shard) for shard, load in enumerate(loads))
     for lot in sorted(sizes, key=lambda lot: (-sizes[lot], lot)):
-        homes[lot] = shard = emptiest[0][1]
+        shard = emptiest[0][1]
+        held[shard].append(lot)
         loads[shard] += sizes[lot]
         heapq.heapreplace(emptiest, (loads[shard], shard))
-    return constant(homes, "array<int>"), loads
-
-
-def _propagate(
-    placed: DataFrame, neighbours: DataFrame, loads: list[int], capacity: float, passes: int
-) -> tuple[DataFrame, list[int]]:
-    shards = len(loads)
-    lanes = min(_MAX_CONVOYS // shards**2, _LOTS_PER_SHARD)
-    idle = 0
-    for turn in range(passes):
-        lane = F.pmod(F.hash("doc_id", F.lit(turn)), F.lit(lanes))
-        convoy = (F.col("shard") * shards + F.col("target")) * lanes + lane
-        wishes = materialize(_wishes(placed, neighbours, turn).withColumn("convoy", convoy))
-        by_convoy = wishes.groupBy("convoy", "shard", "target", "may_move")
-        convoys = by_convoy.agg(*(F.sum(name).alias(name) for name in ("size", "gain"))).collect()
-        admitted, loads = _admit([row for row in convoys if row.may_move], loads, capacity)
-        idle = 0 if admitted else idle + 1
-        if not convoys or idle == 2:
+    takers = np.array(sorted(held), np.intp)
+    for _ in range(_SWAPS if held else 0):
+        full, empty = takers[loads[takers].argmax()], takers[loads[takers].argmin()]
+        shifts = np.subtract.outer(*([sizes[lot] for lot in held[side]] for side in (full, empty)))
+        gaps = np.abs(loads[full] - loads[empty] - 2 * shifts)
+        if gaps.min() >= loads[full] - loads[empty]:
             break
-        if admitted:
-            numbers = F.explode(constant(admitted, "array<int>")).alias("convoy")
-            quota = F.broadcast(placed.sparkSession.range(1, numPartitions=1).select(numbers))
-            moves = wishes.where("may_move").join(quota, "convoy").select("doc_id", "target")
-            moved = placed.join(moves, "doc_id", "left")
-            shard = F.coalesce("target", "shard").alias("shard")
-            placed = materialize(moved.select("doc_id", "size", "degree", shard))
-    return placed, loads
+        given, taken = np.unravel_index(gaps.argmin(), gaps.shape)
+        held[full][given], held[empty][taken] = held[empty][taken], held[full][given]
+        loads[[full, empty]] += (-shifts[given, taken], shifts[given, taken])
+    return {lot: shard for shard, lots in held.items() for lot in lots}, loads
 
 
 def _wishes(placed: DataFrame, neighbours: DataFrame, turn: int) -> DataFrame:
@@ -155,29 +284,3 @@ def _wishes(placed: DataFrame, neighbours: DataFrame, turn: int) -> DataFrame:
         )
         .where("gain > 0")
     )
-
-
-def _admit(
-    convoys: Sequence[Row], loads: Sequence[int], capacity: float
-) -> tuple[list[int], list[int]]:
-    """The convoys that may go, and the loads after their moves.
-
-    All are admitted at first, so that moves in opposite directions make room for each other. An
-    overfull shard then turns back those that gain the least for their size, until none is overfull.
-    """
-    limits = [max(capacity, load) for load in loads]
-    loads = list(loads)
-    arriving = defaultdict(list)
-    for convoy in sorted(convoys, key=lambda convoy: (convoy.size / convoy.gain, convoy.convoy)):
-        arriving[convoy.target].append(convoy)
-        loads[convoy.target] += convoy.size
-        loads[convoy.shard] -= convoy.size
-    unsettled = list(arriving)
-    while unsettled:
-        shard = unsettled.pop()
-        while loads[shard] > limits[shard] and arriving[shard]:
-            refused = arriving[shard].pop()
-            loads[shard] -= refused.size
-            loads[refused.shard] += refused.size
-            unsettled.append(refused.shard)
-    return [convoy.convoy for queue in arriving.values() for convoy in queue], loads

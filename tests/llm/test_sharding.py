@@ -3,9 +3,12 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
+
+import pytest
 
 from cohortlab.llm import queries
-from cohortlab.llm.sharding import assign_shards, links_by_value
+from cohortlab.llm.sharding import assign_shards, cut_links, links_by_value
 from tests.llm.corpora import table_rows, with_clashes
 
 
@@ -40,6 +43,39 @@ def test_a_group_too_large_for_a_shard_fills_one_and_spills(spark, settings):
     assert max(Counter(row.shard for row in rows if row.text == 0).values()) >= 148
 
 
+@pytest.mark.parametrize(("texts", "size", "most_split"), [(600, "100 + text", 0), (601, "9", 1)])
+def test_gathered_groups_make_room_when_all_are_linked(spark, texts, size, most_split):
+    columns = ("id AS doc_id", f"id % {texts} AS text", f"{size} AS size")
+    docs = spark.range(5 * texts).selectExpr(*columns)
+    rows = assign_shards(docs, links_by_value(docs, "text")).collect()
+    loads = loads_of(rows, 8)
+    assert max(loads) <= 1.005 * sum(loads) / 8
+    homes = Counter(text for text, _ in {(row.text, row.shard) for row in rows})
+    assert sum(shards > 1 for shards in homes.values()) <= most_split
+
+
+def test_the_cut_of_a_small_graph_is_the_least_that_keeps_the_balance(spark):
+    def cut_by(homes) -> set[tuple]:
+        return {(a, b) for a, b in links if homes[a] != homes[b]}
+
+    links = [(a, b) for a in range(12) for b in range(a) if a // 6 == b // 6] + [(6, 5)]
+    docs = spark.range(12).selectExpr("id AS doc_id", "1 AS size")
+    placed = assign_shards(docs, link_table(spark, links), shards=2, slack=0.35)
+    cut = cut_by({row.doc_id: row.shard for row in placed.collect()})
+    balanced = (homes for homes in product([0, 1], repeat=12) if 4 <= sum(homes) <= 8)
+    assert len(cut) == min(len(cut_by(homes)) for homes in balanced)
+    assert set(cut_links(placed, link_table(spark, [*links, (5, 6)])).collect()) == cut
+
+
+def test_a_thousand_shards_are_even_and_keep_their_groups(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "1 AS size", "id % 36000 AS text")
+    links = links_by_value(docs, "text")
+    placed = assign_shards(docs, links, shards=1_000, slack=0.1)
+    loads = dict(placed.groupBy("shard").count().collect())
+    assert sorted(loads) == list(range(1_000)) and max(loads.values()) <= 44
+    assert cut_links(placed, links).isEmpty()
+
+
 def test_odd_rows_and_links(spark):
     rows = [(1, 5), (1, 5), (2, None), (None, 3), (None, 3), (3, 10**12), (4, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, size long")

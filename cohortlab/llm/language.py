@@ -10,69 +10,78 @@ An n-gram is held as one integer: three code points of 21 bits, padded with zero
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import ColumnOrName
 from cohortlab.llm.arrays import bounds_of, changes
-from cohortlab.llm.texts import LARGE_BLOCK, struct_array, text_column, text_rows
+from cohortlab.llm.texts import LARGE_BLOCK, in_pieces, struct_array, text_column, text_rows
+from cohortlab.sources.workspace import Scratch, materialize
 
 UNDETERMINED = "und"
 
-# Bounds the model that every task receives.
-MAX_LANGUAGES = 1_000
+# Bounds the profiles that a task receives. More languages take more passes over the texts.
+LANGUAGES_AT_ONCE = 1_000
 
 _POINT_BITS = 21
 _ABSENT, _BLANK = 0, 1
 
 
 @dataclass(frozen=True)
-class LanguageProfiles:
-    """The ``size`` commonest n-grams of each language, commonest first."""
+class LanguageModel:
+    """A table of ``profiles``: the ``size`` commonest n-grams of each language, in that order."""
 
-    profiles: dict[str, np.ndarray]
+    profiles: DataFrame
     size: int
 
-    def identify(self, text: ColumnOrName = "text", *, top: int = 300) -> Column:
-        """A struct of the nearest ``language`` to a whole text's ``top`` n-grams, and a ``score``.
+    def identify(self, docs: DataFrame, *, name: str = "found", top: int = 300) -> DataFrame:
+        """Add a struct of the nearest ``language`` to each text's ``top`` n-grams, and a ``score``.
 
         The score falls from 1, where all are in place, to 0, where the language knows none. Ties
         go to the first language by code point. A text that is null or has no letter, and any text
-        if no language was learned, is ``und`` with score 0.
+        if no language was learned, is ``und`` with score 0. Each row is judged on its own and on
+        its whole text, however long. Other columns pass through, except one called ``name``.
         """
+        verdicts = self._verdicts(top)
+        judged, earlier = docs.withColumn(name, next(verdicts)), []
+        with Scratch() as scratch:
+            for rival in verdicts:
+                so_far = materialize(judged)
+                scratch.release(*earlier)
+                best = F.when(rival["score"] > so_far[name]["score"], rival).otherwise(so_far[name])
+                judged, earlier = so_far.withColumn(name, best), [so_far]
+            for table in earlier:
+                scratch.keep(table)
+        return judged
+
+    def unknown(self, languages: Collection[str]) -> list[str]:
+        """Those of ``languages`` that have no profile."""
+        known = self.profiles.where(F.col("language").isin(*languages)).select("language")
+        return sorted({*languages} - {language for (language,) in known.collect()})
+
+    def _verdicts(self, top: int) -> Iterator[Column]:
+        """The nearest language within each bounded group of profiles, in code point order."""
         returns = "struct<language: string, score: double>"
-        return text_column(lambda texts: self._nearest(texts, top), returns, text)
-
-    def _nearest(self, texts: list[bytes], top: int) -> pa.Array:
-        owners, grams, ranks = _ranked_grams(texts, min(top, self.size))
-        distinct = pa.array(grams).dictionary_encode()
-        known, places = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
-        worst = np.bincount(owners, minlength=len(texts)) * self.size
-
-        nearest = np.full(len(texts), UNDETERMINED, object)
-        least = np.where(worst, np.inf, 0)
-        for language, profile in sorted(self.profiles.items()):
-            _, shared, its_ranks = np.intersect1d(known, profile, True, return_indices=True)
-            expected = np.full(len(known), 2 * self.size)
-            expected[shared] = its_ranks
-            misplaced = np.minimum(np.abs(expected[places] - ranks), self.size)
-            distances = np.bincount(owners, misplaced, len(texts))
-            nearest[distances < least] = language
-            least = np.minimum(least, distances)
-        scores = np.maximum(worst - least, 0) / np.maximum(worst, 1)
-        return struct_array(language=pa.array(nearest, pa.string()), score=scores)
-
-
-def learn_languages(docs: DataFrame, *, label: str = "lang", size: int = 1_000) -> LanguageProfiles:
+        page = self.profiles.orderBy("language").take(LANGUAGES_AT_ONCE + 1)
+        while True:
+            profiles = {language: np.array(grams) for language, grams in page[:LANGUAGES_AT_ONCE]}
+            yield text_column(partial(_nearest, profiles, self.size, top), returns, "text")
+            if len(page) <= LANGUAGES_AT_ONCE:
+                return
+            later = self.profiles.where(F.col("language") >= page[-1]["language"])
+            page = later.orderBy("language").take(LANGUAGES_AT_ONCE + 1)
+
+
+def learn_languages(docs: DataFrame, *, label: str = "lang", size: int = 1_000) -> LanguageModel:
     """Build a profile of ``size`` n-grams for each ``label``, from all texts that carry it.
 
-    Rows with a null label or without a letter teach nothing, repeated rows count again, and other
-    columns are ignored. An empty table gives a model of no language. More than ``MAX_LANGUAGES``
-    labels raise ``ValueError``.
+    There may be any number of labels. Rows with a null label or without a letter teach nothing,
+    repeated rows count again, and other columns are ignored. An empty table teaches no language.
     """
     labelled = docs.select("text", F.col(label).cast("string").alias("language")).dropna()
     schema = "language string, gram long, count long"
@@ -85,13 +94,29 @@ def learn_languages(docs: DataFrame, *, label: str = "lang", size: int = 1_000)
         .withColumn("rank", F.row_number().over(by_count))
         .where(F.col("rank") <= size)
         .groupBy("language")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"])
-        .orderBy("language")
-        .take(MAX_LANGUAGES + 1)
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"].alias("grams"))
     )
-    if len(profiles) > MAX_LANGUAGES:
-        raise ValueError(f"{label} has more than {MAX_LANGUAGES} values; is it a language?")
-    return LanguageProfiles({language: np.array(grams) for language, grams in profiles}, size)
+    return LanguageModel(materialize(profiles), size)
+
+
+def _nearest(profiles: dict[str, np.ndarray], size: int, top: int, texts: list[bytes]) -> pa.Array:
+    owners, grams, ranks = _ranked_grams(texts, min(top, size))
+    distinct = pa.array(grams).dictionary_encode()
+    known, places = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+    worst = np.bincount(owners, minlength=len(texts)) * size
+
+    nearest = np.full(len(texts), UNDETERMINED, object)
+    least = np.where(worst, np.inf, 0)
+    for language, profile in profiles.items():
+        _, shared, its_ranks = np.intersect1d(known, profile, True, return_indices=True)
+        expected = np.full(len(known), 2 * size)
+        expected[shared] = its_ranks
+        misplaced = np.minimum(np.abs(expected[places] - ranks), size)
+        distances = np.bincount(owners, misplaced, len(texts))
+        nearest[distances < least] = language
+        least = np.minimum(least, distances)
+    scores = np.maximum(worst - least, 0) / np.maximum(worst, 1)
+    return struct_array(language=pa.array(nearest, pa.string()), score=scores)
 
 
 def _count_by_language(texts: list[bytes], languages: pa.Array) -> dict:
@@ -111,10 +136,20 @@ def _ranked_grams(texts: list[bytes], top: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _count_grams(texts: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The group, n-gram and count of the n-grams in each group of texts.
+    """The group, n-gram and count of the n-grams in each group of texts, shorter n-grams first."""
+    return reduce(_add, (_tally(pieces, groups[rows]) for pieces, rows in in_pieces(texts)))
 
-    Only the three symbols from each position on are sorted. Shorter n-grams are their prefixes.
-    """
+
+def _add(*tallies: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    groups, grams, counts = map(np.concatenate, zip(*tallies, strict=True))
+    padding = [grams % (1 << bits) != 0 for bits in (2 * _POINT_BITS, _POINT_BITS)]
+    order = np.lexsort([grams, groups, *padding])
+    firsts = np.flatnonzero(changes(groups[order]) | changes(grams[order]))
+    return groups[order[firsts]], grams[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def _tally(texts: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Only the three symbols from each position on are sorted; shorter n-grams are prefixes."""
     symbols, alphabet, lengths = _spell(texts)
     bits = len(alphabet).bit_length()
     key_type = np.min_scalar_type((int(groups.max()) + 1 << 3 * bits) - 1 | 1 << 16)

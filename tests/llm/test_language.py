@@ -8,7 +8,7 @@ import pytest
 
 from cohortlab.llm import language, queries
 from tests.checks import rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows, with_clashes
+from tests.llm.corpora import ODD_TEXTS, altered_copy, documents, prose, table_rows, with_clashes
 
 LESSONS = {
     "en": "The quick brown fox jumps over the lazy dog, and then the other one.",
@@ -41,7 +41,7 @@ def plain_identify(text: str | None, size: int, top: int) -> tuple[str, float]:
 
 
 def identified(docs, model, **options) -> list[tuple]:
-    found = docs.select("doc_id", model.identify(**options).alias("found"))
+    found = model.identify(docs, **options)
     return [row[1:] for row in rows_of(found, "doc_id", "found.language", "found.score")]
 
 
@@ -62,10 +62,23 @@ def test_without_lessons_every_text_is_undetermined(spark):
     assert identified(documents(spark, [(1, "some words")]), model) == [("und", 0.0)]
 
 
-def test_a_label_with_too_many_values_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
-    with pytest.raises(ValueError, match="more than 1 values"):
-        language.learn_languages(documents(spark, [(1, "a"), (2, "b")]), label="doc_id")
+def test_more_labels_than_one_pass_holds_are_all_told_apart(spark):
+    labels = 2 * language.LANGUAGES_AT_ONCE + 1
+    rows = [(n, chr(0x4E00 + n) * 3, f"l{n:04}") for n in range(labels)]
+    rows += [(labels, rows[5][1], "tie"), (labels + 1, "unknown", None), (labels + 2, "", None)]
+    docs = documents(spark, rows, ", lang string")
+    found = identified(docs, language.learn_languages(docs))
+    assert found[:labels] == [(label, 1.0) for *_, label in rows[:labels]]
+    assert found[labels:] == [("l0005", 1.0), ("l0000", 0.0), ("und", 0.0)]
+
+
+def test_held_out_labels_change_no_prediction(spark, corpus_dir, tmp_path):
+    def relabel(doc: dict) -> dict:
+        return doc | {"lang": "xx"} if zlib.crc32(b"%d" % doc["doc_id"]) % 4 == 2 else doc
+
+    folders = (corpus_dir, altered_copy(corpus_dir, tmp_path, "documents", relabel))
+    before, after = (rows_of(queries.language_predictions(spark, folder)) for folder in folders)
+    assert before == after
 
 
 def test_held_out_documents_get_their_language(spark, corpus_dir):

@@ -50,6 +50,7 @@ LICENCE_NOTICES = (
         ("for any purpose", "hereby granted"),
     ),
     Template("mpl", "Mozilla Public License"),
+    Template("mpl-2.0", "Mozilla Public License, v. 2.0", ("Mozilla Public License", "2.0")),
     Template("epl", "Eclipse Public License"),
     Template(
         "unlicense",
@@ -64,7 +65,51 @@ LICENCE_NOTICES = (
     Template("cc-by-nc", "CC BY-NC"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     Template("cc-by-nd", "CC BY-ND"),
+    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    Template("cc-by-nc-sa", "CC BY-NC-SA"),
+    Template("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    Template("cc-by-nc-nd", "CC BY-NC-ND"),
+    Template("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
     Template("all-rights-reserved", "All rights reserved"),
 )
 
-TEMPLATES = LICENCE_NAMES + LICENCE_NOTICES
+# The name and version of each GNU licence, and the two ways in which a file's header gives them.
+_GNU_LICENCES = {
+    "gpl-2.0": ("GNU General Public License", "version 2"),
+    "gpl-3.0": ("GNU General Public License", "version 3"),
+    "lgpl-2.1": ("GNU Lesser General Public License", "version 2.1"),
+    "lgpl-3.0": ("GNU Lesser General Public License", "version 3"),
+    "agpl-3.0": ("GNU Affero General Public License", "version 3"),
+}
+_GNU_WORDINGS = (
+    "{} as published by the Free Software Foundation, either {}",
+    "{} as published by the Free Software Foundation, {}",
+)
+GNU_HEADERS = tuple(
+    Template(label, wording.format(*name_and_version), name_and_version)
+    for label, name_and_version in _GNU_LICENCES.items()
+    for wording in _GNU_WORDINGS
+)
+
+# The label for each common identifier of the SPDX licence list, or for the start of one.
+_SPDX_LABELS = {
+    "MIT": "mit",
+    "Apache-2.0": "apache-2.0",
+    "GPL-2.0": "gpl-2.0",
+    "GPL-3.0": "gpl-3.0",
+    "LGPL-2.1": "lgpl-2.1",
+    "LGPL-3.0": "lgpl-3.0",
+    "AGPL-3.0": "agpl-3.0",
+    "BSD": "bsd",
+    "ISC": "isc",
+    "MPL-2.0": "mpl-2.0",
+    "EPL": "epl",
+    "Unlicense": "unlicense",
+    "CC0-1.0": "cc0",
+}
+SPDX_TAGS = tuple(
+    Template(label, f"SPDX-License-Identifier: {identifier}")
+    for identifier, label in _SPDX_LABELS.items()
+)
+
+TEMPLATES = LICENCE_NAMES + LICENCE_NOTICES + GNU_HEADERS + SPDX_TAGS

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -40,15 +41,17 @@ def scan_licences(
     A match has the ``template`` (its place in the list), its ``label``, the ``start`` word (from 0;
     negative if the text begins in mid-template) and a ``score``: the share of the template's words,
     weighted by rarity, that stand in place. It needs all key phrases, two of the template's
-    ``rare_words`` and ``min_score``, so every exact occurrence is found. Case and punctuation do
-    not matter. A null or empty text has no words and no matches. Every row is scanned, also if its
-    id is null or repeated, and to its end however long. Other columns are ignored, and an empty
-    table gives an empty one. Matches with the same start come in the order of their templates.
+    ``rare_words`` and ``min_score``, so every exact occurrence is found. Punctuation and the case
+    of A to Z do not matter.
+
+    A null or empty text has no words and no matches. Every row is scanned, also if its id is null
+    or repeated, and to its end however long. Other columns are ignored, and an empty table gives an
+    empty one. Matches with the same start come in the order of their templates.
     """
     wordings = [_words_of(template.text) for template in templates]
     if rare_words < 2 or not wordings or min(map(len, wordings)) < 2:
         raise ValueError("a scan needs templates, each indexed under at least two words")
-    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
+    words = F.regexp_extract_all(_lower_ascii(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
     worded = docs.select("doc_id", words.alias("words"))
     rarity = _rarity(worded, sorted({word for wording in wordings for word in wording}))
 
@@ -62,8 +65,14 @@ def scan_licences(
     )
 
 
+def _lower_ascii(text: Column) -> Column:
+    """A to Z in lower case. ``lower`` is much the faster, but would fold other letters too."""
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(letter_by_letter)
+
+
 def _words_of(text: str) -> list[str]:
-    return re.findall(WORD, text.lower())
+    return re.findall(WORD, text.encode().lower().decode())
 
 
 def _rarity(worded: DataFrame, vocabulary: list[str]) -> dict[str, float]:

@@ -1,10 +1,14 @@
 """Licence scans of made-up files."""
 
+import random
+import re
+
 import pytest
 
 from cohortlab.llm import queries
 from cohortlab.llm.licence_templates import TEMPLATES, Template
 from cohortlab.llm.licences import scan_licences
+from tests.checks import rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_agrees_with_sql, documents, prose, with_clashes
 
 
@@ -53,3 +57,40 @@ def test_the_job_keeps_the_plain_names_and_adds_labels(spark, corpus_dir):
     assert all({*row.base_labels.split(",")} - {""} <= {*row.labels.split(",")} for row in rows)
     assert all((row.score > 0) == bool(row.labels) for row in rows)
     assert any(row.labels == "cc-by-nc" for row in rows)
+
+
+def test_tags_headers_and_combined_terms_get_their_labels(spark):
+    header = "under the terms of the GNU {}General Public License as published by\n# the Free "
+    header += "Software Foundation; {} of the License, or (at your option) any later version."
+    labels = {
+        "// SPDX-License-Identifier: MIT": {"mit"},
+        "# SPDX-License-Identifier: Apache-2.0": {"apache-2.0"},
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": {"gpl-2.0"},
+        "SPDX-License-Identifier: BSD-3-Clause": {"bsd"},
+        "CC BY-NC-ND 4.0": {"cc-by-nc", "cc-by-nc-nd"},
+        "CC BY-NC-SA 4.0": {"cc-by-nc", "cc-by-nc-sa"},
+        header.format("", "either version 2"): {"gpl", "gpl-2.0"},
+        header.format("", "version 3"): {"gpl", "gpl-3.0"},
+        header.format("Lesser ", "either version 2.1"): {"gpl", "lgpl", "lgpl-2.1"},
+        "SPDX-License-Identifier: NONE": set(),
+        "Creative Commons Attribution-ShareAli\N{KELVIN SIGN}e": set(),
+    }
+    found = rows_of(scan_licences(documents(spark, enumerate(labels))), "doc_id", "matches.label")
+    assert [set(own) for _, own in found] == list(labels.values())
+
+
+def test_the_index_finds_what_a_comparison_at_every_word_does(spark):
+    def words(text: str) -> list[str]:
+        return re.findall("[0-9a-z]+", text.lower())
+
+    dice, wordings = random.Random(0), [words(template.text) for template in TEMPLATES]
+    scraps = (dice.choices(wordings, k=12) for _ in range(40))
+    texts = [[w for own in chosen for w in own if dice.random() < 0.93] for chosen in scraps]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    for number, _, matches in rows_of(scan_licences(docs, min_score=1.0)):
+        assert [(match.start, match.template) for match in matches] == [
+            (start, template)
+            for start in range(len(texts[number]))
+            for template, own in enumerate(wordings)
+            if texts[number][start : start + len(own)] == own
+        ]

@@ -12,7 +12,8 @@ corpus, so the search narrows down in steps, none of which can lose a repeat:
 3. Enough repeated windows to cover each recurring passage are confirmed in their sources, which
    supply the actual words.
 4. These phrases go to the documents that may hold them. Each block of documents compiles its own
-   shard of them into Aho-Corasick automata, and every document streams through those.
+   shard of them into Aho-Corasick automata, and every document streams through those. A document
+   for which there is no phrase is never shuffled.
 
 No automaton grows with the corpus, and no document meets all shards. Only an automaton's match of
 a source's own words removes anything, so a hash collision could at worst leave a repeat in place.
@@ -34,8 +35,8 @@ from pyspark.sql import functions as F
 from cohortlab.llm.arrays import changes, mix, owners_of, span_hashes
 from cohortlab.llm.frames import unused_name
 from cohortlab.llm.texts import Words, list_array, struct_array, text_column, text_rows
-from cohortlab.operators.joins import prefilter, split_join
-from cohortlab.sources.workspace import Scratch, free_shuffle_files, materialize
+from cohortlab.operators.joins import prefilter, sparse_join, split_join
+from cohortlab.sources.workspace import Scratch, materialize
 
 # The phrase bytes of one automaton. Each takes a trie node of about 80 bytes.
 _AUTOMATON_BYTES = 1 << 19
@@ -53,15 +54,10 @@ def remove_repeated_passages(docs: DataFrame, *, width: int = 50, name: str = "d
     """
     if width < 1:
         raise ValueError("width must be at least 1")
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     with Scratch() as scratch:
-        suspects = _suspects(texts, width)
-        free_shuffle_files(spark)
-        wanted = _covering_windows(texts, suspects, width)
-        free_shuffle_files(spark)
+        wanted = _covering_windows(texts, _suspects(texts, width), width)
         phrases = scratch.keep(_confirmed_phrases(texts, wanted, width))
-    free_shuffle_files(spark)
 
     sought = unused_name(docs, f"{name}_phrases")
     found = text_column(
@@ -74,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, *, width: int = 50, name: str = "d
     )
     remaining = F.coalesce(F.col(name)["text"].cast("string"), F.col("text").cast("string"))
     return (
-        docs.join(phrases.withColumnRenamed("phrases", sought), "doc_id", "left")
+        sparse_join(docs, phrases.withColumnRenamed("phrases", sought), ["doc_id"])
         .withColumn(name, found)
         .withColumn(name, F.col(name).withField("text", remaining))
         .drop(sought)
@@ -90,7 +86,7 @@ def _suspects(texts: DataFrame, width: int) -> DataFrame:
     schema = "doc_id long, anchor long, wording int"
     with Scratch() as scratch:
         winnow = partial(_stretches, width=width)
-        stretches = materialize(text_rows(winnow, schema, texts, "doc_id"))
+        stretches = materialize(text_rows(winnow, schema, texts, "doc_id", overlap=width - 1))
         shared = materialize(
             stretches.groupBy("anchor")
             .agg(
@@ -119,7 +115,8 @@ def _covering_windows(texts: DataFrame, suspects: DataFrame, width: int) -> Data
     with Scratch() as scratch:
         expand = partial(_candidate_windows, width=width)
         joined = _with_texts(suspects, texts)
-        windows = materialize(text_rows(expand, schema, joined, "doc_id", "uniform", "ragged"))
+        others = ("doc_id", "uniform", "ragged")
+        windows = materialize(text_rows(expand, schema, joined, *others, overlap=width - 1))
         sources = materialize(
             windows.groupBy("window")
             .agg(
@@ -148,8 +145,8 @@ def _confirmed_phrases(texts: DataFrame, wanted: DataFrame, width: int) -> DataF
         .agg(F.collect_list(F.struct("window", "seekers")).alias("orders"))
     )
     schema = "source long, window long, seekers long, words binary"
-    quote = partial(_quote_windows, width=width)
-    phrases = materialize(text_rows(quote, schema, _with_texts(orders, texts), "doc_id", "orders"))
+    quote, sources = partial(_quote_windows, width=width), _with_texts(orders, texts)
+    phrases = materialize(text_rows(quote, schema, sources, "doc_id", "orders", overlap=width - 1))
     delivered = split_join(wanted, phrases, ["source", "window"], "seekers")
     return delivered.groupBy("doc_id").agg(
         F.collect_list(F.struct("source", "words")).alias("phrases")

@@ -68,6 +68,14 @@ def test_planted_passages_copies_and_odd_texts(spark, settings, monkeypatch):
     assert deduplicated(spark, rows, 50) == brute_force(rows, 50)
 
 
+def test_long_texts_are_searched_in_pieces_with_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr("cohortlab.llm.texts.BLOCK_BYTES", 100)
+    words = prose(400).split()
+    copies = (" ".join([prose(n, n), *words[7 * n : 9 * n + 5], prose(30, -n)]) for n in range(30))
+    rows = list(enumerate([" ".join(words), *copies, "\n".join(words * 2)]))
+    assert deduplicated(spark, rows, 20) == brute_force(rows, 20)
+
+
 def test_a_phrase_does_not_match_across_the_end_of_a_text(spark):
     rows = list(enumerate(["a b c", *["a b c", "c x a b", "b c y a"] * 5]))
     assert deduplicated(spark, rows, 3) == brute_force(rows, 3)

@@ -9,7 +9,8 @@
 ``neighbours``    approximate nearest neighbours of embeddings.
 ``mixing``        copies per document that bring sources to target weights.
 ``sharding``      even shards that keep linked documents together.
-``packing``       token sequences with little padding.
+``packing``       places for token pieces in sequences with little padding.
+``sequences``     documents as packed sequences of token ids.
 ``bpe``           byte-level BPE encoding and decoding.
 ``filter_audit``  what each filter removes, in every order of the filters.
 ``manifest``      a Merkle root of the corpus, and a proof for each document.
@@ -19,9 +20,9 @@ Documents are rows with an integer ``doc_id`` and a ``text``. Nothing else in th
 this package.
 """
 
-from pyspark import cloudpickle
+import sys
 
-import cohortlab
+from pyspark import cloudpickle
 
-# Task code travels with each job, so executors need only the third-party packages installed.
-cloudpickle.register_pickle_by_value(cohortlab)
+# This package's task code travels with each job, so executors need only third-party packages.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,7 +18,7 @@ import heapq
 import sys
 from array import array
 from collections.abc import Iterator, Mapping
-from functools import cache, lru_cache
+from functools import cache, lru_cache, partial
 from itertools import islice, pairwise
 from pathlib import Path
 
@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,39 +58,41 @@ class ByteBpe:
 
     def __init__(self, spark: SparkSession, ranks_file: str, pattern: str = SPLIT_PATTERN) -> None:
         definition = read_ranks(ranks_file), pattern, _too_new_characters()
-        shared = spark.sparkContext.broadcast({"definition": definition})
-
-        def codec() -> Codec:
-            # A worker keeps a broadcast value between tasks, and so what its codec remembers.
-            if "codec" not in shared.value:
-                shared.value["codec"] = Codec(*shared.value["definition"])
-            return shared.value["codec"]
-
-        self._codec = codec
+        self._codec = partial(_codec_in, spark.sparkContext.broadcast({"definition": definition}))
 
     def encode(self, text: ColumnOrName = "text") -> Column:
         """The ids of a text, as an array of integers."""
-        return text_column(lambda texts: self._codec().encode_all(texts), "array<int>", text)
+        codec = self._codec
+        return text_column(lambda texts: codec().encode_all(texts), "array<int>", text)
 
     def decode(self, ids: ColumnOrName = "ids") -> Column:
         """The bytes that an array of ids spells. An unknown or null id spells U+FFFD."""
+        codec = self._codec
 
         @F.arrow_udf("binary")
         def decode(rows: pa.Array) -> pa.Array:
-            return self._codec().decode_all(rows)
+            return codec().decode_all(rows)
 
         return decode(ids)
 
     def round_trip(self, text: ColumnOrName = "text") -> Column:
         """A struct of a text's ``ids`` and the bytes ``decoded`` from them, from a single pass."""
+        codec = self._codec
 
         def there_and_back(texts: list[bytes]) -> pa.Array:
-            ids = self._codec().encode_all(texts)
-            return struct_array(ids=ids, decoded=self._codec().decode_all(ids))
+            ids = codec().encode_all(texts)
+            return struct_array(ids=ids, decoded=codec().decode_all(ids))
 
         return text_column(there_and_back, "struct<ids: array<int>, decoded: binary>", text)
 
 
+def _codec_in(shared: Broadcast) -> Codec:
+    """A worker keeps a broadcast value between tasks, and so all that its codec remembers."""
+    if "codec" not in shared.value:
+        shared.value["codec"] = Codec(*shared.value["definition"])
+    return shared.value["codec"]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The ranks in a file whose lines are a token in Base64 and its rank."""
     lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Sequence
 from itertools import groupby
 from random import Random
 
@@ -31,6 +32,7 @@ def pack_pieces(
     pieces: DataFrame,
     *,
     capacity: int = 1_024,
+    identity: Sequence[str] = (),
     islands: int = 4,
     epochs: int = 3,
     population: int = 6,
@@ -43,7 +45,7 @@ def pack_pieces(
     row is packed, repeated ones too, and reruns agree. Other columns pass through and are shuffled
     once; those with the two new names are replaced. The result never has more sequences than
     best-fit decreasing over all pieces would; an empty table has none. Pieces of equal length take
-    their places in the order of a hash.
+    their places in the order of a hash of their ``identity`` columns, or else of all.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
@@ -54,7 +56,7 @@ def pack_pieces(
     plan = evolve_on_islands(spark, problem, islands, epochs, population, generations, seed)
 
     rows = pieces.select(length.alias("length"), F.struct("*").alias("piece"))
-    draw = F.xxhash64("piece", F.lit(seed))
+    draw = F.xxhash64(*(F.col("piece")[name] for name in identity or pieces.columns), F.lit(seed))
     rows = rows.withColumns({"draw": draw, "lot": F.pmod(draw, _lots(problem, salt_count(rows)))})
     ranked = number_rows(rows, ["length"], ["lot", "draw"], F.col("lot"), "rank")
     return (
@@ -68,15 +70,21 @@ def pack_pieces(
     )
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.select(
+def assemble_sequences(packed: DataFrame, capacity: int | None = None, **lists: str) -> DataFrame:
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+
+    Each of ``lists`` names one more column of the pieces to list. Given the ``capacity``, pieces
+    that are a whole sequence are not shuffled, and ``packed`` is read twice.
+    """
+    lists = {"doc_ids": "doc_id", "offsets": "offset", **lists}
+    piece = F.struct(*dict.fromkeys(["offset", *lists.values(), "ids"]))
+    alone = F.col("length") == capacity if capacity else F.lit(False)
+    shared = packed.where(~alone).groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)))
+    whole = packed.where(alone).select("sequence_id", F.array(piece).alias("pieces"))
+    return whole.union(shared).select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.offset").alias("offsets"),
+        *(F.col("pieces")[column].alias(name) for name, column in lists.items()),
     )
 
 

@@ -24,6 +24,7 @@ from cohortlab.llm.mixing import Mix, mix_sources, repeating_weights
 from cohortlab.llm.neighbours import nearest_neighbours
 from cohortlab.llm.packing import pack_pieces
 from cohortlab.llm.quality import document_statistics, fit_quality_model, quality_score
+from cohortlab.llm.sequences import training_sequences
 from cohortlab.llm.sharding import assign_shards, links_by_value
 from cohortlab.llm.simhash import near_duplicate_groups
 from cohortlab.llm.substrings import remove_repeated_passages
@@ -83,21 +84,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, *, query_every: int =
     return found.withColumnRenamed("distance", "score")
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in 1024-token sequences, with a checksum of its ids.
-
-    ``tokenizer_dir`` defaults to the folder in the environment variable ``TOKENIZER_DIR``.
-    """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, path, end_id=END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_sequences(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The ``sequence_layout`` of all documents."""
-    return sequence_layout(read_table(spark, data_dir), tokenizer_dir)
+    """Where each piece of each document lies in 1024-token sequences, with a checksum of it."""
+    path = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
+    pieces = token_pieces(read_table(spark, data_dir), path, end_id=END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def standard_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of ``docs`` by the standard tokenizer, as sequences of up to 1024."""
+    path = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
+    return training_sequences(docs, path, end_id=END_OF_DOCUMENT)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,10 +174,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document. A quarter of the documents is held out from learning."""
     docs = read_table(spark, data_dir)
     held_out = _fold(4).eqNullSafe(2)
-    found = learn_languages(docs.where(~held_out)).identify().alias("found")
-    return docs.select("doc_id", held_out.alias("held_out"), found).select(
-        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"
-    )
+    judged = learn_languages(docs.where(~held_out)).identify(docs.select("doc_id", "text"))
+    language = F.col("found.language").alias("lang_pred")
+    return judged.select("doc_id", held_out.alias("held_out"), language, "found.score")
 
 
 def bpe_round_trip(

@@ -28,16 +28,27 @@ _KNOWN = np.dtype([("text", "S20"), ("length", "u1"), ("size", "u1"), ("ids", ID
 _CALL_SIZE = 64
 
 
+def narrowest_id_type(tokenizer_file: str, end_id: int) -> np.dtype:
+    """Unsigned little-endian integers of 16 bits if all ids fit these, and else of 32."""
+    highest = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values())
+    return np.dtype("<u2") if highest < 1 << 16 else ID_TYPE
+
+
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, *, end_id: int, max_tokens: int = 1_024
+    docs: DataFrame,
+    tokenizer_file: str,
+    *,
+    end_id: int,
+    max_tokens: int = 1_024,
+    id_type: np.dtype = ID_TYPE,
 ) -> DataFrame:
     """Tokenise each whole text, add ``end_id`` and cut it into pieces of at most ``max_tokens``.
 
     The result has ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and
-    ``ids``, as little-endian unsigned 32-bit integers. Only a document's first piece may be short.
+    ``ids``, as the bytes of ``id_type`` integers. Only a document's first piece may be short.
     A null or empty text is just ``end_id``. Every row is a document, also if its id is null or
-    repeated; other columns are ignored. ``tokenizer_file`` is a local file of the ``tokenizers``
-    library, which executors need not have.
+    repeated; other columns are ignored, and an empty table has no pieces. ``tokenizer_file`` is a
+    local file of the ``tokenizers`` library, which executors need not have.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
@@ -59,7 +70,7 @@ def token_pieces(
             "piece": pieces.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
-            "ids": _binary_array(ids, bounds_of(lengths) * ID_TYPE.itemsize),
+            "ids": _binary_array(ids.astype(id_type), bounds_of(lengths) * id_type.itemsize),
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"

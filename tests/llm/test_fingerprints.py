@@ -1,5 +1,7 @@
 """The locally consistent parsing and the fingerprints drawn from it."""
 
+from itertools import pairwise
+
 import pytest
 
 from cohortlab.llm import queries
@@ -72,3 +74,40 @@ def test_the_job_takes_repeated_and_null_ids(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     ids, prints = zip(*rows_of(queries.document_fingerprints(spark, str(tmp_path))))
     assert ids == (None, 5, 5, 6) and prints == (*[prints[0]] * 3, bytes(128))
+
+
+def plain_name(parts: list[int]) -> int:
+    """A polynomial hash, scrambled by the finaliser of SplitMix64."""
+    terms = (part * pow(0x9E3779B97F4A7C15, power, 2**64) for power, part in enumerate(parts, 2))
+    name = (sum(terms) + len(parts)) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        name = (name ^ name >> shift) * factor % 2**64
+    return name
+
+
+def plain_parse(text: bytes) -> list[tuple]:
+    def toss(before: int, own: int) -> int:
+        bit = next(bit for bit in range(64) if (before ^ own) >> bit & 1)
+        return 2 * bit + (own >> bit & 1)
+
+    names, bounds, phrases = list(text), list(range(len(text) + 1)), []
+    for level in range(1, len(text) + 1):
+        runs = [at for at in range(len(names)) if at == 0 or names[at] != names[at - 1]]
+        colours = [names[at] for at in runs]
+        for _ in range(4):
+            colours = [colours[0] & 1, *(toss(*pair) for pair in pairwise(colours))]
+        triples = zip(runs[1:], colours, colours[1:], colours[2:])
+        cuts = [0, *(at for at, a, b, c in triples if a < b > c and at != runs[1]), len(names)]
+        names = [plain_name(names[start:end]) for start, end in pairwise(cuts)]
+        bounds = [bounds[cut] for cut in cuts]
+        phrases += [(level, *span, name) for span, name in zip(pairwise(bounds), names)]
+        if len(names) == 1:
+            break
+    return phrases
+
+
+def test_the_parsing_equals_a_plain_one_symbol_by_symbol(spark):
+    texts = [*ODD_TEXTS, prose(300), "z" * 99, "ab" * 50, "aab" * 30 + "!"]
+    for text, phrases in zip(texts, signatures(spark, texts), strict=True):
+        found = [(*phrase[:3], phrase.name % 2**64) for phrase in phrases]
+        assert found == plain_parse((text or "").encode())

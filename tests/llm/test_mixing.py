@@ -89,3 +89,16 @@ def test_the_job_meets_its_targets_however_it_is_split(spark, corpus_dir, settin
     monkeypatch.setattr("cohortlab.operators.ordering.ONE_CHUNK_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     assert rows_of(queries.source_mix(spark, corpus_dir)) == rows_of(mix)
+
+
+def test_rates_equal_those_that_plain_bisection_finds(spark):
+    sizes = {"a": [*range(1, 60), 300], "b": [5, 9, 200] * 9, "c": [*range(20, 90, 2)]}
+    mix = decided(corpus(spark, sizes), [3, 1, 2], budget=1.2)
+    for source, own in sizes.items():
+        rows, low, high = [row for row in mix if row.source == source], -1.0, 1.0
+        for _ in range(60):
+            tilt = (low + high) / 2
+            words = sum(size * min(math.exp(tilt * size), 2) for size in own)
+            low, high = (tilt, high) if words < rows[0].target else (low, tilt)
+        expected = [min(math.exp(tilt * row.size), 2) for row in rows]
+        assert [row.rate for row in rows] == pytest.approx(expected, rel=1e-3)

@@ -132,3 +132,27 @@ def test_the_job_packs_the_corpus_with_next_to_no_padding(spark, corpus_dir):
     packed = queries.packed_sequences(spark, corpus_dir)
     assert rows_of(packed.drop("sequence_id", "offset")) == sorted(expected)
     assert assert_gapless(packed.collect(), 1_024) <= 1.01 * sum(row[3] for row in expected) / 1_024
+
+
+def fewest_bins(lengths: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
+    """The optimum, by trying every bin for every piece."""
+    if not lengths:
+        return len(loads)
+    first, *others = lengths
+    tries = {
+        tuple(sorted((*loads[:n], load + first, *loads[n + 1 :])))
+        for n, load in enumerate((*loads, 0))
+    }
+    return min(fewest_bins(others, capacity, own) for own in tries if own[-1] <= capacity)
+
+
+def test_small_problems_reach_the_optimum_of_an_exhaustive_search():
+    beaten = 0
+    for seed in range(60):
+        dice = Random(seed)
+        lengths = sorted((dice.randint(6, 15) for _ in range(9)), reverse=True)
+        problem, least = Problem(dict(Counter(lengths)), 32), fewest_bins(lengths, 32)
+        founders = problem.founders(6, dice)
+        assert cost(problem.evolve(founders, 6, 60, dice)[0])[0] == least
+        beaten += cost(founders[0])[0] > least
+    assert beaten

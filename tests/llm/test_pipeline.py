@@ -2,15 +2,16 @@
 
 import io
 import pickle
-from collections import Counter
-from pathlib import Path
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.serializers import CloudPickleSerializer
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortlab.llm import queries
-from cohortlab.sources.workspace import save_table, shared_folder
+from cohortlab.sources.workspace import save_table
 from tests.checks import rows_of
 from tests.llm.corpora import documents, prose, with_clashes
 
@@ -62,6 +63,19 @@ def test_empty_tables_give_an_empty_result_with_the_usual_columns(spark, empty_c
     assert (result.schema.simpleString(), result.collect()) == (f"struct<{COLUMNS[job]}>", [])
 
 
+def decoded_documents(sequences) -> dict[tuple, str]:
+    """The text of each id and copy, put together again from the pieces in all sequences."""
+    pieces = defaultdict(dict)
+    for row in sequences.collect():
+        parts = np.split(np.frombuffer(row.ids, row.id_type), row.offsets[1:])
+        for *copy, start, ids in zip(row.doc_ids, row.copies, row.starts, parts, strict=True):
+            pieces[tuple(copy)][start] = ids.tolist()
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path(queries.TOKENIZER_FILE))
+    joined = {copy: [n for at in sorted(own) for n in own[at]] for copy, own in pieces.items()}
+    assert all(ids[-1] == queries.END_OF_DOCUMENT for ids in joined.values())
+    return {copy: tokenizer.decode(ids[:-1]) for copy, ids in joined.items()}
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     first, second = prose(300, 1), prose(200, 2)
     texts = {
@@ -91,19 +105,50 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(cut, "doc_id", "text", "n_chars") == expected
     assert set(rows_of(mixed)) == set(rows_of(cut))
     assert abs(sum(len(row.text.split()) for row in mixed.collect()) - 1.5 * 529) <= 150
-    assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(mixed, "doc_id")
+    assert {row.lang for row in known.collect()} == {"xx"}
+    decoded = sorted((doc_id, text) for (doc_id, _), text in decoded_documents(packed).items())
+    assert decoded == rows_of(mixed, "doc_id", "text")
 
 
-def test_a_run_packs_the_corpus_and_leaves_only_its_result_behind(spark, corpus_dir):
-    def tables() -> set[Path]:
-        return set(Path(shared_folder(spark)).glob("scratch-*"))
-
-    earlier = tables()
-    filled = Counter()
-    for piece in corpus_pipeline.run(spark, corpus_dir).collect():
-        filled[piece.sequence_id] += piece.length
+def test_long_texts_and_rows_without_an_id_pass_every_stage(spark, tmp_path):
+    texts = {1: prose(60_000, 1), None: prose(99, 2)}
+    rows = [(n, text, "xx", None, None) for n, text in texts.items()] + [(None,) * 5]
+    docs = documents(spark, [*rows, rows[1]], ", lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = save_table(stage(spark, docs, str(tmp_path)), str(tmp_path / name))
+    decoded = decoded_documents(docs)
+    assert decoded.keys() >= {(1, 0), (None, 0), (None, 1)}
+    assert all(text == texts[doc_id] for (doc_id, _), text in decoded.items())
+
+
+def test_the_language_stage_selects_by_the_text_and_never_empties_silently(spark, caplog):
+    english, greek = "the other one and then the dog", "πάνω από τον σκύλο"
+    rows = [(1, english, "en"), (2, greek, "el"), (3, "then the other", None), (4, "42", "en")]
+    docs = documents(spark, [*rows, (5, "από τον", "en")], ", lang string")
+    stage = corpus_pipeline.keep_known_languages
+    kept = stage(spark, docs, "", languages=["en"])
+    assert rows_of(kept, "doc_id", "lang") == [(1, "en"), (3, "en")]
+    with pytest.raises(ValueError, match="labelled with fr,"):
+        stage(spark, docs, "", languages=["en", "fr"])
+    unlabelled = docs.selectExpr("doc_id", "text", "string(NULL) AS lang")
+    assert rows_of(stage(spark, unlabelled, ""), "doc_id") == [(1,), (2,), (3,), (5,)]
+    assert "no language can be learned" in caplog.text
+
+
+def test_a_run_stores_full_sequences_and_nothing_else(spark, corpus_dir, out_dir, monkeypatch):
+    shared = out_dir.with_name("shared")
+    monkeypatch.setattr("cohortlab.sources.workspace.shared_folder", lambda _: str(shared))
+    corpus_pipeline.run(spark, corpus_dir, out_dir=out_dir)
+    assert list(shared.iterdir()) == []
+    filled, homes = Counter(), defaultdict(list)
+    for row in spark.read.parquet(str(out_dir / "sequences")).collect():
+        filled[row.sequence_id] += len(np.frombuffer(row.ids, row.id_type))
+        for piece in zip(row.doc_ids, row.starts, strict=True):
+            homes[piece].append(row.sequence_id)
+    assert sorted(filled) == list(range(len(filled)))
     assert max(filled.values()) == 1_024 and filled.total() > 0.98 * 1_024 * len(filled)
-    assert len(tables() - earlier) == 1
+    gaps = [abs(own[0] - own[1]) for own in homes.values() if len(own) == 2]
+    assert len(gaps) > 300 and sum(gap <= 1 for gap in gaps) < 0.03 * len(gaps)
 
 
 def test_an_empty_corpus_passes_through(spark, empty_corpus_dir):

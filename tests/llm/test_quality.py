@@ -6,11 +6,11 @@ import zlib
 import numpy as np
 import pytest
 
-from cohortlab.llm import queries
+from cohortlab.llm import boosting, queries
 from cohortlab.llm.boosting import fit_boosted_trees
 from cohortlab.llm.quality import STATISTICS, document_statistics, fit_quality_model, quality_score
 from tests.checks import rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows, with_clashes
+from tests.llm.corpora import ODD_TEXTS, altered_copy, documents, prose, table_rows, with_clashes
 
 
 def test_trees_learn_an_interaction_and_the_arrays_equal_a_plain_descent():
@@ -78,3 +78,38 @@ def test_held_out_documents_are_judged_right(spark, corpus_dir):
         labels = table_rows(corpus_dir, "labels")
         ids = [row["doc_id"] for row in labels if row["quality"] == quality]
         assert np.mean([scored[n].predicted == quality for n in ids if scored[n].held_out]) > 0.85
+
+
+def test_histograms_find_the_splits_of_an_exhaustive_search():
+    dice = np.random.default_rng(1)
+    rows = dice.integers(0, 12, (500, 3)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] + dice.normal(0, 15, 500) > 30).astype(float)
+    margins = np.full(500, math.log((labels.sum() + 1) / (501 - labels.sum())))
+
+    def step(chosen: np.ndarray) -> float:
+        return slopes[chosen].sum() / (curvatures[chosen].sum() + boosting._PENALTY)
+
+    def leaves(chosen: np.ndarray, depth: int) -> list[np.ndarray]:
+        cuts = (rows[:, feature] <= value for feature in range(3) for value in range(11))
+        splits = [[chosen], *([chosen & cut, chosen & ~cut] for cut in cuts if depth)]
+        sound = (own for own in splits if min(np.dot(own, curvatures)) >= boosting._MIN_CURVATURE)
+        best = max(sound, key=lambda split: sum(step(part) * slopes[part].sum() for part in split))
+        return [leaf for part in best for leaf in leaves(part, depth - 1)] if depth else best
+
+    for _ in range(3):
+        chances = 1 / (1 + np.exp(-margins))
+        slopes, curvatures = labels - chances, chances * (1 - chances)
+        for leaf in leaves(np.ones(500, bool), 2):
+            margins[leaf] += 0.25 * step(leaf)
+    fitted = fit_boosted_trees(rows, labels, trees=3, depth=2)
+    assert fitted.predict(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
+def test_held_out_labels_change_no_score(spark, corpus_dir, tmp_path):
+    def flip(row: dict) -> dict:
+        held_out = zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0
+        return row | {"quality": int(not row["quality"])} if held_out else row
+
+    folders = (corpus_dir, altered_copy(corpus_dir, tmp_path, "labels", flip))
+    before, after = (rows_of(queries.quality_scores(spark, folder)) for folder in folders)
+    assert before == after

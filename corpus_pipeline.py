@@ -1,43 +1,73 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function ``(spark, docs, sf_dir) -> DataFrame`` that works on all that the stage
-before it kept. All but the last return the columns of ``docs``, further ones included. An empty
-table passes through every stage as an empty table. This module is part of ``cohortlab.llm``.
+before it kept. All but the last return the columns of ``docs``, further ones included, whatever
+they are called. An empty table passes through every stage as an empty table. This module is part
+of ``cohortlab.llm``.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.frames import unused_name
 from cohortlab.llm.language import learn_languages
-from cohortlab.llm.queries import read_table, sequence_layout, standard_mix
+from cohortlab.llm.queries import read_table, standard_mix, standard_sequences
 from cohortlab.llm.simhash import drop_near_duplicates
 from cohortlab.llm.substrings import remove_repeated_passages
-from cohortlab.sources.workspace import Scratch, free_shuffle_files
+from cohortlab.sources.workspace import Scratch, save_table
+
+logger = logging.getLogger(__name__)
 
 # Under this score, hardly any of a text's n-grams belong to a language of the corpus.
 MIN_LANGUAGE_SCORE = 0.2
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter or resemble no language labelled in ``docs``.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the texts found to be in one of ``languages``, or else in any labelled in ``docs``.
 
-    A document needs no label of its own to stay; but if none has one, none stays.
+    A text is judged whole, however long, and not by its own ``lang``; where that is null it is
+    filled in. Texts that are null or have no letter go. Repeated rows stay or go together, and a
+    tie goes to the first language by code point. Asking for a language that no label teaches raises
+    ``ValueError``. If there are no labels at all, every text with a letter stays, with a warning.
     """
-    return docs.where(learn_languages(docs).identify()["score"] >= MIN_LANGUAGE_SCORE)
+    model = learn_languages(docs)
+    if (unknown := model.unknown(languages or ())) and not docs.isEmpty():
+        raise ValueError(f"no document is labelled with {', '.join(unknown)}, so none can be found")
+    if model.profiles.isEmpty():
+        logger.warning("no language can be learned, so only texts without a letter are dropped")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    name = unused_name(docs, "found")
+    language, score = F.col(name)["language"], F.col(name)["score"]
+    wanted = F.lit(True) if languages is None else language.isin(*languages)
+    # A filter on the struct would be pushed below it, and judge each text a second time.
+    if_wanted = F.when(wanted & (score >= MIN_LANGUAGE_SCORE), F.array(language))
+    kept = model.identify(docs, name=name).withColumn(name, F.explode(if_wanted))
+    return kept.withColumn("lang", F.coalesce("lang", name)).drop(name)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group, once. Rows without an id stay."""
+    """Keep the first document of each SimHash group of whole texts, however long.
+
+    Null texts and those without a word form one group. Of rows that tie on their id, repeated ones
+    too, the one with the least text stays. Rows without an id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 words or more that an earlier document holds.
+    """Cut out passages of 50 words or more that an earlier document holds, in texts of any length.
 
-    A document that loses all its words goes. One that loses none is left exactly as it is.
+    A document that loses all its words goes. One that loses none, as a null or empty text does, is
+    left exactly as it is. Rows that tie on their id, repeated ones too, take nothing from each
+    other, and rows without an id take no part.
     """
     name = unused_name(docs, "dedup")
     found = F.col(name)
@@ -55,14 +85,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave documents out, or take them twice, until each source has its share of the words.
 
-    A second copy keeps its ``doc_id``. Rows without a word go.
+    Texts of any length are taken whole, and a second copy keeps its ``doc_id``. Rows without a word
+    go. Null is a source like any other. Repeated rows are taken equally often; ties go by a hash.
     """
     return standard_mix(docs).take(docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row of ``docs``, with its place in a 1024-token sequence."""
-    return sequence_layout(docs)
+    """One row per sequence of up to 1024 token ids, with the documents that they come from.
+
+    Long texts are cut into pieces, and a null or empty one is just its end mark. Rows that share an
+    id, or have none, are numbered as its copies and placed apart; ties go by a hash.
+    """
+    return standard_sequences(docs)
 
 
 STAGES = [
@@ -74,19 +109,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the ``documents`` table in ``sf_dir``.
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    languages: Collection[str] | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Apply ``STAGES`` to the ``documents`` in ``sf_dir``, or to those in some ``languages``.
 
     Each result is written as Parquet to the shared folder and read again, so a lost executor costs
-    at most part of one stage. It is removed as soon as the next one is written.
+    at most part of one stage. It is removed as soon as the next one is written. With an ``out_dir``
+    the last one is kept for good, as the new table ``sequences`` there.
     """
-    *filters, (_, last_stage) = STAGES
+    first, *others = (stage for _, stage in STAGES)
     with Scratch() as results:
         docs, earlier = read_table(spark, sf_dir), []
-        for _, stage in filters:
+        for stage in (partial(first, languages=languages), *others):
             with Scratch() as working:
-                docs = working.keep(stage(spark, docs, sf_dir))
+                rows = stage(spark, docs, sf_dir)
+                if out_dir and stage is others[-1]:
+                    return save_table(rows, f"{out_dir}/sequences")
+                docs = working.keep(rows)
             results.release(*earlier)
             earlier = [docs]
-            free_shuffle_files(spark)
-        return results.keep(last_stage(spark, docs, sf_dir))
+        return results.keep(docs)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import ColumnOrName
 from cohortlab.llm.arrays import bounds_of, changes, span_hashes
-from cohortlab.llm.texts import list_array, struct_array, text_column
+from cohortlab.llm.texts import BLOCK_BYTES, list_array, struct_array, text_column
 
 _CLASSES = 64
 _EMPTY_CLASS = bytes(2)
@@ -30,6 +30,9 @@ _EMPTY_CLASS = bytes(2)
 # Four tosses reduce any 64-bit names to six colours.
 _TOSSES = 4
 
+# A landmark depends on no more neighbours than this, so a long text can be tossed in halves.
+_CONTEXT = _TOSSES + 2
+
 _PHRASE_FIELDS = ("level", "start", "end", "name")
 
 
@@ -78,12 +81,18 @@ def _landmarks(names: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
     A toss replaces a label by the place and value of the lowest bit in which it differs from the
     label before. Neighbours stay different, so among six colours a peak is never far away.
     """
+    if len(names) > BLOCK_BYTES:
+        middle = len(names) // 2
+        left = _landmarks(names[: middle + _CONTEXT], opens_text[: middle + _CONTEXT])
+        right = _landmarks(names[middle - _CONTEXT :], opens_text[middle - _CONTEXT :])
+        return np.concatenate([left[:middle], right[_CONTEXT:]])
     colours = names
     for _ in range(_TOSSES):
         differing = (colours ^ np.roll(colours, 1)) | opens_text
         lowest = differing & (~differing + 1)
         colours = 2 * np.bitwise_count(lowest - 1) + ((colours & lowest) != 0)
     peaks = (colours > np.roll(colours, 1)) & (colours > np.roll(colours, -1))
+    peaks[-1:] = False
     return opens_text | (peaks & ~np.roll(opens_text, 1) & ~np.roll(opens_text, -1))
 
 
@@ -92,15 +101,16 @@ def _parse(texts: list[bytes], min_bytes: int) -> Iterator[tuple[np.ndarray, ...
     sizes = np.array([len(text) for text in texts])
     origins, filled = bounds_of(sizes), np.flatnonzero(sizes)
     names = np.frombuffer(b"".join(texts), np.uint8)
-    starts = np.arange(len(names))
+    starts = np.arange(len(names), dtype=np.int32)
     opens_text = np.zeros(len(names), bool)
     opens_text[origins[filled]] = True
     finished = np.zeros(len(texts), bool)
 
     for level in count(1):
         # A run of one name acts as a single symbol, so it is never cut.
-        runs = np.flatnonzero(changes(names) | opens_text)
-        cuts = runs[np.flatnonzero(_landmarks(names[runs], opens_text[runs]))]
+        opens_phrase = changes(names) | opens_text
+        opens_phrase[opens_phrase] = _landmarks(names[opens_phrase], opens_text[opens_phrase])
+        cuts = np.flatnonzero(opens_phrase)
         names = span_hashes(names, cuts, np.append(cuts, len(names))[1:])
         starts, opens_text = starts[cuts], opens_text[cuts]
 

@@ -5,10 +5,10 @@ the points into shards of a few thousand, such that any two within the radius sh
 et al., "Detecting Near-Duplicates for Web Crawling", WWW 2007); a crowded shard is cut into parts.
 Each part becomes one BK-tree, which is built once and stored as an array.
 
-The trees are then broadcast in waves that keep to Spark's broadcast threshold, and every point
-searches the trees of its shards from where it lies. So the driver holds one wave at a time. Where
-that would take too many waves, the same trees meet their points in a shuffle instead. A task puts
-out only enough links to connect what it found, never all matching pairs.
+The trees are then broadcast in waves of a checked size, and every point searches the trees of its
+shards from where it lies. So the driver holds one wave at a time. Where that would take too many
+waves, the same trees meet their points in a shuffle instead. A task puts out only enough links to
+connect what it found, never all matching pairs.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from cohortlab.llm.bktree import NODE, BKForest, grow_tree
 from cohortlab.llm.frames import broadcasting, one_row_per_id
 from cohortlab.llm.texts import Words, in_pieces, text_column
 from cohortlab.operators.components import connected_components
-from cohortlab.operators.joins import broadcast_limit, split_join
+from cohortlab.operators.joins import split_join
 from cohortlab.operators.reshape import union_all
 from cohortlab.sources.workspace import Scratch, materialize
 
@@ -59,13 +59,14 @@ def near_duplicate_groups(
     shingle_words: int = 3,
     radius: int = 3,
     shard_size: int = 2_048,
-    max_waves: int = 64,
+    wave_bytes: int = 8 << 20,
+    max_waves: int = 256,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``: the least id linked to it.
 
     Documents link, directly or through others, where their fingerprints differ in at most
     ``radius`` bits. No link is missed, whatever the usual ``shard_size`` of a tree is, and whether
-    or not the trees fit ``max_waves`` broadcasts.
+    or not the trees fit ``max_waves`` broadcasts of ``wave_bytes``.
 
     Texts without a word link like any others. Repeated rows are repeated in the result. A row
     without an id links nothing and has a null component. Texts of any length are hashed whole,
@@ -81,7 +82,11 @@ def near_duplicate_groups(
                 F.min("doc_id").alias("child"), F.count("*").alias("copies")
             )
         )
-        links = _links(points.where(F.isnotnull("child")), radius, shard_size, max_waves)
+        trees, probes = _trees_and_probes(points.where(F.isnotnull("child")), radius, shard_size)
+        if waves := _waves(trees, wave_bytes, max_waves):
+            links = union_all(_search_wave(trees[wave], probes[wave], radius) for wave in waves)
+        else:
+            links = _search_shuffled(trees, probes, radius)
         rooted = points.join(connected_components(links), "child", "left")
         groups = split_join(prints, materialize(rooted), ["fingerprint"], "copies")
         component = F.when(F.isnotnull("doc_id"), F.coalesce("parent", "child"))
@@ -115,8 +120,8 @@ def bucket_masks(radius: int, points: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _links(points: DataFrame, radius: int, shard_size: int, max_waves: int) -> DataFrame:
-    """Edges that connect the points within ``radius`` of each other."""
+def _trees_and_probes(points: DataFrame, radius: int, shard_size: int) -> tuple[DataFrame, ...]:
+    """The table of trees, and each point with every ``tree`` that it has to search."""
     count = points.count()
     masks, per_mask = bucket_masks(radius, count), count // shard_size + 1
     keys = (F.xxhash64(F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
@@ -136,13 +141,7 @@ def _links(points: DataFrame, radius: int, shard_size: int, max_waves: int) -> D
     trees = materialize(by_tree.applyInArrow(_grow, _TREES))
     # A point searches the parts of its shard up to its own, so two parts meet only once.
     searched = members.withColumn("searched", F.explode(F.sequence(F.lit(0), "part")))
-    probes = searched.select("child", "fingerprint", "part", tree_of("searched").alias("tree"))
-    size = count * len(masks) * NODE.itemsize
-    if waves := size <= max_waves * broadcast_limit(trees) and _waves(trees):
-        return union_all(_search_wave(trees.where(own), probes.where(own), radius) for own in waves)
-    copies = trees.withColumn("part", F.explode(F.sequence("part", F.col("parts") - 1)))
-    meetings = copies.groupBy("tree", "part").cogroup(probes.groupBy("tree", "part"))
-    return meetings.applyInArrow(lambda tree, own: _Wave(tree).links(own, radius), _LINKS)
+    return trees, searched.select("child", "fingerprint", "part", tree_of("searched").alias("tree"))
 
 
 def _grow(members: pa.Table) -> pa.Table:
@@ -151,19 +150,28 @@ def _grow(members: pa.Table) -> pa.Table:
     return tree.append_column("nodes", pa.array([nodes.tobytes()]))
 
 
-def _waves(trees: DataFrame) -> list[Column]:
-    """Ranges of trees that each fit a broadcast; none if a single tree does not."""
-    limit, room, spans = broadcast_limit(trees), 0, []
-    for tree, size in sorted(trees.select("tree", F.octet_length("nodes")).collect()):
-        if size > limit:
-            return []
+def _waves(trees: DataFrame, wave_bytes: int, max_waves: int) -> list[Column]:
+    """Ranges of trees that each fit a broadcast; none if the trees are too large or too many."""
+    sizes = trees.select("tree", F.octet_length("nodes").alias("bytes"))
+    total, largest = sizes.agg(F.sum("bytes"), F.max("bytes")).first()
+    if not total or largest > wave_bytes or total > max_waves * wave_bytes:
+        return []
+    spans, room = [], 0
+    for tree, size in sorted(sizes.collect()):
         if size > room:
             spans.append([tree, tree])
-            room = limit
+            room = wave_bytes
         spans[-1][1], room = tree, room - size
     return [F.col("tree").between(*span) for span in spans]
 
 
+def _search_shuffled(trees: DataFrame, probes: DataFrame, radius: int) -> DataFrame:
+    """Each tree meets the points of one part at a time, however crowded its shard is."""
+    copies = trees.withColumn("part", F.explode(F.sequence("part", F.col("parts") - 1)))
+    meetings = copies.groupBy("tree", "part").cogroup(probes.groupBy("tree", "part"))
+    return meetings.applyInArrow(lambda tree, own: _Wave(tree).links(own, radius), _LINKS)
+
+
 def _search_wave(trees: DataFrame, probes: DataFrame, radius: int) -> DataFrame:
     with broadcasting(trees.select("tree", "nodes").toArrow(), trees.sparkSession) as shared:
 

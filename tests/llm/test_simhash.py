@@ -75,11 +75,9 @@ def waves(monkeypatch) -> list[list[int]]:
     return sent
 
 
-@pytest.mark.parametrize(
-    ("radius", "shard_size", "limit"), [(3, 4, -1), (5, 2_048, -1), (3, 4, 3_000)]
-)
+@pytest.mark.parametrize(("radius", "shard_size", "limit"), [(3, 4, 0), (5, 2048, 0), (3, 4, 3000)])
 def test_chains_of_edits_copies_and_odd_texts(spark, settings, waves, radius, shard_size, limit):
-    settings({"spark.sql.autoBroadcastJoinThreshold": str(limit)})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     dice, words = random.Random(1), prose(200).split()
     texts = [*ODD_TEXTS, "Two WORDS", "two\twords", prose(60_000), *[prose(30, 1)] * 40]
     for n in range(120):
@@ -87,7 +85,8 @@ def test_chains_of_edits_copies_and_odd_texts(spark, settings, waves, radius, sh
         texts.append(" ".join(words))
     rows = list(zip(dice.sample(range(-500, 500), len(texts)), texts))
     rows += rows[-2:]
-    groups = near_duplicate_groups(documents(spark, rows), radius=radius, shard_size=shard_size)
+    options = {"radius": radius, "shard_size": shard_size, "wave_bytes": limit}
+    groups = near_duplicate_groups(documents(spark, rows), **options)
     assert rows_of(groups) == brute_force(rows, radius)
     assert all(sum(wave) <= limit for wave in waves) and (len(waves) > 1) == (limit > 0)
 

@@ -15,16 +15,16 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 import sys
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cache, lru_cache, partial
 from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -37,8 +37,13 @@ from cohortlab.llm.texts import BLOCK_BYTES, struct_array, text_column
 # The usual split of byte-level vocabularies: contractions, letters, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers this many matches, halves and windows each, if they are no longer than this.
-_REMEMBERED = 1 << 17
+_CLASS = r"\\p\{\w+\}|\\[dDsSwW]"
+_SURROGATES = range(0xD800, 0xE000)
+_BEYOND_PLANE = re.compile(rb"[\xF0-\xF4]")
+
+# A worker remembers so many short matches, halves and windows, in about 160 MB.
+_REMEMBERED_MATCHES = 1 << 19
+_REMEMBERED_PARTS = 1 << 17
 _SHORT = 32
 
 # Decoding stops halving at this many ids.
@@ -57,7 +62,7 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, ranks_file: str, pattern: str = SPLIT_PATTERN) -> None:
-        definition = read_ranks(ranks_file), pattern, _too_new_characters()
+        definition = read_ranks(ranks_file), _splitters(pattern)
         self._codec = partial(_codec_in, spark.sparkContext.broadcast({"definition": definition}))
 
     def encode(self, text: ColumnOrName = "text") -> Column:
@@ -103,33 +108,45 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @cache
-def _too_new_characters() -> frozenset[str]:
-    """The letters and numbers of ``regex`` that the Unicode version of ``tiktoken`` lacks."""
-    wordlike = r"[\p{L}\p{N}]"
-    ours = "".join(regex.findall(wordlike, "".join(map(chr, range(sys.maxunicode + 1)))))
-    bytewise = {bytes([byte]): byte for byte in range(256)}
-    matcher = tiktoken.Encoding("", pat_str=wordlike, mergeable_ranks=bytewise, special_tokens={})
-    return frozenset(ours) - frozenset(bytes(matcher.encode_ordinary(ours)).decode())
+def _spelled_out(pattern: str, last_point: int) -> str:
+    """A pattern for ``re``, whose classes list what they hold for ``tiktoken`` up to a code point.
+
+    Libraries follow different versions of Unicode, so they disagree about the newest letters.
+    """
+    points = np.setdiff1d(np.arange(last_point + 1, dtype="<u4"), _SURROGATES, assume_unique=True)
+    alphabet, bytewise = points.tobytes().decode("utf-32-le"), {bytes([n]): n for n in range(256)}
+
+    @cache
+    def members(name: str) -> str:
+        probe = tiktoken.Encoding("", pat_str=name, mergeable_ranks=bytewise, special_tokens={})
+        matched = bytes(probe.encode_ordinary(alphabet)).decode().encode("utf-32-le")
+        held = np.isin(points, np.frombuffer(matched, "<u4"))
+        spans = np.flatnonzero(np.diff(held, prepend=False, append=False)).reshape(-1, 2)
+        return "".join(rf"\U{points[first]:08x}-\U{points[end - 1]:08x}" for first, end in spans)
+
+    def spell(found: re.Match) -> str:
+        bracketed = found[0] if found[0].startswith("[") else f"[{found[0]}]"
+        return re.sub(_CLASS, lambda name: members(name[0]), bracketed)
+
+    return re.sub(rf"\[.*?\]|{_CLASS}", spell, pattern)
+
+
+def _splitters(pattern: str) -> tuple[str, str]:
+    """The pattern for texts within the basic plane, where ``re`` is much faster, and for all."""
+    return _spelled_out(pattern, 0xFFFF), _spelled_out(pattern, sys.maxunicode)
 
 
 class Codec:
-    """One worker's encoder and decoder. The pattern sees ``unassigned`` characters as signs."""
-
-    def __init__(
-        self,
-        ranks: Mapping[bytes, int],
-        pattern: str = SPLIT_PATTERN,
-        unassigned: frozenset[str] = frozenset(),
-    ) -> None:
-        self._ranks, self._pattern, self._unassigned = ranks, regex.compile(pattern), unassigned
-        self._as_signs = dict.fromkeys(map(ord, unassigned), "\uffff")
+    """One worker's encoder and decoder. Without ``splitters``, a whole text is one match."""
+
+    def __init__(self, ranks: Mapping[bytes, int], splitters: Sequence[str] = ("(?s).+",)) -> None:
+        self._ranks, self._splitters = ranks, list(map(re.compile, splitters))
         self._spellings = np.array(["\ufffd".encode()] * (max(ranks.values()) + 2), object)
         for token, rank in ranks.items():
             self._spellings[rank] = token
-        remembering = lru_cache(_REMEMBERED)
-        self._short_match = remembering(self._encode_match)
-        self._short_half = remembering(self.reduce)
-        self._short_window = remembering(self._merge)
+        self._short_match = lru_cache(_REMEMBERED_MATCHES)(self._encode_match)
+        self._short_half = lru_cache(_REMEMBERED_PARTS)(self.reduce)
+        self._short_window = lru_cache(_REMEMBERED_PARTS)(self._merge)
 
     def encode_all(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each text."""
@@ -190,12 +207,12 @@ class Codec:
     def _runs_of_matches(self, data: bytes) -> Iterator[list[str]]:
         """The matches of the pattern in a text, in lists of bounded length."""
         text = data.decode(errors="surrogateescape")
-        as_it_is = text.isascii() or self._unassigned.isdisjoint(text)
-        if as_it_is and len(text) <= BLOCK_BYTES and not self._pattern.groups:
-            yield self._pattern.findall(text)
+        pattern = self._splitters[0 if data.isascii() or not _BEYOND_PLANE.search(data) else -1]
+        if len(text) <= BLOCK_BYTES and not pattern.groups:
+            yield pattern.findall(text)
             return
-        matches = self._pattern.finditer(text if as_it_is else text.translate(self._as_signs))
-        while run := [text[slice(*match.span())] for match in islice(matches, BLOCK_BYTES)]:
+        matches = pattern.finditer(text)
+        while run := [match[0] for match in islice(matches, BLOCK_BYTES)]:
             yield run
 
     def _encode_run(self, matches: list[str]) -> bytes:

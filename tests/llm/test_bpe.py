@@ -61,7 +61,7 @@ def test_a_window_grows_as_far_as_the_seam_disturbs():
 
 
 def test_a_match_that_is_a_token_needs_no_merges():
-    codec = Codec(BYTES | {b"abc": 256}, r"(\w*)|\W")
+    codec = Codec(BYTES | {b"abc": 256}, [r"(\w*)|\W"])
     assert codec.encode_all([b"abc abcd"]).to_pylist() == [[256, *b" abcd"]]
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import ColumnOrName
@@ -32,6 +32,8 @@ LARGE_BLOCK = 1 << 20
 # What a row weighs besides its text. It bounds the rows of a block of very short texts.
 _ROW_BYTES = 1 << 8
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_bytes(text: ColumnOrName) -> Column:
     """The UTF-8 bytes of a text; none for null."""
@@ -78,6 +80,15 @@ def word_counts(text: ColumnOrName = "text") -> Column:
     return text_column(count_all, "struct<words: long, distinct: long>", text)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session names a size of its own.
+
+    Spark's default is sixteen times that, and each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
 def _blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     starts = bounds_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
     cuts = np.flatnonzero(changes(starts // block_bytes)).tolist()
@@ -99,6 +110,7 @@ def text_column(
             for rows in _blocks(texts, block_bytes)
         )
 
+    _use_small_batches(SparkSession.active())
     return F.arrow_udf(by_block, data_type)(text_bytes(text), *others)
 
 
@@ -125,6 +137,7 @@ def text_rows(
                 for pieces, own in in_pieces(texts.to_pylist(), overlap):
                     yield pa.record_batch(compute(pieces, *(other.take(own) for other in columns)))
 
+    _use_small_batches(docs.sparkSession)
     return docs.select(text_bytes("text").alias("text"), *others).mapInArrow(by_block, schema)
 
 

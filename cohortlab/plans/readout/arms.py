@@ -151,6 +151,7 @@ def activity_funnel_by_arm(
     Outsiders' rows are dropped at the scans, and the logs are shuffled once, as bitmaps of days.
     """
     warehouse, periods = Warehouse(spark, data_dir), Periods(pre, post)
+    warehouse.open("cohort_lists", "subscriptions", "app_events", "dispatch_events", "order_facts")
     buyers = paid_purchases(warehouse, periods.post)
     members = flag_membership(cohorts.members(warehouse, experiment), buyers, ENTITY, "buyer")
     populations = F.array_compact(F.array(F.lit("all"), F.when(F.col("buyer"), "buyers")))

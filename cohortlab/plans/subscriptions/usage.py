@@ -126,6 +126,7 @@ def plan_type_days_by_arm(
 def _orders_under_plans(
     warehouse: Warehouse, experiment: str, periods: Periods, by: Sequence[str] = ()
 ) -> DataFrame:
+    warehouse.open("cohort_lists", "subscriptions", "order_facts")
     members = cohorts.members(warehouse, experiment)
     bought = within_periods(paid_purchases(warehouse, periods.span, "orders_json"), periods)
     order_ids = json_records("orders_json", "order_id: string")["order_id"]

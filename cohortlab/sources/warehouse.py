@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.periods import ALL_DAYS, DayRange
@@ -29,10 +32,13 @@ class Warehouse:
 
     def table(self, name: str, days: DayRange = ALL_DAYS) -> DataFrame:
         """A table's rows on the given days. Its columns and types are checked on first use."""
-        if name not in self._opened:
-            self._opened[name] = check_schema(self._open(name), name)
-        day_column = "run_date" if name == "segment_snapshots" else "day"
-        return self._opened[name].where(days.contains(day_column))
+        rows, day_column = self._checked(name), "run_date" if name == "segment_snapshots" else "day"
+        return rows if days == ALL_DAYS else rows.where(days.contains(day_column))
+
+    def open(self, *names: str) -> None:
+        """List and check several tables side by side, where first use would do so in turn."""
+        with ThreadPoolExecutor(len(names)) as pool:
+            list(pool.map(inheritable_thread_target(self.spark)(self._checked), names))
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as the stream of the files that arrive in it, read with its declared schema."""
@@ -45,7 +51,12 @@ class Warehouse:
             path = f"{self._location}/{{{name}.parquet}}"
         return reader.schema(SCHEMAS[name]).parquet(path)
 
-    def _open(self, name: str) -> DataFrame:
+    def _checked(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = check_schema(self._read(name), name)
+        return self._opened[name]
+
+    def _read(self, name: str) -> DataFrame:
         if self._in_catalog:
             return self.spark.table(f"{self._location}.{name}")
         return self.spark.read.parquet(f"{self._location}/{name}.parquet")

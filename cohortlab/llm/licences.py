@@ -51,7 +51,8 @@ def scan_licences(
     wordings = [_words_of(template.text) for template in templates]
     if rare_words < 2 or not wordings or min(map(len, wordings)) < 2:
         raise ValueError("a scan needs templates, each indexed under at least two words")
-    words = F.regexp_extract_all(_lower_ascii(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
+    text = _lower_ascii(F.coalesce("text", F.lit("")), templates)
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
     worded = docs.select("doc_id", words.alias("words"))
     rarity = _rarity(worded, sorted({word for wording in wordings for word in wording}))
 
@@ -65,10 +66,16 @@ def scan_licences(
     )
 
 
-def _lower_ascii(text: Column) -> Column:
-    """A to Z in lower case. ``lower`` is much the faster, but would fold other letters too."""
-    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(letter_by_letter)
+def _lower_ascii(text: Column, templates: Sequence[Template]) -> Column:
+    """The text with A to Z in lower case, as far as a comparison with the templates can tell.
+
+    ``lower`` is much the faster, but folds other letters too. Only two of these turn into ASCII.
+    """
+    if not all(template.text.isascii() for template in templates):
+        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    for letter in "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}":
+        text = F.replace(text, F.lit(letter), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.lower(text)
 
 
 def _words_of(text: str) -> list[str]:

@@ -79,6 +79,12 @@ def test_tags_headers_and_combined_terms_get_their_labels(spark):
     assert [set(own) for _, own in found] == list(labels.values())
 
 
+def test_letters_beyond_ascii_keep_their_case(spark):
+    docs = documents(spark, enumerate(["LICENCE Équitable", "licence équitable"]))
+    found = scan_licences(docs, [Template("own", "Licence Équitable")])
+    assert rows_of(found, "doc_id", "matches.label") == [(0, ["own"]), (1, [])]
+
+
 def test_the_index_finds_what_a_comparison_at_every_word_does(spark):
     def words(text: str) -> list[str]:
         return re.findall("[0-9a-z]+", text.lower())

@@ -9,7 +9,7 @@ from numpy.typing import ArrayLike
 _GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-# Hashing takes 24 bytes of memory for each value, so a longer array is taken in halves.
+# Hashing takes 24 bytes of memory for each value, so a longer array is taken in parts.
 _HASHED_AT_ONCE = 1 << 21
 
 
@@ -48,6 +48,9 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     if len(values) > _HASHED_AT_ONCE and len(starts) > 1:
         halves = zip(np.array_split(starts, 2), np.array_split(ends, 2), strict=True)
         return np.concatenate([_hashes_within(values, *half) for half in halves])
+    if len(values) > _HASHED_AT_ONCE:
+        spans = zip(starts, ends, strict=True)
+        return mix(np.array([_polynomial(values[start:end]) for start, end in spans], np.uint64))
     size = len(values)
     powers = np.cumprod(np.full(size + 1, _GOLDEN, np.uint64))
     sums = np.zeros(size + 1, np.uint64)
@@ -56,6 +59,16 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * shifts + (ends - starts).astype(np.uint64))
 
 
+def _polynomial(values: np.ndarray) -> int:
+    """What ``span_hashes`` scrambles, for a single span of any length."""
+    powers = np.cumprod(np.full(min(len(values), _HASHED_AT_ONCE), _GOLDEN, np.uint64))
+    total = len(values)
+    for first in range(0, len(values), _HASHED_AT_ONCE):
+        part = values[first : first + _HASHED_AT_ONCE]
+        total += int((part * powers[: len(part)]).sum()) * pow(_GOLDEN, first + 1, 1 << 64)
+    return total % (1 << 64)
+
+
 def _hashes_within(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     first = starts.min()
     return span_hashes(values[first : ends.max()], starts - first, ends - first)

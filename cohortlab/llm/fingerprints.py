@@ -11,6 +11,7 @@ A fingerprint is a fixed-size sample of a text's names: the least in each of 64
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import ColumnOrName
 from cohortlab.llm.arrays import bounds_of, changes, span_hashes
-from cohortlab.llm.texts import BLOCK_BYTES, list_array, struct_array, text_column
+from cohortlab.llm.texts import are_long, list_array, slices_of, struct_array, text_column
 
 _CLASSES = 64
 _EMPTY_CLASS = bytes(2)
@@ -30,7 +31,7 @@ _EMPTY_CLASS = bytes(2)
 # Four tosses reduce any 64-bit names to six colours.
 _TOSSES = 4
 
-# A landmark depends on no more neighbours than this, so a long text can be tossed in halves.
+# A landmark depends on no more neighbours than this, so a long text can be parsed in slices.
 _CONTEXT = _TOSSES + 2
 
 _PHRASE_FIELDS = ("level", "start", "end", "name")
@@ -81,11 +82,6 @@ def _landmarks(names: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
     A toss replaces a label by the place and value of the lowest bit in which it differs from the
     label before. Neighbours stay different, so among six colours a peak is never far away.
     """
-    if len(names) > BLOCK_BYTES:
-        middle = len(names) // 2
-        left = _landmarks(names[: middle + _CONTEXT], opens_text[: middle + _CONTEXT])
-        right = _landmarks(names[middle - _CONTEXT :], opens_text[middle - _CONTEXT :])
-        return np.concatenate([left[:middle], right[_CONTEXT:]])
     colours = names
     for _ in range(_TOSSES):
         differing = (colours ^ np.roll(colours, 1)) | opens_text
@@ -97,6 +93,49 @@ def _landmarks(names: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
 
 
 def _parse(texts: list[bytes], min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The text and the ``_PHRASE_FIELDS`` of all phrases, some of one level at a time."""
+    is_long = are_long(texts)
+    short = [b"" if long else text for text, long in zip(texts, is_long, strict=True)]
+    yield from _parse_together(short, min_bytes)
+    for row in np.flatnonzero(is_long):
+        for level, starts, ends, names in _parse_in_slices(texts[row]):
+            shown = np.flatnonzero(ends - starts >= min(min_bytes, len(texts[row])))
+            labels = np.full_like(shown, row), np.full_like(shown, level)
+            yield *labels, starts[shown], ends[shown], names[shown]
+
+
+class _Level:
+    """One level of a long text's parse. It holds back its open phrase, and that one's context."""
+
+    def __init__(self) -> None:
+        self._names, self._bounds = np.zeros(0, np.uint8), np.zeros(1, np.int32)
+        self._open = 0
+
+    def feed(self, names: np.ndarray, ends: np.ndarray, last: bool) -> tuple[np.ndarray, ...]:
+        """The names and the byte bounds of the phrases that some more symbols complete."""
+        names, bounds = np.append(self._names, names), np.append(self._bounds, ends)
+        runs = np.flatnonzero(changes(names))
+        marks = np.flatnonzero(_landmarks(names[runs], runs == 0) & (runs >= self._open))
+        cuts = np.append(runs[marks], len(names)) if last else runs[marks]
+        held = runs[max(marks[-1] - _CONTEXT, 0)]
+        self._names, self._bounds, self._open = names[held:], bounds[held:], cuts[-1] - held
+        return span_hashes(names[: cuts[-1]], cuts[:-1], cuts[1:]), bounds[cuts]
+
+
+def _parse_in_slices(text: bytes) -> Iterator[tuple]:
+    """The ``_PHRASE_FIELDS`` of a text's phrases. Each slice rises as far as it completes any."""
+    levels, read = defaultdict(_Level), 0
+    for names in slices_of(text):
+        bounds = np.arange(read, read + len(names) + 1, dtype=np.int32)
+        read += len(names)
+        for level in count(1):
+            names, bounds = levels[level].feed(names, bounds[1:], read == len(text))
+            yield level, bounds[:-1], bounds[1:], names
+            if not len(names) or bounds[1] - bounds[0] == len(text):
+                break
+
+
+def _parse_together(texts: list[bytes], min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For each level, the text and the ``_PHRASE_FIELDS`` of its phrases."""
     sizes = np.array([len(text) for text in texts])
     origins, filled = bounds_of(sizes), np.flatnonzero(sizes)
@@ -128,7 +167,7 @@ def _parse(texts: list[bytes], min_bytes: int) -> Iterator[tuple[np.ndarray, ...
 
 def _signatures(texts: list[bytes], min_bytes: int) -> pa.Array:
     owners, *columns = map(np.concatenate, zip(*_parse(texts, min_bytes), strict=True))
-    order = np.argsort(owners, kind="stable")
+    order = np.lexsort((columns[0], owners))
     fields = zip(_PHRASE_FIELDS, columns, strict=True)
     phrases = struct_array(**{field: values[order].view(np.int64) for field, values in fields})
     return list_array(phrases, owners, len(texts))

@@ -6,6 +6,7 @@ pass without a shuffle, and are small enough to keep for retraining.
 
 from __future__ import annotations
 
+import re
 import string
 
 import numpy as np
@@ -14,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import ColumnOrName
-from cohortlab.llm.arrays import owners_of, span_hashes
+from cohortlab.llm.arrays import changes, span_hashes
 from cohortlab.llm.boosting import BoostedTrees, fit_boosted_trees
 from cohortlab.llm.frames import bounded_sample
-from cohortlab.llm.texts import Words, text_column
+from cohortlab.llm.texts import Words, in_pieces, pieces_of, slices_of, text_column
 
 _PROSE_MARKS = ".,;:'\"()-"
 
+_LINE_END = re.compile(rb"\n")
+
 _BYTE_CLASSES = {
     "lower_case": string.ascii_lowercase.encode(),
     "upper_case": string.ascii_uppercase.encode(),
@@ -87,15 +90,25 @@ def _as_matrix(statistics: pa.ListArray) -> np.ndarray:
 
 
 def _statistics(texts: list[bytes]) -> pa.Array:
-    values = _byte_statistics(texts) | _word_statistics(Words(texts))
-    lines = [[line for line in text.split(b"\n") if line] for text in texts]
-    values["repeated_lines"] = [1 - len(set(own)) / len(own) if own else 0 for own in lines]
+    values = _byte_statistics(texts) | _word_statistics(texts)
+    values["repeated_lines"] = list(map(_repeated_lines, texts))
     matrix = np.column_stack([values[name] for name in STATISTICS]).astype(np.float32)
     return pa.array(list(matrix), pa.list_(pa.float32()))
 
 
+def _repeated_lines(text: bytes) -> float:
+    lines, seen = 0, set()
+    for piece in pieces_of(text, gaps=_LINE_END):
+        own = list(filter(None, piece.split(b"\n")))
+        lines += len(own)
+        seen.update(own)
+    return 1 - len(seen) / lines if lines else 0
+
+
 def _byte_statistics(texts: list[bytes]) -> dict[str, np.ndarray]:
-    counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
+    counts = np.array(
+        [sum(np.bincount(part, minlength=256) for part in slices_of(text)) for text in texts]
+    )
     sizes = counts.sum(axis=1)
     shares = counts / np.maximum(sizes, 1)[:, None]
     return {
@@ -105,28 +118,52 @@ def _byte_statistics(texts: list[bytes]) -> dict[str, np.ndarray]:
     }
 
 
-def _word_statistics(words: Words) -> dict[str, np.ndarray]:
-    rows, owners = len(words.counts), owners_of(words.counts)
-    per_word = 1 / np.maximum(words.counts, 1)
-    lengths, hashes = words.ends - words.starts, words.hashes()
-    firsts, triple_owners = words.shingles(3)
-    repeated, commonest = _repeats(hashes, owners, rows)
-    repeated_triples, _ = _repeats(span_hashes(hashes, firsts, firsts + 3), triple_owners, rows)
+def _word_statistics(texts: list[bytes]) -> dict[str, np.ndarray]:
+    """Of a long text, only a key for each word and each triple is kept from piece to piece."""
+    rows, singles, triples = len(texts), [], []
+    counts, word_bytes, short, longest = np.zeros((4, rows))
+    hashes, owners = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for pieces, own in in_pieces(texts):
+        words = Words(pieces)
+        lengths, new_hashes = words.ends - words.starts, words.hashes()
+        new_owners = np.repeat(own, words.counts)
+        counts[own] += words.counts
+        word_bytes += np.bincount(new_owners, lengths, rows)
+        short += np.bincount(new_owners, lengths <= 3, rows)
+        longest = np.maximum(longest, _greatest(lengths, new_owners, rows))
+        singles.append(_keys(new_hashes, new_owners))
+
+        # A triple may start among the last two words of the piece before.
+        hashes, owners = np.append(hashes[-2:], new_hashes), np.append(owners[-2:], new_owners)
+        firsts = np.flatnonzero(owners[:-2] == owners[2:])
+        triples.append(_keys(span_hashes(hashes, firsts, firsts + 3), owners[firsts]))
+
+    per_word = 1 / np.maximum(counts, 1)
+    repeated_triples, _ = _repeats(triples, rows)
+    repeated, commonest = _repeats(singles, rows)
     return {
-        "log_words": np.log1p(words.counts),
-        "log_longest_word": np.log1p(_greatest(lengths, owners, rows)),
-        "mean_word_bytes": np.bincount(owners, lengths, rows) * per_word,
-        "short_words": np.bincount(owners, lengths <= 3, rows) * per_word,
+        "log_words": np.log1p(counts),
+        "log_longest_word": np.log1p(longest),
+        "mean_word_bytes": word_bytes * per_word,
+        "short_words": short * per_word,
         "repeated_words": repeated * per_word,
         "commonest_word": commonest * per_word,
         "repeated_word_triples": repeated_triples * per_word,
     }
 
 
-def _repeats(hashes: np.ndarray, owners: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, how often any value comes again, and how often the commonest one does."""
-    keys, counts = np.unique((owners << 48) | (hashes >> 16).astype(np.int64), return_counts=True)
-    return np.bincount(keys >> 48, counts - 1, rows), _greatest(counts - 1, keys >> 48, rows)
+def _keys(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    return (owners << 48) | (hashes >> 16).astype(np.int64)
+
+
+def _repeats(parts: list[np.ndarray], rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, how often any key comes again, and the commonest one. This empties ``parts``."""
+    keys = np.concatenate([parts.pop() for _ in range(len(parts))])
+    keys.sort()
+    keys = keys[~changes(keys)]
+    firsts = np.flatnonzero(changes(keys))
+    again, owners = np.diff(firsts, append=len(keys)), keys[firsts] >> 48
+    return np.bincount(owners, again, rows), _greatest(again, owners, rows)
 
 
 def _greatest(values: np.ndarray, owners: np.ndarray, rows: int) -> np.ndarray:

@@ -13,7 +13,7 @@ corpus, so the search narrows down in steps, none of which can lose a repeat:
    supply the actual words.
 4. These phrases go to the documents that may hold them. Each block of documents compiles its own
    shard of them into Aho-Corasick automata, and every document streams through those. A document
-   for which there is no phrase is never shuffled.
+   for which there is no phrase is never shuffled. Each piece of a long one has a shard of its own.
 
 No automaton grows with the corpus, and no document meets all shards. Only an automaton's match of
 a source's own words removes anything, so a hash collision could at worst leave a repeat in place.
@@ -24,7 +24,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -32,15 +32,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.arrays import changes, mix, owners_of, span_hashes
+from cohortlab.llm.arrays import changes, mix, owners_of, ranges, span_hashes
 from cohortlab.llm.frames import unused_name
-from cohortlab.llm.texts import Words, list_array, struct_array, text_column, text_rows
+from cohortlab.llm.texts import (
+    Words,
+    are_long,
+    list_array,
+    pieces_of,
+    struct_array,
+    text_column,
+    text_rows,
+)
 from cohortlab.operators.joins import prefilter, sparse_join, split_join
 from cohortlab.sources.workspace import Scratch, materialize
 
 # The phrase bytes of one automaton. Each takes a trie node of about 80 bytes.
 _AUTOMATON_BYTES = 1 << 19
 
+# The phrases of a long text are hashed this many at a time.
+_HASHED_PHRASES = 1 << 10
+
 
 def remove_repeated_passages(docs: DataFrame, *, width: int = 50, name: str = "dedup") -> DataFrame:
     """Add a struct that says what is left of each text without its repeats of ``width`` words.
@@ -263,9 +274,23 @@ def _covered_words(words: Words, ids: pa.Array, phrases: pa.StructArray, width:
 
 
 def _cut_occurrences(texts: list[bytes], ids: pa.Array, phrases: pa.Array, width: int) -> pa.Array:
+    """Cut each run of short texts together, and each long text on its own."""
+    is_long = are_long(texts)
+    firsts = np.flatnonzero(changes(is_long) | is_long).tolist()
+    results = []
+    for first, end in pairwise([*firsts, len(texts)]):
+        sought = ids[first:end], phrases[first:end].flatten(), width
+        if is_long[first]:
+            results.append(_cut_in_pieces(texts[first], *sought))
+        else:
+            results.append(_cut_together(texts[first:end], *sought))
+    return pa.concat_arrays(results)
+
+
+def _cut_together(texts: list[bytes], ids: pa.Array, phrases: pa.Array, width: int) -> pa.Array:
     words = Words(texts)
     owners = owners_of(words.counts)
-    covered = _covered_words(words, ids, phrases.flatten(), width)
+    covered = _covered_words(words, ids, phrases, width)
     runs = np.flatnonzero(changes(covered) | changes(owners))
     starts, ends = runs[covered[runs]], np.append(runs, len(covered))[1:][covered[runs]]
     cut_from = owners[starts]
@@ -287,3 +312,52 @@ def _cut_occurrences(texts: list[bytes], ids: pa.Array, phrases: pa.Array, width
         removed=list_array(spans, cut_from, len(texts)),
         text=pa.array(remains, pa.binary()),
     )
+
+
+def _covered_in_pieces(text: bytes, ids: pa.Array, phrases: pa.Array, width: int) -> np.ndarray:
+    """``_covered_words`` of a long text. A piece meets only the phrases that hash like a window.
+
+    Streaming the whole text through all of its automata would take the square of its length.
+    """
+    hashes = np.zeros(len(phrases), np.uint64)
+    for first in range(0, len(phrases), _HASHED_PHRASES):
+        some = slice(first, first + _HASHED_PHRASES)
+        quoted = Words(phrases.field("words")[some].to_pylist())
+        hashes[some] = span_hashes(quoted.hashes(), quoted.bounds[:-1], quoted.bounds[1:])
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+
+    settled, carried = [], np.zeros(0, bool)
+    for piece in pieces_of(text, width - 1):
+        words = Words([piece])
+        starts, _ = words.shingles(width)
+        windows = np.unique(span_hashes(words.hashes(), starts, starts + width))
+        lows, highs = (np.searchsorted(hashes, windows, side) for side in ("left", "right"))
+        covered = _covered_words(words, ids, phrases.take(order[ranges(lows, highs - lows)]), width)
+        covered[: len(carried)] |= carried
+        settled.append(covered[: len(starts)])
+        carried = covered[len(starts) :]
+    return np.concatenate([*settled, carried])
+
+
+def _cut_in_pieces(text: bytes, ids: pa.Array, phrases: pa.Array, width: int) -> pa.Array:
+    covered = _covered_in_pieces(text, ids, phrases, width)
+    edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
+    spans = struct_array(start=edges[::2], end=edges[1::2])
+    remains = b"".join(_without_words(text, covered)) if len(spans) else None
+    return struct_array(
+        n_words=[len(covered)],
+        n_removed=[np.count_nonzero(covered)],
+        removed=pa.ListArray.from_arrays([0, len(spans)], spans),
+        text=pa.array([remains], pa.binary()),
+    )
+
+
+def _without_words(text: bytes, covered: np.ndarray) -> Iterator[bytes]:
+    """The pieces of a text without the ``covered`` words and the white space after them."""
+    stays = np.append(True, ~covered)
+    for piece in pieces_of(text):
+        words = Words([piece])
+        stretches = np.diff(words.starts, prepend=0, append=len(words.raw))
+        yield words.raw[1:-1][np.repeat(stays[: len(stretches)], stretches)[1:-1]].tobytes()
+        stays = stays[len(words.starts) :]

@@ -40,27 +40,40 @@ def text_bytes(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def pieces_of(text: bytes, overlap: int = 0) -> Iterator[bytes]:
+def pieces_of(text: bytes, overlap: int = 0, gaps: re.Pattern = _GAP) -> Iterator[bytes]:
     """A text in pieces of about a block, cut before white space so that words stay whole.
 
     Each piece starts with the ``overlap`` words before it. So every run of one word more than that
-    lies in exactly one piece.
+    lies in exactly one piece. ``gaps`` narrows down the white space before which a cut may lie.
     """
     start, carried = 0, b""
-    while gap := _GAP.search(text, start + BLOCK_BYTES):
+    while gap := gaps.search(text, start + BLOCK_BYTES):
         yield (piece := carried + text[start : gap.start()])
         start = gap.start()
         carried = b" ".join(piece.rsplit(None, overlap)[-overlap:]) if overlap else b""
     yield carried + text[start:]
 
 
-def in_pieces(texts: list[bytes], overlap: int = 0) -> Iterator[tuple[list[bytes], np.ndarray]]:
+def slices_of(text: bytes) -> list[np.ndarray]:
+    """Views of a text's bytes, a block at a time, wherever that cuts. An empty text has one."""
+    data = np.frombuffer(text, np.uint8)
+    return [data[first : first + BLOCK_BYTES] for first in range(0, len(data) or 1, BLOCK_BYTES)]
+
+
+def are_long(texts: list[bytes]) -> np.ndarray:
+    """Whether each text is longer than a block."""
+    return np.array([len(text) > BLOCK_BYTES for text in texts], bool)
+
+
+def in_pieces(
+    texts: list[bytes], overlap: int = 0, gaps: re.Pattern = _GAP
+) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """The short texts of a block together, then each piece of a long one; all with their rows."""
-    is_short = np.array([len(text) <= BLOCK_BYTES for text in texts])
+    is_short = ~are_long(texts)
     if is_short.any():
         yield list(compress(texts, is_short)), np.flatnonzero(is_short)
     for row in np.flatnonzero(~is_short):
-        yield from (([piece], np.array([row])) for piece in pieces_of(texts[row], overlap))
+        yield from (([piece], np.array([row])) for piece in pieces_of(texts[row], overlap, gaps))
 
 
 def word_counts(text: ColumnOrName = "text") -> Column:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import string
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortlab.llm.arrays import bounds_of, owners_of, ranges, span_hashes
-from cohortlab.llm.texts import LARGE_BLOCK, text_rows
+from cohortlab.llm.texts import LARGE_BLOCK, in_pieces, text_rows
 
 ID_TYPE = np.dtype("<u4")
 
@@ -64,13 +65,13 @@ def token_pieces(
         counts = -(-sizes // max_tokens)
         owners, pieces = owners_of(counts), ranges(np.zeros_like(counts), counts)
         ends = sizes[owners] - (counts[owners] - 1 - pieces) * max_tokens
-        lengths = np.minimum(ends, max_tokens)
+        ids, lengths = ids.astype(id_type, copy=False), np.minimum(ends, max_tokens)
         return {
             "doc_id": doc_ids.take(owners).cast(pa.int64()),
             "piece": pieces.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
-            "ids": _binary_array(ids.astype(id_type), bounds_of(lengths) * id_type.itemsize),
+            "ids": _binary_array(ids, bounds_of(lengths) * id_type.itemsize),
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
@@ -90,6 +91,10 @@ _LETTER = _byte_set(string.ascii_letters.encode())
 _OTHER_ASCII = _byte_set(bytes(range(0x80))) & ~_LETTER
 # The bytes that open a character which is surely not white space.
 _VISIBLE = _byte_set(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+# White space right after such a character of one, two or three bytes.
+_GAP_AFTER_VISIBLE = re.compile(
+    rb"(?:(?<=[!-~])|(?<=[\xC3-\xDF][\x80-\xBF])|(?<=[\xE0\xE4-\xEF][\x80-\xBF]{2}))\s"
+)
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
@@ -111,7 +116,7 @@ class Encoder:
 
     A byte-level tokenizer splits a text by a fixed pattern and encodes the parts on their own. So
     the text can be cut into fragments wherever that pattern is sure to split. With any other
-    tokenizer, and around its added tokens, a whole text is one fragment.
+    tokenizer a whole text is one fragment, and so is a text or piece that holds an added token.
     """
 
     def __init__(self, definition: str) -> None:
@@ -123,12 +128,25 @@ class Encoder:
         self._splits_by_pattern = _is_plain_byte_level(tokenizer)
         added = tokenizer.get_added_tokens_decoder().values()
         self._added = [token.content.encode() for token in added]
+        spans_gaps = any(token.rstrip or re.search(r"\s", token.content) for token in added)
+        self._splits_at_gaps = self._splits_by_pattern and not spans_gaps
         tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
         self._token_bytes = np.array([len(token or "") for token in tokens])
         self._known = np.zeros(_SLOTS, _KNOWN)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text among them."""
+        if not self._splits_at_gaps:
+            return self._encode_whole(texts)
+        parts = [[] for _ in texts]
+        for pieces, rows in in_pieces(texts, gaps=_GAP_AFTER_VISIBLE):
+            ids, bounds = self._encode_whole(pieces)
+            for row, (start, end) in zip(rows, pairwise(bounds.tolist()), strict=True):
+                parts[row].append(ids[start:end])
+        sizes = [sum(map(len, own)) for own in parts]
+        return np.concatenate(list(chain.from_iterable(parts))), bounds_of(sizes)
+
+    def _encode_whole(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         texts = [text.decode(errors="replace").encode() for text in texts]
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_bounds = bounds_of([len(text) for text in texts])

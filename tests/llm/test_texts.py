@@ -2,20 +2,73 @@
 
 import random
 import tracemalloc
-from functools import partial
+from functools import cache, partial
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import AddedToken, Tokenizer
 
-from cohortlab.llm import arrays, language, simhash, texts
+from cohortlab.llm import (
+    arrays,
+    fingerprints,
+    language,
+    quality,
+    simhash,
+    substrings,
+    texts,
+    tokens,
+)
+from cohortlab.llm.queries import TOKENIZER_FILE, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, prose
 
+# Made up for the tests: what a cut could part or join wrongly, broken UTF-8 included.
+AWKWARD = [
+    *map(str.encode, ["a", "bc", "é", "漢", "7", "'s", ".", "x" * 20, "<|endoftext|>"]),
+    *map(str.encode, [" ", " ", " ", "\n", "\r\n", " " * 15, "\xa0", "\u2003", "\u3000"]),
+    b"\xe4\xb8",
+]
+
+
+@cache
+def encoder() -> tokens.Encoder:
+    return tokens.Encoder(Path(tokenizer_path(TOKENIZER_FILE)).read_text(encoding="utf-8"))
+
+
+def cut_some_triples(block: list[bytes]) -> list[dict]:
+    """Remove from each text some of the word triples that it starts with, wherever they occur."""
+
+    def phrases(text: bytes) -> list[dict]:
+        words = text[:2_000].split()
+        triples = (words[first : first + 3] for first in range(0, len(words) - 2, 7))
+        return [{"source": 0, "words": b" ".join([b"", *triple, b""])} for triple in triples]
+
+    kind = pa.list_(pa.struct({"source": pa.int64(), "words": pa.binary()}))
+    sought = pa.array([[phrase for text in block for phrase in phrases(text)]] * len(block), kind)
+    return substrings._cut_occurrences(block, pa.array([1] * len(block)), sought, 3).to_pylist()
+
+
 KERNELS = {
     "simhash": lambda block: simhash._fingerprints(block, 3).to_pylist(),
     "language": lambda block: np.array(language._ranked_grams(block, 300)).tolist(),
+    "quality": lambda block: quality._statistics(block).to_pylist(),
+    "fingerprints": lambda block: fingerprints._sketches(block, 8).to_pylist(),
+    "substrings": cut_some_triples,
+    "tokens": lambda block: list(map(pa.array, encoder().encode(block))),
 }
 
 
+def peak_memory(name: str, text: bytes) -> int:
+    KERNELS[name]([text[:99]])
+    tracemalloc.start()
+    try:
+        KERNELS[name]([text])
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("overlap", [0, 1, 7])
 def test_every_run_of_words_lies_in_exactly_one_piece(monkeypatch, overlap):
     def runs(text: bytes) -> list[tuple]:
@@ -37,18 +90,67 @@ def test_results_do_not_depend_on_the_size_of_pieces(monkeypatch, name):
     assert KERNELS[name](block) == whole
 
 
-@pytest.mark.parametrize("name", KERNELS)
+@pytest.mark.parametrize("name", ["quality", "fingerprints", "substrings", "tokens"])
+@pytest.mark.parametrize("block_bytes", [1, 7, 150])
+def test_awkward_texts_can_be_cut_anywhere(monkeypatch, name, block_bytes):
+    dice = random.Random(block_bytes)
+    block = [b"".join(dice.choices(AWKWARD, k=dice.randrange(80))) for _ in range(30)]
+    whole = KERNELS[name](block)
+    monkeypatch.setattr(texts, "BLOCK_BYTES", block_bytes)
+    assert KERNELS[name](block) == whole
+
+
+@pytest.mark.parametrize("block_bytes", [1, 5, 64])
+def test_a_parse_in_slices_gives_every_phrase_of_every_level(monkeypatch, block_bytes):
+    block = [prose(200).encode(), b"", b"ab", b"a" * 99, b"ab" * 99, b"abc" + b" " * 99 + b"de"]
+    whole = [fingerprints._signatures(block, min_bytes) for min_bytes in (1, 8, 500)]
+    monkeypatch.setattr(texts, "BLOCK_BYTES", block_bytes)
+    assert [fingerprints._signatures(block, min_bytes) for min_bytes in (1, 8, 500)] == whole
+
+
+@pytest.mark.parametrize(
+    "added", [AddedToken("bc a"), AddedToken("bc", rstrip=True), AddedToken("bc", lstrip=True)]
+)
+def test_added_tokens_with_white_space_are_not_cut(monkeypatch, added):
+    tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZER_FILE))
+    tokenizer.add_tokens([added])
+    text = "a bc a  bc  a\nbc " * 9
+    monkeypatch.setattr(texts, "BLOCK_BYTES", 1)
+    ids, _ = tokens.Encoder(tokenizer.to_str()).encode([text.encode()])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", ["simhash", "language"])
 def test_memory_does_not_grow_with_a_text(name):
     text = prose(10_000).encode() * 200
-    tracemalloc.start()
-    try:
-        KERNELS[name]([text])
-        assert tracemalloc.get_traced_memory()[1] < len(text)
-    finally:
-        tracemalloc.stop()
+    assert peak_memory(name, text) < len(text)
+
+
+# What grows is the result, or two keys for each word.
+@pytest.mark.parametrize(
+    ("name", "per_byte"), [("fingerprints", 0.1), ("quality", 5), ("substrings", 3), ("tokens", 5)]
+)
+def test_more_text_takes_little_more_memory(monkeypatch, name, per_byte):
+    monkeypatch.setattr(texts, "BLOCK_BYTES", 1 << 15)
+    text = prose(10_000).encode() * 20
+    assert peak_memory(name, 2 * text) - peak_memory(name, text) < per_byte * len(text)
+
+
+def test_each_piece_of_a_long_copy_meets_only_its_own_phrases(monkeypatch):
+    words = [b"w%d" % number for number in range(3_000)]
+    windows = (words[first : first + 5] for first in range(0, len(words), 5))
+    phrases = [{"source": 0, "words": b" ".join([b"", *window, b""])} for window in windows]
+    compiled, automata = [], substrings._automata
+    monkeypatch.setattr(texts, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(substrings, "_HASHED_PHRASES", 64)
+    monkeypatch.setattr(substrings, "_automata", lambda own: compiled.append(own) or automata(own))
+    cut = substrings._cut_occurrences([b" ".join(words)], pa.array([1]), pa.array([phrases]), 5)
+    assert cut.field("n_removed").to_pylist() == [len(words)]
+    assert sum(map(len, compiled)) == len(phrases)
+    assert max(map(len, compiled)) < 30
 
 
-def test_spans_of_a_long_array_are_hashed_in_halves(monkeypatch):
+def test_spans_of_a_long_array_are_hashed_in_parts(monkeypatch):
     dice = np.random.default_rng(0)
     starts = np.sort(dice.integers(0, 900, 200))
     values, ends = dice.integers(0, 256, 1_000, np.uint8), starts + dice.integers(0, 99, 200)

@@ -11,14 +11,21 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cohortlab.functions.columns import ColumnOrName
-from cohortlab.operators.joins import estimated_bytes
+from cohortlab.operators.joins import estimated_bytes, salt_count
 from cohortlab.sources.workspace import Scratch, materialize
 
 # Rows that take up no more than this as Parquet are not worth cutting into chunks.
 ONE_CHUNK_BYTES = 1 << 18
 
+# The bounds of chunks are part of the plan, so there are never more than two to this power.
+MAX_HALVINGS = 14
+
+# So many rows are sampled for each chunk, to find its bounds.
+_SAMPLES = 32
+
 
 def _pick_per_key(
     df: DataFrame,
@@ -44,17 +51,46 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``_range``, a chunk number cut at the data's own quantiles of the keys and the order.
 
-    Chunks are thus even however the rows bunch. The result is a table, because each run of a range
-    shuffle samples its bounds anew.
+    Chunks are thus even however the rows bunch, but rows that tie share one. The rows are written
+    once, and find their chunk by comparing themselves with sampled bounds. An order that is given
+    by expressions may descend, so it takes a range shuffle instead; the result of that is written
+    too, because each run of it samples anew.
     """
     with Scratch() as scratch:
-        rows = materialize(df.withColumn("_range", F.lit(0)))
-        if estimated_bytes(rows) <= ONE_CHUNK_BYTES:
+        rows, by = materialize(df.withColumn("_range", F.lit(0))), [*keys, *order]
+        worthwhile = -(-estimated_bytes(rows) // max(ONE_CHUNK_BYTES, 1))
+        if worthwhile <= 1:
             return scratch.keep(rows)
-        ranged = rows.repartitionByRange(*keys, *order)
+        if all(isinstance(name, str) for name in by):
+            halvings = min((min(worthwhile, salt_count(rows)) - 1).bit_length(), MAX_HALVINGS)
+            return _bisect(scratch.keep(rows), by, halvings)
+        ranged = rows.repartitionByRange(*by)
         return scratch.keep(ranged.withColumn("_range", F.spark_partition_id()))
 
 
+def _bisect(rows: DataFrame, by: Sequence[str], halvings: int) -> DataFrame:
+    """Halve the one ``_range`` of some rows again and again, at the quantiles of a sample.
+
+    Two rows part ways only at a bound that lies between them. So chunks follow the order whatever
+    the bounds are, and the sample decides no more than how even they get.
+    """
+    place = F.struct(*(F.col(name).alias(f"by{number}") for number, name in enumerate(by)))
+    places = rows.select(place.alias("place"))
+    share = min(1.0, (_SAMPLES << halvings) / max(rows.count(), 1))
+    sample = places.sample(share, seed=0).agg(F.sort_array(F.collect_list("place")).alias("drawn"))
+    middles = (
+        f"to_json(transform(sequence(1, {parts - 1}, 2), "
+        f"part -> get(drawn, int(size(drawn) / {parts} * part))))"
+        for parts in (2 << step for step in range(halvings))
+    )
+    bounds_type = ArrayType(places.schema["place"].dataType)
+    rows = rows.withColumn("_place", place)
+    for bounds in sample.selectExpr(*middles).first():
+        beyond = F.col("_place") > F.get(F.from_json(F.lit(bounds), bounds_type), "_range")
+        rows = rows.withColumn("_range", 2 * F.col("_range") + F.when(beyond, 1).otherwise(0))
+    return rows.drop("_place")
+
+
 def with_next(
     df: DataFrame,
     keys: Sequence[str],

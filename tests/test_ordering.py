@@ -1,12 +1,14 @@
 """The chunked operators against the plain windows that they stand in for."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators import ordering
+from cohortlab.sources import workspace
 from tests.checks import rows_of
 
 
@@ -67,3 +69,40 @@ def test_chunks_can_be_cut_by_the_data(events, settings, monkeypatch, one_chunk_
     numbered = ordering.number_rows(linked, ["key"], ["time", "id"], None, "n")
     expected = events.select("id", plain(F.lead("id")), plain(F.row_number()))
     assert rows_of(numbered, "id", "next.id", "n") == rows_of(expected)
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "id % 700 * 13000000000000001",
+        "if(id % 99 = 0, double('nan'), id / 7)",
+        "concat(char(id % 300), '\"', id % 5)",
+        "unhex(md5(string(id)))",
+        "date_add(date'2025-01-01', int(id % 400))",
+        "timestamp_micros(id * 999999937)",
+        "cast(id / 8 AS decimal(12, 2))",
+        "named_struct('a', id % 3, 'b', string(id))",
+    ],
+)
+def test_ranges_are_even_and_follow_the_order_of_any_type(spark, monkeypatch, value):
+    monkeypatch.setattr(ordering, "ONE_CHUNK_BYTES", 0)
+    monkeypatch.setattr(ordering, "MAX_HALVINGS", 4)
+    columns = ("if(id % 5 = 0, NULL, 'hot') AS key", f"if(id % 50 = 1, NULL, {value}) AS value")
+    ranged = ordering.in_ranges(spark.range(4_000).selectExpr(*columns), ["key"], ["value"])
+    chunks = [row[0] for row in ranged.orderBy("key", "value").select("_range").collect()]
+    assert chunks == sorted(chunks)
+    assert max(Counter(chunks).values()) < 2 * 4_000 / 16
+
+
+def test_ranges_by_name_are_written_once_and_not_shuffled(events, monkeypatch, capsys):
+    written, save = [], workspace.save_table
+    monkeypatch.setattr(ordering, "ONE_CHUNK_BYTES", 0)
+    monkeypatch.setattr(workspace, "save_table", lambda *how: written.append(how) or save(*how))
+    ordering.in_ranges(events, ["key"], ["time", "id"]).explain()
+    assert len(written) == 1
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_an_empty_table_has_no_ranges(events, monkeypatch):
+    monkeypatch.setattr(ordering, "ONE_CHUNK_BYTES", 0)
+    assert ordering.number_rows(events.limit(0), [], ["id"], None, "n").isEmpty()

@@ -76,6 +76,12 @@ def test_results_do_not_depend_on_broadcasts(spark, settings, rough_dir, name):
     assert_matches_sql(JOBS[name](spark, rough_dir), expected_sql(JOBS[name]), rough_dir)
 
 
+@pytest.mark.parametrize("name", ["bot_rating_call_sequence", "pay_model_audit", "plan_spells"])
+def test_results_do_not_depend_on_the_number_of_chunks(spark, monkeypatch, rough_dir, name):
+    monkeypatch.setattr(ordering, "ONE_CHUNK_BYTES", 0)
+    assert_matches_sql(JOBS[name](spark, rough_dir), expected_sql(JOBS[name]), rough_dir)
+
+
 def scans(df, table: str, capsys) -> list[str]:
     """The details of each scan of a table in the physical plan."""
     df.explain("formatted")

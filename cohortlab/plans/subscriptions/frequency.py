@@ -46,11 +46,20 @@ def _baskets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _price_pairs(baskets: DataFrame, carried: str) -> DataFrame:
-    """Each two prices of a basket. A large one is dealt over the tasks by its cheaper price."""
-    cheaper = baskets.select(carried, "prices", F.posexplode("prices").alias("place", "amount_a"))
-    dearer = F.slice("prices", F.col("place") + 2, F.size("prices")).alias("dearer")
-    dealt = cheaper.select("amount_a", dearer, carried).repartition("amount_a", "dearer", carried)
-    return dealt.select("amount_a", F.explode("dearer").alias("amount_b"), carried)
+    """Each two prices of a basket. A large one is dealt over the tasks before any pair is made.
+
+    It has as many lots as the square root of its size, so that copying it to them all is no more
+    work than one lot's pairs. The lots take the cheaper prices in turn.
+    """
+    size = F.size("prices")
+    lots = F.sqrt(size).cast("int")
+    copies = baskets.select(carried, "prices", F.explode(F.sequence(F.lit(1), lots)).alias("lot"))
+    dealt = copies.repartition("prices", "lot", carried)
+    return dealt.withColumn("place", F.explode(F.sequence("lot", size, lots))).select(
+        F.element_at("prices", F.col("place")).alias("amount_a"),
+        F.explode(F.slice("prices", F.col("place") + 1, size)).alias("amount_b"),
+        carried,
+    )
 
 
 def plan_overlap(

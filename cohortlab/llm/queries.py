@@ -185,10 +185,12 @@ def bpe_round_trip(
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
     bpe = ByteBpe(spark, tokenizer_path(RANKS_FILE, tokenizer_dir))
     coded = read_table(spark, data_dir).select("doc_id", bpe.round_trip().alias("trip"))
-    return coded.select(
+    # Trimming the brackets off would take eight bytes of heap for each byte of the list.
+    listed = F.substring("json", 2, F.octet_length("json") - 2)
+    return coded.withColumn("json", F.to_json("trip.ids")).select(
         "doc_id",
         F.size("trip.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("trip.ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 

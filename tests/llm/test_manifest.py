@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm import manifest, queries
 from cohortlab.operators import ordering
+from tests.checks import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows, with_clashes
 
 MORE_COLUMNS = ", lang string, source string, n_chars long"
@@ -94,3 +95,9 @@ def test_the_job_proves_every_document_and_no_altered_one(spark, corpus_dir):
     claims = later.where("doc_id % 5 != 1").select("doc_id", manifest.leaf_digest().alias("found"))
     checked = manifest.verify_leaves(entries.join(claims, "doc_id", "left"), "found")
     assert all(row.verified == (row.doc_id % 5 > 1) for row in checked.collect())
+
+
+def test_the_manifest_does_not_depend_on_how_leaves_are_chunked(spark, corpus_dir, monkeypatch):
+    whole = rows_of(queries.corpus_manifest(spark, corpus_dir))
+    monkeypatch.setattr(ordering, "ONE_CHUNK_BYTES", 0)
+    assert rows_of(queries.corpus_manifest(spark, corpus_dir)) == whole

@@ -103,6 +103,18 @@ def test_ranges_by_name_are_written_once_and_not_shuffled(events, monkeypatch, c
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_thousands_of_chunks_keep_the_plan_short_and_the_numbers_right(spark, monkeypatch):
+    halvings = 12
+    monkeypatch.setattr(ordering, "ONE_CHUNK_BYTES", 0)
+    monkeypatch.setattr(ordering, "salt_count", lambda _: 1 << halvings)
+    rows = spark.range(20_000).selectExpr("id % 3 AS key", "id * 7 % 1000 AS time", "id")
+    numbered = ordering.number_rows(rows, ["key"], ["time", "id"], None, "n")
+    # Each halving reads the one before it twice, so inlining them would double the plan each time.
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert halvings <= plan.count("CASE WHEN") <= 2 * halvings
+    assert rows_of(numbered, "id", "n") == rows_of(rows.select("id", plain(F.row_number())))
+
+
 def test_an_empty_table_has_no_ranges(events, monkeypatch):
     monkeypatch.setattr(ordering, "ONE_CHUNK_BYTES", 0)
     assert ordering.number_rows(events.limit(0), [], ["id"], None, "n").isEmpty()

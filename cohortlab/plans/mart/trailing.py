@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.numeric import total
+from cohortlab.operators.partitioning import task_count
 from cohortlab.operators.reshape import union_all
 from cohortlab.periods import Day, DayRange
 from cohortlab.plans import cohorts, facts
@@ -28,8 +29,8 @@ _COUNTS = ("active_days", "rides")
 _MEASURES = (*_COUNTS, "hours", "earnings")
 
 
-def _work_changes(warehouse: Warehouse, days: DayRange, windows: Sequence[int]) -> DataFrame:
-    """A day's work enters all windows ``since`` the next day, and later leaves each on its own."""
+def _daily_work(warehouse: Warehouse, days: DayRange, windows: Sequence[int]) -> DataFrame:
+    """Each entity's totals of a day, which count ``since`` the next day."""
     daily = (
         facts.finance_lines(warehouse, days.widen(before=max(windows)))
         .groupBy(ENTITY_DAY)
@@ -40,18 +41,25 @@ def _work_changes(warehouse: Warehouse, days: DayRange, windows: Sequence[int])
             total("order_earnings").alias("earnings"),
         )
     )
+    return daily.select("entity_id", F.date_add("day", 1).alias("since"), *_MEASURES)
 
-    def change(after: int, sign: int, affected: Sequence[int]) -> Column:
-        amounts = (
-            (F.col(measure) * (sign if window in affected else 0)).alias(f"{measure}_{window}")
-            for window in windows
-            for measure in _MEASURES
-        )
-        return F.struct(F.date_add("day", after).alias("since"), *amounts)
 
-    changes = F.array(change(1, 1, windows), *(change(n + 1, -1, [n]) for n in windows))
-    active_day = F.when(F.col("active_days") > 0, F.col("day")).alias("last_active")
-    return daily.select("entity_id", active_day, F.inline(changes))
+def _work_changes(rows: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """A day's work enters all windows at once, and later leaves each on its own.
+
+    Rows that hold ``segments`` are changes already, and pass through once.
+    """
+    ages = F.when(F.isnull("segments"), F.lit([0, *windows])).otherwise(F.lit([0]))
+    age = F.col("age")
+    amounts = (
+        F.when(age == 0, F.col(name)).when(age == window, -F.col(name)).alias(f"{name}_{window}")
+        for window in windows
+        for name in _MEASURES
+    )
+    active_day = F.when(F.col("active_days") > 0, F.date_sub("since", 1)).alias("last_active")
+    return rows.withColumn("age", F.explode(ages)).select(
+        "entity_id", F.date_add("since", age).alias("since"), *amounts, active_day, "segments"
+    )
 
 
 def _segment_changes(warehouse: Warehouse, days: DayRange, service: str) -> DataFrame:
@@ -69,12 +77,15 @@ def trailing_features(
     if not windows or min(windows) < 1 or len(set(windows)) < len(windows):
         raise ValueError(f"windows must be distinct positive numbers of days, not {windows}")
     names = {f"{measure}_{window}": measure for window in windows for measure in _MEASURES}
-    changes = [_work_changes(warehouse, days, windows), _segment_changes(warehouse, days, service)]
+    sources = [_daily_work(warehouse, days, windows), _segment_changes(warehouse, days, service)]
+    tasks = task_count(warehouse.table("earnings_daily"), warehouse.table("segment_snapshots"))
+    # A day's work is shuffled as one narrow row, and only then becomes several wide changes.
+    changes = _work_changes(union_all(sources).repartition(tasks, *ENTITY), windows)
     last_booked = warehouse.table("earnings_daily").agg(F.max("day")).scalar()
     last_day = F.least("last_day", last_booked, F.lit(days.end).cast("date"))
     along = Window.partitionBy(ENTITY).orderBy("since")
     so_far = along.rowsBetween(Window.unboundedPreceding, 0)
-    stretches = union_all(changes).select(
+    stretches = changes.select(
         "entity_id",
         F.greatest("since", F.lit(days.start).cast("date")).alias("first_day"),
         F.date_sub(F.lead("since").over(along), 1).alias("last_day"),

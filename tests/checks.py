@@ -76,7 +76,10 @@ def data_files(folder: Path) -> set[Path]:
 
 @contextmanager
 def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Count the rows that Spark has ``read`` from and ``written`` to the tables in a folder."""
+    """Count the rows that Spark has ``read`` from and ``written`` to the tables in a folder.
+
+    The rows that it has ``shuffled`` are counted wherever they come from.
+    """
     context, jvm, log_dir = spark.sparkContext._jsc.sc(), spark._jvm, folder.with_name("event_log")
     log_dir.mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -106,5 +109,7 @@ def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     tasks = (event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd")
     updates = (update for task in tasks for update in task["Accumulables"])
     rows["read"] = sum(int(update["Update"]) for update in updates if update["ID"] in scans)
+    metrics = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    rows["shuffled"] = sum(m["Shuffle Write Metrics"]["Shuffle Records Written"] for m in metrics)
     new_files = data_files(folder) - earlier_files
     rows["written"] = sum(pq.read_metadata(path).num_rows for path in new_files)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlab.catalog import JOBS, expected_sql
 from cohortlab.operators import bloom, joins, ordering, splits
 from cohortlab.operators.asof import asof_join
+from cohortlab.operators.partitioning import task_count
 from cohortlab.periods import ALL_DAYS, DayRange
 from cohortlab.plans.mart.daily import build_mart
 from cohortlab.plans.subscriptions import frequency
@@ -199,3 +200,20 @@ def test_the_mart_selects_before_it_aggregates_few_scans(spark, settings, sample
     assert {table: (found[table, True], found[table, False]) for table in logs} == {
         table: (scans, 0) for table, scans in logs.items()
     }
+
+
+def test_the_task_count_follows_the_size_of_the_tables(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "50000"})
+    small, large, vast = (spark.range(rows) for rows in (1, 1 << 30, 1 << 50))
+    assert task_count(small) == 2 * spark.sparkContext.defaultParallelism
+    assert task_count(small) < task_count(large) == task_count(large, large) / 2
+    assert task_count(vast) == 100_000
+
+
+def test_a_days_work_is_shuffled_before_it_becomes_changes(spark, warehouse):
+    worked = [{"entity_id": entity, "day": "2025-01-01", "rides": 1} for entity in range(300)]
+    data_dir = warehouse(earnings_daily=[*worked, *worked[:1] * 1000, {"day": "2025-01-03"}])
+    with counting_rows(spark, Path(data_dir)) as counted:
+        history = JOBS["trailing_feature_history"](spark, data_dir)
+    # Beside the result, a day moves twice, however many lines it has.
+    assert 0 < counted["shuffled"] - history.count() < 2.5 * len(worked)

@@ -123,3 +123,25 @@ def test_a_range_of_trailing_features_replaces_its_days_by_the_same_rows(spark,
         assert rows_of(part) == [row for row in expected if start <= str(row[1]) <= end]
     stored = spark.read.parquet(str(out_dir / "trailing_features"))
     assert rows_of(stored, *whole.columns) == expected
+
+
+def test_trailing_features_take_nulls_corrections_and_repeated_runs(spark, warehouse):
+    run = {"run_date": "2025-01-01", "performance": "top", "consistency": ""}
+    data_dir = warehouse(
+        earnings_daily=[
+            {"day": "2025-01-01", "rides": 2, "order_earnings": "9999999999.99"},
+            {"day": "2025-01-01", "rides": -2, "order_earnings": "0.01"},
+            {"day": "2025-01-02", "order_earnings": -5},
+            {"day": "2025-01-09", "entity_id": None, "rides": 3},
+            {"day": "2025-01-10"},
+        ],
+        segment_snapshots=[run, run, {"run_date": "2025-01-08"}, run | {"entity_id": 2}],
+    )
+    history = mart.trailing_feature_history(spark, data_dir).where("day >= '2025-01-08'")
+    names = ("active_days_7", "rides_28", "earnings_7", "hours_28", "performance", "consistency")
+    assert rows_of(history, "entity_id", "days_since_active", *names) == [
+        (None, 1, 1, 3, 0, 0, None, None),
+        (1, 7, 1, 0, 9_999_999_995, 0, "top", ""),
+        (1, 8, 0, 0, -5, 0, None, None),
+        (1, 9, 0, 0, 0, 0, None, None),
+    ]

@@ -36,11 +36,16 @@ def _sunday_segments(warehouse: Warehouse, days: DayRange) -> DataFrame:
     """Each entity's ranked labels for each service, from the run that ends a week."""
     runs = warehouse.table("segment_snapshots", days.widen(after=6))
     labels = (F.nullif(name, F.lit("unranked")).alias(name) for name in SEGMENT_SCALES)
+    # Copies tie in rank. Unlike ``distinct``, this window shares its shuffle and sort with a join
+    # on the entity, service and week.
+    along = Window.partitionBy(_SERVICE_WEEK).orderBy(*SEGMENT_SCALES)
     return (
         runs.where((F.col("service_mode") == "all") & (iso_weekday("run_date") == 7))
         .withColumn("week_start", period_start("run_date", "week"))
         .select(*_SERVICE_WEEK, *labels)
-        .distinct()
+        .withColumn("first_copy", F.row_number().over(along) == F.rank().over(along))
+        .where("first_copy")
+        .drop("first_copy")
     )
 
 

@@ -70,6 +70,7 @@ def test_a_key_with_nearly_all_rows_is_spread_over_tasks(spark, settings, monkey
         "activity_funnel_by_arm",
         "bot_rating_call_sequence",
         "matched_control_lift",
+        "service_work_trend",
     ],
 )
 def test_results_do_not_depend_on_broadcasts(spark, settings, rough_dir, name):
@@ -217,3 +218,16 @@ def test_a_days_work_is_shuffled_before_it_becomes_changes(spark, warehouse):
         history = JOBS["trailing_feature_history"](spark, data_dir)
     # Beside the result, a day moves twice, however many lines it has.
     assert 0 < counted["shuffled"] - history.count() < 2.5 * len(worked)
+
+
+def test_a_service_trend_shuffles_its_segments_once(spark, settings, warehouse):
+    settings(NO_BROADCAST)
+    runs = [{"entity_id": entity, "run_date": "2025-02-16"} for entity in range(300)]
+    data_dir = warehouse(
+        service_dim=[{"service_id": 1, "category": "bike"}],
+        order_facts=[{"service_id": 1}],
+        segment_snapshots=runs,
+    )
+    with counting_rows(spark, Path(data_dir)) as counted:
+        JOBS["service_work_trend"](spark, data_dir)
+    assert 0 < counted["shuffled"] < 1.5 * len(runs)

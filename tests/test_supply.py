@@ -62,6 +62,58 @@ def test_a_selection_of_the_trend_is_stored_apart(spark, two_services, out_dir):
     assert (out_dir / "service_work-services-cab-cities-north+south").is_dir()
 
 
+def test_all_city_rows_count_each_riding_entity_once(spark, warehouse, out_dir):
+    cities = {1: ["b", "c", None], 2: [None], 3: ["", "C"], 4: ["c"], None: ["c"]}
+    data_dir = warehouse(
+        service_dim=[{"service_id": 1, "category": "bike"}],
+        order_facts=[
+            {"entity_id": entity, "city": city, "service_id": 1, "day": day}
+            for entity, ridden in cities.items()
+            for city in ridden
+            for day in ("2025-02-10", "2025-02-16")
+        ],
+        dispatch_events=[{"entity_id": 4, "city": "a", "service_id": 1, "event_type": "accepted"}],
+    )
+    trend = readout.service_work_trend(spark, data_dir, out_dir=out_dir)
+    assert rows_of(trend, "city", "entities") == [(None, 2), ("", 1), ("b", 1), ("c", 3)]
+    totals = [row for row in read_text_table(out_dir / "report") if row["all_cities"] == "true"]
+    assert [(row["entities"], row["active_days"]) for row in totals] == [("4", "2.0")]
+
+
+def test_a_service_trend_takes_null_and_repeated_payments_and_labels(spark, warehouse):
+    paid = {"txn_type": "order", "status": "success", "service": "bike"}
+    run = {"run_date": "2025-02-16", "consistency": "daily"}
+    data_dir = warehouse(
+        service_dim=[{"service_id": 1, "category": "bike"}] * 2,
+        order_facts=[{"entity_id": entity, "service_id": 1} for entity in (1, 2, 3)],
+        ledger_txns=[
+            *[paid | {"amount": -4}] * 2,
+            paid | {"amount": 99, "service": None},
+            paid | {"amount": 99, "service": "Bike"},
+            paid | {"amount": 99, "entity_id": None},
+            paid | {"amount": 99, "entity_id": 4},
+            paid | {"entity_id": 2},
+        ],
+        segment_snapshots=[
+            *[run] * 2,
+            run | {"performance": "unranked"},
+            run | {"entity_id": 2, "consistency": None},
+            run | {"entity_id": 3, "performance": "low"},
+            run | {"entity_id": 3, "performance": "top"},
+            run | {"entity_id": 4},
+            run | {"entity_id": None},
+        ],
+    )
+    trend = readout.service_work_trend(spark, data_dir)
+    names = ("performance", "consistency", "entities", "active_days", "earnings_per_day")
+    assert rows_of(trend, *names) == [
+        ("NA", "NA", 1, 1.0, 0.0),
+        ("NA", "daily", 1, 1.0, -8.0),
+        ("low", "daily", 1, 1.0, 0.0),
+        ("top", "daily", 1, 1.0, 0.0),
+    ]
+
+
 def test_supply_flows_tell_every_arrival_and_departure_apart(spark, warehouse):
     weeks = {1: ["A", "a", None, "", "a"], 2: ["", "a"]}
     orders = [

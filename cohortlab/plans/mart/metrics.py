Shuffle daily totals before copying them in metric_table_publish

Symptom: metric_table_publish wrote and read 128 MB of shuffle for 15 MB of input.
Evidence: each daily total was copied to three periods and two hierarchies before the last grouping, whose shuffle moved 1,315,576 rows and 55 MB.
Fix: partition the daily totals by entity and city first, with a task count that follows the input size, so the copies are made and summed in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 337 -> 384 s, shuffle 1.40 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 243 -> 168 MB; at 6 GB of input CPU 1405 -> 906 s, shuffle 8.52 -> 4.58 GB, spill 1.45 -> 0.00 GB, read 1.73 -> 1.52 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 1208 -> 503 MB; with hot keys, at 1 GB of input CPU 403 -> 281 s, shuffle 1.28 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.24 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 243 -> 134 MB.

@@ -17,6 +17,7 @@ from cohortlab.functions.columns import any_of, present
 from cohortlab.functions.dates import period_start
 from cohortlab.functions.labels import NOT_AVAILABLE
 from cohortlab.functions.numeric import total
+from cohortlab.operators.partitioning import task_count
 from cohortlab.operators.reshape import stack, union_all, value_counts
 from cohortlab.periods import ALL_DAYS, Day, DayRange, parse_day
 from cohortlab.plans import facts
@@ -238,8 +239,11 @@ def metric_table_publish(
         for level in TIME_LEVELS
     )
     hierarchies = F.array(F.coalesce("category", F.lit("unknown")), F.lit(OVERALL))
+    # A daily row counts towards six of the table's, so it is shuffled before it is copied. The
+    # calendar and the categories bound the daily rows of any one entity and city.
     table = (
-        daily.select("*", F.inline(F.array(*periods)))
+        daily.repartition(task_count(warehouse.table("order_facts")), "entity_id", "city")
+        .select("*", F.inline(F.array(*periods)))
         .where(touched)
         .withColumn("time_value", _time_value(F.col("first_day")))
         .withColumn("hierarchy", F.explode(hierarchies))

@@ -330,6 +330,34 @@ def test_published_levels_keep_equal_totals_when_orders_are_withdrawn(spark, tmp
     assert_plain_reads_agree(spark, out_dir)
 
 
+def test_published_metrics_take_null_keys_and_repeated_orders(spark, warehouse):
+    order = {"order_id": "a", "day": "2025-01-31", "service_id": 1, "trip_km": 2.0}
+    data_dir = warehouse(
+        service_dim=[BIKE, BIKE, {"service_id": 2, "category": "Unknown"}, {"service_id": 3}],
+        order_facts=[
+            *[order] * 2,
+            order | {"day": "2025-02-01", "completed_ms": 7},
+            *({"day": "2025-02-01", "service_id": service} for service in (2, 3, 4, None)),
+            {"day": "2025-02-01", "city": ""},
+            {"day": "2025-02-01", "entity_id": None},
+        ],
+    )
+    published = mart.metric_table_publish(spark, data_dir)
+    names = ("city", "hierarchy", "orders", "trip_km", "first_completed_ms")
+    assert rows_of(published.where("time_level = 'weekly'"), *names) == [
+        (None, "NA", 6, 4.0, 7),
+        (None, "bike", 2, 4.0, 7),
+        (None, "unknown", 4, 0.0, None),
+        ("", "NA", 1, 0.0, None),
+        ("", "unknown", 1, 0.0, None),
+    ]
+    months = published.where("time_level = 'monthly' AND hierarchy = 'NA' AND city IS NULL")
+    assert rows_of(months, "time_value", "orders") == [
+        ("2025-01-01-00-00", 1),
+        ("2025-02-01-00-00", 5),
+    ]
+
+
 def test_service_metrics_are_null_only_where_their_table_lacks_the_key(spark, warehouse):
     rental = {**BIKE, "service_id": 2, "category": "rental", "service_level": "Hourly"}
     sent = {"event_type": "offered", "order_id": "a", "service_id": 1, "city": "NORTH"}

@@ -231,3 +231,13 @@ def test_a_service_trend_shuffles_its_segments_once(spark, settings, warehouse):
     with counting_rows(spark, Path(data_dir)) as counted:
         JOBS["service_work_trend"](spark, data_dir)
     assert 0 < counted["shuffled"] < 1.5 * len(runs)
+
+
+def test_daily_orders_are_shuffled_before_they_are_copied_to_periods(spark, settings, warehouse):
+    settings(NO_BROADCAST)
+    orders = [{"entity_id": entity} for entity in range(300)]
+    data_dir = warehouse(service_dim=[{"service_id": 1}], order_facts=orders)
+    with counting_rows(spark, Path(data_dir)) as counted:
+        published = JOBS["metric_table_publish"](spark, data_dir)
+    # Beside the result, an order moves by its id, its service, its day and its entity.
+    assert 0 < counted["shuffled"] - published.count() < 4.5 * len(orders)
